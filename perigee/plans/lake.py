@@ -40,6 +40,6 @@ class Lake:
         self.run_log = RunLog(Table(spark, f"{settings.control}/run_log"))
 
 
-def scratch_lake(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
+def scratch_lake(spark: SparkSession, landing: str, purpose: str) -> Lake:
     """A new, empty lake in the shared scratch folder, fed from a folder of extracts."""
-    return Lake(spark, Settings.under(scratch_folder(spark, purpose), data_dir, EXTRACTED_ON))
+    return Lake(spark, Settings.under(scratch_folder(spark, purpose), landing, EXTRACTED_ON))
