@@ -65,7 +65,7 @@ def mask_url(url: ColumnOrName) -> Column:
 
 def mask_body(body: ColumnOrName, url: ColumnOrName) -> Column:
     """The body without the tokens of its request, which error pages tend to echo."""
-    sent = F.regexp_extract_all(url, F.lit(f"{TOKEN_PARAMETER}=([^&]+)"))
+    sent = F.regexp_extract_all(url, F.lit(f"{TOKEN_PARAMETER}=([^&#]+)"))
     decoded = F.array_compact(F.transform(sent, lambda token: F.try_url_decode(token)))
     without_links = F.regexp_replace(
         body, rf"""{TOKEN_PARAMETER}=[^&\s"'<>\\]*""", f"{TOKEN_PARAMETER}={TOKEN_MASK}"

@@ -20,8 +20,9 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _HLL_BITS = 14
 # Ranks are off by at most a thousandth of the number of values.
 _QUANTILE_ACCURACY = 1_000
-# Tracking this many ids keeps each count within 0.03% of all rows.
-_TRACKED_IDS = 10_000
+# Tracking and listing this many ids keeps each count within 0.03% of all rows.
+_TRACKED_IDS = 20_000
+_LISTED_IDS = 5_000
 _SKETCH_MERGE_TASKS = 256
 
 
@@ -45,27 +46,21 @@ def distinct_asteroids(sketches: DataFrame) -> DataFrame:
 
 
 def frequent_asteroids(facts: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The ids that hold about `share` of the rows or more, from one pass of frequent-item sketches.
+    """The ids that hold about `share` of the rows or more, from frequent-item sketches.
 
-    Sketches are merged in two steps, as a single task could not take one from every file.
+    One task could not merge a sketch from every file. Several each merge some and list their top
+    ids, and the lists are added up.
     """
-    merge_task = F.spark_partition_id() % _SKETCH_MERGE_TASKS
-    sketches = (
-        facts.select(ID, merge_task.alias("merge_task"))
-        .groupBy("merge_task")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate({ID}, {_TRACKED_IDS})").alias("sketch"),
-        )
-    )
-    merged = sketches.agg(
-        F.sum("rows").alias("total_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS})").alias("sketch"),
-    )
+    top_ids = F.expr(f"approx_top_k({ID}, {_LISTED_IDS}, {_TRACKED_IDS})")
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_IDS})")), "total_rows")
-        .where(F.col("count") >= share * F.col("total_rows"))
-        .toDF(ID, "estimated_rows", "total_rows")
+        facts.withColumn("merge_task", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
+        .groupBy("merge_task")
+        .agg(top_ids.alias("top"))
+        .select(F.inline("top"))
+        .groupBy(F.col("item").alias(ID))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", facts.agg(F.count("*")).scalar())
+        .where(F.col("estimated_rows") >= share * F.col("total_rows"))
     )
 
 

@@ -62,9 +62,12 @@ def find_records(facts: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFram
         heavy=lambda df: records(df, [ID], hourly),
         heavy_rows=heavy_rows,
     )
-    overall = records(own, [], hourly).select(INSTANT, DISTANCE, F.lit(True).alias("overall_record"))
-    marked = join_summary(own, overall, [INSTANT, DISTANCE], "left").fillna(False)
-    return marked.select(*APPROACH_KEY, DISTANCE, "previous_record", "overall_record")
+    # Several approaches at one instant can each beat all that came before it.
+    to_beat = F.coalesce("previous_record", F.lit(float("inf"))).alias("to_beat")
+    record_instants = records(own, [], hourly).select(INSTANT, to_beat)
+    overall = F.coalesce(F.col(DISTANCE) < F.col("to_beat"), F.lit(False)).alias("overall_record")
+    marked = join_summary(own, record_instants, [INSTANT], "left")
+    return marked.select(*APPROACH_KEY, DISTANCE, "previous_record", overall)
 
 
 def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

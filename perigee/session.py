@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # One asteroid can hold a third of the facts, so a split is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -5,12 +5,12 @@ import os
 import random
 import re
 import ssl
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from time import sleep
 from typing import NamedTuple
 from urllib.parse import parse_qsl, quote_plus, urlencode, urljoin, urlsplit
 
@@ -125,7 +125,7 @@ class Client:
             if reply.status not in _RETRIED_STATUSES:
                 break
             backoff = self._service.backoff_seconds * 2**retry * random.uniform(1, 1.5)
-            time.sleep(min(max(backoff, reply.retry_after or 0), self._service.max_wait_seconds))
+            sleep(min(max(backoff, reply.retry_after or 0), self._service.max_wait_seconds))
             reply = self._get(url)
         return reply
 

@@ -13,7 +13,7 @@ from perigee.sources.extracts import SCHEMAS, extract_path
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with each extract of the folder as a view."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = extract_path(folder, name)
         files = f"{path}/*.parquet" if Path(path).is_dir() else path
@@ -49,7 +49,7 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> N
     """Require the names, types and rows that DuckDB returns for the statement."""
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     with duckdb_over(folder) as connection:
-        wanted = connection.execute(sql).to_arrow_table()
+        wanted = connection.sql(sql).to_arrow_table()
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_rows(found, rows_of(wanted))
 
