@@ -17,6 +17,7 @@ from perigee.plans.maintenance import maintain_lake
 from perigee.plans.runlog import FAILED, Attempt
 from perigee.session import build_session
 from perigee.sources.table import Table
+from perigee.streaming.catalogue import STREAMS, start_stream
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -44,6 +45,12 @@ def backfill(arguments: argparse.Namespace) -> int:
     return _report_attempts(runs.backfill(lake, through=lake.settings.run_date))
 
 
+def stream(arguments: argparse.Namespace) -> int:
+    """Run a stream over the landing folder, once or at an interval."""
+    start_stream(_lake(arguments), arguments.name, arguments.every).awaitTermination()
+    return 0
+
+
 def adopt(arguments: argparse.Namespace) -> int:
     """Start an empty lake from the silver tables and run log of another loader."""
     runs.adopt(_lake(arguments), arguments.folder)
@@ -92,16 +99,20 @@ def run(arguments: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="perigee", description="Load and analyse close approaches.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    loads = (load, catch_up, backfill)
+    on_a_lake = (*loads, stream, adopt, rebuild_gold, maintain)
     parsers = {}
-    for command in (load, catch_up, backfill, adopt, rebuild_gold, maintain, cluster, jobs, run):
+    for command in (*on_a_lake, cluster, jobs, run):
         name = command.__name__.replace("_", "-")
         parsers[command] = commands.add_parser(name, help=command.__doc__)
         parsers[command].set_defaults(command=command, run_date=None)
 
-    for command in (load, catch_up, backfill, adopt, rebuild_gold, maintain):
+    for command in on_a_lake:
         parsers[command].add_argument("--config", required=True, help="the lake's TOML settings")
-    for command in (load, catch_up, backfill):
+    for command in loads:
         parsers[command].add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd")
+    parsers[stream].add_argument("name", choices=STREAMS)
+    parsers[stream].add_argument("--every", help='an interval such as "10 minutes"')
     parsers[adopt].add_argument("folder", help="the folder of extracts to take over")
     parsers[cluster].add_argument("table", help="the table's folder")
     parsers[cluster].add_argument("columns", nargs="+")

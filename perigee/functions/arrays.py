@@ -1,11 +1,11 @@
-"""Expressions over arrays and maps, and lookups in sorted lists of boundaries."""
+"""Expressions over arrays and maps."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from perigee.functions.names import ColumnOrName, as_column
+from perigee.functions.names import ColumnOrName
 
 
 def count_where(array: ColumnOrName, predicate: Callable[[Column], Column]) -> Column:
@@ -21,18 +21,3 @@ def concat_map_lists(lists_by_key: ColumnOrName, key_field: str) -> Column:
 
     entries = F.filter(F.map_entries(lists_by_key), lambda entry: entry["value"].isNotNull())
     return F.flatten(F.transform(entries, labelled))
-
-
-def bucket_index(value: ColumnOrName, cuts: Sequence[float]) -> Column:
-    """How many of the ascending `cuts` are at or below the value, by binary search; 0 for null."""
-    if not cuts:
-        return F.lit(0)
-    value = as_column(value)
-    boundaries = F.split(F.lit(",".join(str(float(cut)) for cut in cuts)), ",").cast("array<double>")
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reach = passed + stride
-        return F.when(F.try_element_at(boundaries, reach) <= value, reach).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from perigee.functions.names import ColumnOrName, as_column
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def epoch_to_timestamp(millis: ColumnOrName) -> Column:
@@ -21,12 +22,12 @@ def epoch_to_timestamp(millis: ColumnOrName) -> Column:
 
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole milliseconds from `start` to `end`, truncated toward zero."""
-    return (_seconds_between(start, end) * 1_000).cast("bigint")
+    return _units_between(start, end, timedelta(milliseconds=1))
 
 
 def epoch_micros(instant: ColumnOrName) -> Column:
     """Microseconds since the start of 1970, negative before it."""
-    return (_seconds_between(F.expr(_EPOCH), instant) * 1_000_000).cast("bigint")
+    return _units_between(F.expr(_EPOCH), instant, timedelta(microseconds=1))
 
 
 def micros(duration: timedelta) -> int:
@@ -34,10 +35,9 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def time_bucket(instant: ColumnOrName, width: timedelta) -> Column:
-    """The start, in epoch microseconds, of the span of `width` that holds the instant."""
-    position = epoch_micros(instant)
-    return position - F.pmod(position, F.lit(micros(width)))
+def time_slot(instant: ColumnOrName, width: timedelta) -> Column:
+    """The number of the slot that holds the instant, when all time is cut into slots of `width`."""
+    return _units_between(F.expr(_EARLIEST), instant, width)
 
 
 def date_of(instant: ColumnOrName) -> Column:
@@ -68,5 +68,5 @@ def calendar_parts(instant: ColumnOrName) -> dict[str, Column]:
     return year_month(instant) | {"week": week_of_month(instant)}
 
 
-def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
+def _units_between(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))

@@ -45,9 +45,9 @@ def parse_object(
     `reshape` may use the parsed object many times without parsing it again.
     """
     text = as_column(text)
-    marker = F.octet_length(text)
+    marker = F.octet_length(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker, F.lit("}]}"))
-    schema = f"items array<struct<{fields}, _end int>>, unparsed string"
+    schema = f"items array<struct<{fields}, _end string>>, unparsed string"
 
     def accept(parsed: Column) -> Column:
         items = parsed["items"]

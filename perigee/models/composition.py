@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import DIAMETER, ID, MAGNITUDE
-from perigee.functions.arrays import bucket_index
 from perigee.functions.measures import log_albedo, size_and_albedo
-from perigee.operators.histogram import Cell, Histogram
+from perigee.operators.histogram import Cell, Histogram, with_bucket
 from perigee.sources.extracts import read_extract
 
 # Classes are made of whole cells. Once the scatter inside the cells is below this share of the
@@ -39,10 +38,12 @@ def classify_by_albedo(asteroids: DataFrame, classes: int = 3) -> DataFrame:
     histogram = Histogram(measured.withColumn("decade", decade), ["decade"], "log_albedo")
     found = _fit_classes(histogram, classes)
 
-    number = bucket_index("log_albedo", [cell.low for cell in found[1:]]) + 1
     centres = F.lit([cell.mean for cell in found]).cast("array<double>")
-    return measured.select(ID, "albedo", number.alias("composition_class")).withColumn(
-        "class_albedo", F.pow(10.0, F.try_element_at(centres, "composition_class"))
+    return with_bucket(measured, "log_albedo", [cell.low for cell in found[1:]], "place").select(
+        ID,
+        "albedo",
+        (F.col("place") + 1).alias("composition_class"),
+        F.pow(10.0, F.get(centres, "place")).alias("class_albedo"),
     )
 
 

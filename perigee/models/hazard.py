@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perigee.columns import DIAMETER, DISTANCE, HAZARDOUS, ID, MAGNITUDE, VELOCITY
 from perigee.functions.measures import size_and_albedo
-from perigee.session import cached
+from perigee.session import cached, materialised
 from perigee.sources.extracts import read_extract
 
 # By convention an asteroid counts as hazardous only from magnitude 22, or about 140 m across, and
@@ -40,7 +40,7 @@ def with_hazard_features(asteroids: DataFrame, facts: DataFrame) -> DataFrame:
         distance.isNull().cast("double"),
     ]
     described = asteroids.withColumns(size_and_albedo()).join(approaches, ID, "left")
-    return described.withColumn("features", array_to_vector(F.array(*features)))
+    return described.withColumn("features", F.array(*features))
 
 
 def score_hazard(asteroids: DataFrame, facts: DataFrame) -> DataFrame:
@@ -54,10 +54,12 @@ def score_hazard(asteroids: DataFrame, facts: DataFrame) -> DataFrame:
         .when(F.col(ID) % _HELD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    rows = with_hazard_features(asteroids, facts).select(
+    described = with_hazard_features(asteroids, facts).select(
         ID, F.col(HAZARDOUS).alias("label"), split.alias("split"), "features"
     )
-    examples = rows.where("split = 'train'").select(F.col("label").cast("double").alias("y"), "features")
+    rows = materialised(described, "hazard-features")
+    rows = rows.withColumn("features", array_to_vector(F.col("features")))
+    examples = rows.where("split = 'train'").selectExpr("double(label) AS y", "features")
     with cached(examples):
         total, positives = examples.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
         if positives in (0, total):

@@ -22,6 +22,20 @@ _FEWEST_PARTS = 4
 _MOST_PARTS = 256
 
 
+def with_bucket(df: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add `name`: how many of the ascending `cuts` are at or below `value`; 0 for null.
+
+    Each step of the binary search is a projection, which Spark compiles. A lambda it would not.
+    """
+    listed = F.split(F.lit(",".join(str(float(cut)) for cut in cuts)), ",").cast("array<double>")
+    df, passed = df.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(len(cuts).bit_length())):
+        reach = passed + (1 << power)
+        is_passed = F.try_element_at(listed, reach) <= F.col(value)
+        df = df.withColumn(name, F.when(is_passed, reach).otherwise(passed))
+    return df
+
+
 class Cell(NamedTuple):
     """The values from `low` to `high`. `scatter` is their summed squared distance from `mean`."""
 

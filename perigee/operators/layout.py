@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from perigee.functions.arrays import bucket_index
 from perigee.functions.instants import epoch_micros
 from perigee.functions.names import quoted
 from perigee.operators.conform import require_columns
+from perigee.operators.histogram import with_bucket
 from perigee.session import local_frame
-from perigee.sources.table import Table
+from perigee.sources.table import FILE_URI, Table
 
 FILE_BYTES = 128 * 1024 * 1024
 
@@ -26,18 +26,19 @@ def with_z_value(df: DataFrame, columns: Sequence[str], bits: int, name: str) ->
     Ranks are quantiles instead of values, so neither outliers nor units favour one column.
     """
     types = dict(df.dtypes)
-    numbers = {f"_rank{i}": _as_number(c, types[c]) for i, c in enumerate(columns)}
+    numbers = {f"_number{i}": _as_number(c, types[c]) for i, c in enumerate(columns)}
+    ranks = [f"_rank{i}" for i in range(len(columns))]
     cells = 1 << bits
-    fractions = [step / cells for step in range(1, cells)]
-    numbered = df.withColumns(numbers)
-    cuts = numbered.approxQuantile(list(numbers), fractions, 0.5 / cells)
-    ranks = {rank: bucket_index(rank, at) for rank, at in zip(numbers, cuts, strict=True)}
+    df = df.withColumns(numbers)
+    quantiles = df.approxQuantile(list(numbers), [n / cells for n in range(1, cells)], 0.5 / cells)
+    for number, cuts, rank in zip(numbers, quantiles, ranks, strict=True):
+        df = with_bucket(df, number, cuts, rank)
     interleaved = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + lane})"
         for bit in range(bits)
         for lane, rank in enumerate(ranks)
     )
-    return numbered.withColumns(ranks).withColumn(name, F.expr(interleaved)).drop(*ranks)
+    return df.withColumn(name, F.expr(interleaved)).drop(*numbers, *ranks)
 
 
 def cluster_table(
@@ -49,13 +50,13 @@ def cluster_table(
     """
     rows = table.read()
     require_columns(rows, columns)
-    names, superseded = rows.columns, table.parts(rows.inputFiles())
+    names, superseded = rows.columns, rows.inputFiles()
     if not superseded:
         return
     files = max(min_files, math.ceil(table.files().agg(F.sum("bytes")).first()[0] / file_bytes))
     # A row's place in its file breaks ties, so that even equal rows spread over tasks, and do so
     # in the same way when a task is run again.
-    rows = rows.withColumn("_tie", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    rows = rows.withColumn("_tie", F.xxhash64(FILE_URI, "_metadata.row_index"))
     order = [*columns, "_tie"]
     if len(columns) > 1:
         wanted = math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns))
@@ -77,8 +78,8 @@ def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
     schema, partition_by, cluster_by = table.definition()
     # Partition values stay text, so that each folder keeps the spelling of its name.
     fields = [StructField(f.name, StringType()) if f.name in partition_by else f for f in schema]
-    superseded = table.parts([file.uri for file in plan])
-    rows = table.read(superseded, StructType(fields))
+    superseded = [file.uri for file in plan]
+    rows = table.read(StructType(fields)).where(F.col(FILE_URI).isin(superseded))
 
     # A task writes one file per folder, so the groups of one folder go to different tasks.
     groups = sorted({(file.folder, file.group) for file in plan})
@@ -89,7 +90,7 @@ def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
     )
     task_of = {group: place % tasks for place, group in enumerate(groups)}
     routes = [(file.uri, task_of[file.folder, file.group]) for file in plan]
-    routed = rows.withColumn("_file", F.col("_metadata.file_path")).join(
+    routed = rows.withColumn("_file", F.col(FILE_URI)).join(
         local_frame(table.spark, routes, "_file string, _task int"), "_file", "left"
     )
     merged = routed.repartitionById(tasks, "_task").drop("_file", "_task")

@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perigee.functions.instants import micros, time_bucket
+from perigee.functions.instants import time_slot
 from perigee.functions.names import quoted
 from perigee.operators.grouping import last_per_key
 from perigee.operators.joins import join_summary
 from perigee.session import cached
-from perigee.sources.table import Table
+from perigee.sources.table import FILE_URI, Table
 
 
 @dataclass(frozen=True)
@@ -108,20 +108,19 @@ def upsert(
     Of several source rows with one key, the last by the column `order_by` wins; that column is
     not stored. Without an order such rows are refused and the table stays as it was.
     """
-    if order_by is not None:
-        if not isinstance(on, SameKey):
-            raise TypeError("Source rows can be ordered only within a SameKey match")
+    if order_by is None:
+        _refuse_ambiguity(table, source, on)
+    elif isinstance(on, SameKey):
         source = last_per_key(source, on.keys, order_by).drop(order_by)
+    else:
+        raise TypeError("Source rows can be ordered only within a SameKey match")
+    if not table.exists():
+        table.append(_labelled(source, action_column, "inserted"))
+        return
     with cached(source):
-        if order_by is None:
-            _refuse_ambiguity(table, source, on)
-        if not table.exists():
-            table.append(_labelled(source, action_column, "inserted"))
-            return
-        touched = _files_with_matches(table, source, on)
-        if touched or not source.isEmpty():
-            rows = upserted(source, table.read(touched), on, only_if, action_column)
-            table.rewrite(rows, touched)
+        if not source.isEmpty():
+            stored, files = _files_with_matches(table, source, on)
+            table.rewrite(upserted(source, stored, on, only_if, action_column), files)
 
 
 def replace_matching(table: Table, source: DataFrame, on: SameKey) -> None:
@@ -130,9 +129,10 @@ def replace_matching(table: Table, source: DataFrame, on: SameKey) -> None:
         table.append(source)
         return
     with cached(source):
-        keys = source.select(*map(quoted, {*on.keys, *table.definition().partition_by})).distinct()
-        touched = _files_with_matches(table, keys, on)
-        table.rewrite(unmatched(table.read(touched), source, on).unionByName(source), touched)
+        folders = table.definition().partition_by if on.same_partition else ()
+        keys = source.select(*map(quoted, sorted({*on.keys, *folders}))).distinct()
+        stored, files = _files_with_matches(table, keys, on)
+        table.rewrite(unmatched(stored, source, on).unionByName(source), files)
 
 
 def rows_sharing_partitions(table: Table, source: DataFrame) -> DataFrame:
@@ -164,19 +164,24 @@ def _candidates(table: Table, source: DataFrame, on: Match) -> DataFrame:
         return table.read()
     first, last = source.agg(F.min(on.instant), F.max(on.instant)).first()
     if first is None:
-        return table.read(only=[])
+        return table.read().limit(0)
     span = [first - on.tolerance, last + on.tolerance]
     bounds = [F.lit(bound.isoformat()).cast("timestamp_ntz") for bound in span]
     return table.read().where(F.col(on.instant).between(*bounds))
 
 
-def _files_with_matches(table: Table, source: DataFrame, on: SameKey | Column | str) -> list[str]:
-    stored = _candidates(table, source, on).withColumn("_file", F.col("_metadata.file_path"))
+def _files_with_matches(
+    table: Table, source: DataFrame, on: SameKey | Column | str
+) -> tuple[DataFrame, list[str]]:
+    """All rows of the files in which the source has a match, and the URIs of those files."""
+    candidates = _candidates(table, source, on)
+    located = candidates.withColumn("_file", F.col(FILE_URI))
     if isinstance(on, SameKey):
-        matched = join_summary(stored, source, on.keys, "left_semi")
+        matched = join_summary(located, source, on.keys, "left_semi")
     else:
-        matched = stored.alias("tgt").join(source.alias("src"), _condition(on), "left_semi")
-    return table.parts([row[0] for row in matched.select("_file").distinct().collect()])
+        matched = located.alias("tgt").join(source.alias("src"), _condition(on), "left_semi")
+    files = [row[0] for row in matched.select("_file").distinct().collect()]
+    return candidates.where(F.col(FILE_URI).isin(files)), files
 
 
 def _refuse_ambiguity(table: Table, source: DataFrame, on: SameKey | Column | str) -> None:
@@ -200,13 +205,13 @@ def _not_within(source: DataFrame, target: DataFrame, on: Within) -> DataFrame:
     gap between them, and those two instants can stand for all of its rows.
     """
     width = max(2 * on.tolerance, timedelta(microseconds=1))
-    reaches = target.groupBy(*on.keys, time_bucket(on.instant, width).alias("_slot")).agg(
+    reaches = target.groupBy(*on.keys, time_slot(on.instant, width).alias("_slot")).agg(
         (F.min(on.instant) - F.lit(on.tolerance)).alias("_from"),
         (F.max(on.instant) + F.lit(on.tolerance)).alias("_to"),
     )
-    slots = F.sequence(time_bucket("_from", width), time_bucket("_to", width), F.lit(micros(width)))
+    slots = F.sequence(time_slot("_from", width), time_slot("_to", width))
     reaches = reaches.withColumn("_slot", F.explode(slots)).alias("tgt")
-    slotted = source.withColumn("_slot", time_bucket(on.instant, width)).alias("src")
+    slotted = source.withColumn("_slot", time_slot(on.instant, width)).alias("src")
     reached = F.col(f"src.{on.instant}").between(F.col("_from"), F.col("_to"))
     same_slot = _condition(SameKey([*on.keys, "_slot"]))
     return slotted.join(reaches, same_slot & reached, "left_anti").drop("_slot")

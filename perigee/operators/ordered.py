@@ -12,8 +12,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perigee.functions.arrays import bucket_index
-from perigee.functions.instants import epoch_micros, micros, millis_between, time_bucket
+from perigee.functions.instants import epoch_micros, micros, millis_between, time_slot
+from perigee.operators.histogram import with_bucket
 from perigee.operators.joins import join_summary
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -90,8 +90,8 @@ def sliced_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     fractions = [step / _VALUE_SLICES for step in range(1, _VALUE_SLICES)]
     cuts = sorted(set(present.approxQuantile(value, fractions, 1 / _VALUE_SLICES)))
     tallies = present.groupBy(key, value).agg(F.count("*").alias("_copies"))
-    slices = bucket_index(value, cuts)
-    ranked = with_preceding(tallies, [key], value, slices, "sum", "_copies", "_below")
+    tallies = with_bucket(tallies, value, cuts, "_bucket")
+    ranked = with_preceding(tallies, [key], value, F.col("_bucket"), "sum", "_copies", "_below")
     halves = present.groupBy(key).agg((F.count("*") / 2).alias("_half"))
     middle = join_summary(ranked, halves, [key]).where("_half BETWEEN _below AND _below + _copies")
     return middle.groupBy(key).agg(F.avg(value).alias(name))
@@ -100,7 +100,7 @@ def sliced_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
 def sliced_longest_gap(df: DataFrame, key: str, instant: str, name: str) -> DataFrame:
     """Each key's longest wait in milliseconds between distinct instants; null if it has one."""
     instants = df.select(key, instant).distinct()
-    instants = instants.withColumn("_slice", time_bucket(instant, TIME_SLICE))
+    instants = instants.withColumn("_slice", time_slot(instant, TIME_SLICE))
     previous = F.lag(instant).over(Window.partitionBy(key, "_slice").orderBy(instant))
     slices = (
         instants.withColumn("_gap", millis_between(previous, instant))
@@ -129,7 +129,7 @@ def sessions(
     spans = (
         df.groupBy(key, instant)
         .agg(F.count("*").alias("_copies"), *reduced)
-        .groupBy(key, time_bucket(instant, gap))
+        .groupBy(key, time_slot(instant, gap))
         .agg(
             F.min(instant).alias("started_at"),
             F.max(instant).alias("ended_at"),
@@ -161,23 +161,19 @@ def with_nearby_total(
     neighbour. The total is a difference of two running sums, because Spark adds up a sliding
     frame anew for every row.
     """
-    reach = micros(radius)
-    width = micros(max(8 * radius, TIME_SLICE))
-    at = F.col("_at")
-
-    def slice_of(position: Column) -> Column:
-        return position - F.pmod(position, F.lit(width))
+    width = max(8 * radius, TIME_SLICE)
+    at, reach = F.col(instant), F.lit(radius)
 
     def total_up_to(offset: int) -> Column:
-        frame = Window.partitionBy(*keys, "_slice").orderBy(at)
+        frame = Window.partitionBy(*keys, "_slice").orderBy("_micros")
         total = F.sum(weight).over(frame.rangeBetween(Window.unboundedPreceding, offset))
         return F.coalesce(total, F.lit(0))
 
-    slices = F.sequence(slice_of(at - reach), slice_of(at + reach), F.lit(width))
+    slices = F.sequence(time_slot(at - reach, width), time_slot(at + reach, width))
     return (
-        df.withColumn("_at", epoch_micros(instant))
+        df.withColumn("_micros", epoch_micros(at))
         .withColumn("_slice", F.explode(slices))
-        .withColumn(name, total_up_to(reach) - total_up_to(-reach - 1))
-        .where(F.col("_slice") == slice_of(at))
-        .drop("_at", "_slice")
+        .withColumn(name, total_up_to(micros(radius)) - total_up_to(-micros(radius) - 1))
+        .where(F.col("_slice") == time_slot(at, width))
+        .drop("_micros", "_slice")
     )

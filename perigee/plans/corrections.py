@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.columns import APPROACH_KEY, ARRIVAL, BATCH, DISTANCE, ID, INSTANT, VELOCITY
+from perigee.columns import APPROACH_KEY, ARRIVAL, BATCH, CALENDAR, DISTANCE, ID, INSTANT, VELOCITY
 from perigee.operators.merge import Match, Within, insert_new, replace_matching, upsert
 from perigee.plans.lake import SAME_APPROACH, scratch_lake
 from perigee.plans.silver import stored_facts, with_calendar
@@ -25,12 +25,13 @@ def remove_repeated_keys(facts: Table, repairs: Table) -> None:
     files that hold a repeated key are rewritten.
     """
     rows = facts.read()
-    preference = F.struct(BATCH, F.isnull(DISTANCE), DISTANCE, F.isnull(VELOCITY), VELOCITY)
-    per_key = rows.groupBy(*APPROACH_KEY).agg(
-        F.min_by(F.struct(*rows.columns), preference).alias("kept"), F.count("*").alias("copies")
-    )
-    recorded = repairs.append(per_key.where("copies > 1").select("kept.*", "copies"))
-    replace_matching(facts, repairs.read(recorded).drop("copies"), SAME_APPROACH)
+    keys, ranked = [*APPROACH_KEY, *CALENDAR], [BATCH, DISTANCE, VELOCITY]
+    order = [BATCH, F.isnull(DISTANCE), DISTANCE, F.isnull(VELOCITY), VELOCITY]
+    preferred = F.min(F.struct(*order, *rows.drop(*keys, *ranked).columns))
+    per_key = rows.groupBy(*keys).agg(preferred.alias("kept"), F.count("*").alias("copies"))
+    repeated = per_key.where("copies > 1").select("*", "kept.*").select(*rows.columns, "copies")
+    survivors = repairs.read_parts(repairs.append(repeated)).drop("copies")
+    replace_matching(facts, survivors, SAME_APPROACH)
 
 
 def deduplicate_stored_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def merge_insert_by_predicate(spark: SparkSession, data_dir: str, on: Match = SA
     facts = scratch_lake(spark, data_dir, "merge-by-predicate").silver_approaches
     facts.save(stored_facts(spark, data_dir))
     incoming = with_calendar(incoming_approaches(spark, data_dir).select(*FACT_COLUMNS))
-    return facts.read(insert_new(facts, incoming, on)).select(*FACT_COLUMNS)
+    return facts.read_parts(insert_new(facts, incoming, on)).select(*FACT_COLUMNS)
 
 
 def upsert_approach_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

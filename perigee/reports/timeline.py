@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import APPROACH_KEY, DISTANCE, ID, INSTANT
-from perigee.functions.instants import time_bucket
-from perigee.operators.joins import join_summary
+from perigee.functions.instants import time_slot
+from perigee.operators.joins import broadcast_if_small, join_summary
 from perigee.operators.ordered import (
     HEAVY_KEY_ROWS,
     TIME_SLICE,
@@ -45,28 +45,28 @@ def count_others_nearby(facts: DataFrame, radius: timedelta = timedelta(minutes=
 def find_records(facts: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """The approaches that were their asteroid's closest so far, marking the closest of any.
 
-    The closest approach up to any instant is some asteroid's own record, so overall records are
-    sought among those alone.
+    An overall record can only fall in an hour that beats all earlier hours. Such hours are rare,
+    so finding them first spares a second shuffle of the facts.
     """
-
-    def records(df: DataFrame, keys: list[str], slice_by: Column | None) -> DataFrame:
-        closest = df.groupBy(*keys, INSTANT).agg(F.min(DISTANCE).alias(DISTANCE))
-        ranked = with_preceding(closest, keys, INSTANT, slice_by, "min", DISTANCE, "previous_record")
-        return ranked.where(F.isnull("previous_record") | (F.col(DISTANCE) < F.col("previous_record")))
-
-    hourly = time_bucket(INSTANT, TIME_SLICE)
+    measured = facts.dropna(subset=DISTANCE)
+    hour = time_slot(INSTANT, TIME_SLICE)
     own = by_key_weight(
-        facts.dropna(subset=DISTANCE),
+        measured,
         ID,
-        light=lambda df: records(df, [ID], None),
-        heavy=lambda df: records(df, [ID], hourly),
+        light=lambda rows: _new_lows(rows, [ID], INSTANT, slice_by=None),
+        heavy=lambda rows: _new_lows(rows, [ID], INSTANT, slice_by=hour),
         heavy_rows=heavy_rows,
     )
+
+    hourly = measured.withColumn("hour", hour)
+    record_hours = broadcast_if_small(_new_lows(hourly, [], "hour", slice_by=None).select("hour"))
+    candidates = join_summary(hourly, record_hours, ["hour"], "left_semi")
     # Several approaches at one instant can each beat all that came before it.
     to_beat = F.coalesce("previous_record", F.lit(float("inf"))).alias("to_beat")
-    record_instants = records(own, [], hourly).select(INSTANT, to_beat)
+    record_instants = _new_lows(candidates, [], INSTANT, slice_by=hour).select(INSTANT, to_beat)
+
+    marked = join_summary(own, broadcast_if_small(record_instants), [INSTANT], "left")
     overall = F.coalesce(F.col(DISTANCE) < F.col("to_beat"), F.lit(False)).alias("overall_record")
-    marked = join_summary(own, record_instants, [INSTANT], "left")
     return marked.select(*APPROACH_KEY, DISTANCE, "previous_record", overall)
 
 
@@ -83,3 +83,10 @@ def concurrent_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored approaches that set a record for closeness."""
     return find_records(read_extract(spark, data_dir, "stored_approaches"))
+
+
+def _new_lows(rows: DataFrame, keys: list[str], moment: str, slice_by: Column | None) -> DataFrame:
+    """Each key's moments whose least distance is below that of all its earlier moments."""
+    closest = rows.groupBy(*keys, moment).agg(F.min(DISTANCE).alias(DISTANCE))
+    ranked = with_preceding(closest, keys, moment, slice_by, "min", DISTANCE, "previous_record")
+    return ranked.where(f"previous_record IS NULL OR {DISTANCE} < previous_record")

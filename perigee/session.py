@@ -20,7 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # One asteroid can hold a third of the facts, so a split is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # A load runs more distinct plans than the default of 100 compiled classes can hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state has a row per asteroid, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,6 +52,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialised(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once, into the shared scratch folder, for several later plans to read."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

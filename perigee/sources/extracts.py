@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perigee.sources.files import FileSystem
+
 # The day on which the extracts were taken. Jobs over them use it as their run date.
 EXTRACTED_ON = date(2024, 12, 30)
 
@@ -77,5 +79,7 @@ def stream_extract(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = extract_path(folder, name)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(extract_path(folder, f"{{{name}}}"))
+    is_folder = FileSystem(spark, path).is_folder(path)
+    return reader.parquet(path if is_folder else extract_path(folder, f"{{{name}}}"))

@@ -68,17 +68,17 @@ class FileSystem:
         self.move(draft, path)
 
     def move(self, source: str, destination: str) -> None:
-        """Rename a file or folder. An existing destination means the move was made before."""
+        """Rename into an existing folder. An existing destination means that was done before."""
         target = self._path(destination)
-        if self._fs.exists(target):
-            return
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._path(source), target) and not self._fs.exists(target):
+        moved = self._fs.exists(target) or self._fs.rename(self._path(source), target)
+        if not moved and not self._fs.exists(target):
             raise OSError(f"Could not move {source} to {destination}")
 
     def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
-        """Make many moves at once, as each waits for the file system to answer."""
+        """Make many moves at once, as each waits for the file system, creating missing folders."""
+        folders = {destination.rpartition("/")[0] for _, destination in moves}
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda folder: self._fs.mkdirs(self._path(folder)), folders))
             list(pool.map(lambda move: self.move(*move), moves))
 
     def new_draft_folder(self, parent: str) -> DraftFolder:

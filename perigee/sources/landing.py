@@ -15,7 +15,8 @@ from perigee.sources.responses import decode_feed, feed_entries
 
 def write_json_batches(responses: DataFrame, folder: str) -> None:
     """Add responses to `folder`, one JSON line each. The body stays text, sound or not."""
-    responses.write.mode("append").partitionBy(BATCH).json(folder)
+    writer = responses.write.mode("append").partitionBy(BATCH)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
 
 
 def read_json_batches(

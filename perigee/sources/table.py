@@ -20,6 +20,8 @@ from perigee.session import local_frame
 from perigee.sources.files import FileSystem
 
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
+# The hidden column that tells which file a row is in. A filter on it skips the other files.
+FILE_URI = "_metadata.file_path"
 
 _DEFINITION = "_table.json"
 _STAGING = "_staging"
@@ -88,29 +90,25 @@ class Table:
         folders = self._relative(rows.inputFiles()[0]).split("/")[:-1]
         return Definition(rows.schema, tuple(unquote(name.split("=")[0]) for name in folders), ())
 
-    def read(self, only: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
-        """The table's rows in their declared types, or those of `only` some files or folders."""
-        schema = schema or self.definition().schema
-        paths = [self.path] if only is None else [f"{self.path}/{part}" for part in only]
-        if not paths:
-            return local_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*map(quoted, schema.names))
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table's rows, in their declared types unless another `schema` is given."""
+        return self._scan([self.path], schema or self.definition().schema)
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of the files and folders that a write has just added."""
+        paths, schema = [f"{self.path}/{part}" for part in parts], self.definition().schema
+        return self._scan(paths, schema) if paths else local_frame(self.spark, [], schema)
 
     def files(self) -> DataFrame:
         """One row per data file, with its `uri`, `bytes` and `modified` time. No file is opened."""
         self._finish_stopped_writes()
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         return listing.load(self.path).select(
-            F.col("_metadata.file_path").alias("uri"),
+            F.col(FILE_URI).alias("uri"),
             F.col("length").alias("bytes"),
             F.col("modificationTime").alias("modified"),
         )
 
-    def parts(self, uris: Sequence[str]) -> list[str]:
-        """Turn file URIs, as Spark reports them, into the paths that `read` and `rewrite` take."""
-        return [self._relative(uri) for uri in uris]
-
     def save(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Write rows in one of `SAVE_MODES`. Every mode creates a table that is missing."""
         if mode not in SAVE_MODES:
@@ -118,7 +116,7 @@ class Table:
         if mode == "append" or not self.exists():
             self.append(rows)
         elif mode == "overwrite":
-            self.rewrite(rows, self.parts(self.read().inputFiles()))
+            self.rewrite(rows, self.read().inputFiles())
         elif mode == "error":
             raise TableExistsError(self.path)
 
@@ -127,7 +125,7 @@ class Table:
         return self.rewrite(rows, [])
 
     def rewrite(self, rows: DataFrame, superseded: Sequence[str], arranged: bool = False) -> list[str]:
-        """Put `rows` in place of the `superseded` files, which `rows` may be reading.
+        """Put `rows` in place of the files with the `superseded` URIs, which `rows` may be reading.
 
         Rows are spread over evenly sized files unless the caller has `arranged` them already.
         Returns the files and folders that were added.
@@ -138,12 +136,13 @@ class Table:
         if not arranged:
             rows = _balanced(rows, definition)
 
+        parts = [self._relative(uri) for uri in superseded]
         draft = self._fs.new_draft_folder(f"{self.path}/{_STAGING}")
         try:
             rows.write.partitionBy(*definition.partition_by).parquet(f"{draft.path}/data")
             if creating:
                 self._fs.write_text(f"{draft.path}/{_DEFINITION}", definition.to_json())
-            self._fs.write_text(f"{draft.path}/{_SUPERSEDES}", json.dumps(list(superseded)))
+            self._fs.write_text(f"{draft.path}/{_SUPERSEDES}", json.dumps(parts))
         except Exception:
             draft.discard()
             raise
@@ -158,6 +157,10 @@ class Table:
         folders = [f"{area}/{name}" for area in areas for name in self._fs.names(area)]
         return [folder for folder in folders if self._fs.modified_at(folder) <= older_than]
 
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*map(quoted, schema.names))
+
     def _finish_stopped_writes(self) -> None:
         for name in self._fs.names(f"{self.path}/{_STAGING}"):
             marker = f"{self.path}/{_STAGING}/{name}/{_SUPERSEDES}"
@@ -203,7 +206,7 @@ def _conformed(rows: DataFrame, definition: Definition) -> DataFrame:
     if offered != declared:
         differing = sorted(offered.items() ^ declared.items())
         raise ValueError(f"Rows and table differ in these columns: {differing}")
-    return rows.select(*map(quoted, declared))
+    return rows.selectExpr(*map(quoted, declared))
 
 
 def _balanced(rows: DataFrame, definition: Definition) -> DataFrame:

@@ -1,5 +1,7 @@
 """The silver and gold loads as streams over landed files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ from perigee.sources.responses import (
     lookup_descriptions,
 )
 from perigee.sources.table import Table
-from perigee.streaming.sink import start_merging
+from perigee.streaming.sink import ReadAsteroids, start_merging
 
 # The arrival of the lookup that a row of the live dimension came from; null for a starting row.
 _VERSION = "described_by"
@@ -56,14 +58,14 @@ def start_approach_ingest(lake: Lake, responses: DataFrame, every: str | None =
 
 
 def start_asteroid_upsert(
-    lake: Lake, responses: DataFrame, starting_rows: DataFrame, every: str | None = None
+    lake: Lake, responses: DataFrame, asteroids: ReadAsteroids, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a dimension current from lookups that come in any order.
+    """Keep a copy of the dimension current from lookups that come in any order.
 
     Each row remembers which lookup it came from and gives way only to a newer one.
     """
     table = live_asteroids(lake)
-    table.save(starting_rows.withColumn(_VERSION, F.lit(None).cast(_VERSION_TYPE)), mode="ignore")
+    table.save(asteroids().withColumn(_VERSION, F.lit(None).cast(_VERSION_TYPE)), mode="ignore")
     is_newer = f"tgt.{_VERSION} IS NULL OR src.{_VERSION} > tgt.{_VERSION}"
 
     def merge(rows: DataFrame) -> None:
@@ -80,7 +82,7 @@ def start_asteroid_upsert(
 
 
 def start_mart_feed(
-    lake: Lake, records: DataFrame, asteroids: DataFrame, every: str | None = None
+    lake: Lake, records: DataFrame, asteroids: ReadAsteroids, every: str | None = None
 ) -> StreamingQuery:
     """Carry a stream of approach records through silver into the mart.
 
@@ -95,7 +97,7 @@ def start_mart_feed(
             lambda: silver.load_approaches(lake, flat_approaches(with_arrival(rows))),
             lambda: set_aside(lake, rejected_approach_records(rows)),
         )
-        gold.load_batches(lake, silver.new_facts(lake, batches), asteroids, batches)
+        gold.load_batches(lake, silver.new_facts(lake, batches), asteroids(), batches)
 
     return start_merging(lake, "mart_feed", records, merge, every)
 
@@ -111,8 +113,8 @@ def stream_asteroid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lookups over the stored dimension and return it."""
     lake = scratch_lake(spark, data_dir, "stream-asteroids")
     lookups = stream_extract(spark, data_dir, "lookup_responses")
-    stored = read_extract(spark, data_dir, "stored_asteroids")
-    start_asteroid_upsert(lake, lookups, stored).awaitTermination()
+    asteroids = partial(read_extract, spark, data_dir, "stored_asteroids")
+    start_asteroid_upsert(lake, lookups, asteroids).awaitTermination()
     return live_asteroids(lake).read().drop(_VERSION)
 
 
@@ -120,5 +122,6 @@ def stream_gold_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the approach records into an empty mart and return it."""
     lake = scratch_lake(spark, data_dir, "stream-mart")
     records = stream_extract(spark, data_dir, "approach_records")
-    start_mart_feed(lake, records, read_extract(spark, data_dir, "stored_asteroids")).awaitTermination()
+    asteroids = partial(read_extract, spark, data_dir, "stored_asteroids")
+    start_mart_feed(lake, records, asteroids).awaitTermination()
     return lake.mart.read()

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perigee.plans.lake import Lake
 
+# Reads the dimension as it is now. A DataFrame would keep naming files that an upsert replaces.
+ReadAsteroids = Callable[[], DataFrame]
+
 
 def start_merging(
     lake: Lake, name: str, stream: DataFrame, merge: Callable[[DataFrame], None], every: str | None

@@ -4,6 +4,8 @@ Both are running minimums, which neither repeated rows nor the order of arrival
 which shrink a busy asteroid's rows within each task before they reach the state store.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ from perigee.sources.responses import (
     lookup_descriptions,
 )
 from perigee.sources.table import Table
-from perigee.streaming.sink import start_merging
+from perigee.streaming.sink import ReadAsteroids, start_merging
 
 
 def watchlist(lake: Lake) -> Table:
@@ -35,7 +37,7 @@ def lookup_waits(lake: Lake) -> Table:
 
 
 def start_watchlist(
-    lake: Lake, records: DataFrame, asteroids: DataFrame, every: str | None = None
+    lake: Lake, records: DataFrame, asteroids: ReadAsteroids, every: str | None = None
 ) -> StreamingQuery:
     """Keep each hazardous asteroid's closest reported approach; the earliest wins a tie."""
     closest = (
@@ -47,7 +49,7 @@ def start_watchlist(
     )
 
     def merge(changed: DataFrame) -> None:
-        watched = changed.join(asteroids.where(HAZARDOUS), ID)
+        watched = changed.join(asteroids().where(HAZARDOUS), ID)
         rows = watched.select(ID, "name", INSTANT, DISTANCE, VELOCITY)
         replace_matching(watchlist(lake), rows, SAME_ASTEROID)
 
@@ -83,7 +85,8 @@ def stream_hazard_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the approach records into a watchlist of the stored hazardous asteroids."""
     lake = scratch_lake(spark, data_dir, "stream-watchlist")
     records = stream_extract(spark, data_dir, "approach_records")
-    start_watchlist(lake, records, read_extract(spark, data_dir, "stored_asteroids")).awaitTermination()
+    asteroids = partial(read_extract, spark, data_dir, "stored_asteroids")
+    start_watchlist(lake, records, asteroids).awaitTermination()
     return watchlist(lake).read()
 
 

@@ -76,11 +76,15 @@ def response(number: int, batch: date, body: dict | str | None, status: int | No
     }
 
 
+def as_arrow(extract: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows in an extract's schema. Fields that they lack are null, and others are ignored."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[extract])))
+
+
 def land(folder: Path | str, **tables: Iterable[dict]) -> str:
     """Add one file to each named extract of a folder, and return the folder."""
     for name, rows in tables.items():
         extract = Path(extract_path(str(folder), name))
         extract.mkdir(parents=True, exist_ok=True)
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), extract / f"{uuid.uuid4()}.parquet")
+        pq.write_table(as_arrow(name, rows), extract / f"{uuid.uuid4()}.parquet")
     return str(folder)

@@ -8,17 +8,18 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from perigee.functions.arrays import bucket_index, concat_map_lists, count_where
+from perigee.functions.arrays import concat_map_lists, count_where
 from perigee.functions.instants import (
     calendar_parts,
     epoch_micros,
     epoch_to_timestamp,
     millis_between,
-    time_bucket,
     time_of_day,
+    time_slot,
 )
 from perigee.functions.measures import albedo, range_midpoint
 from perigee.functions.text import mask_body, mask_url, parse_object, readable_id, readable_number
+from perigee.operators.histogram import with_bucket
 from perigee.session import local_frame
 
 
@@ -52,13 +53,13 @@ def test_week_of_month_is_the_row_of_a_wall_calendar(spark):
     assert evaluate(spark, parts, "date", days) == list(map(on_the_wall, days))
 
 
-def test_durations_truncate_toward_zero_but_buckets_round_down(spark):
+def test_durations_truncate_toward_zero_but_slots_are_equally_wide(spark):
     start = datetime(1970, 1, 1)
     instants = [start + timedelta(microseconds=offset) for offset in (-1999, -999, 999, 1999)]
     since_start = millis_between(epoch_to_timestamp(F.lit(0)), "x")
     assert evaluate(spark, since_start, "timestamp_ntz", instants) == [-1, 0, 0, 1]
-    bucket = time_bucket("x", timedelta(milliseconds=1))
-    assert evaluate(spark, bucket, "timestamp_ntz", instants) == [-2000, -1000, 0, 1000]
+    slots = evaluate(spark, time_slot("x", timedelta(milliseconds=1)), "timestamp_ntz", instants)
+    assert [slot - slots[0] for slot in slots] == [0, 1, 2, 3]
 
 
 def test_ids_are_up_to_eighteen_ascii_digits(spark):
@@ -128,7 +129,8 @@ def test_map_lists_are_joined_in_text_order(spark):
 
 
 @pytest.mark.parametrize("cuts", [[], [1], [1, 1, 2], list(range(8)), [-1e300, 0.1, 1e-3 + 3]])
-def test_bucket_index_is_a_binary_search(spark, cuts):
+def test_buckets_equal_a_binary_search(spark, cuts):
     values = [step / 2 for step in range(-2, 18)] + [0.1]
     expected = [bisect.bisect_right(cuts, value) for value in values]
-    assert evaluate(spark, bucket_index("x", cuts), "double", [*values, None]) == [*expected, 0]
+    frame = local_frame(spark, [(value,) for value in (*values, None)], "x double")
+    assert [row.n for row in with_bucket(frame, "x", cuts, "n").collect()] == [*expected, 0]

@@ -65,8 +65,8 @@ def test_within_equals_a_comparison_of_all_pairs(spark, stored, tolerance):
 def test_insert_creates_the_table_keeps_matches_and_can_be_repeated(spark, table, on):
     insert_new(table, local_frame(spark, [(1, "first")], SCHEMA), on)
     source = local_frame(spark, [(1, "second"), (2, "twin"), (2, "twin")], SCHEMA)
-    assert_rows(table.read(insert_new(table, source, on)), [(2, "twin"), (2, "twin")])
-    assert_rows(table.read(insert_new(table, source, on)), [])
+    assert_rows(table.read_parts(insert_new(table, source, on)), [(2, "twin"), (2, "twin")])
+    assert_rows(table.read_parts(insert_new(table, source, on)), [])
     assert_rows(table.read(), [(1, "first"), (2, "twin"), (2, "twin")])
 
 
@@ -117,7 +117,7 @@ def test_an_insert_opens_only_the_partitions_of_its_source(spark, tmp_path):
         file.write_text("not Parquet")
     source = local_frame(spark, [(2, "a"), (2, "b")], SCHEMA)
     added = insert_new(table, source, SameKey(["key", "value"], same_partition=True))
-    assert_rows(table.read(added), [(2, "b")])
+    assert_rows(table.read_parts(added), [(2, "b")])
 
 
 def test_replacing_swaps_all_rows_of_a_key(spark, table):

@@ -1,9 +1,8 @@
 """Streams end in the same tables wherever they are cut, stopped or made to repeat themselves."""
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from typing import NamedTuple
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,122 +11,123 @@ from perigee.config import Settings
 from perigee.equivalents import equivalent_sql
 from perigee.plans import gold
 from perigee.plans.lake import Lake
-from perigee.sources.extracts import EXTRACTED_ON, read_extract, stream_extract
+from perigee.plans.silver import adopt_asteroids
+from perigee.sources.extracts import EXTRACTED_ON, SCHEMAS, extract_path, stream_extract
+from perigee.sources.table import Table
 from perigee.streaming import counts, loads, watches
-from tests.builders import land
+from perigee.streaming.catalogue import DIMENSION, STREAMS, start_stream
+from tests.builders import as_arrow, land
 from tests.compare import assert_matches_sql
 from tests.odd_rows import BATCHES, OddRows
 
-
-class Stream(NamedTuple):
-    job: Callable
-    start: Callable
-    inputs: list[str]
-    result: Callable
-    in_order: bool = False
-
-
-STREAMS = [
-    Stream(
+# For each stream: the job whose SQL states its final table, and how to read that table.
+RESULTS = {
+    "approach_ingest": (
         loads.stream_approach_ingest,
-        loads.start_approach_ingest,
-        ["feed_responses"],
         lambda lake: lake.silver_approaches.read().drop("adopted"),
-        in_order=True,
     ),
-    Stream(
+    "asteroid_upsert": (
         loads.stream_asteroid_upsert,
-        loads.start_asteroid_upsert,
-        ["lookup_responses", "stored_asteroids"],
         lambda lake: loads.live_asteroids(lake).read().drop("described_by"),
     ),
-    Stream(
-        loads.stream_gold_mart,
-        loads.start_mart_feed,
-        ["approach_records", "stored_asteroids"],
-        lambda lake: lake.mart.read(),
-        in_order=True,
-    ),
-    Stream(
-        counts.stream_daily_counts,
-        counts.start_daily_counts,
-        ["approach_records"],
-        lambda lake: counts.daily_counts(lake).read(),
-    ),
-    Stream(
+    "mart_feed": (loads.stream_gold_mart, lambda lake: lake.mart.read()),
+    "daily_counts": (counts.stream_daily_counts, lambda lake: counts.daily_counts(lake).read()),
+    "request_tallies": (
         counts.stream_request_health,
-        counts.start_request_tallies,
-        ["lookup_responses"],
         lambda lake: counts.hourly_health(counts.request_tallies(lake).read()),
     ),
-    Stream(
-        watches.stream_hazard_watchlist,
-        watches.start_watchlist,
-        ["approach_records", "stored_asteroids"],
-        lambda lake: watches.watchlist(lake).read(),
-    ),
-    Stream(
+    "watchlist": (watches.stream_hazard_watchlist, lambda lake: watches.watchlist(lake).read()),
+    "lookup_match": (
         watches.stream_feed_lookup_match,
-        watches.start_lookup_match,
-        ["feed_responses", "lookup_responses"],
         lambda lake: watches.lookup_waits(lake).read(),
     ),
-]
+}
+NEED_ORDER = ("approach_ingest", "mart_feed")
+
 
+@pytest.fixture(scope="module")
+def tables() -> dict[str, list[dict]]:
+    return OddRows(seed=2).extracts()
 
-def drain(spark, settings: Settings, stream: Stream) -> None:
-    """Start the stream from what is on disk, and let it take all that has landed."""
-    readers = [read_extract if name.startswith("stored") else stream_extract for name in stream.inputs]
-    inputs = [read(spark, settings.landing, name) for read, name in zip(readers, stream.inputs)]
-    stream.start(Lake(spark, settings), *inputs).awaitTermination()
+
+@pytest.fixture(scope="module")
+def everything(spark, tables, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("everything"), **tables)
 
 
-def deliveries(rows: list[dict], in_order: bool) -> list[list[dict]]:
-    """Two deliveries that overlap: whole batches in order, or else the newest rows first."""
-    if in_order:
-        early = [row for row in rows if row["extraction_date"] <= BATCHES[1]]
-        return [early, [row for row in rows if row["extraction_date"] >= BATCHES[1]]]
-    newest_first = sorted(rows, key=lambda row: row["extraction_date"], reverse=True)
-    return [newest_first[::2], newest_first[1::2] + newest_first[::6]]
+def new_lake(spark, folder: Path, everything: str) -> Lake:
+    lake = Lake(spark, Settings.under(str(folder), str(folder / "landing"), EXTRACTED_ON))
+    adopt_asteroids(lake, everything)
+    return lake
+
+
+def deliver(lake: Lake, extract: str, rows: list[dict]) -> None:
+    """Land rows as a fetch does, in a folder per batch."""
+    table = Table(lake.spark, extract_path(lake.settings.landing, extract), ["extraction_date"])
+    table.append(lake.spark.createDataFrame(as_arrow(extract, rows), SCHEMAS[extract]))
+
+
+def halves(rows: list[dict], in_order: bool) -> list[list[dict]]:
+    """Two deliveries that overlap: whole batches in order, or else rows of any age."""
+    if not in_order:
+        return [rows[::2], rows[1::2] + rows[::6]]
+    early = [row for row in rows if row["extraction_date"] <= BATCHES[1]]
+    return [early, [row for row in rows if row["extraction_date"] >= BATCHES[1]]]
+
+
+def assert_final(lake: Lake, name: str, everything: str) -> None:
+    job, result = RESULTS[name]
+    assert_matches_sql(result(lake), equivalent_sql(job), everything)
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, tmp_path_factory):
+def outcomes(spark, tables, everything, tmp_path_factory):
     """Each stream, run in two parts with a restart in between, a few at a time."""
-    tables = OddRows(seed=2).extracts()
 
-    def check(stream: Stream, folder) -> None:
-        streamed = [name for name in stream.inputs if not name.startswith("stored")]
-        landing = land(folder / "landing", **(tables | dict.fromkeys(streamed, ())))
-        settings = Settings.under(str(folder), landing, EXTRACTED_ON)
-        for part in range(2):
-            land(landing, **{n: deliveries(tables[n], stream.in_order)[part] for n in streamed})
-            drain(spark, settings, stream)
-        assert_matches_sql(stream.result(Lake(spark, settings)), equivalent_sql(stream.job), landing)
+    def check(name: str, folder: Path) -> None:
+        lake = new_lake(spark, folder, everything)
+        for half in range(2):
+            for extract in set(STREAMS[name][1:]) - {DIMENSION}:
+                deliver(lake, extract, halves(tables[extract], name in NEED_ORDER)[half])
+            start_stream(Lake(spark, lake.settings), name).awaitTermination()
+        assert_final(lake, name, everything)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {s.job: pool.submit(check, s, tmp_path_factory.mktemp("stream")) for s in STREAMS}
+        return {name: pool.submit(check, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_cut_and_a_restart_neither_lose_nor_double_rows(outcomes, name):
+    outcomes[name].result()
 
-@pytest.mark.parametrize("job", [stream.job for stream in STREAMS])
-def test_a_cut_and_a_restart_neither_lose_nor_double_rows(outcomes, job):
-    outcomes[job].result()
+
+def test_a_stream_may_take_one_file_at_a_time(spark, tables, everything, tmp_path):
+    lake = new_lake(spark, tmp_path, everything)
+    for third in range(3):
+        land(lake.settings.landing, approach_records=tables["approach_records"][third::3])
+    records = stream_extract(spark, lake.settings.landing, "approach_records", files_per_trigger=1)
+    query = watches.start_watchlist(lake, records, lake.silver_asteroids.read)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    assert_final(lake, "watchlist", everything)
 
 
 def test_a_micro_batch_that_fails_between_silver_and_gold_is_finished_on_restart(
-    spark, tmp_path, monkeypatch
+    spark, tables, everything, tmp_path, monkeypatch
 ):
-    (stream,) = [stream for stream in STREAMS if stream.job is loads.stream_gold_mart]
-    landing = land(tmp_path / "landing", **OddRows(seed=3).extracts())
-    settings = Settings.under(str(tmp_path), landing, EXTRACTED_ON)
+    lake = new_lake(spark, tmp_path, everything)
+    deliver(lake, "approach_records", tables["approach_records"])
 
     def fail(*arguments) -> None:
         raise RuntimeError("planned failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
         patch.setattr(gold, "load_batches", fail)
-        drain(spark, settings, stream)
-    drain(spark, settings, stream)
+        start_stream(lake, "mart_feed").awaitTermination()
+    start_stream(lake, "mart_feed").awaitTermination()
+    assert_final(lake, "mart_feed", everything)
+
     # Even with its checkpoint lost, so that it takes every file again, the stream adds nothing.
-    drain(spark, replace(settings, control=str(tmp_path / "new-control")), stream)
-    assert_matches_sql(stream.result(Lake(spark, settings)), equivalent_sql(stream.job), landing)
+    forgetful = Lake(spark, replace(lake.settings, control=str(tmp_path / "new-control")))
+    start_stream(forgetful, "mart_feed").awaitTermination()
+    assert_final(lake, "mart_feed", everything)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from perigee.operators.layout import compact_table
 from perigee.session import local_frame
 from perigee.sources.files import FileSystem
 from perigee.sources.table import Table, TableExistsError, TableNotFoundError
@@ -89,5 +90,7 @@ def test_paths_and_partition_values_may_hold_special_characters(spark, tmp_path)
     table = Table(spark, str(tmp_path / "a table+%41"), partition_by=["part"])
     table.save(local_frame(spark, rows, "part string, n int"))
     table.save(table.read())
-    assert_rows(table.read(table.parts(table.read().inputFiles())), rows)
+    table.append(table.read())
+    compact_table(table)
+    assert_rows(table.read(), rows * 2)
     assert len(list(Path(tmp_path).glob("*/part=*/*.parquet"))) == 2
