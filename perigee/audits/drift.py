@@ -59,9 +59,9 @@ def field_census(raw_lookups: DataFrame) -> DataFrame:
     leaves = per_shape.withColumn("leaf", F.explode(F.from_json("shape", "array<array<string>>")))
     top, path, json_type = (F.col("leaf")[place] for place in range(3))
     # A key with a dot in it can spell the same path as two nested keys; a response counts once.
-    per_path = leaves.groupBy("shape", BATCH, "count", path.alias("path"), json_type.alias("json_type"))
     return (
-        per_path.agg(F.bool_or(top.isin(loaded_fields)).alias("kept"))
+        leaves.groupBy("shape", BATCH, "count", path.alias("path"), json_type.alias("json_type"))
+        .agg(F.bool_or(top.isin(loaded_fields)).alias("kept"))
         .groupBy("path", "json_type")
         .agg(
             F.sum("count").alias("responses"),

@@ -115,7 +115,8 @@ def batch_verdicts(
         .when(F.col("run_completed"), "incomplete")
         .otherwise("stranded")
     )
-    return batches.join(completed.distinct(), BATCH, "left").fillna(False).withColumn("verdict", verdict)
+    judged = batches.join(completed.distinct(), BATCH, "left").fillna({"run_completed": False})
+    return judged.withColumn("verdict", verdict)
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:

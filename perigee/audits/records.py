@@ -17,7 +17,7 @@ from perigee.columns import (
     VELOCITY,
 )
 from perigee.functions.instants import date_of, epoch_to_timestamp
-from perigee.functions.text import readable_id
+from perigee.functions.text import readable_id, readable_number
 from perigee.manifest import APPROACHES, load_manifest
 from perigee.operators.conform import cast_failures
 from perigee.operators.grouping import sum_where
@@ -30,6 +30,14 @@ from perigee.sources.records import (
     incoming_descriptions,
 )
 
+# Each measure's loaded unit, its other unit, and how many of the first make one of the second.
+_UNITS = {
+    VELOCITY: ("kilometers_per_hour", "kilometers_per_second", 3_600),
+    DISTANCE: ("kilometers", "lunar", 384_400),
+}
+# The other unit comes rounded to three decimals or more.
+_ROUNDING = 0.001
+
 
 def profile_batches(records: DataFrame) -> DataFrame:
     """Account for every row of each batch, and measure how late the fresh ones came.
@@ -98,6 +106,32 @@ def repeated_ids(descriptions: DataFrame) -> DataFrame:
     return per_id.where("records > 1")
 
 
+def compare_units(records: DataFrame) -> DataFrame:
+    """Per batch and measure, hold the unit that is loaded against the one that is dropped.
+
+    Each record is `agreeing` or `conflicting` if both are readable, `unverified` if only the
+    loaded one is, `recoverable` if only the dropped one is, and otherwise `missing`.
+    """
+    pairs = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            (readable_number(f"{measure}.{loaded}") / factor).alias("loaded"),
+            readable_number(f"{measure}.{dropped}").alias("dropped"),
+        )
+        for measure, (loaded, dropped, factor) in _UNITS.items()
+    ]
+    values = records.select("record_id", BATCH, F.inline(F.array(*pairs))).distinct()
+    has_loaded, has_dropped = F.isnotnull("loaded"), F.isnotnull("dropped")
+    agrees = F.abs(F.col("loaded") - F.col("dropped")) <= _ROUNDING
+    return values.groupBy(BATCH, "measure").agg(
+        F.count_if(agrees).alias("agreeing"),
+        F.count_if(~agrees).alias("conflicting"),
+        F.count_if(has_loaded & ~has_dropped).alias("unverified"),
+        F.count_if(~has_loaded & has_dropped).alias("recoverable"),
+        F.count_if(~has_loaded & ~has_dropped).alias("missing"),
+    )
+
+
 def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each batch of the approach records."""
     return profile_batches(read_extract(spark, data_dir, "approach_records"))
@@ -113,6 +147,11 @@ def upsert_duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(incoming_descriptions(spark, data_dir))
 
 
+def unit_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the loaded velocities and distances against the second unit that each comes in."""
+    return compare_units(read_extract(spark, data_dir, "approach_records"))
+
+
 def lenient_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each text value of the approach records that does not fit its manifest type."""
     flat = flatten_structs(read_extract(spark, data_dir, "approach_records"))

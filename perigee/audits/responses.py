@@ -1,13 +1,15 @@
-"""Audits of landed responses: are the feed documents sound, and which lookups are still owed?"""
+"""Audits of landed responses: is the feed sound, and which lookups are owed or were wasted?"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perigee.columns import BATCH, ID, INSTANT
+from perigee.columns import ARRIVAL, BATCH, ID, INSTANT
 from perigee.functions.arrays import count_where
 from perigee.functions.instants import date_of, epoch_to_timestamp
 from perigee.functions.text import readable_id
+from perigee.manifest import Manifest, load_manifest
 from perigee.operators.batches import WINDOW_DAYS
+from perigee.plans.silver import clean_descriptions
 from perigee.sources.extracts import read_extract
 from perigee.sources.records import EPOCH, usable_approaches
 from perigee.sources.responses import (
@@ -15,7 +17,9 @@ from perigee.sources.responses import (
     approaches_in_document,
     decode_lookups,
     feed_approaches,
+    lookup_descriptions,
     read_feed,
+    read_lookups,
     usable_in_document,
 )
 
@@ -74,6 +78,30 @@ def owed_lookups(feed: DataFrame, raw_lookups: DataFrame, asteroids: DataFrame)
     )
 
 
+def measure_yield(lookups: DataFrame, manifest: Manifest) -> DataFrame:
+    """Account for each batch's good lookups by what they told that was not known before.
+
+    All but an asteroid's last lookup in a batch are `superseded`. The last is `first_seen`, or else
+    `changed` or `unchanged` in the manifest's columns since the asteroid's previous batch.
+    """
+    cleaned = clean_descriptions(lookup_descriptions(lookups), manifest)
+    description = F.struct(*cleaned.drop(ID, ARRIVAL).columns)
+    states = (
+        cleaned.distinct()
+        .groupBy(ID, F.col(ARRIVAL)[BATCH].alias(BATCH))
+        .agg(F.count("*").alias("lookups"), F.max_by(description, ARRIVAL).alias("last"))
+    )
+    previous = F.lag("last").over(Window.partitionBy(ID).orderBy(BATCH))
+    compared = states.withColumn("same", F.col("last") == previous)
+    return compared.groupBy(BATCH).agg(
+        F.sum("lookups").alias("lookups"),
+        F.sum(F.col("lookups") - 1).alias("superseded"),
+        F.count_if(F.isnull("same")).alias("first_seen"),
+        F.count_if(~F.col("same")).alias("changed"),
+        F.count_if("same").alias("unchanged"),
+    )
+
+
 def feed_envelope_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed feed document."""
     return check_envelopes(read_feed(spark, data_dir))
@@ -86,3 +114,8 @@ def lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
         read_extract(spark, data_dir, "lookup_responses"),
         read_extract(spark, data_dir, "stored_asteroids"),
     )
+
+
+def lookup_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each batch's rate-limited lookups brought nothing new."""
+    return measure_yield(read_lookups(spark, data_dir), load_manifest())

@@ -24,10 +24,15 @@ from perigee.manifest import load_manifest
 from perigee.operators.changes import compare_by_key
 from perigee.operators.grouping import first_per_key, sum_where
 from perigee.operators.joins import inner_join, join_summary
+from perigee.operators.merge import unmatched
+from perigee.plans.corrections import SAME_PASS
 from perigee.plans.silver import latest_descriptions
+from perigee.reports.history import history_entries
 from perigee.sources.extracts import read_extract
 from perigee.sources.records import (
+    EARTH,
     incoming_approaches,
+    incoming_descriptions,
     read_records,
     usable_approaches,
     with_measures,
@@ -65,6 +70,22 @@ def reconcile(approaches: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def unrecorded_approaches(descriptions: DataFrame, facts: DataFrame) -> DataFrame:
+    """The Earth approaches that the latest histories list and the facts lack.
+
+    Histories reach over centuries, so only the days from the first fact to the last count. A fact
+    within ten minutes is taken for the same approach. Of equal entries the closest is returned.
+    """
+    first, last = facts.agg(F.min(date_of(INSTANT)), F.max(date_of(INSTANT))).first()
+    expected = (
+        history_entries(descriptions)
+        .where((F.col("orbiting_body") == EARTH) & date_of(INSTANT).between(first, last))
+        .groupBy(*APPROACH_KEY)
+        .agg(F.min(DISTANCE).alias(DISTANCE))
+    )
+    return unmatched(expected, facts, SAME_PASS)
+
+
 def mart_losses(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
     """Count per day the facts that the batch-wise gold load drops, by reason, and those it keeps.
 
@@ -73,9 +94,8 @@ def mart_losses(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
     """
     groups = facts.groupBy(ID, date_of(INSTANT).alias(DATE), BATCH).count()
     first_batch = F.min(BATCH).over(Window.partitionBy(ID, DATE))
-    classified = groups.join(asteroids.select(ID, F.lit(True).alias("known")), ID, "left").withColumn(
-        "lands", F.when(F.col("known"), F.col(BATCH) == first_batch)
-    )
+    lands = F.when(F.col("known"), F.col(BATCH) == first_batch)
+    classified = _with_known(groups, asteroids).withColumn("lands", lands)
     days = classified.groupBy(DATE).agg(
         F.sum("count").alias("silver_rows"),
         F.countDistinct(BATCH).alias("batches"),
@@ -83,7 +103,8 @@ def mart_losses(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
         sum_where("count", ~F.col("lands")).alias("later_batch"),
         sum_where("count", F.col("lands")).alias("gold_rows"),
     )
-    return days.withColumn("undercounted", F.when(F.col("batches") > 1, F.col("gold_rows")).otherwise(0))
+    undercounted = F.when(F.col("batches") > 1, F.col("gold_rows")).otherwise(0)
+    return days.withColumn("undercounted", undercounted)
 
 
 def check_constraints(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
@@ -98,7 +119,7 @@ def check_constraints(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
         F.sum(rows).alias("count"),
     )
     by_id = _violations(
-        ids.join(asteroids.select(ID, F.lit(True).alias("known")), ID, "left"),
+        _with_known(ids, asteroids),
         {
             "approach_has_null": F.col("with_null"),
             "repeated_key": F.col("repeated"),
@@ -127,6 +148,12 @@ def feed_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(approaches, read_extract(spark, data_dir, "stored_approaches"))
 
 
+def missed_approach_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use the asteroids' own histories to find approaches that the feed never delivered."""
+    facts = read_extract(spark, data_dir, "stored_approaches")
+    return unrecorded_approaches(incoming_descriptions(spark, data_dir), facts)
+
+
 def gold_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what loading the stored facts into gold batch by batch would lose."""
     facts = read_extract(spark, data_dir, "stored_approaches")
@@ -149,7 +176,8 @@ def join_on_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an upsert of the asteroid records: which ids are new, which change, and where."""
-    incoming = latest_descriptions(read_records(spark, data_dir, "asteroid_records"), load_manifest())
+    records = read_records(spark, data_dir, "asteroid_records")
+    incoming = latest_descriptions(records, load_manifest())
     stored = read_extract(spark, data_dir, "stored_asteroids")
     return compare_by_key(incoming, stored, [ID], stored.drop(ID).columns).select(
         ID,
@@ -160,6 +188,11 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_known(groups: DataFrame, asteroids: DataFrame) -> DataFrame:
+    """Add `known`: true if the dimension has the group's id, otherwise null."""
+    return groups.join(asteroids.select(ID, F.lit(True).alias("known")), ID, "left")
+
+
 def _has_null(df: DataFrame) -> Column:
     return F.greatest(*map(F.isnull, df.columns))
 

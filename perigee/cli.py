@@ -1,17 +1,21 @@
 """The command line: `python -m perigee COMMAND`, or the same arguments to `spark-submit`."""
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from perigee.analyses import ANALYSES, analyse
 from perigee.config import load_settings
 from perigee.jobs import find_jobs
 from perigee.operators.layout import cluster_table
 from perigee.plans import gold, runs
+from perigee.plans.corrections import remove_repeated_keys
 from perigee.plans.lake import Lake
 from perigee.plans.maintenance import maintain_lake
 from perigee.plans.runlog import FAILED, Attempt
@@ -25,109 +29,132 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("perigee").setLevel(logging.INFO)
-    return arguments.command(arguments)
+    return arguments.command(arguments) or 0
 
 
-def load(arguments: argparse.Namespace) -> int:
+def load(arguments: Namespace) -> int:
     """Load the window at the cursor through bronze, silver and gold."""
-    return _report_attempts(runs.load_next_window(_lake(arguments)))
+    return _print_attempts(runs.load_next_window(_lake(arguments)))
 
 
-def catch_up(arguments: argparse.Namespace) -> int:
+def catch_up(arguments: Namespace) -> int:
     """Load window after window until one cannot be loaded."""
     lake = _lake(arguments)
-    return _report_attempts(runs.catch_up(lake), due_by=lake.settings.run_date)
+    return _print_attempts(runs.catch_up(lake), due_by=lake.settings.run_date)
 
 
-def backfill(arguments: argparse.Namespace) -> int:
+def backfill(arguments: Namespace) -> int:
     """Load every landed batch up to the run date, stepping over gaps."""
     lake = _lake(arguments)
-    return _report_attempts(runs.backfill(lake, through=lake.settings.run_date))
+    return _print_attempts(runs.backfill(lake, through=lake.settings.run_date))
 
 
-def stream(arguments: argparse.Namespace) -> int:
+def stream(arguments: Namespace) -> None:
     """Run a stream over the landing folder, once or at an interval."""
     start_stream(_lake(arguments), arguments.name, arguments.every).awaitTermination()
-    return 0
 
 
-def adopt(arguments: argparse.Namespace) -> int:
+def adopt(arguments: Namespace) -> None:
     """Start an empty lake from the silver tables and run log of another loader."""
     runs.adopt(_lake(arguments), arguments.folder)
-    return 0
 
 
-def rebuild_gold(arguments: argparse.Namespace) -> int:
+def deduplicate(arguments: Namespace) -> None:
+    """Leave one silver fact per asteroid and instant."""
+    lake = _lake(arguments)
+    remove_repeated_keys(lake.silver_approaches, lake.repairs)
+
+
+def refresh_gold(arguments: Namespace) -> None:
+    """Rebuild the mart's rows of the asteroids that it lacks or describes out of date."""
+    gold.refresh_outdated(_lake(arguments))
+
+
+def rebuild_gold(arguments: Namespace) -> None:
     """Overwrite the mart from all of silver."""
     lake = _lake(arguments)
     gold.rebuild(lake, lake.silver_approaches.read(), lake.silver_asteroids.read())
-    return 0
 
 
-def maintain(arguments: argparse.Namespace) -> int:
+def maintain(arguments: Namespace) -> int:
     """Compact every table and list the replaced files whose retention is over."""
-    reports = maintain_lake(build_session(), load_settings(arguments.config))
-    for report in reports:
-        print(json.dumps(report._asdict()))
-    return int(any(report.error for report in reports))
+    lake = _lake(arguments)
+    reports = maintain_lake(lake.spark, lake.settings)
+    for table_report in reports:
+        print(json.dumps(table_report._asdict()))
+    return int(any(table_report.error for table_report in reports))
 
 
-def cluster(arguments: argparse.Namespace) -> int:
+def cluster(arguments: Namespace) -> None:
     """Rewrite a table so that rows close in the given columns share files."""
     cluster_table(Table(build_session(), arguments.table), arguments.columns)
-    return 0
 
 
-def jobs(arguments: argparse.Namespace) -> int:
+def report(arguments: Namespace) -> None:
+    """Run an audit, report or model on the lake, and show or save its result."""
+    _deliver(analyse(_lake(arguments), arguments.name), arguments.output)
+
+
+def jobs(arguments: Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in find_jobs().items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    return 0
 
 
-def run(arguments: argparse.Namespace) -> int:
+def run(arguments: Namespace) -> None:
     """Run one job over a folder of extracts, and show or save its result."""
-    spark = build_session()
-    result = find_jobs()[arguments.job](spark, arguments.folder)
-    if arguments.output:
-        Table(spark, arguments.output).save(result, mode="error")
-    else:
-        result.show(truncate=False)
-    return 0
+    _deliver(find_jobs()[arguments.job](build_session(), arguments.folder), arguments.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="perigee", description="Load and analyse close approaches.")
+def _parser() -> ArgumentParser:
+    on_lake, dated, with_result = (ArgumentParser(add_help=False) for _ in range(3))
+    on_lake.add_argument("--config", required=True, help="the lake's TOML settings")
+    dated.add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd")
+    with_result.add_argument("--output", help="a new folder to save the whole result in")
+
+    parser = ArgumentParser(prog="perigee", description="Load and analyse close approaches.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    loads = (load, catch_up, backfill)
-    on_a_lake = (*loads, stream, adopt, rebuild_gold, maintain)
-    parsers = {}
-    for command in (*on_a_lake, cluster, jobs, run):
-        name = command.__name__.replace("_", "-")
-        parsers[command] = commands.add_parser(name, help=command.__doc__)
-        parsers[command].set_defaults(command=command, run_date=None)
-
-    for command in on_a_lake:
-        parsers[command].add_argument("--config", required=True, help="the lake's TOML settings")
-    for command in loads:
-        parsers[command].add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd")
-    parsers[stream].add_argument("name", choices=STREAMS)
-    parsers[stream].add_argument("--every", help='an interval such as "10 minutes"')
-    parsers[adopt].add_argument("folder", help="the folder of extracts to take over")
-    parsers[cluster].add_argument("table", help="the table's folder")
-    parsers[cluster].add_argument("columns", nargs="+")
-    parsers[run].add_argument("job", choices=find_jobs(), metavar="JOB")
-    parsers[run].add_argument("folder", help="the folder of extracts")
-    parsers[run].add_argument("--output", help="a new folder to save the whole result in")
+
+    def add(command: Callable[[Namespace], int | None], *parents: ArgumentParser) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        own = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+        own.set_defaults(command=command, run_date=None)
+        return own
+
+    for command in (load, catch_up, backfill):
+        add(command, on_lake, dated)
+    streaming = add(stream, on_lake)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--every", help='an interval such as "10 minutes"')
+    add(adopt, on_lake).add_argument("folder", help="the folder of extracts to take over")
+    for command in (deduplicate, refresh_gold, rebuild_gold, maintain):
+        add(command, on_lake)
+    clustering = add(cluster)
+    clustering.add_argument("table", help="the table's folder")
+    clustering.add_argument("columns", nargs="+")
+    reporting = add(report, on_lake, with_result)
+    reporting.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of %(choices)s")
+    add(jobs)
+    running = add(run, with_result)
+    running.add_argument("job", choices=find_jobs(), metavar="JOB", help="see `perigee jobs`")
+    running.add_argument("folder", help="the folder of extracts")
     return parser
 
 
-def _lake(arguments: argparse.Namespace) -> Lake:
+def _lake(arguments: Namespace) -> Lake:
     settings = load_settings(arguments.config)
-    return Lake(build_session(), replace(settings, run_date=arguments.run_date or settings.run_date))
+    settings = replace(settings, run_date=arguments.run_date or settings.run_date)
+    return Lake(build_session(conf=settings.spark), settings)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        Table(result.sparkSession, output).save(result, mode="error")
+    else:
+        result.show(truncate=False)
 
 
-def _report_attempts(attempts: Sequence[Attempt], due_by: date = date.max) -> int:
+def _print_attempts(attempts: Sequence[Attempt], due_by: date = date.max) -> int:
     """Print each attempt. A window that was not due yet is where a catch-up is meant to end."""
     for attempt in attempts:
         print(json.dumps(attempt._asdict(), default=str))

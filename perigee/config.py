@@ -1,7 +1,8 @@
 """Settings of a deployment, and the TOML file that holds them."""
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -16,7 +17,8 @@ class Settings:
 
     `landing` holds the raw responses and `control` the run log and stream checkpoints. With a
     `service`, responses are fetched before they are loaded; without one, they must have landed
-    already. `run_date` starts the first window of a lake that has no cursor yet.
+    already. `run_date` starts the first window of a lake that has no cursor yet. `spark` holds
+    session settings that override the library's defaults.
     """
 
     landing: str
@@ -28,6 +30,7 @@ class Settings:
     manifest: str | None = None
     retention_days: int = RETENTION_DAYS
     service: Service | None = None
+    spark: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def under(cls, root: str, landing: str, run_date: date, **options) -> "Settings":
@@ -41,8 +44,9 @@ class Settings:
 
 
 def load_settings(path: str) -> Settings:
-    """Read the sections `folders`, `load` and `service`. The run date defaults to today in UTC."""
+    """Read a file like `perigee.example.toml`. The run date defaults to today in UTC."""
     sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     service = Service(**sections["service"]) if "service" in sections else None
     options = {"run_date": datetime.now(UTC).date()} | sections.get("load", {})
-    return Settings(**sections["folders"], **options, service=service)
+    spark = sections.get("spark", {})
+    return Settings(**sections["folders"], **options, service=service, spark=spark)

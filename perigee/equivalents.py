@@ -19,8 +19,13 @@ def has_equivalent_sql(job: Callable) -> bool:
 
 def equivalent_sql(job: Callable) -> str:
     """One self-contained statement that returns the same rows as the job."""
+    return with_shared_relations(_own_file(job).read_text(encoding="utf-8"))
+
+
+def with_shared_relations(statement: str) -> str:
+    """Put the definitions of the shared relations in front of a statement that uses them."""
     shared = ",\n".join(_file(*place).read_text(encoding="utf-8").strip() for place in _SHARED)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{_own_file(job).read_text(encoding='utf-8')})"
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement})"
 
 
 def _own_file(job: Callable) -> Traversable:

@@ -21,7 +21,7 @@ _MEASURES = (f"{VELOCITY}.kilometers_per_hour", f"{DISTANCE}.kilometers")
 
 
 def asteroid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three columns of the stored asteroids in table order; the fourth name is absent and ignored."""
+    """Three columns of the stored asteroids in table order; the absent fourth is ignored."""
     asteroids = read_extract(spark, data_dir, "stored_asteroids")
     return keep_columns(asteroids, [HAZARDOUS, "name", ID, "orbit_class"])
 

@@ -61,7 +61,7 @@ def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze and silver stages, and return the dimension."""
     lake, batches = _lake_with_bronze(spark, data_dir)
-    silver.run_stage(lake, batches)
+    silver.run_stage(lake, batches, weeks=F.lit(True))
     return lake.silver_asteroids.read()
 
 
@@ -79,5 +79,5 @@ def mart_in_two_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lake_with_bronze(spark: SparkSession, folder: str) -> tuple[Lake, list[date]]:
     lake = scratch_lake(spark, folder, "stages")
     with cached(read_feed(spark, folder)) as feed, cached(read_lookups(spark, folder)) as lookups:
-        bronze.run_stage(lake, feed, lookups, since=None)
+        bronze.run_stage(lake, feed, lookups, since=None, weeks=F.lit(True))
         return lake, batch_dates(feed)

@@ -22,10 +22,14 @@ _STRICT_JSON = {
 }
 
 
+def is_readable_id(text: ColumnOrName) -> Column:
+    """Whether the text is 1 to 18 digits; false for null."""
+    return as_column(text).rlike(_ID_PATTERN).eqNullSafe(True)
+
+
 def readable_id(text: ColumnOrName) -> Column:
     """The integer that 1 to 18 digits stand for; null for any other text."""
-    text = as_column(text)
-    return F.when(text.rlike(_ID_PATTERN), text.try_cast("bigint"))
+    return F.when(is_readable_id(text), as_column(text).try_cast("bigint"))
 
 
 def readable_number(text: ColumnOrName) -> Column:

@@ -47,13 +47,17 @@ def sigma_clip(df: DataFrame, groups: Sequence[str], value: str, sigmas: float =
     return local_frame(df.sparkSession, rows, schema)
 
 
-def sigma_clipped_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each month's typical stored velocity, clipping at three deviations."""
-    facts = read_extract(spark, data_dir, "stored_approaches").withColumns(year_month(INSTANT))
-    clipped = sigma_clip(facts, ["year", "month"], VELOCITY)
+def typical_velocities(facts: DataFrame) -> DataFrame:
+    """The mean and deviation of each month's velocities, clipped at three deviations."""
+    clipped = sigma_clip(facts.withColumns(year_month(INSTANT)), ["year", "month"], VELOCITY)
     return clipped.withColumnsRenamed({"mean": "mean_velocity", "stddev": "stddev_velocity"})
 
 
+def sigma_clipped_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each month's typical stored velocity, undisturbed by outliers."""
+    return typical_velocities(read_extract(spark, data_dir, "stored_approaches"))
+
+
 def _clip(cells: Sequence[Cell], sigmas: float) -> tuple[_Outcome, list[Cell]]:
     """Clip whole cells by their means. Also returns those with values on both sides of a limit."""
     low, high, count, mean, scatter = np.array(cells).T
@@ -68,7 +72,8 @@ def _clip(cells: Sequence[Cell], sigmas: float) -> tuple[_Outcome, list[Cell]]:
         stddev = np.sqrt(squares.sum() / count[kept].sum())
         reach = sigmas * stddev * _LIMIT_SLACK
         side_of_low, side_of_mean, side_of_high = (
-            np.sign(values - centre) * (np.abs(values - centre) > reach) for values in (low, mean, high)
+            np.sign(values - centre) * (np.abs(values - centre) > reach)
+            for values in (low, mean, high)
         )
         cut_through |= kept & (side_of_low != side_of_high)
         outliers = kept & (side_of_mean != 0)

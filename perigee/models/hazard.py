@@ -23,7 +23,9 @@ _PENALTY = 0.01
 
 def with_hazard_features(asteroids: DataFrame, facts: DataFrame) -> DataFrame:
     """Add `features` from brightness, size, closest distance and mean velocity; never null."""
-    approaches = facts.groupBy(ID).agg(F.min(DISTANCE).alias(DISTANCE), F.avg(VELOCITY).alias(VELOCITY))
+    approaches = facts.groupBy(ID).agg(
+        F.min(DISTANCE).alias(DISTANCE), F.avg(VELOCITY).alias(VELOCITY)
+    )
     # Five magnitudes are a factor of ten in diameter, so either can stand in for the other.
     by_light = _MAGNITUDE_MARK - F.col(MAGNITUDE)
     by_size = 5 * F.log10(F.col(DIAMETER) / _DIAMETER_MARK_KM)

@@ -16,7 +16,8 @@ def impute_diameters(asteroids: DataFrame) -> DataFrame:
     mean = range_midpoint(DIAMETER_MIN, DIAMETER_MAX)
     sound, magnitude = F.when(mean > 0, mean), F.col(MAGNITUDE).cast("double")
     points = asteroids.select(F.log10(sound).alias("y"), magnitude.alias("x")).dropna()
-    fit = F.struct(F.regr_intercept("y", "x").alias("intercept"), F.regr_slope("y", "x").alias("slope"))
+    intercept, slope = F.regr_intercept("y", "x"), F.regr_slope("y", "x")
+    fit = F.struct(intercept.alias("intercept"), slope.alias("slope"))
     line = points.agg(F.when(F.min("x") < F.max("x"), fit)).scalar()
 
     predicted = F.pow(10.0, F.col("line.intercept") + F.col("line.slope") * magnitude)

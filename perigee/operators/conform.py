@@ -128,5 +128,6 @@ def _lenient_cast(value: Column, held: str, wanted: str) -> Column:
 
 def _or_fail(name: str, value: Column, wanted: str) -> Column:
     raw = F.col(quoted(name))
-    message = F.concat(F.lit(f"Column {name} holds a value that is no {wanted}: "), raw.cast("string"))
+    complaint = F.lit(f"Column {name} holds a value that does not fit {wanted}: ")
+    message = F.concat(complaint, raw.cast("string"))
     return F.coalesce(value, F.when(raw.isNotNull(), F.raise_error(message)))

@@ -20,6 +20,7 @@ Group = tuple
 _CELLS_PER_PASS = 100_000
 _FEWEST_PARTS = 4
 _MOST_PARTS = 256
+_SPAN_FIELDS = "_low double, _high double"
 
 
 def with_bucket(df: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:
@@ -61,8 +62,9 @@ class Histogram:
         """Replace the given cells, which must hold differing values, by narrower ones."""
         spans = [(*group, cell.low, cell.high) for group, cells in coarse.items() for cell in cells]
         parts = min(max(_CELLS_PER_PASS // len(spans), _FEWEST_PARTS), _MOST_PARTS)
-        schema = StructType(self._values.schema.fields[:-1]).add("_low", "double").add("_high", "double")
-        inside = self._values.join(local_frame(self._values.sparkSession, spans, schema), self._groups)
+        schema = StructType([*self._values.schema.fields[:-1], *StructType.fromDDL(_SPAN_FIELDS)])
+        bounds = local_frame(self._values.sparkSession, spans, schema)
+        inside = self._values.join(bounds, self._groups)
         placed = inside.where("_value BETWEEN _low AND _high").withColumn(
             "_part", F.width_bucket("_value", "_low", "_high", F.lit(parts))
         )

@@ -63,10 +63,18 @@ def unmatched(source: DataFrame, target: DataFrame, on: Match) -> DataFrame:
     return source.alias("src").join(target.alias("tgt"), _condition(on), "left_anti")
 
 
-def insert_new(table: Table, source: DataFrame, on: Match) -> list[str]:
-    """Add the source rows that match no stored row. Returns the parts of the table added."""
+def insert_new(
+    table: Table, source: DataFrame, on: Match, among: Column | None = None
+) -> list[str]:
+    """Add the source rows that match no stored row. Returns the parts of the table added.
+
+    `among` is a filter that every stored row with a match is known to pass. It spares the merge
+    a pass over the source to find out which part of the table to read.
+    """
     if not table.exists():
         return table.append(source)
+    if among is not None:
+        return table.append(unmatched(source, table.read().where(among), on))
     with cached(source):
         return table.append(unmatched(source, _candidates(table, source, on), on))
 
@@ -89,7 +97,7 @@ def upserted(
 
     condition = _condition(on) if only_if is None else _condition(on) & _condition(only_if)
     offered = _labelled(source, action_column, "updated").withColumn("_offered", F.lit(True))
-    paired = target.alias("tgt").join(offered.alias("src"), condition, "left")
+    paired = join_summary(target.alias("tgt"), offered.alias("src"), condition, "left")
     chosen = F.when(F.col("_offered"), row_of("src")).otherwise(row_of("tgt"))
     revised = paired.select(chosen.alias("_row")).select("_row.*")
     return revised.unionByName(_labelled(unmatched(source, target, on), action_column, "inserted"))
@@ -118,8 +126,8 @@ def upsert(
         table.append(_labelled(source, action_column, "inserted"))
         return
     with cached(source):
-        if not source.isEmpty():
-            stored, files = _files_with_matches(table, source, on)
+        stored, files = _files_with_matches(table, source, on)
+        if files or not source.isEmpty():
             table.rewrite(upserted(source, stored, on, only_if, action_column), files)
 
 
@@ -129,20 +137,23 @@ def replace_matching(table: Table, source: DataFrame, on: SameKey) -> None:
         table.append(source)
         return
     with cached(source):
-        folders = table.definition().partition_by if on.same_partition else ()
-        keys = source.select(*map(quoted, sorted({*on.keys, *folders}))).distinct()
-        stored, files = _files_with_matches(table, keys, on)
-        table.rewrite(unmatched(stored, source, on).unionByName(source), files)
+        replace_keys(table, source, source, on)
+
 
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, on: SameKey) -> None:
+    """Put `rows` in place of all stored rows that match one of `keys`, reading `rows` only once."""
+    folders = table.definition().partition_by if on.same_partition else ()
+    distinct_keys = keys.select(*map(quoted, sorted({*on.keys, *folders}))).distinct()
+    stored, files = _files_with_matches(table, distinct_keys, on)
+    table.rewrite(unmatched(stored, keys, on).unionByName(rows), files)
 
-def rows_sharing_partitions(table: Table, source: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that `source` has rows for. No other file is opened."""
-    partition_by = table.definition().partition_by
+
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter for the partitions that `rows` fall in. A scan under it opens no other file."""
     if not partition_by:
-        return table.read()
+        return F.lit(True)
     folder = F.xxhash64(*map(quoted, partition_by))
-    touched = [row[0] for row in source.select(folder).distinct().collect()]
-    return table.read().where(folder.isin(touched))
+    return folder.isin([row[0] for row in rows.select(folder).distinct().collect()])
 
 
 def _labelled(rows: DataFrame, action_column: str | None, action: str) -> DataFrame:
@@ -159,7 +170,7 @@ def _condition(on: SameKey | Column | str) -> Column:
 def _candidates(table: Table, source: DataFrame, on: Match) -> DataFrame:
     """The stored rows that could match, narrowed by a filter that reaches the scan."""
     if isinstance(on, SameKey) and on.same_partition:
-        return rows_sharing_partitions(table, source)
+        return table.read().where(partitions_of(source, table.definition().partition_by))
     if not isinstance(on, Within):
         return table.read()
     first, last = source.agg(F.min(on.instant), F.max(on.instant)).first()

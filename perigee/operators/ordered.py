@@ -105,7 +105,11 @@ def sliced_longest_gap(df: DataFrame, key: str, instant: str, name: str) -> Data
     slices = (
         instants.withColumn("_gap", millis_between(previous, instant))
         .groupBy(key, "_slice")
-        .agg(F.max("_gap").alias("_gap"), F.min(instant).alias("_first"), F.max(instant).alias("_last"))
+        .agg(
+            F.max("_gap").alias("_gap"),
+            F.min(instant).alias("_first"),
+            F.max(instant).alias("_last"),
+        )
     )
     previous = F.lag("_last").over(Window.partitionBy(key).orderBy("_slice"))
     bridged = slices.withColumn("_gap", F.greatest("_gap", millis_between(previous, "_first")))

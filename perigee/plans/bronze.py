@@ -1,8 +1,8 @@
-"""The bronze stage: nested records become flat tables, with every value as the service sent it."""
+"""The bronze stage: nested records become flat tables, each value as the service sent it."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import (
@@ -21,7 +21,7 @@ from perigee.functions.instants import calendar_parts
 from perigee.operators.conform import LAST_SEGMENT, rename_by_pattern
 from perigee.operators.grouping import first_per_key
 from perigee.operators.joins import join_summary
-from perigee.operators.merge import insert_new, upsert
+from perigee.operators.merge import insert_new, partitions_of, upsert
 from perigee.operators.nested import flatten_structs
 from perigee.plans.lake import (
     SAME_APPROACH,
@@ -32,7 +32,12 @@ from perigee.plans.lake import (
 )
 from perigee.plans.quarantine import rejected_feed, rejected_responses, set_aside
 from perigee.session import cached, concurrently
-from perigee.sources.records import EPOCH, earth_approach_count, good_descriptions, usable_approaches
+from perigee.sources.records import (
+    EPOCH,
+    earth_approach_count,
+    good_descriptions,
+    usable_approaches,
+)
 from perigee.sources.responses import feed_approaches, lookup_descriptions, read_feed, read_lookups
 
 
@@ -65,9 +70,18 @@ def named_asteroids(feed: DataFrame) -> DataFrame:
     return usable_approaches(feed_approaches(feed)).select(ID, BATCH).distinct()
 
 
-def load_approaches(lake: Lake, feed: DataFrame) -> None:
+def weeks_of(records: DataFrame) -> Column:
+    """A filter for the calendar weeks that raw approach records fall in.
+
+    The facts of all three stages are partitioned by week. Under this filter a load opens only
+    the weeks that it adds to, so its cost follows the size of the batch and not of the lake.
+    """
+    return partitions_of(usable_approaches(records).withColumns(calendar_parts(INSTANT)), CALENDAR)
+
+
+def load_approaches(lake: Lake, feed: DataFrame, weeks: Column | None = None) -> None:
     """Insert the approaches of a decoded feed that bronze does not hold yet."""
-    insert_new(lake.bronze_approaches, flat_approaches(feed_approaches(feed)), SAME_APPROACH)
+    insert_new(lake.bronze_approaches, flat_approaches(feed_approaches(feed)), SAME_APPROACH, weeks)
 
 
 def load_asteroids(lake: Lake, feed: DataFrame, lookups: DataFrame, since: date | None) -> None:
@@ -84,14 +98,16 @@ def load_asteroids(lake: Lake, feed: DataFrame, lookups: DataFrame, since: date
     upsert(lake.bronze_asteroids, recent, SAME_ASTEROID, order_by=BATCH)
 
 
-def run_stage(lake: Lake, feed: DataFrame, lookups: DataFrame, since: date | None) -> None:
+def run_stage(
+    lake: Lake, feed: DataFrame, lookups: DataFrame, since: date | None, weeks: Column
+) -> None:
     """Load decoded responses into the bronze tables and quarantine the rest.
 
     Both inputs are read several times, so the caller should cache them.
     """
     concurrently(
         lake.spark,
-        lambda: load_approaches(lake, feed),
+        lambda: load_approaches(lake, feed, weeks),
         lambda: load_asteroids(lake, feed, lookups, since),
         lambda: set_aside(lake, rejected_feed(feed), rejected_responses(lookups, "lookup")),
     )

@@ -37,7 +37,7 @@ def remove_repeated_keys(facts: Table, repairs: Table) -> None:
 def deduplicate_stored_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a table of the stored facts and return it, with how many `copies` each key had."""
     lake = scratch_lake(spark, data_dir, "deduplicate")
-    facts, repairs = lake.silver_approaches, Table(spark, f"{lake.settings.control}/repairs")
+    facts, repairs = lake.silver_approaches, lake.repairs
     facts.save(stored_facts(spark, data_dir))
     remove_repeated_keys(facts, repairs)
     copies = repairs.read().select(*APPROACH_KEY, "copies")
@@ -45,7 +45,9 @@ def deduplicate_stored_approaches(spark: SparkSession, data_dir: str) -> DataFra
     return repaired.select(*FACT_COLUMNS, F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
-def merge_insert_by_predicate(spark: SparkSession, data_dir: str, on: Match = SAME_PASS) -> DataFrame:
+def merge_insert_by_predicate(
+    spark: SparkSession, data_dir: str, on: Match = SAME_PASS
+) -> DataFrame:
     """Insert the incoming approaches that match no stored one under `on`, and return them."""
     facts = scratch_lake(spark, data_dir, "merge-by-predicate").silver_approaches
     facts.save(stored_facts(spark, data_dir))

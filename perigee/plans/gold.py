@@ -3,10 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.columns import BATCH, DATE, DIAMETER, DIAMETER_MAX, DIAMETER_MIN, ID, INSTANT, MAGNITUDE
+from perigee.columns import (
+    BATCH,
+    DATE,
+    DIAMETER,
+    DIAMETER_MAX,
+    DIAMETER_MIN,
+    ID,
+    INSTANT,
+    MAGNITUDE,
+)
 from perigee.functions.instants import calendar_parts, date_of, time_of_day
 from perigee.functions.measures import size_and_albedo
 from perigee.manifest import MART, Manifest, load_manifest
@@ -15,9 +24,10 @@ from perigee.operators.changes import compare_by_key
 from perigee.operators.conform import ordered_select
 from perigee.operators.grouping import count_per_group
 from perigee.operators.joins import inner_join, join_summary
-from perigee.operators.merge import insert_new, replace_matching
+from perigee.operators.merge import insert_new, replace_keys
 from perigee.plans import silver
 from perigee.plans.lake import SAME_ASTEROID, SAME_ASTEROID_AND_DATE, Lake, scratch_lake
+from perigee.session import concurrently, materialised
 from perigee.sources.extracts import read_extract
 from perigee.sources.records import read_records
 
@@ -59,10 +69,10 @@ def load_batches(
     insert_new(lake.mart, mart_rows(counted, asteroids, lake.manifest), SAME_ASTEROID_AND_DATE)
 
 
-def run_stage(lake: Lake, batches: Sequence[date]) -> None:
+def run_stage(lake: Lake, batches: Sequence[date], weeks: Column) -> None:
     """Carry the facts that these batches added to silver into the mart."""
     asteroids = silver.asteroids_seen_by(lake, batches)
-    load_batches(lake, silver.new_facts(lake, batches), asteroids, batches)
+    load_batches(lake, silver.new_facts(lake, batches, weeks), asteroids, batches)
 
 
 def rebuild(lake: Lake, facts: DataFrame, asteroids: DataFrame) -> None:
@@ -73,7 +83,23 @@ def rebuild(lake: Lake, facts: DataFrame, asteroids: DataFrame) -> None:
 def refresh(lake: Lake, facts: DataFrame, changed_asteroids: DataFrame) -> None:
     """Rebuild the mart's rows for some asteroids, and leave all other rows as they are."""
     rows = mart_rows(with_daily_counts(facts, per_batch=False), changed_asteroids, lake.manifest)
-    replace_matching(lake.mart, rows, SAME_ASTEROID)
+    replace_keys(lake.mart, changed_asteroids, rows, SAME_ASTEROID)
+
+
+def refresh_outdated(lake: Lake) -> None:
+    """Bring the mart in line with the silver dimension, for just the asteroids that differ."""
+    outdated = outdated_asteroids(lake.mart.read(), lake.silver_asteroids.read())
+    refresh(lake, lake.silver_approaches.read(), materialised(outdated, "outdated-asteroids"))
+
+
+def outdated_asteroids(mart: DataFrame, asteroids: DataFrame) -> DataFrame:
+    """The asteroids that the mart lacks, or of which it shows an older description in any row."""
+    measured = asteroids.withColumns(size_and_albedo())
+    shown = F.struct(*(name for name in mart.columns if name in measured.columns))
+    variants = mart.select(ID, shown.alias("shown")).distinct()
+    uniform = F.when(F.count("*") == 1, F.first("shown")).alias("shown")
+    compared = measured.join(variants.groupBy(ID).agg(uniform), ID, "left")
+    return compared.where(~shown.eqNullSafe(F.col("shown"))).select(*asteroids.columns)
 
 
 def near_earth_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +130,15 @@ def gold_asteroid_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = scratch_lake(spark, data_dir, "gold-refresh")
     facts, asteroids = _stored_silver(spark, data_dir)
-    rebuild(lake, facts, asteroids)
-
     records = read_records(spark, data_dir, "asteroid_records")
     latest = silver.latest_descriptions(records, lake.manifest)
     compared = compare_by_key(latest, asteroids, [ID], _REFRESHED_COLUMNS)
-    changed = compared.where(F.col("action") != "unchanged").select(*latest.columns, "action")
+    changes = compared.where(F.col("action") != "unchanged").select(*latest.columns, "action")
+    _, changed = concurrently(
+        spark,
+        lambda: rebuild(lake, facts, asteroids),
+        lambda: materialised(changes, "changed-asteroids"),
+    )
     refresh(lake, facts, changed)
     reported = [ID, INSTANT, "action", "name", MAGNITUDE, DIAMETER, "albedo"]
     return inner_join(facts, changed.withColumns(size_and_albedo()), ID, reported)

@@ -1,6 +1,6 @@
 """The tables of a lake: where each lies, how it is laid out and what identifies its rows."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from perigee.columns import APPROACH_KEY, BATCH, CALENDAR, DATE, ID
 from perigee.config import Settings
@@ -8,7 +8,7 @@ from perigee.manifest import APPROACHES, ASTEROIDS, MART, load_manifest
 from perigee.operators.merge import SameKey
 from perigee.plans.runlog import RunLog
 from perigee.session import scratch_folder
-from perigee.sources.extracts import EXTRACTED_ON
+from perigee.sources.extracts import EXTRACTED_ON, read_extract
 from perigee.sources.table import Table
 
 SAME_ASTEROID = SameKey([ID])
@@ -37,8 +37,14 @@ class Lake:
         # The dimension as each batch saw it. Written only when batches are loaded together.
         self.silver_snapshots = Table(spark, f"{silver}/asteroid_snapshots", [BATCH])
         self.quarantine = Table(spark, f"{bronze}/quarantine", [BATCH])
+        # The facts that were kept when repeated keys were removed.
+        self.repairs = Table(spark, f"{settings.control}/repairs")
         self.run_log = RunLog(Table(spark, f"{settings.control}/run_log"))
 
+    def landed(self, name: str) -> DataFrame:
+        """The raw rows of an extract in the landing folder."""
+        return read_extract(self.spark, self.settings.landing, name)
+
 
 def scratch_lake(spark: SparkSession, landing: str, purpose: str) -> Lake:
     """A new, empty lake in the shared scratch folder, fed from a folder of extracts."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import ARRIVAL, BATCH, ID
-from perigee.functions.text import mask_body, mask_url, readable_id
+from perigee.functions.text import is_readable_id, mask_body, mask_url
 from perigee.operators.merge import SameKey, insert_new
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.sources.records import is_good_description, is_usable_approach
@@ -72,7 +72,7 @@ def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _record_rows(
     records: DataFrame, source: str, delivery_id: str, item: Column, other_reason: str
 ) -> DataFrame:
-    reason = F.when(readable_id(ID).isNull(), "unreadable_id").otherwise(other_reason)
+    reason = F.when(is_readable_id(ID), other_reason).otherwise("unreadable_id")
     return records.drop(ARRIVAL).select(
         F.lit(source).alias("source"),
         F.col(delivery_id).alias("delivery_id"),

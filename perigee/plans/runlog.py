@@ -61,13 +61,12 @@ def find_position(runs: DataFrame, run_date: date) -> Position:
     Without that rule, a retry on a later day would start afresh and strand the earlier batch.
     """
     completed = is_completed_load()
-    begun = F.min("batch_date") if "batch_date" in runs.columns else F.lit(None)
     cursor, last_batch, last_run_id = runs.agg(
-        F.coalesce(F.max(F.when(completed, F.col("end_date"))), begun),
+        F.max(F.when(completed, F.col("end_date"))),
         F.max(F.when(completed, F.col("start_date"))),
         F.max("run_id"),
     ).first()
-    return Position(cursor or run_date, last_batch, last_run_id or 0)
+    return Position(cursor or _stopped_batch(runs) or run_date, last_batch, last_run_id or 0)
 
 
 class RunLog:
@@ -109,5 +108,13 @@ class RunLog:
         return local_frame(self.table.spark, attempts, _SCHEMA)
 
 
+def _stopped_batch(runs: DataFrame) -> date | None:
+    """The oldest batch that was begun and never ended. One that failed has left nothing behind."""
+    if "batch_date" not in runs.columns:
+        return None
+    batches = runs.groupBy("batch_date").agg(F.count("status").alias("endings"))
+    return batches.where("endings = 0").agg(F.min("batch_date")).first()[0]
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

@@ -24,8 +24,8 @@ from perigee.sources.fetch import fetch_feed, fetch_lookups
 from perigee.sources.responses import (
     accepted,
     decode_feed,
-    read_feed,
-    read_lookups,
+    decode_lookups,
+    feed_approaches,
     usable_in_document,
 )
 
@@ -76,7 +76,8 @@ def catch_up(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
             starts.append(starts[-1] + _WINDOW)
         return starts
 
-    return _load(lake, position, F.col(BATCH) >= position.cursor, through_first_failure, after_stage)
+    in_scope = F.col(BATCH) >= position.cursor
+    return _load(lake, position, in_scope, through_first_failure, after_stage)
 
 
 def backfill(
@@ -84,7 +85,7 @@ def backfill(
 ) -> list[Attempt]:
     """Load each landed batch after the last one loaded, stepping over gaps and failed windows."""
     position = lake.run_log.position(lake.settings.run_date)
-    landed = batch_dates(read_extract(lake.spark, lake.settings.landing, "feed_responses"))
+    landed = batch_dates(lake.landed("feed_responses"))
     after, through = position.last_loaded_batch or date.min, through or date.max
     starts = [batch for batch in landed if after < batch <= through]
     return _load(lake, position, F.col(BATCH).isin(starts), lambda loadable: starts, after_stage)
@@ -133,27 +134,31 @@ def _load(
     after_stage: StageHook,
 ) -> list[Attempt]:
     """Decode the feed `in_scope`, pick window starts given the loadable batches, and load them."""
-    spark, landing = lake.spark, lake.settings.landing
-    with cached(read_feed(spark, landing).where(in_scope)) as feed:
-        fetched = _approaches_per_batch(feed)
+    with cached(decode_feed(lake.landed("feed_responses").where(in_scope))) as decoded:
+        fetched = _approaches_per_batch(decoded)
         tried = choose_windows(list(fetched))
-        attempts = lake.run_log.begin(tried, position)
-        with cached(select_batches(read_lookups(spark, landing), tried)) as lookups:
-            since = min(tried, default=position.cursor)
-            bronze.run_stage(lake, select_batches(feed, tried), lookups, since)
+        feed = select_batches(decoded, tried)
+        attempts, weeks = concurrently(
+            lake.spark,
+            lambda: lake.run_log.begin(tried, position),
+            lambda: bronze.weeks_of(feed_approaches(feed)),
+        )
+        raw_lookups = select_batches(lake.landed("lookup_responses"), tried)
+        with cached(decode_lookups(raw_lookups)) as lookups:
+            bronze.run_stage(lake, feed, lookups, min(tried, default=position.cursor), weeks)
     after_stage("bronze")
 
     batches = [attempt.batch_date for attempt in attempts if attempt.batch_date in fetched]
-    counts = silver.run_stage(lake, batches)
+    counts = silver.run_stage(lake, batches, weeks)
     after_stage("silver")
-    gold.run_stage(lake, batches)
+    gold.run_stage(lake, batches, weeks)
     after_stage("gold")
 
     def outcome(attempt: Attempt) -> Attempt:
         batch = attempt.batch_date
         if batch not in batches:
             return attempt._replace(status=FAILED)
-        return attempt._replace(status=COMPLETED, fetched=fetched[batch], **counts[batch])
+        return attempt._replace(status=COMPLETED, fetched=fetched[batch], **counts[batch]._asdict())
 
     return lake.run_log.finish([outcome(attempt) for attempt in attempts])
 

@@ -1,9 +1,11 @@
 """The silver stage: bronze rows are cleaned as the manifest says and merged into typed tables."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import ARRIVAL, BATCH, CALENDAR, ID, INSTANT
@@ -34,7 +36,13 @@ from perigee.sources.records import read_records
 # Marks facts taken over from another loader. They block repeats, but belong to no run of this lake.
 ADOPTED = "adopted"
 
-BatchCounts = dict[date, dict[str, int]]
+
+class BatchCounts(NamedTuple):
+    """What a batch brought: new facts, asteroids described, and those of them not known before."""
+
+    inserted: int
+    upserted: int
+    new_asteroids: int
 
 
 def with_calendar(facts: DataFrame) -> DataFrame:
@@ -69,15 +77,15 @@ def latest_descriptions(records: DataFrame, manifest: Manifest) -> DataFrame:
     return last_per_key(clean_descriptions(records, manifest), [ID], ARRIVAL).drop(ARRIVAL)
 
 
-def load_approaches(lake: Lake, bronze_rows: DataFrame) -> None:
+def load_approaches(lake: Lake, bronze_rows: DataFrame, weeks: Column | None = None) -> None:
     """Clean bronze facts and insert those that silver does not hold yet."""
     facts = clean_table(bronze_rows, lake.manifest[APPROACHES]).withColumn(ADOPTED, F.lit(False))
-    insert_new(lake.silver_approaches, facts, SAME_APPROACH)
+    insert_new(lake.silver_approaches, facts, SAME_APPROACH, weeks)
 
 
-def new_facts(lake: Lake, batches: Sequence[date]) -> DataFrame:
-    """The facts that loading these batches added to silver."""
-    facts = select_batches(lake.silver_approaches.read(), batches)
+def new_facts(lake: Lake, batches: Sequence[date], weeks: Column) -> DataFrame:
+    """The facts that loading these batches, which lie in these `weeks`, added to silver."""
+    facts = select_batches(lake.silver_approaches.read().where(weeks), batches)
     return facts.where(~F.col(ADOPTED)).drop(ADOPTED)
 
 
@@ -94,15 +102,15 @@ def asteroids_seen_by(lake: Lake, batches: Sequence[date]) -> DataFrame:
     return lake.silver_asteroids.read()
 
 
-def run_stage(lake: Lake, batches: Sequence[date]) -> BatchCounts:
+def run_stage(lake: Lake, batches: Sequence[date], weeks: Column) -> dict[date, BatchCounts]:
     """Carry batches from bronze to silver, and count what each one brought."""
-    approaches = select_batches(lake.bronze_approaches.read(), batches)
+    approaches = select_batches(lake.bronze_approaches.read().where(weeks), batches)
     lookups = select_batches(lake.bronze_lookups.read(), batches)
     descriptions = clean_table(lookups, lake.manifest[ASTEROIDS], carry=[BATCH])
 
-    def load_facts() -> dict[date, int]:
-        load_approaches(lake, approaches)
-        return _rows_per_batch(new_facts(lake, batches))
+    def load_facts() -> Counter[date]:
+        load_approaches(lake, approaches, weeks)
+        return _rows_per_batch(new_facts(lake, batches, weeks))
 
     inserted, new_asteroids, upserted = concurrently(
         lake.spark,
@@ -110,8 +118,7 @@ def run_stage(lake: Lake, batches: Sequence[date]) -> BatchCounts:
         lambda: _load_dimension(lake, descriptions, approaches, snapshot=len(batches) > 1),
         lambda: _rows_per_batch(descriptions),
     )
-    counts = {"inserted": inserted, "upserted": upserted, "new_asteroids": new_asteroids}
-    return {batch: {name: rows.get(batch, 0) for name, rows in counts.items()} for batch in batches}
+    return {b: BatchCounts(inserted[b], upserted[b], new_asteroids[b]) for b in batches}
 
 
 def silver_approach_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +150,7 @@ def silver_asteroid_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_dimension(
     lake: Lake, descriptions: DataFrame, approaches: DataFrame, snapshot: bool
-) -> dict[date, int]:
+) -> Counter[date]:
     """Upsert the descriptions, and return how many asteroids each batch is the first to bring.
 
     Whatever needs the dimension as it was comes before the upsert.
@@ -174,5 +181,5 @@ def _take_snapshots(
     insert_new(lake.silver_snapshots, rows, SAME_ASTEROID_AND_BATCH)
 
 
-def _rows_per_batch(df: DataFrame) -> dict[date, int]:
-    return dict(df.groupBy(BATCH).count().collect())
+def _rows_per_batch(df: DataFrame) -> Counter[date]:
+    return Counter(dict(df.groupBy(BATCH).count().collect()))

@@ -65,7 +65,7 @@ def frequent_asteroids(facts: DataFrame, share: float = 0.0015) -> DataFrame:
 
 
 def monthly_quantiles(facts: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimate percentiles of velocity and distance per month. Each is one of the month's values."""
+    """Estimate percentiles of velocity and distance per month. Each is a value that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     values = facts.withColumns(year_month(INSTANT)).unpivot(
         ["year", "month"], [VELOCITY, DISTANCE], "measure", "value"
@@ -80,11 +80,13 @@ def monthly_quantiles(facts: DataFrame, percentiles: Sequence[int] = PERCENTILES
         )
     )
     paired = summaries.withColumn("pair", F.explode(F.arrays_zip("percentile", "estimate")))
-    return paired.select("year", "month", "measure", "pair.percentile", "value_count", "pair.estimate")
+    return paired.select(
+        "year", "month", "measure", "pair.percentile", "value_count", "pair.estimate"
+    )
 
 
 def approx_distinct_asteroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per stored batch, and estimate lookup volume and dimension growth from them."""
+    """Store a sketch per batch, and estimate lookup volume and dimension growth from them."""
     table = Table(spark, scratch_folder(spark, "id-sketches"))
     sketch_batches(table, read_extract(spark, data_dir, "stored_approaches"))
     return distinct_asteroids(table.read())

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perigee.columns import BATCH, CALENDAR, DATE, DIAMETER, DISTANCE, HAZARDOUS, ID, INSTANT, VELOCITY
+from perigee.columns import (
+    BATCH,
+    CALENDAR,
+    DATE,
+    DIAMETER,
+    DISTANCE,
+    HAZARDOUS,
+    ID,
+    INSTANT,
+    VELOCITY,
+)
 from perigee.functions.instants import calendar_parts, date_of
 from perigee.functions.measures import size_and_albedo
 from perigee.operators.batches import fill_missing_days

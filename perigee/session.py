@@ -34,7 +34,8 @@ SESSION_DEFAULTS = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; `conf` overrides them."""
-    builder = SparkSession.builder.appName("perigee").config(map=SESSION_DEFAULTS | dict(conf or {}))
+    builder = SparkSession.builder.appName("perigee").config(map=SESSION_DEFAULTS)
+    builder = builder.config(map=dict(conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -82,7 +83,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, ahead of work that costs much per row.
+
+    A row group is read by a single task, however much compressed text it holds. A scan with more
+    splits than there are cores keeps them busy as it is, so large inputs are never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few rows into a DataFrame of known size, without starting Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -42,8 +42,8 @@ def fetch_lookups(wanted: DataFrame, service: Service, token: str, landing: str)
     requests = wanted.groupBy(F.col(ID).cast("string").alias("requested_id")).agg(
         F.collect_set(BATCH).alias(BATCH)
     )
-    requests = requests.withColumn("resource", F.concat(F.lit("neo/"), F.url_encode("requested_id")))
-    answers = _answers(requests.select(BATCH, "requested_id", "resource"), service, token)
+    resource = F.concat(F.lit("neo/"), F.url_encode("requested_id")).alias("resource")
+    answers = _answers(requests.select(BATCH, "requested_id", resource), service, token)
     return _land(answers.withColumn(BATCH, F.explode(BATCH)), landing, "lookup_responses")
 
 
@@ -62,7 +62,8 @@ def _answers(requests: DataFrame, service: Service, token: str) -> DataFrame:
                     buffered = []
         yield pa.RecordBatch.from_pylist(buffered, arrow_schema)
 
-    return requests.repartition(service.connections).mapInArrow(fetch, schema)
+    queues = requests.repartition(service.connections).sortWithinPartitions("resource")
+    return queues.mapInArrow(fetch, schema)
 
 
 def _land(answers: DataFrame, landing: str, name: str) -> DataFrame:

@@ -46,7 +46,7 @@ def list_feed_entries(responses: DataFrame) -> DataFrame:
 
 
 def landed_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed responses as JSON files and list the entries of all batches from those files."""
+    """Land the feed responses as JSON files and list all batches' entries from those files."""
     folder = scratch_folder(spark, "landed-feed")
     write_json_batches(read_extract(spark, data_dir, "feed_responses"), folder)
     return list_feed_entries(read_json_batches(spark, folder))

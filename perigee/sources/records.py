@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from perigee.columns import ARRIVAL, BATCH, DISTANCE, ID, INSTANT, VELOCITY
 from perigee.functions.arrays import count_where
 from perigee.functions.instants import epoch_to_timestamp
-from perigee.functions.text import readable_id, readable_number
+from perigee.functions.text import is_readable_id, readable_id, readable_number
 from perigee.sources.extracts import read_extract
 
 EPOCH = "epoch_date_close_approach"
@@ -30,7 +30,7 @@ def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def is_usable_approach(id_text: Column | str = ID, epoch: Column | str = EPOCH) -> Column:
     """Whether an approach has both halves of its key: a readable id and an epoch."""
-    return F.isnotnull(epoch) & readable_id(id_text).isNotNull()
+    return F.isnotnull(epoch) & is_readable_id(id_text)
 
 
 def usable_approaches(records: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def incoming_approaches(spark: SparkSession, folder: str) -> DataFrame:
 
 def is_good_description(id_text: Column | str = ID, history: Column | str = HISTORY) -> Column:
     """Whether an asteroid record has a readable id and a history, which may be empty."""
-    return F.isnotnull(history) & readable_id(id_text).isNotNull()
+    return F.isnotnull(history) & is_readable_id(id_text)
 
 
 def good_descriptions(records: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from perigee.columns import ARRIVAL, BATCH, ID
 from perigee.functions.arrays import concat_map_lists
 from perigee.functions.text import parse_object
 from perigee.operators.nested import explode_records
+from perigee.session import spread_if_small
 from perigee.sources.extracts import APPROACH_FIELDS, DESCRIPTION_FIELDS, read_extract
 from perigee.sources.records import EPOCH, HISTORY, is_good_description, is_usable_approach
 
@@ -96,15 +97,16 @@ def usable_in_document() -> Column:
     """The usable approaches of a decoded feed response, as one array."""
 
     def usable(entry: Column) -> Column:
-        return F.filter(entry["close_approach_data"], lambda a: is_usable_approach(entry[ID], a[EPOCH]))
+        approaches = entry["close_approach_data"]
+        return F.filter(approaches, lambda approach: is_usable_approach(entry[ID], approach[EPOCH]))
 
     return F.flatten(F.array_compact(F.transform("document.entries", usable)))
 
 
 def lookup_descriptions(decoded_lookups: DataFrame) -> DataFrame:
     """One raw asteroid record, with its `arrival`, per accepted lookup."""
-    arrival = F.struct(BATCH, "response_id").alias(ARRIVAL)
-    return accepted(decoded_lookups).select("response_id", BATCH, "fetched_at", "document.*", arrival)
+    records = accepted(decoded_lookups).select("response_id", BATCH, "fetched_at", "document.*")
+    return records.withColumn(ARRIVAL, F.struct(BATCH, "response_id"))
 
 
 def _decoded(responses: DataFrame, document: Column, complete: Column) -> DataFrame:
@@ -116,6 +118,6 @@ def _decoded(responses: DataFrame, document: Column, complete: Column) -> DataFr
     )
     # A filter pushed below a projection repeats its parsing. None is pushed below a generator.
     once = F.explode(F.array(F.when(answered, document))).alias("document")
-    decoded = responses.select("*", once).withColumn("reason", reason)
+    decoded = spread_if_small(responses).select("*", once).withColumn("reason", reason)
     # Only a rejected body is needed again. Dropping the others keeps decoded rows cheap to cache.
     return decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))

@@ -124,7 +124,9 @@ class Table:
         """Add all of the rows or none, and return the parts of the table that hold them."""
         return self.rewrite(rows, [])
 
-    def rewrite(self, rows: DataFrame, superseded: Sequence[str], arranged: bool = False) -> list[str]:
+    def rewrite(
+        self, rows: DataFrame, superseded: Sequence[str], arranged: bool = False
+    ) -> list[str]:
         """Put `rows` in place of the files with the `superseded` URIs, which `rows` may be reading.
 
         Rows are spread over evenly sized files unless the caller has `arranged` them already.

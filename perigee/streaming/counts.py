@@ -1,20 +1,21 @@
 """Running totals that late rows revise and repeated rows do not inflate.
 
 Counting each row once with no limit on lateness means remembering every row for ever. That is
-too much for Spark's state store, so the rows seen are kept in a table with a folder per day, and
+too much for Spark's state store, so the rows seen are kept in a table with a folder per week, and
 each micro-batch counts the days that it touches again.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perigee.columns import APPROACH_KEY, BATCH, DATE, DISTANCE, INSTANT
 from perigee.functions.instants import date_of
 from perigee.operators.grouping import sum_where
-from perigee.operators.merge import SameKey, insert_new, replace_matching, rows_sharing_partitions
+from perigee.operators.merge import SameKey, insert_new, replace_matching
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.session import cached
 from perigee.sources.extracts import stream_extract
@@ -55,7 +56,9 @@ def start_daily_counts(lake: Lake, records: DataFrame, every: str | None = None)
     return start_merging(lake, "daily_counts", approaches, merge, every)
 
 
-def start_request_tallies(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_request_tallies(
+    lake: Lake, responses: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the requests, throttled and failed ones, and bytes of each quarter hour up to date."""
     requests = responses.select(
         "response_id",
@@ -74,12 +77,13 @@ def start_request_tallies(lake: Lake, responses: DataFrame, every: str | None =
             sum_where("bytes").alias("body_bytes"),
         )
 
-    merge = _recounting(lake, "requests_seen", "response_id", count, request_tallies(lake), "quarter")
+    tallies = request_tallies(lake)
+    merge = _recounting(lake, "requests_seen", "response_id", count, tallies, "quarter")
     return start_merging(lake, "request_tallies", requests, merge, every)
 
 
 def hourly_health(tallies: DataFrame) -> DataFrame:
-    """Add quarter-hour tallies up to a sliding hour, the span over which the service limits rates."""
+    """Add quarter-hour tallies up to a sliding hour, over which the service limits rates."""
     hour = F.window("quarter", _HEALTH_WINDOW, _HEALTH_STEP).start.alias("window_start")
     return tallies.groupBy(hour).agg(*(F.sum(total).alias(total) for total in _HEALTH_TOTALS))
 
@@ -92,7 +96,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed lookups and return their volume, throttling and failures by sliding hour."""
+    """Stream the landed lookups into volume, throttling and failures by sliding hour."""
     lake = scratch_lake(spark, data_dir, "stream-health")
     lookups = stream_extract(spark, data_dir, "lookup_responses")
     start_request_tallies(lake, lookups).awaitTermination()
@@ -108,12 +112,19 @@ def _recounting(
     period: str,
 ) -> Callable[[DataFrame], None]:
     """A merge that files rows by `day`, once per `row_id`, and replaces those days' `totals`."""
-    seen = Table(lake.spark, f"{lake.settings.silver}/{seen_name}", partition_by=["day"])
+    seen = Table(lake.spark, f"{lake.settings.silver}/{seen_name}", ["monday"], cluster_by=["day"])
 
     def merge(rows: DataFrame) -> None:
-        with cached(rows.distinct()) as distinct:
-            insert_new(seen, distinct, SameKey([row_id], same_partition=True))
-            touched_days = rows_sharing_partitions(seen, distinct)
-        replace_matching(totals, count(touched_days), SameKey([period]))
+        with cached(rows.withColumn("monday", F.trunc("day", "week"))) as filed:
+            touched = _days_of(filed)
+            insert_new(seen, filed.distinct(), SameKey([row_id]), among=touched)
+        replace_matching(totals, count(seen.read().where(touched)), SameKey([period]))
 
     return merge
+
+
+def _days_of(rows: DataFrame) -> Column:
+    """A filter for the days that `rows` fall on, which also skips the folders of other weeks."""
+    days = [row.day for row in rows.select("day").distinct().collect()]
+    mondays = {day - timedelta(days=day.weekday()) for day in days}
+    return F.col("monday").isin(mondays) & F.col("day").isin(days)

@@ -10,7 +10,7 @@ from perigee.columns import ARRIVAL
 from perigee.operators.batches import batch_dates
 from perigee.operators.merge import upsert
 from perigee.plans import gold, silver
-from perigee.plans.bronze import flat_approaches
+from perigee.plans.bronze import flat_approaches, weeks_of
 from perigee.plans.lake import SAME_ASTEROID, Lake, scratch_lake
 from perigee.plans.quarantine import (
     rejected_approach_records,
@@ -40,7 +40,9 @@ def live_asteroids(lake: Lake) -> Table:
     return Table(lake.spark, f"{lake.settings.silver}/live_asteroid_data")
 
 
-def start_approach_ingest(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_approach_ingest(
+    lake: Lake, responses: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of feed responses into the silver facts, where the first delivery stays.
 
     Files must land in the order in which their responses arrived.
@@ -91,13 +93,13 @@ def start_mart_feed(
     """
 
     def merge(rows: DataFrame) -> None:
-        batches, _, _ = concurrently(
+        batches, weeks = concurrently(lake.spark, lambda: batch_dates(rows), lambda: weeks_of(rows))
+        concurrently(
             lake.spark,
-            lambda: batch_dates(rows),
-            lambda: silver.load_approaches(lake, flat_approaches(with_arrival(rows))),
+            lambda: silver.load_approaches(lake, flat_approaches(with_arrival(rows)), weeks),
             lambda: set_aside(lake, rejected_approach_records(rows)),
         )
-        gold.load_batches(lake, silver.new_facts(lake, batches), asteroids(), batches)
+        gold.load_batches(lake, silver.new_facts(lake, batches, weeks), asteroids(), batches)
 
     return start_merging(lake, "mart_feed", records, merge, every)
 
@@ -105,7 +107,8 @@ def start_mart_feed(
 def stream_approach_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed into empty silver facts and return them."""
     lake = scratch_lake(spark, data_dir, "stream-approaches")
-    start_approach_ingest(lake, stream_extract(spark, data_dir, "feed_responses")).awaitTermination()
+    feed = stream_extract(spark, data_dir, "feed_responses")
+    start_approach_ingest(lake, feed).awaitTermination()
     return lake.silver_approaches.read().drop(silver.ADOPTED)
 
 

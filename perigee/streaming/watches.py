@@ -75,7 +75,8 @@ def start_lookup_match(
     )
 
     def merge(changed: DataFrame) -> None:
-        ready = changed.dropna().withColumn("wait_ms", millis_between("announced_at", "described_at"))
+        wait = millis_between("announced_at", "described_at")
+        ready = changed.dropna().withColumn("wait_ms", wait)
         replace_matching(lookup_waits(lake), ready, SAME_ASTEROID_AND_BATCH)
 
     return start_merging(lake, "lookup_match", earliest, merge, every)

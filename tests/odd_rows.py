@@ -12,7 +12,10 @@ from tests.builders import approach, description, entry, response
 BATCHES = [date(2024, 12, 23) + timedelta(days=days) for days in (0, 7, 14, 17, 21, 35)]
 
 IDS = [1, 2, 3, 7, 7, 7, 40, 2**31, 10**18 - 1]
-ID_TEXTS = [*map(str, IDS * 2), " 007 ", "03", "99", "7.5", "-7", "+7", "7\n", "٧", "", "1" * 19, None]
+ID_TEXTS = [
+    *map(str, IDS * 2),
+    *(" 007 ", "03", "99", "7.5", "-7", "+7", "7\n", "٧", "", "1" * 19, None),
+]
 INSTANTS = [
     "1969-12-31 23:59:59.999",
     "1970-01-01 00:00:00",
@@ -33,6 +36,7 @@ INSTANTS = [
     "2025-01-06 23:59:59.999",
     "2025-01-07 00:00:00",
 ]
+FEED_DATES = ["2025-01-02", "2024-12-31", "2025-01-01"]
 FAR_INSTANTS = ["1900-01-01 00:00:00.001", "2200-12-31 23:59:59.999"]
 NUMBERS = [1000.0, 1000.0, 2.5, 7.0, 0.0, -3.0, 9e6, None]
 NUMBER_TEXTS = [
@@ -44,7 +48,9 @@ MAGNITUDES = [20.0, 20.0, 22.1, 22.100000001, 15.0, -1.0, None]
 DIAMETERS = [(0.1, 0.2), (0.1, 0.2), (3.0, 1.0), (0.0, 0.0), (-1.0, 0.5), (-1.0, 1.2), (None, 1.0)]
 BODIES = ["Earth", "Earth", "Earth", "earth", "Earth ", "Mars", None]
 FLAGS = [True, True, False, None]
-BROKEN_BODIES = [None, "", " ", "[]", "[{}]", "null", "7", '"x"', "{}", "<html>", '{"error":{"code":1}}']
+ERROR_BODY = '{"error":{"code":1}}'
+BROKEN_BODIES = [None, "", " ", "[]", "[{}]", "null", "7", '"x"', "{}", "<html>", ERROR_BODY]
+TABLE_NAMES = ["close_approach_data"] * 3 + ["Close_Approach_Data", "other"]
 STATUSES = [200] * 12 + [429, 500, None]
 
 
@@ -64,7 +70,7 @@ class OddRows:
             "stored_approaches": (self._stored_approach, 90),
             "run_log": (self._run, 14),
         }
-        tables = {name: [draw(n) for n in range(1, size + 1)] for name, (draw, size) in draws.items()}
+        tables = {name: [draw(n + 1) for n in range(size)] for name, (draw, size) in draws.items()}
         for rows in tables.values():
             rows += self._random.choices(rows, k=len(rows) // 5)
             self._random.shuffle(rows)
@@ -76,8 +82,9 @@ class OddRows:
 
     def _with_holes(self, fields: dict) -> dict:
         """Now and then leave a field out, or set it to null."""
-        kept = {name: value for name, value in fields.items() if self._random.random() > 0.04}
-        return {name: value if self._random.random() > 0.04 else None for name, value in kept.items()}
+        chance = self._random.random
+        kept = {name: value for name, value in fields.items() if chance() > 0.04}
+        return {name: value if chance() > 0.04 else None for name, value in kept.items()}
 
     def _approach(self, instants=INSTANTS, numbers=NUMBER_TEXTS) -> dict:
         drawn = approach(self._pick(instants), self._pick(numbers), self._pick(numbers))
@@ -91,8 +98,8 @@ class OddRows:
     def _description(self, ids: list) -> dict:
         drawn = description(*map(self._pick, (ids, NAMES, MAGNITUDES, DIAMETERS)))
         drawn["is_potentially_hazardous_asteroid"] = self._pick(FLAGS)
-        drawn["close_approach_data"] = self._some(lambda: self._approach(INSTANTS + FAR_INSTANTS), 9)
-        return self._with_holes(drawn)
+        history = self._some(lambda: self._approach(INSTANTS + FAR_INSTANTS), 9)
+        return self._with_holes(drawn | {"close_approach_data": history})
 
     def _response(self, number: int, document: dict) -> dict:
         text = json.dumps(document, indent=self._pick([None, 1]), ensure_ascii=self._pick(FLAGS))
@@ -103,7 +110,7 @@ class OddRows:
         return landed | {"fetched_at": datetime.fromisoformat(self._pick(INSTANTS)) + jitter}
 
     def _feed_response(self, number: int) -> dict:
-        days = self._random.sample(["2025-01-02", "2024-12-31", "2025-01-01"], self._pick([0, 2, 3]))
+        days = self._random.sample(FEED_DATES, self._pick([0, 2, 3]))
         by_date = self._with_holes({day: self._some(self._entry, 3) for day in days})
         objects = self._pick([by_date, by_date, self._some(self._entry, 3)])
         envelope = {"element_count": self._pick([0, 2, 3]), "near_earth_objects": objects}
@@ -148,7 +155,7 @@ class OddRows:
         start = date(2024, 12, 30) - timedelta(weeks=self._pick([0, 1, 2, 3, 8, 42, 43]))
         return {
             "run_id": number,
-            "table_name": self._pick(["close_approach_data"] * 3 + ["Close_Approach_Data", "other"]),
+            "table_name": self._pick(TABLE_NAMES),
             "start_date": start,
             "end_date": start + timedelta(days=7),
             "started_at": datetime(2025, 1, 1),

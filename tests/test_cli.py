@@ -39,7 +39,15 @@ def test_a_lake_is_adopted_loaded_and_maintained(spark, config, capsys, tmp_path
     assert main(["maintain", "--config", config]) == 0
     assert {report["stage"] for report in printed(capsys)} == {"bronze", "silver", "gold"}
     assert main(["rebuild-gold", "--config", config]) == 0
-    assert mart.read().count() > loaded
+    rebuilt = mart.read().count()
+    assert rebuilt > loaded
+    assert main(["refresh-gold", "--config", config]) == 0
+    assert mart.read().count() == rebuilt
+
+    assert main(["deduplicate", "--config", config]) == 0
+    output = str(tmp_path / "constraints")
+    assert main(["report", "silver_constraint_check", "--config", config, "--output", output]) == 0
+    assert spark.read.parquet(output).where("rule = 'repeated_key'").first().violations == 0
 
 
 def test_a_window_without_a_feed_fails_the_command(spark, config, capsys):

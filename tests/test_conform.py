@@ -71,7 +71,7 @@ def test_a_misfit_fails_a_strict_cast_and_is_null_in_a_lenient_one(
     session_conf({"spark.sql.ansi.enabled": ansi})
     frame = local_frame(spark, [(misfit,)], f"value {held}")
     assert_rows(cast_columns(frame, {"value": wanted}, lenient=True), [(None,)])
-    with pytest.raises(PySparkException, match=f"is no {wanted}: {misfit}"):
+    with pytest.raises(PySparkException, match=f"does not fit {wanted}: {misfit}"):
         cast_columns(frame, {"value": wanted}).collect()
 
 

@@ -54,7 +54,8 @@ def test_frequent_asteroids(spark, folder, facts):
 def test_frequent_asteroids_stand_out_among_more_ids_than_are_tracked(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, -1).when(number % 480 == 1, -2).when(number % 1200 == 2, -3)
-    rows = spark.range(600_000, numPartitions=6).select(key.otherwise(number).alias("neo_reference_id"))
+    asteroid = key.otherwise(number).alias("neo_reference_id")
+    rows = spark.range(600_000, numPartitions=6).select(asteroid)
     found = {row[0]: row[1] for row in estimates.frequent_asteroids(rows).collect()}
     assert found == {-1: pytest.approx(200_000, abs=600), -2: pytest.approx(1250, abs=600)}
 
@@ -92,5 +93,6 @@ def test_a_written_filter_takes_a_few_bytes_per_key(spark, tmp_path):
     table.save(build_filter(spark.range(100_000), ["id"]))
     assert table.files().agg(F.sum("bytes")).first()[0] < 4 * 100_000
     passed = probe_filter(spark.range(200_000), table.read(), ["id"], "passes").where("passes")
-    held, absent = passed.agg(F.count_if(passed.id < 100_000), F.count_if(passed.id >= 100_000)).first()
+    is_held = passed.id < 100_000
+    held, absent = passed.agg(F.count_if(is_held), F.count_if(~is_held)).first()
     assert held == 100_000 and absent < 1_000

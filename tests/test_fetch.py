@@ -62,7 +62,9 @@ def test_the_token_is_sent_but_never_kept():
     assert answer.body == "***, sent as ***, is wrong"
 
 
-@pytest.mark.parametrize("last_link", [None, "?page=2", "https://other.invalid/", "http://service.invalid/"])
+@pytest.mark.parametrize(
+    "last_link", [None, "?page=2", "https://other.invalid/", "http://service.invalid/"]
+)
 def test_pages_are_followed_but_not_in_circles_or_to_other_origins(last_link):
     client, asked = scripted(Reply(200, next_url="?page=2"), Reply(200, next_url=last_link))
     assert len(list(client.pages("feed"))) == 2
@@ -136,6 +138,7 @@ def test_a_load_fetches_lands_and_loads_the_windows_that_are_due(spark, tmp_path
     lake = Lake(spark, Settings.under(str(tmp_path), landing, date(2024, 1, 1), service=service))
     runs.load_next_window(lake)
     runs.load_next_window(lake)
-    assert_rows(lake.mart.read().select("name", "approach_time"), [("Seven", "10:00:00"), ("Seven", "11:00:00")])
+    loaded = lake.mart.read().select("name", "approach_time")
+    assert_rows(loaded, [("Seven", "10:00:00"), ("Seven", "11:00:00")])
     for name in ("feed_responses", "lookup_responses"):
         assert TOKEN not in str(rows_of(read_extract(spark, landing, name)))

@@ -44,7 +44,9 @@ def test_z_order_narrows_both_columns_in_even_files(spark, extracts):
 
 
 @pytest.mark.parametrize(("columns", "most"), [(["day"], 0.25), (["text", "day", "a.b"], 0.7)])
-def test_clustering_takes_any_types_and_splits_a_crowd_of_equal_rows(spark, tmp_path, columns, most):
+def test_clustering_takes_any_types_and_splits_a_crowd_of_equal_rows(
+    spark, tmp_path, columns, most
+):
     seed = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
     rows = spark.range(9000).select(
         F.md5(seed.cast("string")).alias("text"),
@@ -62,8 +64,8 @@ def test_clustering_takes_any_types_and_splits_a_crowd_of_equal_rows(spark, tmp_
 
 def test_compaction_fills_files_up_to_the_target_and_spares_large_ones(spark, tmp_path):
     def rows(first: int, last: int, files: int, part: int):
-        numbers = spark.range(first, last, numPartitions=files)
-        return numbers.select(F.xxhash64("id").alias("n"), F.lit(part).cast("tinyint").alias("part"))
+        numbers = spark.range(first, last, numPartitions=files).select(F.xxhash64("id").alias("n"))
+        return numbers.withColumn("part", F.lit(part).cast("tinyint"))
 
     table = Table(spark, str(tmp_path / "table"), partition_by=["part"])
     table.append(rows(0, 5000, 1, part=1).unionByName(rows(0, 10, 1, part=2)))

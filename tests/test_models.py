@@ -75,7 +75,8 @@ def test_classes_are_nearly_as_tight_as_the_best_of_all_boundaries(spark, magnit
 
 
 @pytest.mark.parametrize(
-    ("magnitudes", "classes"), [([None], []), ([20.0, 20.0], [1, 1]), ([20.0, 20.001, None], [2, 1])]
+    ("magnitudes", "classes"),
+    [([None], []), ([20.0, 20.0], [1, 1]), ([20.0, 20.001, None], [2, 1])],
 )
 def test_few_distinct_albedos_give_a_class_each(spark, magnitudes, classes):
     found = classify_by_albedo(asteroids(spark, magnitudes))
@@ -103,7 +104,8 @@ def test_hazard_scores_rank_held_out_asteroids_without_having_seen_their_labels(
     scored = hazard_classifier(spark, extracts)
     held_out = scored.where("split = 'test'").join(stored, "neo_reference_id").collect()
     labels = [row.label for row in held_out]
-    by_brightness = area_under_curve([-(row.absolute_magnitude_h or 99) for row in held_out], labels)
+    brightness = [-(row.absolute_magnitude_h or 99) for row in held_out]
+    by_brightness = area_under_curve(brightness, labels)
     assert area_under_curve([row.score for row in held_out], labels) >= by_brightness - 0.03
 
     flipped = stored.withColumn(FLAG, F.col(FLAG) != (F.col("neo_reference_id") % 5 == 0))
@@ -112,7 +114,9 @@ def test_hazard_scores_rank_held_out_asteroids_without_having_seen_their_labels(
 
 
 @pytest.mark.parametrize("flags", [[None], [True], [True, False]])
-def test_every_asteroid_gets_a_hazard_score_however_little_there_is_to_learn(spark, tmp_path, flags):
+def test_every_asteroid_gets_a_hazard_score_however_little_there_is_to_learn(
+    spark, tmp_path, flags
+):
     tables = OddRows(seed=5).extracts()
     for asteroid, flag in zip(tables["stored_asteroids"], itertools.cycle(flags)):
         asteroid[FLAG] = flag

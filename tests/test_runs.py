@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,22 @@ def test_a_retry_on_a_later_day_resumes_the_recorded_batch(spark, lake, week_by_
     assert contents(later) == contents(week_by_week)
 
 
+def test_a_failed_first_window_does_not_pin_the_cursor(spark, lake):
+    mistaken = Lake(spark, replace(lake.settings, run_date=date(2000, 1, 1)))
+    assert [attempt.status for attempt in runs.load_next_window(mistaken)] == ["failed"]
+    assert lake.run_log.position(FIRST).cursor == FIRST
+
+
+def test_a_load_opens_no_file_of_a_week_that_it_does_not_add_to(lake):
+    runs.load_next_window(lake)
+    earlier_week = list(Path(lake.settings.gold).parent.glob("*/*/*/month=9/week=5/*.parquet"))
+    assert len(earlier_week) == 3
+    for file in earlier_week:
+        # Corrupted on purpose: reading this file would fail the load.
+        file.write_text("not Parquet")
+    assert [(a.status, a.inserted) for a in runs.load_next_window(lake)] == [("completed", 2)]
+
+
 def test_weekly_runs_can_finish_a_backfill_that_stopped_after_silver(lake, week_by_week):
     """The dimension then holds the second batch already, and the first must not see it."""
     with pytest.raises(LoadStopped):
@@ -150,7 +167,9 @@ def test_weekly_runs_can_finish_a_backfill_that_stopped_after_silver(lake, week_
     assert contents(lake) == contents(week_by_week)
 
 
-def test_repeating_an_old_batch_leaves_the_bronze_dimension_current(spark, lake, landing, week_by_week):
+def test_repeating_an_old_batch_leaves_the_bronze_dimension_current(
+    spark, lake, landing, week_by_week
+):
     for batch in (FIRST, SECOND, FIRST):
         in_batch = F.col("extraction_date") == batch
         feed, lookups = read_feed(spark, landing), read_lookups(spark, landing)

@@ -15,6 +15,7 @@ from perigee.operators.ordered import by_key_weight
 from perigee.plans.bronze import flat_descriptions
 from perigee.plans.gold import near_earth_approaches
 from perigee.reports import asteroids, periods, timeline
+from perigee.session import spread_if_small
 from perigee.sources.extracts import read_extract
 from perigee.sources.responses import lookup_descriptions, read_lookups
 from perigee.sources.table import Table
@@ -43,7 +44,9 @@ def skewed(spark) -> DataFrame:
 
 
 @pytest.mark.parametrize(("dataset", "heavy_rows"), [("odd", 1), ("realistic", 20)])
-def test_keys_handled_in_slices_give_the_same_results(spark, small_extracts, tmp_path, dataset, heavy_rows):
+def test_keys_handled_in_slices_give_the_same_results(
+    spark, small_extracts, tmp_path, dataset, heavy_rows
+):
     folder = land(tmp_path, **OddRows(seed=6).extracts()) if dataset == "odd" else small_extracts
     facts = read_extract(spark, folder, "stored_approaches")
     stored = read_extract(spark, folder, "stored_asteroids")
@@ -85,10 +88,18 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, session_conf
 def test_a_summary_is_broadcast_only_up_to_its_limit(spark, session_conf):
     session_conf(NO_BROADCASTS)
     for max_rows, strategy in ((10, "BroadcastHashJoin"), (9, "SortMergeJoin")):
-        joined = join_summary(spark.range(20), broadcast_if_small(spark.range(10), max_rows), ["id"])
+        summary = broadcast_if_small(spark.range(10), max_rows)
+        joined = join_summary(spark.range(20), summary, ["id"])
         assert strategy in plan_of(joined) and joined.count() == 10
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = (spark.range(1_000, numPartitions=splits) for splits in (1, cores + 1))
+    assert spread_if_small(small).select(F.spark_partition_id()).distinct().count() == cores
+    assert spread_if_small(large) is large
+
+
 def test_the_mart_needs_no_shuffle_while_the_dimension_is_small(spark, small_extracts):
     assert "Exchange hashpartitioning" not in plan_of(near_earth_approaches(spark, small_extracts))
 

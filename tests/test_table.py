@@ -24,7 +24,9 @@ def table(spark, tmp_path) -> Table:
     return table
 
 
-@pytest.mark.parametrize(("mode", "expected"), [("overwrite", NEW), ("append", OLD + NEW), ("ignore", OLD)])
+@pytest.mark.parametrize(
+    ("mode", "expected"), [("overwrite", NEW), ("append", OLD + NEW), ("ignore", OLD)]
+)
 def test_save_modes(spark, table, mode, expected):
     table.save(local_frame(spark, NEW, SCHEMA), mode)
     assert_rows(table.read(), expected)
@@ -53,7 +55,9 @@ def test_a_table_stays_plain_parquet_and_keeps_what_it_replaced(spark, table):
     assert_rows(spark.read.parquet(replaced).select("part", "`a.b`"), OLD)
 
 
-@pytest.mark.parametrize("schema", ["part smallint", f"{SCHEMA}, extra int", "part smallint, `a.b` int"])
+@pytest.mark.parametrize(
+    "schema", ["part smallint", f"{SCHEMA}, extra int", "part smallint, `a.b` int"]
+)
 def test_schemas_do_not_evolve(spark, table, schema):
     with pytest.raises(ValueError, match="differ"):
         table.append(local_frame(spark, [], schema))
@@ -67,7 +71,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 @pytest.mark.parametrize("moves_before_stop", range(5))
-def test_a_stop_at_any_move_leaves_all_old_or_all_new_rows(spark, table, monkeypatch, moves_before_stop):
+def test_a_stop_at_any_move_leaves_all_old_or_all_new_rows(
+    spark, table, monkeypatch, moves_before_stop
+):
     real_move, allowed = FileSystem.move, iter(range(moves_before_stop))
 
     def move_until_stopped(self, source: str, destination: str) -> None:
