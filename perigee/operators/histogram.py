@@ -4,10 +4,13 @@ Iterative statistics need a pass over the data per step. Run against such cells
 no pass at all, and go back to Spark only to split the few cells that are too coarse for them.
 """
 
+import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,17 +27,13 @@ _SPAN_FIELDS = "_low double, _high double"
 
 
 def with_bucket(df: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add `name`: how many of the ascending `cuts` are at or below `value`; 0 for null.
-
-    Each step of the binary search is a projection, which Spark compiles. A lambda it would not.
-    """
-    listed = F.split(F.lit(",".join(str(float(cut)) for cut in cuts)), ",").cast("array<double>")
-    df, passed = df.withColumn(name, F.lit(0)), F.col(name)
-    for power in reversed(range(len(cuts).bit_length())):
-        reach = passed + (1 << power)
-        is_passed = F.try_element_at(listed, reach) <= F.col(value)
-        df = df.withColumn(name, F.when(is_passed, reach).otherwise(passed))
-    return df
+    """Add `name`: how many of the ascending `cuts` are at or below `value`; 0 for null."""
+    edges = sorted({-math.inf, 0.0, *map(float, cuts), math.inf})
+    bucketizer = Bucketizer(splits=edges, inputCol=value, outputCol=name, handleInvalid="keep")
+    # A bucketizer needs three or more distinct edges, so its numbers are mapped back to the cuts.
+    passed = F.expr(f"array({', '.join(str(bisect_right(cuts, edge)) for edge in edges)})")
+    bucket = F.zeroifnull(F.get(passed, F.col(name).cast("int")))
+    return bucketizer.transform(df).withColumn(name, bucket)
 
 
 class Cell(NamedTuple):

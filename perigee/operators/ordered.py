@@ -7,14 +7,13 @@ Keys and instants must not be null.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perigee.functions.instants import epoch_micros, micros, millis_between, time_slot
 from perigee.operators.histogram import with_bucket
-from perigee.operators.joins import join_summary
+from perigee.operators.joins import broadcast_if_small, join_summary
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -27,12 +26,6 @@ _LISTED_HEAVY_KEYS = 1_000
 _PROBES_PER_HEAVY_KEY = 100
 _VALUE_SLICES = 4_096
 
-_AGGREGATES = {
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
-}
-
 
 def by_key_weight(
     df: DataFrame, key: str, light: Transform, heavy: Transform, heavy_rows: int = HEAVY_KEY_ROWS
@@ -54,47 +47,41 @@ def by_key_weight(
     return light(df.where(~is_heavy).repartition(key)).unionByName(heavy(df.where(is_heavy)))
 
 
-def with_preceding(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: str,
-    slice_by: Column | None,
-    aggregate: Literal["min", "max", "sum"],
-    value: str,
-    name: str,
-) -> DataFrame:
-    """Add `name`: an aggregate of `value` over the rows of the same key that come earlier.
-
-    `order_by` must be unique within a key, and `slice_by` must never fall as it rises. Without
-    `slice_by`, each key is handled by one task.
-    """
-    function, combine = _AGGREGATES[aggregate]
-
-    def earlier(column: str, partition: Sequence[str], order: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(order)
-        return function(column).over(frame.rowsBetween(Window.unboundedPreceding, -1))
-
-    if slice_by is None:
-        return df.withColumn(name, combine(F.lit(None), earlier(value, keys, order_by)))
-    slice_keys = [*keys, "_slice"]
-    sliced = df.withColumn("_slice", slice_by)
-    totals = sliced.groupBy(*slice_keys).agg(function(value).alias("_total"))
-    carried = totals.select(*slice_keys, earlier("_total", keys, "_slice").alias("_carried"))
-    running = combine(F.col("_carried"), earlier(value, slice_keys, order_by))
-    return sliced.join(carried, slice_keys).select(*df.columns, running.alias(name))
+def preceding(partition_by: Sequence[str], order_by: str) -> WindowSpec:
+    """A window over the rows of the same partition that come before the current one."""
+    in_order = Window.partitionBy(*partition_by).orderBy(order_by)
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def sliced_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Each key's exact median. Estimated quantiles only decide where the slices are cut."""
+    """Each key's exact median. Estimated quantiles only decide where the slices are cut.
+
+    Counts per slice tell which one or two slices hold the middle, and only their rows are sorted.
+    """
     present = df.select(key, value).dropna(subset=value)
     fractions = [step / _VALUE_SLICES for step in range(1, _VALUE_SLICES)]
-    cuts = sorted(set(present.approxQuantile(value, fractions, 1 / _VALUE_SLICES)))
-    tallies = present.groupBy(key, value).agg(F.count("*").alias("_copies"))
-    tallies = with_bucket(tallies, value, cuts, "_bucket")
-    ranked = with_preceding(tallies, [key], value, F.col("_bucket"), "sum", "_copies", "_below")
-    halves = present.groupBy(key).agg((F.count("*") / 2).alias("_half"))
-    middle = join_summary(ranked, halves, [key]).where("_half BETWEEN _below AND _below + _copies")
-    return middle.groupBy(key).agg(F.avg(value).alias(name))
+    cuts = present.approxQuantile(value, fractions, 1 / _VALUE_SLICES)
+    sliced = with_bucket(present, value, cuts, "_slice")
+    holds_middle = "_half BETWEEN _below AND _below + count"
+
+    middle_slices = (
+        sliced.groupBy(key, "_slice")
+        .count()
+        .withColumn("_below", F.zeroifnull(F.sum("count").over(preceding([key], "_slice"))))
+        .withColumn("_half", F.sum("count").over(Window.partitionBy(key)) / 2)
+        .where(holds_middle)
+        .drop("count")
+    )
+    below_in_slice = F.zeroifnull(F.sum("count").over(preceding([key, "_slice"], value)))
+    return (
+        join_summary(sliced, broadcast_if_small(middle_slices), [key, "_slice"])
+        .groupBy(*middle_slices.columns, value)
+        .count()
+        .withColumn("_below", F.col("_below") + below_in_slice)
+        .where(holds_middle)
+        .groupBy(key)
+        .agg(F.avg(value).alias(name))
+    )
 
 
 def sliced_longest_gap(df: DataFrame, key: str, instant: str, name: str) -> DataFrame:
@@ -122,38 +109,36 @@ def sessions(
     instant: str,
     gap: timedelta,
     measures: Mapping[str, Callable[[str], Column]],
+    heavy_rows: int = HEAVY_KEY_ROWS,
 ) -> DataFrame:
     """Fold each key's instants into numbered sessions that end at a pause longer than `gap`.
 
     Returns `session`, `started_at`, `ended_at`, the number of distinct `instants`, and each
     column of `measures` reduced by its function, which must be one like `min`, `max` or `sum`.
-    No such pause fits inside a span of `gap`, so each span shrinks to a row before the window.
+    No such pause fits inside a slot of `gap`, so a heavy key's slots shrink to a row each first.
     """
+    merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     reduced = [function(column).alias(column) for column, function in measures.items()]
-    spans = (
-        df.groupBy(key, instant)
-        .agg(F.count("*").alias("_copies"), *reduced)
-        .groupBy(key, time_slot(instant, gap))
-        .agg(
-            F.min(instant).alias("started_at"),
-            F.max(instant).alias("ended_at"),
-            F.count("*").alias("instants"),
-            *reduced,
-        )
-    )
-    in_order = Window.partitionBy(key).orderBy("started_at")
-    continues = F.col("started_at") - F.lag("ended_at").over(in_order) <= F.lit(gap)
-    return (
-        spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session", F.sum("_opens").over(in_order))
-        .groupBy(key, "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("instants").alias("instants"),
-            *reduced,
-        )
-    )
+
+    def merge(groups: GroupedData, instants: Column) -> DataFrame:
+        return groups.agg(*merged, instants.alias("instants"), *reduced)
+
+    def fold(spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(key).orderBy("started_at")
+        pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+        opens = F.when(F.col("_pause") <= F.lit(gap), 0).otherwise(1)
+        unseen = F.when(F.col("_pause") == F.lit(timedelta(0)), 0).otherwise(F.col("instants"))
+        paused = spans.withColumn("_pause", pause)
+        numbered = paused.withColumn("session", F.sum(opens).over(in_order))
+        return merge(numbered.groupBy(key, "session"), F.sum(unseen))
+
+    def shrink_and_fold(spans: DataFrame) -> DataFrame:
+        distinct = merge(spans.groupBy(key, instant), F.lit(1))
+        return fold(merge(distinct.groupBy(key, time_slot(instant, gap)), F.count("*")))
+
+    at = F.col(instant)
+    points = df.withColumns({"started_at": at, "ended_at": at, "instants": F.lit(1)})
+    return by_key_weight(points, key, fold, shrink_and_fold, heavy_rows)
 
 
 def with_nearby_total(

@@ -1,9 +1,8 @@
 """Approaches in the order of time: encounters, crowded hours and records."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import APPROACH_KEY, DISTANCE, ID, INSTANT
@@ -13,19 +12,20 @@ from perigee.operators.ordered import (
     HEAVY_KEY_ROWS,
     TIME_SLICE,
     by_key_weight,
+    preceding,
     sessions,
     with_nearby_total,
-    with_preceding,
 )
 from perigee.sources.extracts import read_extract
 
+_IS_RECORD = f"previous_record IS NULL OR {DISTANCE} < previous_record"
+
 
 def fold_encounters(
     facts: DataFrame, gap: timedelta = timedelta(hours=24), heavy_rows: int = HEAVY_KEY_ROWS
 ) -> DataFrame:
     """Fold each asteroid's approaches into episodes that end at a pause longer than `gap`."""
-    fold = partial(sessions, key=ID, instant=INSTANT, gap=gap, measures={DISTANCE: F.min})
-    episodes = by_key_weight(facts, ID, fold, fold, heavy_rows)
+    episodes = sessions(facts, ID, INSTANT, gap, {DISTANCE: F.min}, heavy_rows)
     return episodes.withColumnsRenamed({"session": "episode", DISTANCE: "closest_distance"})
 
 
@@ -43,27 +43,18 @@ def count_others_nearby(facts: DataFrame, radius: timedelta = timedelta(minutes=
 
 
 def find_records(facts: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
-    """The approaches that were their asteroid's closest so far, marking the closest of any.
-
-    An overall record can only fall in an hour that beats all earlier hours. Such hours are rare,
-    so finding them first spares a second shuffle of the facts.
-    """
+    """The approaches that were their asteroid's closest so far, marking the closest of any."""
     measured = facts.dropna(subset=DISTANCE)
-    hour = time_slot(INSTANT, TIME_SLICE)
     own = by_key_weight(
         measured,
         ID,
-        light=lambda rows: _new_lows(rows, [ID], INSTANT, slice_by=None),
-        heavy=lambda rows: _new_lows(rows, [ID], INSTANT, slice_by=hour),
+        light=lambda rows: _new_lows(rows, [ID], INSTANT),
+        heavy=lambda rows: _new_lows_in_slices(rows, [ID]),
         heavy_rows=heavy_rows,
     )
-
-    hourly = measured.withColumn("hour", hour)
-    record_hours = broadcast_if_small(_new_lows(hourly, [], "hour", slice_by=None).select("hour"))
-    candidates = join_summary(hourly, record_hours, ["hour"], "left_semi")
     # Several approaches at one instant can each beat all that came before it.
     to_beat = F.coalesce("previous_record", F.lit(float("inf"))).alias("to_beat")
-    record_instants = _new_lows(candidates, [], INSTANT, slice_by=hour).select(INSTANT, to_beat)
+    record_instants = _new_lows_in_slices(measured, []).select(INSTANT, to_beat)
 
     marked = join_summary(own, broadcast_if_small(record_instants), [INSTANT], "left")
     overall = F.coalesce(F.col(DISTANCE) < F.col("to_beat"), F.lit(False)).alias("overall_record")
@@ -85,8 +76,27 @@ def record_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_records(read_extract(spark, data_dir, "stored_approaches"))
 
 
-def _new_lows(rows: DataFrame, keys: list[str], moment: str, slice_by: Column | None) -> DataFrame:
+def _new_lows(rows: DataFrame, keys: list[str], moment: str) -> DataFrame:
     """Each key's moments whose least distance is below that of all its earlier moments."""
     closest = rows.groupBy(*keys, moment).agg(F.min(DISTANCE).alias(DISTANCE))
-    ranked = with_preceding(closest, keys, moment, slice_by, "min", DISTANCE, "previous_record")
-    return ranked.where(f"previous_record IS NULL OR {DISTANCE} < previous_record")
+    previous = F.min(DISTANCE).over(preceding(keys, moment))
+    return closest.withColumn("previous_record", previous).where(_IS_RECORD)
+
+
+def _new_lows_in_slices(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The same by instant, for keys too large for one task.
+
+    A record can only fall in an hour that beats all earlier hours. Such hours are rare, and no
+    row of any other hour is shuffled.
+    """
+    hourly = rows.withColumn("hour", time_slot(INSTANT, TIME_SLICE))
+    record_hours = _new_lows(hourly, keys, "hour").select(
+        *keys, "hour", F.col("previous_record").alias("carried")
+    )
+    candidates = join_summary(hourly, broadcast_if_small(record_hours), [*keys, "hour"])
+    return (
+        _new_lows(candidates, record_hours.columns, INSTANT)
+        .withColumn("previous_record", F.least("previous_record", "carried"))
+        .where(_IS_RECORD)
+        .drop("hour", "carried")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from perigee.equivalents import equivalent_sql
 from perigee.jobs import find_jobs
 from perigee.operators.batches import select_batches
+from perigee.operators.histogram import with_bucket
 from perigee.operators.joins import broadcast_if_small, join_summary
 from perigee.operators.ordered import by_key_weight
 from perigee.plans.bronze import flat_descriptions
@@ -100,6 +101,13 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     assert spread_if_small(large) is large
 
 
+def test_a_filter_on_one_of_many_buckets_does_not_blow_up_the_plan(spark):
+    values = spark.range(5_000).select(F.col("id").cast("double").alias("value"))
+    chosen = with_bucket(values, "value", range(4_096), "bucket").where("bucket = 7")
+    assert len(chosen._jdf.queryExecution().optimizedPlan().toString()) < 200_000
+    assert_rows(chosen, [(6.0, 7)])
+
+
 def test_the_mart_needs_no_shuffle_while_the_dimension_is_small(spark, small_extracts):
     assert "Exchange hashpartitioning" not in plan_of(near_earth_approaches(spark, small_extracts))
 
