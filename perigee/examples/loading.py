@@ -45,7 +45,7 @@ def streamed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     def merge(records: DataFrame) -> None:
         silver.load_approaches(lake, bronze.flat_approaches(with_arrival(records)))
 
-    stream = stream_extract(spark, data_dir, "approach_records")
+    stream = stream_extract(spark, data_dir, "approach_records", files_per_trigger=None)
     start_merging(lake, "facts", stream, merge, every=None).awaitTermination()
     return lake.silver_approaches.read().drop(silver.ADOPTED)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perigee.operators.joins import broadcast_if_small
 from perigee.session import local_frame
 
 Group = tuple
@@ -63,7 +64,7 @@ class Histogram:
         parts = min(max(_CELLS_PER_PASS // len(spans), _FEWEST_PARTS), _MOST_PARTS)
         schema = StructType([*self._values.schema.fields[:-1], *StructType.fromDDL(_SPAN_FIELDS)])
         bounds = local_frame(self._values.sparkSession, spans, schema)
-        inside = self._values.join(bounds, self._groups)
+        inside = self._values.join(broadcast_if_small(bounds), self._groups)
         placed = inside.where("_value BETWEEN _low AND _high").withColumn(
             "_part", F.width_bucket("_value", "_low", "_high", F.lit(parts))
         )

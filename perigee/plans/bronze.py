@@ -19,8 +19,7 @@ from perigee.columns import (
 )
 from perigee.functions.instants import calendar_parts
 from perigee.operators.conform import LAST_SEGMENT, rename_by_pattern
-from perigee.operators.grouping import first_per_key
-from perigee.operators.joins import join_summary
+from perigee.operators.grouping import first_per_key, last_per_key
 from perigee.operators.merge import insert_new, partitions_of, upsert
 from perigee.operators.nested import flatten_structs
 from perigee.plans.lake import (
@@ -90,8 +89,8 @@ def load_asteroids(lake: Lake, feed: DataFrame, lookups: DataFrame, since: date
     `since` is the oldest batch given. Later batches are read again with it, so that repeating an
     old batch cannot put an old description back.
     """
-    described = flat_descriptions(lookup_descriptions(lookups))
-    wanted = join_summary(described, named_asteroids(feed), [ID, BATCH], "left_semi")
+    latest = last_per_key(flat_descriptions(lookup_descriptions(lookups)), [ID, BATCH], ARRIVAL)
+    wanted = latest.join(named_asteroids(feed), [ID, BATCH], "left_semi")
     upsert(lake.bronze_lookups, wanted, SAME_ASTEROID_AND_BATCH, order_by=ARRIVAL)
     held = lake.bronze_lookups.read()
     recent = held.where(F.col(BATCH) >= since) if since else held

@@ -101,7 +101,7 @@ class RunLog:
 
     def _append(self, attempts: list[Attempt]) -> list[Attempt]:
         if attempts:
-            self.table.rewrite(self._frame(attempts).coalesce(1), superseded=[], arranged=True)
+            self.table.append(self._frame(attempts).coalesce(1), arranged=True)
         return attempts
 
     def _frame(self, attempts: Sequence[Attempt]) -> DataFrame:

@@ -52,8 +52,8 @@ def adopt(lake: Lake, folder: str) -> None:
 
 
 def due_windows(spark: SparkSession, cursor: date, today: date) -> DataFrame:
-    """The window at the cursor and each later one that has begun by `today`."""
-    starts = [cursor + step * _WINDOW for step in range(max((today - cursor) // _WINDOW, 0) + 1)]
+    """The windows from the cursor on that have begun by `today`."""
+    starts = [cursor + step * _WINDOW for step in range((today - cursor) // _WINDOW + 1)]
     return local_frame(spark, [(s, s + _WINDOW) for s in starts], "start_date date, end_date date")
 
 
@@ -120,7 +120,7 @@ def backfill_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fetch(lake: Lake, cursor: date, today: date) -> None:
     """Land the due windows and their asteroids, if the lake has a service to ask."""
     service, landing = lake.settings.service, lake.settings.landing
-    if service:
+    if service and cursor <= today:
         token = service.token()
         landed = fetch_feed(due_windows(lake.spark, cursor, today), service, token, landing)
         fetch_lookups(bronze.named_asteroids(decode_feed(landed)), service, token, landing)
@@ -135,14 +135,14 @@ def _load(
 ) -> list[Attempt]:
     """Decode the feed `in_scope`, pick window starts given the loadable batches, and load them."""
     with cached(decode_feed(lake.landed("feed_responses").where(in_scope))) as decoded:
-        fetched = _approaches_per_batch(decoded)
-        tried = choose_windows(list(fetched))
-        feed = select_batches(decoded, tried)
-        attempts, weeks = concurrently(
+        fetched, weeks = concurrently(
             lake.spark,
-            lambda: lake.run_log.begin(tried, position),
-            lambda: bronze.weeks_of(feed_approaches(feed)),
+            lambda: _approaches_per_batch(decoded),
+            lambda: bronze.weeks_of(feed_approaches(decoded)),
         )
+        tried = choose_windows(list(fetched))
+        attempts = lake.run_log.begin(tried, position)
+        feed = select_batches(decoded, tried)
         raw_lookups = select_batches(lake.landed("lookup_responses"), tried)
         with cached(decode_lookups(raw_lookups)) as lookups:
             bronze.run_stage(lake, feed, lookups, min(tried, default=position.cursor), weeks)

@@ -13,6 +13,9 @@ from perigee.sources.files import FileSystem
 # The day on which the extracts were taken. Jobs over them use it as their run date.
 EXTRACTED_ON = date(2024, 12, 30)
 
+# A stream takes a backlog in steps of about a terabyte, so that a stop loses little work.
+FILES_PER_TRIGGER = 10_000
+
 # Ids and numbers are declared as text because the service sends them both quoted and bare.
 APPROACH_FIELDS = """
     close_approach_date string,
@@ -73,9 +76,13 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_extract(
-    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Read an extract as a stream of its files, present and future."""
+    """Read an extract as a stream of its files, present and future.
+
+    The files left over by one trigger go to the next. A stream that needs batches whole and in
+    order passes None, and gets all that has landed at once.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

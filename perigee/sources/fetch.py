@@ -76,4 +76,4 @@ def _land(answers: DataFrame, landing: str, name: str) -> DataFrame:
     newest = table.read().agg(F.max("response_id")).first()[0] if table.exists() else None
     response_id = F.monotonically_increasing_id() + (newest or 0) + 1
     numbered = answers.select(response_id.alias("response_id"), "*")
-    return table.read_parts(table.rewrite(numbered, superseded=[], arranged=True))
+    return table.read_parts(table.append(numbered, arranged=True))

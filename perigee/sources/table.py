@@ -11,6 +11,7 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,8 +27,10 @@ FILE_URI = "_metadata.file_path"
 _DEFINITION = "_table.json"
 _STAGING = "_staging"
 _REPLACED = "_replaced"
-# Marks a staged write as complete, and lists the files that it supersedes.
-_SUPERSEDES = "_supersedes.json"
+# Marks a staged write as complete, and lists the parts that move out and in.
+_SWAP = "_swap.json"
+# Logs of other writers. Where there is one, it and not the folder says which files count.
+_FOREIGN_LOGS = {"_delta_log", "_spark_metadata"}
 
 
 class TableExistsError(RuntimeError):
@@ -38,6 +41,10 @@ class TableNotFoundError(RuntimeError):
     """A table was read before anything was written to it."""
 
 
+class ForeignTableError(RuntimeError):
+    """A folder is governed by another writer's log, and would be misread as plain Parquet."""
+
+
 class Definition(NamedTuple):
     """What the first write fixes: the columns and how rows are laid out."""
 
@@ -86,6 +93,8 @@ class Table:
             raise TableNotFoundError(self.path)
         if self._fs.exists(f"{self.path}/{_DEFINITION}"):
             return Definition.from_json(self._fs.read_text(f"{self.path}/{_DEFINITION}"))
+        if _FOREIGN_LOGS.intersection(self._fs.names(self.path)):
+            raise ForeignTableError(f"{self.path} is not a plain Parquet table")
         rows = self.spark.read.parquet(self.path)
         folders = self._relative(rows.inputFiles()[0]).split("/")[:-1]
         return Definition(rows.schema, tuple(unquote(name.split("=")[0]) for name in folders), ())
@@ -120,9 +129,9 @@ class Table:
         elif mode == "error":
             raise TableExistsError(self.path)
 
-    def append(self, rows: DataFrame) -> list[str]:
+    def append(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         """Add all of the rows or none, and return the parts of the table that hold them."""
-        return self.rewrite(rows, [])
+        return self.rewrite(rows, [], arranged)
 
     def rewrite(
         self, rows: DataFrame, superseded: Sequence[str], arranged: bool = False
@@ -138,17 +147,18 @@ class Table:
         if not arranged:
             rows = _balanced(rows, definition)
 
-        parts = [self._relative(uri) for uri in superseded]
+        removed = [self._relative(uri) for uri in superseded]
         draft = self._fs.new_draft_folder(f"{self.path}/{_STAGING}")
         try:
             rows.write.partitionBy(*definition.partition_by).parquet(f"{draft.path}/data")
             if creating:
                 self._fs.write_text(f"{draft.path}/{_DEFINITION}", definition.to_json())
-            self._fs.write_text(f"{draft.path}/{_SUPERSEDES}", json.dumps(parts))
+            added = self._new_parts(f"{draft.path}/data")
+            self._fs.write_text(f"{draft.path}/{_SWAP}", json.dumps([removed, added]))
         except Exception:
             draft.discard()
             raise
-        added = self._swap_in(draft.name)
+        self._swap(draft.name, removed, added)
         draft.discard()
         return added
 
@@ -165,21 +175,24 @@ class Table:
 
     def _finish_stopped_writes(self) -> None:
         for name in self._fs.names(f"{self.path}/{_STAGING}"):
-            marker = f"{self.path}/{_STAGING}/{name}/{_SUPERSEDES}"
-            if self._fs.exists(marker):
-                self._swap_in(name)
+            marker = f"{self.path}/{_STAGING}/{name}/{_SWAP}"
+            if not self._fs.exists(marker):
+                continue
+            try:
+                self._swap(name, *json.loads(self._fs.read_text(marker)))
                 self._fs.move(marker, f"{marker}.done")
+            except (OSError, Py4JJavaError):
+                # A marker that is gone means that the writer had not stopped, and has finished.
+                if self._fs.exists(marker):
+                    raise
 
-    def _swap_in(self, name: str) -> list[str]:
+    def _swap(self, name: str, removed: Sequence[str], added: Sequence[str]) -> None:
         """Publish a staged write. File names are unique, so every step can be repeated."""
         staged, kept = f"{self.path}/{_STAGING}/{name}", f"{self.path}/{_REPLACED}/{name}"
-        superseded = json.loads(self._fs.read_text(f"{staged}/{_SUPERSEDES}"))
-        added = self._new_parts(f"{staged}/data")
         if self._fs.exists(f"{staged}/{_DEFINITION}"):
             self._fs.move(f"{staged}/{_DEFINITION}", f"{self.path}/{_DEFINITION}")
-        self._fs.move_all([(f"{self.path}/{part}", f"{kept}/{part}") for part in superseded])
+        self._fs.move_all([(f"{self.path}/{part}", f"{kept}/{part}") for part in removed])
         self._fs.move_all([(f"{staged}/data/{part}", f"{self.path}/{part}") for part in added])
-        return added
 
     def _new_parts(self, staged: str, below: str = "") -> list[str]:
         """The staged files to move in; a whole folder where the table lacks that partition."""

@@ -107,7 +107,7 @@ def start_mart_feed(
 def stream_approach_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed into empty silver facts and return them."""
     lake = scratch_lake(spark, data_dir, "stream-approaches")
-    feed = stream_extract(spark, data_dir, "feed_responses")
+    feed = stream_extract(spark, data_dir, "feed_responses", files_per_trigger=None)
     start_approach_ingest(lake, feed).awaitTermination()
     return lake.silver_approaches.read().drop(silver.ADOPTED)
 
@@ -124,7 +124,7 @@ def stream_asteroid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the approach records into an empty mart and return it."""
     lake = scratch_lake(spark, data_dir, "stream-mart")
-    records = stream_extract(spark, data_dir, "approach_records")
+    records = stream_extract(spark, data_dir, "approach_records", files_per_trigger=None)
     asteroids = partial(read_extract, spark, data_dir, "stored_asteroids")
     start_mart_feed(lake, records, asteroids).awaitTermination()
     return lake.mart.read()

@@ -137,6 +137,8 @@ def test_a_load_fetches_lands_and_loads_the_windows_that_are_due(spark, tmp_path
     landing, service = str(tmp_path / "landing"), Service(URL, connections=2, connect=lambda: get)
     lake = Lake(spark, Settings.under(str(tmp_path), landing, date(2024, 1, 1), service=service))
     runs.load_next_window(lake)
+    # The second window has not begun by the run date, so only a plain load goes on to fetch it.
+    assert [attempt.status for attempt in runs.catch_up(lake)] == ["failed"]
     runs.load_next_window(lake)
     loaded = lake.mart.read().select("name", "approach_time")
     assert_rows(loaded, [("Seven", "10:00:00"), ("Seven", "11:00:00")])

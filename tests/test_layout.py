@@ -70,7 +70,7 @@ def test_compaction_fills_files_up_to_the_target_and_spares_large_ones(spark, tm
     table = Table(spark, str(tmp_path / "table"), partition_by=["part"])
     table.append(rows(0, 5000, 1, part=1).unionByName(rows(0, 10, 1, part=2)))
     spared = set(table.read().inputFiles())
-    table.rewrite(rows(5000, 11000, 12, part=1), superseded=[], arranged=True)
+    table.append(rows(5000, 11000, 12, part=1), arranged=True)
     before = rows_of(table.read())
 
     compact_table(table, file_bytes=17_500)

@@ -15,7 +15,7 @@ from perigee.plans.silver import adopt_asteroids
 from perigee.sources.extracts import EXTRACTED_ON, SCHEMAS, extract_path, stream_extract
 from perigee.sources.table import Table
 from perigee.streaming import counts, loads, watches
-from perigee.streaming.catalogue import DIMENSION, STREAMS, start_stream
+from perigee.streaming.catalogue import DIMENSION, NEED_ORDER, STREAMS, start_stream
 from tests.builders import as_arrow, land
 from tests.compare import assert_matches_sql
 from tests.odd_rows import BATCHES, OddRows
@@ -42,7 +42,6 @@ RESULTS = {
         lambda lake: watches.lookup_waits(lake).read(),
     ),
 }
-NEED_ORDER = ("approach_ingest", "mart_feed")
 
 
 @pytest.fixture(scope="module")

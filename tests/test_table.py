@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from perigee.operators.layout import compact_table
 from perigee.session import local_frame
 from perigee.sources.files import FileSystem
-from perigee.sources.table import Table, TableExistsError, TableNotFoundError
+from perigee.sources.table import ForeignTableError, Table, TableExistsError, TableNotFoundError
 from tests.compare import assert_rows
 
 SCHEMA = "part smallint, `a.b` string"
@@ -63,6 +63,15 @@ def test_schemas_do_not_evolve(spark, table, schema):
         table.append(local_frame(spark, [], schema))
 
 
+def test_a_folder_under_another_writers_log_is_neither_read_nor_rewritten(spark, tmp_path):
+    spark.range(4, numPartitions=2).write.parquet(str(tmp_path / "foreign"))
+    (tmp_path / "foreign" / "_delta_log").mkdir()
+    foreign = Table(spark, str(tmp_path / "foreign"))
+    for use in (Table.read, compact_table, lambda table: table.save(spark.range(1))):
+        with pytest.raises(ForeignTableError):
+            use(foreign)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("a.b", F.raise_error("planned failure").cast("string"))
     with pytest.raises(Exception, match="planned failure"):
@@ -91,6 +100,18 @@ def test_a_stop_at_any_move_leaves_all_old_or_all_new_rows(
     assert_rows(reopened.read(), OLD[:1])
 
 
+def test_a_reader_may_finish_a_swap_while_its_writer_is_still_at_it(spark, table, monkeypatch):
+    real_write_text = FileSystem.write_text
+
+    def write_and_let_a_reader_in(self, path: str, text: str) -> None:
+        real_write_text(self, path, text)
+        assert_rows(Table(spark, table.path).read(), OLD + NEW)
+
+    monkeypatch.setattr(FileSystem, "write_text", write_and_let_a_reader_in)
+    assert_rows(table.read_parts(table.append(local_frame(spark, NEW, SCHEMA))), NEW)
+    assert_rows(table.read(), OLD + NEW)
+
+
 def test_paths_and_partition_values_may_hold_special_characters(spark, tmp_path):
     rows = [("a b/c=%20:é#?+", 1), (None, 2)]
     table = Table(spark, str(tmp_path / "a table+%41"), partition_by=["part"])
