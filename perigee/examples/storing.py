@@ -16,7 +16,7 @@ from perigee.sources.table import Table
 def saved_asteroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored asteroids, saved as a table and read back."""
     table = Table(spark, scratch_folder(spark, "asteroids"))
-    table.save(read_extract(spark, data_dir, "stored_asteroids"))
+    table.save(read_extract(spark, data_dir, "stored_asteroids"), arranged=True)
     return table.read()
 
 
@@ -33,7 +33,7 @@ def facts_after_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after an insert-only merge. Repeats within the source all land."""
     table = Table(spark, scratch_folder(spark, "facts"))
     stored = read_extract(spark, data_dir, "stored_approaches")
-    table.save(stored)
+    table.save(stored, arranged=True)
     incoming = incoming_approaches(spark, data_dir).select(*stored.columns)
     insert_new(table, incoming, SameKey(APPROACH_KEY))
     return table.read()
@@ -42,7 +42,7 @@ def facts_after_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def asteroids_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored asteroids after an upsert whose match is given as SQL text."""
     table = Table(spark, scratch_folder(spark, "asteroids"))
-    table.save(read_extract(spark, data_dir, "stored_asteroids"))
+    table.save(read_extract(spark, data_dir, "stored_asteroids"), arranged=True)
     records = read_records(spark, data_dir, "asteroid_records")
     upsert(table, latest_descriptions(records, load_manifest()), f"src.{ID} = tgt.{ID}")
     return table.read()

@@ -1,7 +1,7 @@
 """Request windows, and the batches of rows that they bring."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from perigee.functions.names import ColumnOrName
 
 # The service answers for a start date and at most this many days after it, both ends included.
 WINDOW_DAYS = 7
+WINDOW = timedelta(days=WINDOW_DAYS)
 
 
 def date_windows(spans: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataFrame:

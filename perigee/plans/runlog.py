@@ -5,14 +5,14 @@ with one when it ends. Only a `completed` row moves the cursor.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.manifest import APPROACHES
-from perigee.operators.batches import WINDOW_DAYS
+from perigee.operators.batches import WINDOW
 from perigee.session import local_frame
 from perigee.sources.extracts import SCHEMAS
 from perigee.sources.table import Table
@@ -88,9 +88,9 @@ class RunLog:
 
     def begin(self, starts: Sequence[date], position: Position) -> list[Attempt]:
         """Record that the windows with these start dates are about to be loaded."""
-        now, length = _now(), timedelta(days=WINDOW_DAYS)
+        now = _now()
         attempts = [
-            Attempt(run_id, APPROACHES, start, start + length, now, None, None, batch_date=start)
+            Attempt(run_id, APPROACHES, start, start + WINDOW, now, None, None, batch_date=start)
             for run_id, start in enumerate(starts, position.last_run_id + 1)
         ]
         return self._append(attempts)

@@ -8,19 +8,19 @@ the tables as one run a week would have.
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import BATCH
-from perigee.operators.batches import WINDOW_DAYS, batch_dates, select_batches
+from perigee.operators.batches import WINDOW, batch_dates, select_batches
 from perigee.plans import bronze, gold, silver
+from perigee.plans.extraction import fetch_due
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.plans.runlog import COMPLETED, FAILED, Attempt, Position
 from perigee.session import cached, concurrently, local_frame
 from perigee.sources.extracts import read_extract
-from perigee.sources.fetch import fetch_feed, fetch_lookups
 from perigee.sources.responses import (
     accepted,
     decode_feed,
@@ -33,8 +33,6 @@ logger = logging.getLogger(__name__)
 
 StageHook = Callable[[str], None]
 
-_WINDOW = timedelta(days=WINDOW_DAYS)
-
 
 def log_stage(stage: str) -> None:
     """The default hook, called as each stage ends."""
@@ -51,16 +49,10 @@ def adopt(lake: Lake, folder: str) -> None:
     )
 
 
-def due_windows(spark: SparkSession, cursor: date, today: date) -> DataFrame:
-    """The windows from the cursor on that have begun by `today`."""
-    starts = [cursor + step * _WINDOW for step in range((today - cursor) // _WINDOW + 1)]
-    return local_frame(spark, [(s, s + _WINDOW) for s in starts], "start_date date, end_date date")
-
-
 def load_next_window(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
     """Load the window that starts at the cursor. It fails if it has no usable feed response."""
     position = lake.run_log.position(lake.settings.run_date)
-    _fetch(lake, position.cursor, position.cursor)
+    fetch_due(lake, position.cursor, today=position.cursor)
     in_scope = F.col(BATCH) == position.cursor
     return _load(lake, position, in_scope, lambda loadable: [position.cursor], after_stage)
 
@@ -68,12 +60,12 @@ def load_next_window(lake: Lake, after_stage: StageHook = log_stage) -> list[Att
 def catch_up(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
     """Load window after window from the cursor, up to and including the first that fails."""
     position = lake.run_log.position(lake.settings.run_date)
-    _fetch(lake, position.cursor, lake.settings.run_date)
+    fetch_due(lake, position.cursor, today=lake.settings.run_date)
 
     def through_first_failure(loadable: Sequence[date]) -> list[date]:
         starts = [position.cursor]
         while starts[-1] in loadable:
-            starts.append(starts[-1] + _WINDOW)
+            starts.append(starts[-1] + WINDOW)
         return starts
 
     in_scope = F.col(BATCH) >= position.cursor
@@ -117,15 +109,6 @@ def backfill_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.mart.read()
 
 
-def _fetch(lake: Lake, cursor: date, today: date) -> None:
-    """Land the due windows and their asteroids, if the lake has a service to ask."""
-    service, landing = lake.settings.service, lake.settings.landing
-    if service and cursor <= today:
-        token = service.token()
-        landed = fetch_feed(due_windows(lake.spark, cursor, today), service, token, landing)
-        fetch_lookups(bronze.named_asteroids(decode_feed(landed)), service, token, landing)
-
-
 def _load(
     lake: Lake,
     position: Position,

@@ -64,7 +64,8 @@ def adopt_approaches(lake: Lake, folder: str) -> None:
 
 def adopt_asteroids(lake: Lake, folder: str) -> None:
     """Start the silver dimension from the `stored_asteroids` extract."""
-    lake.silver_asteroids.save(read_extract(lake.spark, folder, "stored_asteroids"), mode="error")
+    asteroids = read_extract(lake.spark, folder, "stored_asteroids")
+    lake.silver_asteroids.save(asteroids, mode="error", arranged=True)
 
 
 def clean_descriptions(records: DataFrame, manifest: Manifest) -> DataFrame:

@@ -29,7 +29,7 @@ def flatten_asteroid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the asteroid records as a flat table and return it, with `__` for the dots."""
     table = Table(spark, scratch_folder(spark, "flat-asteroids"))
     records = read_extract(spark, data_dir, "asteroid_records")
-    table.save(flatten_structs(keep_columns(records, EXPORTED_FIELDS)))
+    table.save(flatten_structs(keep_columns(records, EXPORTED_FIELDS)), arranged=True)
     flat = table.read()
     return flat.toDF(*(name.replace(".", "__") for name in flat.columns))
 
@@ -49,7 +49,7 @@ def latest_batch_scan(spark: SparkSession, data_dir: str, batch: date | None = N
 def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the stored facts on distance and velocity, and return each row with its file."""
     table = Table(spark, scratch_folder(spark, "z-order"))
-    table.save(read_extract(spark, data_dir, "stored_approaches"))
+    table.save(read_extract(spark, data_dir, "stored_approaches"), arranged=True)
     cluster_table(table, [DISTANCE, VELOCITY], min_files=_CLUSTERED_FILES)
     file_number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
     return table.read().withColumn("file_number", file_number)

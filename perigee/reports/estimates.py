@@ -107,7 +107,8 @@ def approx_stored_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A key that is not `maybe_stored` is surely new and can skip the merge's comparison.
     """
-    table = Table(spark, scratch_folder(spark, "key-filter"), cluster_by=["block"])
-    table.save(build_filter(read_extract(spark, data_dir, "stored_approaches"), APPROACH_KEY))
+    table = Table(spark, scratch_folder(spark, "key-filter"))
+    blocks = build_filter(read_extract(spark, data_dir, "stored_approaches"), APPROACH_KEY)
+    table.save(blocks.sortWithinPartitions("block"), arranged=True)
     incoming = incoming_approaches(spark, data_dir).select(*APPROACH_KEY).distinct()
     return probe_filter(incoming, table.read(), APPROACH_KEY, "maybe_stored")

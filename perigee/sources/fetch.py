@@ -7,15 +7,15 @@ landed before anything parses them, so that evaluating a later plan again sends
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from perigee.columns import BATCH, ID
-from perigee.session import ship_with_tasks
+from perigee.session import local_frame, ship_with_tasks
 from perigee.sources.client import Client, Service
-from perigee.sources.extracts import ANSWER_FIELDS, extract_path
+from perigee.sources.extracts import ANSWER_FIELDS, SCHEMAS, extract_path
 from perigee.sources.table import Table
 
 ship_with_tasks(__name__, Client.__module__)
@@ -47,6 +47,16 @@ def fetch_lookups(wanted: DataFrame, service: Service, token: str, landing: str)
     return _land(answers.withColumn(BATCH, F.explode(BATCH)), landing, "lookup_responses")
 
 
+def fetched_so_far(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """The `feed_responses` or `lookup_responses` that have landed; none before the first fetch."""
+    table = _landing_table(spark, landing, name)
+    return table.read() if table.exists() else local_frame(spark, [], SCHEMAS[name])
+
+
+def _landing_table(spark: SparkSession, landing: str, name: str) -> Table:
+    return Table(spark, extract_path(landing, name), partition_by=[BATCH])
+
+
 def _answers(requests: DataFrame, service: Service, token: str) -> DataFrame:
     """Replace each row's `resource` by the service's answers to it."""
     schema = StructType([*requests.drop("resource").schema, *StructType.fromDDL(ANSWER_FIELDS)])
@@ -72,7 +82,7 @@ def _land(answers: DataFrame, landing: str, name: str) -> DataFrame:
     The fetching task writes its own answers. With no shuffle in between, a lost executor cannot
     leave a mixture of two attempts.
     """
-    table = Table(answers.sparkSession, extract_path(landing, name), partition_by=[BATCH])
+    table = _landing_table(answers.sparkSession, landing, name)
     newest = table.read().agg(F.max("response_id")).first()[0] if table.exists() else None
     response_id = F.monotonically_increasing_id() + (newest or 0) + 1
     numbered = answers.select(response_id.alias("response_id"), "*")

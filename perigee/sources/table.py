@@ -118,14 +118,18 @@ class Table:
             F.col("modificationTime").alias("modified"),
         )
 
-    def save(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Write rows in one of `SAVE_MODES`. Every mode creates a table that is missing."""
+    def save(self, rows: DataFrame, mode: str = "overwrite", arranged: bool = False) -> None:
+        """Write rows in one of `SAVE_MODES`. Every mode creates a table that is missing.
+
+        Rows that come straight from a scan are `arranged` well enough for a table without
+        partitions, and then need no shuffle.
+        """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; use one of {SAVE_MODES}")
         if mode == "append" or not self.exists():
-            self.append(rows)
+            self.append(rows, arranged)
         elif mode == "overwrite":
-            self.rewrite(rows, self.read().inputFiles())
+            self.rewrite(rows, self.read().inputFiles(), arranged)
         elif mode == "error":
             raise TableExistsError(self.path)
 

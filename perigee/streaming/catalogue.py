@@ -13,7 +13,7 @@ DIMENSION = "dimension"
 # Each stream's starter, followed by its inputs: landed extracts, or the dimension.
 STREAMS = {
     "approach_ingest": (loads.start_approach_ingest, "feed_responses"),
-    "asteroid_upsert": (loads.start_asteroid_upsert, "lookup_responses", DIMENSION),
+    "asteroid_upsert": (loads.start_asteroid_upsert, "lookup_responses"),
     "mart_feed": (loads.start_mart_feed, "approach_records", DIMENSION),
     "daily_counts": (counts.start_daily_counts, "approach_records"),
     "request_tallies": (counts.start_request_tallies, "lookup_responses"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perigee.columns import ARRIVAL
+from perigee.columns import ARRIVAL, ID
 from perigee.operators.batches import batch_dates
+from perigee.operators.grouping import last_per_key
 from perigee.operators.merge import upsert
 from perigee.plans import gold, silver
 from perigee.plans.bronze import flat_approaches, weeks_of
@@ -30,15 +31,6 @@ from perigee.sources.responses import (
 from perigee.sources.table import Table
 from perigee.streaming.sink import ReadAsteroids, start_merging
 
-# The arrival of the lookup that a row of the live dimension came from; null for a starting row.
-_VERSION = "described_by"
-_VERSION_TYPE = "struct<extraction_date date, response_id bigint>"
-
-
-def live_asteroids(lake: Lake) -> Table:
-    """The silver dimension as `start_asteroid_upsert` keeps it, with each row's version."""
-    return Table(lake.spark, f"{lake.settings.silver}/live_asteroid_data")
-
 
 def start_approach_ingest(
     lake: Lake, responses: DataFrame, every: str | None = None
@@ -60,23 +52,28 @@ def start_approach_ingest(
 
 
 def start_asteroid_upsert(
-    lake: Lake, responses: DataFrame, asteroids: ReadAsteroids, every: str | None = None
+    lake: Lake, responses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a copy of the dimension current from lookups that come in any order.
+    """Keep the silver dimension current from lookups that come in any order.
 
-    Each row remembers which lookup it came from and gives way only to a newer one.
+    A side table remembers each asteroid's newest lookup so far, and only that one may describe
+    it. The side table is written first, so a repeated micro-batch picks the same lookups again.
     """
-    table = live_asteroids(lake)
-    table.save(asteroids().withColumn(_VERSION, F.lit(None).cast(_VERSION_TYPE)), mode="ignore")
-    is_newer = f"tgt.{_VERSION} IS NULL OR src.{_VERSION} > tgt.{_VERSION}"
+    newest = Table(lake.spark, f"{lake.settings.silver}/newest_lookups")
+
+    def describe(lookups: DataFrame) -> None:
+        cleaned = silver.clean_descriptions(lookup_descriptions(lookups), lake.manifest)
+        latest = last_per_key(cleaned, [ID], ARRIVAL).withColumn("version", F.col(ARRIVAL))
+        versions = latest.select(ID, "version", ARRIVAL)
+        upsert(newest, versions, SAME_ASTEROID, ARRIVAL, only_if="src.version > tgt.version")
+        winners = latest.join(newest.read(), [ID, "version"], "left_semi").drop("version")
+        upsert(lake.silver_asteroids, winners, SAME_ASTEROID, ARRIVAL)
 
     def merge(rows: DataFrame) -> None:
         with cached(decode_lookups(rows)) as lookups:
-            cleaned = silver.clean_descriptions(lookup_descriptions(lookups), lake.manifest)
-            versioned = cleaned.withColumn(_VERSION, F.col(ARRIVAL))
             concurrently(
                 lake.spark,
-                lambda: upsert(table, versioned, SAME_ASTEROID, order_by=ARRIVAL, only_if=is_newer),
+                lambda: describe(lookups),
                 lambda: set_aside(lake, rejected_responses(lookups, "lookup")),
             )
 
@@ -115,10 +112,10 @@ def stream_approach_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_asteroid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lookups over the stored dimension and return it."""
     lake = scratch_lake(spark, data_dir, "stream-asteroids")
+    silver.adopt_asteroids(lake, data_dir)
     lookups = stream_extract(spark, data_dir, "lookup_responses")
-    asteroids = partial(read_extract, spark, data_dir, "stored_asteroids")
-    start_asteroid_upsert(lake, lookups, asteroids).awaitTermination()
-    return live_asteroids(lake).read().drop(_VERSION)
+    start_asteroid_upsert(lake, lookups).awaitTermination()
+    return lake.silver_asteroids.read()
 
 
 def stream_gold_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 
 from perigee.config import Settings
 from perigee.plans import runs
+from perigee.plans.extraction import fetch_due
 from perigee.plans.lake import Lake
 from perigee.session import local_frame
 from perigee.sources.client import Client, Reply, Service, https_transport
@@ -144,3 +145,23 @@ def test_a_load_fetches_lands_and_loads_the_windows_that_are_due(spark, tmp_path
     assert_rows(loaded, [("Seven", "10:00:00"), ("Seven", "11:00:00")])
     for name in ("feed_responses", "lookup_responses"):
         assert TOKEN not in str(rows_of(read_extract(spark, landing, name)))
+
+
+def test_a_second_fetch_asks_only_for_what_failed(spark, tmp_path, monkeypatch):
+    feed = json.dumps(feed_body(*(entry(n, approach("2024-01-02 10:00")) for n in "78")))
+    seven = json.dumps(description("7"))
+
+    def get(url: str) -> Reply:
+        if "start_date=2024-01-01" in url:
+            return Reply(200, body=feed)
+        return Reply(200, body=seven if "/neo/7?" in url else "<html>")
+
+    monkeypatch.setenv("PERIGEE_API_KEY", TOKEN)
+    first, second = date(2024, 1, 1), date(2024, 1, 8)
+    landing, service = str(tmp_path / "landing"), Service(URL, connections=1, connect=lambda: get)
+    lake = Lake(spark, Settings.under(str(tmp_path), landing, first, service=service))
+    fetch_due(lake, first, second)
+    fetch_due(lake, first, second)
+    feeds, lookups = lake.landed("feed_responses"), lake.landed("lookup_responses")
+    assert_rows(feeds.groupBy("extraction_date").count(), [(first, 1), (second, 2)])
+    assert_rows(lookups.groupBy("requested_id").count(), [("7", 1), ("8", 2)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from perigee.equivalents import equivalent_sql
 from perigee.jobs import find_jobs
 from perigee.operators.batches import select_batches
+from perigee.operators.grouping import first_per_key, last_per_key
 from perigee.operators.histogram import with_bucket
 from perigee.operators.joins import broadcast_if_small, join_summary
 from perigee.operators.ordered import by_key_weight
@@ -80,6 +81,12 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, session_con
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("pick", [first_per_key, last_per_key])
+def test_a_hot_key_is_cut_to_one_row_per_task_before_the_shuffle(skewed, pick):
+    plan = plan_of(pick(skewed, ["key"], "value"))
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit.*1, Partial", plan)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, session_conf, tmp_path):
     session_conf(SMALL_TASKS)
     Table(spark, str(tmp_path / "table"), partition_by=["key"]).save(skewed)

@@ -26,10 +26,7 @@ RESULTS = {
         loads.stream_approach_ingest,
         lambda lake: lake.silver_approaches.read().drop("adopted"),
     ),
-    "asteroid_upsert": (
-        loads.stream_asteroid_upsert,
-        lambda lake: loads.live_asteroids(lake).read().drop("described_by"),
-    ),
+    "asteroid_upsert": (loads.stream_asteroid_upsert, lambda lake: lake.silver_asteroids.read()),
     "mart_feed": (loads.stream_gold_mart, lambda lake: lake.mart.read()),
     "daily_counts": (counts.stream_daily_counts, lambda lake: counts.daily_counts(lake).read()),
     "request_tallies": (
