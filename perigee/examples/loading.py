@@ -14,7 +14,7 @@ from perigee.plans.runlog import find_position
 from perigee.session import cached
 from perigee.sources.extracts import EXTRACTED_ON, read_extract, stream_extract
 from perigee.sources.records import incoming_approaches, with_arrival
-from perigee.sources.responses import read_feed, read_lookups
+from perigee.sources.responses import decode_feed, decode_lookups
 from perigee.streaming.sink import start_merging
 
 
@@ -78,6 +78,8 @@ def mart_in_two_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_bronze(spark: SparkSession, folder: str) -> tuple[Lake, list[date]]:
     lake = scratch_lake(spark, folder, "stages")
-    with cached(read_feed(spark, folder)) as feed, cached(read_lookups(spark, folder)) as lookups:
-        bronze.run_stage(lake, feed, lookups, since=None, weeks=F.lit(True))
-        return lake, batch_dates(feed)
+    raw_feed, raw_lookups = lake.landed("feed_responses"), lake.landed("lookup_responses")
+    batches = batch_dates(raw_feed.select(BATCH).union(raw_lookups.select(BATCH)))
+    with cached(decode_feed(raw_feed)) as feed, cached(decode_lookups(raw_lookups)) as lookups:
+        bronze.run_stage(lake, feed, lookups, batches, weeks=F.lit(True))
+    return lake, batches

@@ -48,9 +48,14 @@ def stamp_batch(df: DataFrame, batch_date: date) -> DataFrame:
     return df.withColumn(BATCH, F.lit(batch_date))
 
 
+def in_batches(batch_dates: Sequence[date]) -> Column:
+    """Whether a row came in one of the given batches."""
+    return F.col(BATCH).isin(list(batch_dates))
+
+
 def select_batches(df: DataFrame, batch_dates: Sequence[date]) -> DataFrame:
     """The rows of the given batches. A table that is not stamped with batches is kept whole."""
-    return df.where(F.col(BATCH).isin(list(batch_dates))) if BATCH in df.columns else df
+    return df.where(in_batches(batch_dates)) if BATCH in df.columns else df
 
 
 def batch_dates(df: DataFrame) -> list[date]:

@@ -2,7 +2,8 @@
 
 Rows are matched by `SameKey`, by `Within`, or by any condition over the aliases `src` and `tgt`,
 given as SQL text or a column. Every merge creates a missing table and can be repeated without
-effect, which is what lets a stopped load simply run again.
+effect, which is what lets a stopped load simply run again. A source that is needed more than once
+is staged first, so that the files chosen for a rewrite and the rows written to them agree.
 """
 
 import operator
@@ -18,7 +19,7 @@ from perigee.functions.instants import time_slot
 from perigee.functions.names import quoted
 from perigee.operators.grouping import last_per_key
 from perigee.operators.joins import join_summary
-from perigee.session import cached
+from perigee.session import staged
 from perigee.sources.table import FILE_URI, Table
 
 
@@ -73,10 +74,11 @@ def insert_new(
     """
     if not table.exists():
         return table.append(source)
-    if among is not None:
-        return table.append(unmatched(source, table.read().where(among), on))
-    with cached(source):
-        return table.append(unmatched(source, _candidates(table, source, on), on))
+    if among is None and _narrows_the_scan(on):
+        with staged(source) as rows:
+            return insert_new(table, rows, on, _candidates(table, rows, on))
+    stored = table.read() if among is None else table.read().where(among)
+    return table.append(unmatched(source, stored, on))
 
 
 def upserted(
@@ -125,10 +127,10 @@ def upsert(
     if not table.exists():
         table.append(_labelled(source, action_column, "inserted"))
         return
-    with cached(source):
-        stored, files = _files_with_matches(table, source, on)
-        if files or not source.isEmpty():
-            table.rewrite(upserted(source, stored, on, only_if, action_column), files)
+    with staged(source) as rows:
+        stored, files = _files_with_matches(table, rows, on)
+        if files or not rows.isEmpty():
+            table.rewrite(upserted(rows, stored, on, only_if, action_column), files)
 
 
 def replace_matching(table: Table, source: DataFrame, on: SameKey) -> None:
@@ -136,8 +138,8 @@ def replace_matching(table: Table, source: DataFrame, on: SameKey) -> None:
     if not table.exists():
         table.append(source)
         return
-    with cached(source):
-        replace_keys(table, source, source, on)
+    with staged(source) as rows:
+        replace_keys(table, rows, rows, on)
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, on: SameKey) -> None:
@@ -148,6 +150,12 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, on: SameKey) ->
     table.rewrite(unmatched(stored, keys, on).unionByName(rows), files)
 
 
+def replace_partitions(table: Table, rows: DataFrame, partitions: Column) -> None:
+    """Put `rows` in place of the partitions that a filter on the partition columns picks."""
+    files = _files_of(table.read().where(partitions), FILE_URI) if table.exists() else []
+    table.rewrite(rows, files)
+
+
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     """A filter for the partitions that `rows` fall in. A scan under it opens no other file."""
     if not partition_by:
@@ -167,34 +175,43 @@ def _condition(on: SameKey | Column | str) -> Column:
     return F.expr(on) if isinstance(on, str) else on
 
 
-def _candidates(table: Table, source: DataFrame, on: Match) -> DataFrame:
-    """The stored rows that could match, narrowed by a filter that reaches the scan."""
-    if isinstance(on, SameKey) and on.same_partition:
-        return table.read().where(partitions_of(source, table.definition().partition_by))
-    if not isinstance(on, Within):
-        return table.read()
+def _narrows_the_scan(on: Match) -> bool:
+    return isinstance(on, Within) or (isinstance(on, SameKey) and on.same_partition)
+
+
+def _candidates(table: Table, source: DataFrame, on: Match) -> Column:
+    """A filter that reaches the scan and keeps every stored row that could match."""
+    if not _narrows_the_scan(on):
+        return F.lit(True)
+    if isinstance(on, SameKey):
+        return partitions_of(source, table.definition().partition_by)
     first, last = source.agg(F.min(on.instant), F.max(on.instant)).first()
     if first is None:
-        return table.read().limit(0)
+        return F.lit(False)
     span = [first - on.tolerance, last + on.tolerance]
     bounds = [F.lit(bound.isoformat()).cast("timestamp_ntz") for bound in span]
-    return table.read().where(F.col(on.instant).between(*bounds))
+    return F.col(on.instant).between(*bounds)
 
 
 def _files_with_matches(
     table: Table, source: DataFrame, on: SameKey | Column | str
 ) -> tuple[DataFrame, list[str]]:
     """All rows of the files in which the source has a match, and the URIs of those files."""
-    candidates = _candidates(table, source, on)
+    candidates = table.read().where(_candidates(table, source, on))
     located = candidates.withColumn("_file", F.col(FILE_URI))
     if isinstance(on, SameKey):
         matched = join_summary(located, source, on.keys, "left_semi")
     else:
         matched = located.alias("tgt").join(source.alias("src"), _condition(on), "left_semi")
-    files = [row[0] for row in matched.select("_file").distinct().collect()]
+    files = _files_of(matched, "_file")
     return candidates.where(F.col(FILE_URI).isin(files)), files
 
 
+def _files_of(rows: DataFrame, uri_column: str) -> list[str]:
+    """The files that hold these rows. The list is no longer than the one Spark's scan keeps."""
+    return [row[0] for row in rows.select(uri_column).distinct().collect()]
+
+
 def _refuse_ambiguity(table: Table, source: DataFrame, on: SameKey | Column | str) -> None:
     if isinstance(on, SameKey):
         claims = source.select(*map(quoted, on.keys)).dropna()

@@ -1,5 +1,6 @@
 """The bronze stage: nested records become flat tables, each value as the service sent it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +19,12 @@ from perigee.columns import (
     VELOCITY,
 )
 from perigee.functions.instants import calendar_parts
+from perigee.operators.batches import batch_dates, in_batches
 from perigee.operators.conform import LAST_SEGMENT, rename_by_pattern
 from perigee.operators.grouping import first_per_key, last_per_key
-from perigee.operators.merge import insert_new, partitions_of, upsert
+from perigee.operators.merge import insert_new, partitions_of, replace_partitions, upsert
 from perigee.operators.nested import flatten_structs
-from perigee.plans.lake import (
-    SAME_APPROACH,
-    SAME_ASTEROID,
-    SAME_ASTEROID_AND_BATCH,
-    Lake,
-    scratch_lake,
-)
+from perigee.plans.lake import SAME_APPROACH, SAME_ASTEROID, Lake, scratch_lake
 from perigee.plans.quarantine import rejected_feed, rejected_responses, set_aside
 from perigee.session import cached, concurrently
 from perigee.sources.records import (
@@ -83,32 +79,37 @@ def load_approaches(lake: Lake, feed: DataFrame, weeks: Column | None = None) ->
     insert_new(lake.bronze_approaches, flat_approaches(feed_approaches(feed)), SAME_APPROACH, weeks)
 
 
-def load_asteroids(lake: Lake, feed: DataFrame, lookups: DataFrame, since: date | None) -> None:
+def load_asteroids(
+    lake: Lake, feed: DataFrame, lookups: DataFrame, batches: Sequence[date]
+) -> None:
     """Upsert the lookups of those asteroids that their own batch's feed names.
 
-    `since` is the oldest batch given. Later batches are read again with it, so that repeating an
-    old batch cannot put an old description back.
+    The responses must be all those of `batches`. Later batches are read again with them, so that
+    repeating an old batch cannot put an old description back.
     """
     latest = last_per_key(flat_descriptions(lookup_descriptions(lookups)), [ID, BATCH], ARRIVAL)
-    wanted = latest.join(named_asteroids(feed), [ID, BATCH], "left_semi")
-    upsert(lake.bronze_lookups, wanted, SAME_ASTEROID_AND_BATCH, order_by=ARRIVAL)
-    held = lake.bronze_lookups.read()
-    recent = held.where(F.col(BATCH) >= since) if since else held
+    wanted = latest.drop(ARRIVAL).join(named_asteroids(feed), [ID, BATCH], "left_semi")
+    replace_partitions(lake.bronze_lookups, wanted, in_batches(batches))
+    recent = lake.bronze_lookups.read().where(F.col(BATCH) >= min(batches, default=None))
     upsert(lake.bronze_asteroids, recent, SAME_ASTEROID, order_by=BATCH)
 
 
 def run_stage(
-    lake: Lake, feed: DataFrame, lookups: DataFrame, since: date | None, weeks: Column
+    lake: Lake, feed: DataFrame, lookups: DataFrame, batches: Sequence[date], weeks: Column
 ) -> None:
-    """Load decoded responses into the bronze tables and quarantine the rest.
+    """Load the decoded responses of some batches into the bronze tables and quarantine the rest.
 
     Both inputs are read several times, so the caller should cache them.
     """
+
+    def quarantine() -> None:
+        set_aside(lake, rejected_feed(feed), rejected_responses(lookups, "lookup"), batches=batches)
+
     concurrently(
         lake.spark,
+        lambda: load_asteroids(lake, feed, lookups, batches),
         lambda: load_approaches(lake, feed, weeks),
-        lambda: load_asteroids(lake, feed, lookups, since),
-        lambda: set_aside(lake, rejected_feed(feed), rejected_responses(lookups, "lookup")),
+        quarantine,
     )
 
 
@@ -125,10 +126,11 @@ def bronze_approach_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_asteroid_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all lookups into an empty bronze dimension and return it under short names."""
     lake = scratch_lake(spark, data_dir, "bronze-asteroids")
+    batches = batch_dates(lake.landed("lookup_responses"))
     with cached(read_lookups(spark, data_dir)) as lookups:
         concurrently(
             spark,
-            lambda: load_asteroids(lake, read_feed(spark, data_dir), lookups, since=None),
+            lambda: load_asteroids(lake, read_feed(spark, data_dir), lookups, batches),
             lambda: set_aside(lake, rejected_responses(lookups, "lookup")),
         )
     short_names = {

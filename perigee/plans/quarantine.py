@@ -4,6 +4,8 @@ A row is identified by its `source`, the `delivery_id` of the response or record
 which places an approach within its response and is otherwise empty. It never holds a token.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from perigee.columns import ARRIVAL, BATCH, ID
 from perigee.functions.text import is_readable_id, mask_body, mask_url
+from perigee.operators.batches import in_batches
 from perigee.operators.merge import SameKey, insert_new
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.sources.records import is_good_description, is_usable_approach
@@ -53,10 +56,13 @@ def rejected_asteroid_records(records: DataFrame) -> DataFrame:
     return _record_rows(bad, "asteroid_record", "record_id", F.lit(""), "missing_history")
 
 
-def set_aside(lake: Lake, *rejected: DataFrame) -> None:
-    """Store quarantine rows, each once however often it is delivered or loaded."""
+def set_aside(lake: Lake, *rejected: DataFrame, batches: Sequence[date] | None = None) -> None:
+    """Store quarantine rows, each once however often it is delivered or loaded.
+
+    Naming the `batches` that they belong to saves a pass over them.
+    """
     rows = reduce(DataFrame.unionByName, rejected).distinct()
-    insert_new(lake.quarantine, rows, _SAME_ITEM)
+    insert_new(lake.quarantine, rows, _SAME_ITEM, in_batches(batches) if batches else None)
 
 
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import BATCH
-from perigee.operators.batches import WINDOW, batch_dates, select_batches
+from perigee.operators.batches import WINDOW, batch_dates, in_batches, select_batches
 from perigee.plans import bronze, gold, silver
 from perigee.plans.extraction import fetch_due
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.plans.runlog import COMPLETED, FAILED, Attempt, Position
-from perigee.session import cached, concurrently, local_frame
+from perigee.session import cached, concurrently
 from perigee.sources.extracts import read_extract
 from perigee.sources.responses import (
     accepted,
@@ -80,7 +80,7 @@ def backfill(
     landed = batch_dates(lake.landed("feed_responses"))
     after, through = position.last_loaded_batch or date.min, through or date.max
     starts = [batch for batch in landed if after < batch <= through]
-    return _load(lake, position, F.col(BATCH).isin(starts), lambda loadable: starts, after_stage)
+    return _load(lake, position, in_batches(starts), lambda loadable: starts, after_stage)
 
 
 def weekly_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def _load(
         feed = select_batches(decoded, tried)
         raw_lookups = select_batches(lake.landed("lookup_responses"), tried)
         with cached(decode_lookups(raw_lookups)) as lookups:
-            bronze.run_stage(lake, feed, lookups, min(tried, default=position.cursor), weeks)
+            bronze.run_stage(lake, feed, lookups, tried, weeks)
     after_stage("bronze")
 
     batches = [attempt.batch_date for attempt in attempts if attempt.batch_date in fetched]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from perigee.columns import ARRIVAL, BATCH, CALENDAR, ID, INSTANT
 from perigee.functions.instants import calendar_parts
 from perigee.manifest import APPROACHES, ASTEROIDS, Manifest
-from perigee.operators.batches import select_batches
+from perigee.operators.batches import in_batches, select_batches
 from perigee.operators.conform import clean_table
 from perigee.operators.grouping import last_per_key
 from perigee.operators.joins import versions_as_of
@@ -116,7 +116,7 @@ def run_stage(lake: Lake, batches: Sequence[date], weeks: Column) -> dict[date,
     inserted, new_asteroids, upserted = concurrently(
         lake.spark,
         load_facts,
-        lambda: _load_dimension(lake, descriptions, approaches, snapshot=len(batches) > 1),
+        lambda: _load_dimension(lake, descriptions, approaches, batches),
         lambda: _rows_per_batch(descriptions),
     )
     return {b: BatchCounts(inserted[b], upserted[b], new_asteroids[b]) for b in batches}
@@ -150,7 +150,7 @@ def silver_asteroid_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_dimension(
-    lake: Lake, descriptions: DataFrame, approaches: DataFrame, snapshot: bool
+    lake: Lake, descriptions: DataFrame, approaches: DataFrame, batches: Sequence[date]
 ) -> Counter[date]:
     """Upsert the descriptions, and return how many asteroids each batch is the first to bring.
 
@@ -159,27 +159,30 @@ def _load_dimension(
     table = lake.silver_asteroids
     before = table.read() if table.exists() else descriptions.drop(BATCH).limit(0)
     first_described = descriptions.groupBy(ID).agg(F.min(BATCH).alias(BATCH))
+
+    def keep_snapshots() -> None:
+        if len(batches) > 1:
+            rows = _snapshots(before, descriptions, approaches)
+            insert_new(lake.silver_snapshots, rows, SAME_ASTEROID_AND_BATCH, in_batches(batches))
+
     new_asteroids, _ = concurrently(
         lake.spark,
         lambda: _rows_per_batch(unmatched(first_described, before, SAME_ASTEROID)),
-        lambda: _take_snapshots(lake, before, descriptions, approaches) if snapshot else None,
+        keep_snapshots,
     )
     upsert(table, descriptions, SAME_ASTEROID, order_by=BATCH)
     return new_asteroids
 
 
-def _take_snapshots(
-    lake: Lake, before: DataFrame, descriptions: DataFrame, approaches: DataFrame
-) -> None:
-    """Keep what each batch knew of its asteroids, which the upsert is about to overwrite.
+def _snapshots(before: DataFrame, descriptions: DataFrame, approaches: DataFrame) -> DataFrame:
+    """What each batch knew of its asteroids, which the upsert is about to overwrite.
 
     Asteroids without a description get a row too. A retry after the upsert then inserts nothing,
     instead of describing them with what a later batch brought.
     """
     versions = descriptions.unionByName(before, allowMissingColumns=True)
     seen = versions_as_of(approaches, versions.withColumn("described", F.lit(True)), ID, BATCH)
-    rows = seen.fillna({"described": False}).drop("version_date")
-    insert_new(lake.silver_snapshots, rows, SAME_ASTEROID_AND_BATCH)
+    return seen.fillna({"described": False}).drop("version_date")
 
 
 def _rows_per_batch(df: DataFrame) -> Counter[date]:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from perigee.sources.files import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -39,8 +41,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder below `spark.checkpoint.dir`, which every executor can reach.
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
     A local session without the setting gets a temporary folder. A cluster must name one.
     """
@@ -50,14 +52,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="perigee-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder below the shared scratch folder."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialised(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once, into the shared scratch folder, for several later plans to read."""
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialised`, but in a folder of its own that lasts only as long as the block.
+
+    Unlike a cache, the rows cannot come out differently after an executor is lost.
+    """
+    root = scratch_root(df.sparkSession)
+    draft = FileSystem(df.sparkSession, root).new_draft_folder(root)
+    try:
+        yield _written(df, f"{draft.path}/rows")
+    finally:
+        draft.discard()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -109,3 +128,8 @@ def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with each task, so executors need not have the package."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

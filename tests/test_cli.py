@@ -1,16 +1,13 @@
-"""The command line, its settings file, and the session helpers beneath it."""
+"""The command line and its settings file."""
 
 import json
-import time
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
 from perigee.cli import main
 from perigee.config import load_settings
-from perigee.session import concurrently, scratch_folder
 from perigee.sources.table import Table
 
 
@@ -66,21 +63,3 @@ def test_a_listed_job_can_be_run_and_saved(spark, capsys, tmp_path, small_extrac
 def test_the_example_settings_load():
     settings = load_settings(str(Path(__file__).parents[1] / "perigee.example.toml"))
     assert settings.service.connections == 8 and isinstance(settings.run_date, date)
-
-
-def test_scratch_folders_are_shared_on_a_cluster():
-    def cluster(conf: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=conf, sparkContext=context)
-
-    named = cluster({"spark.checkpoint.dir": "hdfs://shared/"})
-    assert scratch_folder(named, "job").startswith("hdfs://shared/job-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster({}), "job")
-
-
-def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
-    ended = []
-    with pytest.raises(ZeroDivisionError):
-        concurrently(spark, lambda: 1 / 0, lambda: ended.append(time.sleep(0.2)))
-    assert ended

@@ -34,9 +34,9 @@ def outcomes(request, spark, small_extracts, tmp_path_factory):
         job, folder = JOBS[name], folders[dataset]
         assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
 
-    items = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    items = [item for item in request.session.items if item.path == request.path]
     selected = [(item.callspec.params["dataset"], item.callspec.params["name"]) for item in items]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(check, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -12,7 +12,9 @@ from perigee.operators.merge import (
     SameKey,
     Within,
     insert_new,
+    replace_keys,
     replace_matching,
+    replace_partitions,
     unmatched,
     upsert,
     upserted,
@@ -124,3 +126,18 @@ def test_replacing_swaps_all_rows_of_a_key(spark, table):
     table.save(local_frame(spark, [(1, "a"), (1, "b"), (1, "c"), (2, "a")], SCHEMA))
     replace_matching(table, local_frame(spark, [(1, "x"), (1, "y")], SCHEMA), BY_KEY)
     assert_rows(table.read(), [(1, "x"), (1, "y"), (2, "a")])
+
+
+def test_a_replaced_key_without_new_rows_is_removed(spark, table):
+    table.save(local_frame(spark, [(1, "a"), (2, "a"), (3, "a")], SCHEMA))
+    keys = local_frame(spark, [(1,), (2,)], "key int")
+    replace_keys(table, keys, local_frame(spark, [(1, "x")], SCHEMA), BY_KEY)
+    assert_rows(table.read(), [(1, "x"), (3, "a")])
+
+
+def test_replacing_partitions_creates_the_table_and_spares_the_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), partition_by=["key"])
+    chosen = F.col("key").isin(1, 2)
+    replace_partitions(table, local_frame(spark, [(1, "a"), (2, "a"), (3, "a")], SCHEMA), chosen)
+    replace_partitions(table, local_frame(spark, [(1, "x")], SCHEMA), chosen)
+    assert_rows(table.read(), [(1, "x"), (3, "a")])

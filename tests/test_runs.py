@@ -173,5 +173,5 @@ def test_repeating_an_old_batch_leaves_the_bronze_dimension_current(
     for batch in (FIRST, SECOND, FIRST):
         in_batch = F.col("extraction_date") == batch
         feed, lookups = read_feed(spark, landing), read_lookups(spark, landing)
-        bronze.load_asteroids(lake, feed.where(in_batch), lookups.where(in_batch), since=batch)
+        bronze.load_asteroids(lake, feed.where(in_batch), lookups.where(in_batch), [batch])
     assert_rows(lake.bronze_asteroids.read(), rows_of(week_by_week.bronze_asteroids.read()))
