@@ -9,6 +9,7 @@ from pathlib import Path
 from perigee.sources.client import Service
 
 RETENTION_DAYS = 7
+WINDOWS_PER_PASS = 26
 
 
 @dataclass(frozen=True)
@@ -17,8 +18,10 @@ class Settings:
 
     `landing` holds the raw responses and `control` the run log and stream checkpoints. With a
     `service`, responses are fetched before they are loaded; without one, they must have landed
-    already. `run_date` starts the first window of a lake that has no cursor yet. `spark` holds
-    session settings that override the library's defaults.
+    already. `run_date` starts the first window of a lake that has no cursor yet.
+
+    A backlog is loaded `windows_per_pass` at a time. That bounds both the decoded responses that
+    the executors hold and the work that a stop can cost. `spark` overrides the session's defaults.
     """
 
     landing: str
@@ -28,10 +31,15 @@ class Settings:
     control: str
     run_date: date
     manifest: str | None = None
+    windows_per_pass: int = WINDOWS_PER_PASS
     retention_days: int = RETENTION_DAYS
     service: Service | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.windows_per_pass < 1 or self.retention_days < 0:
+            raise ValueError("windows_per_pass must be at least 1, and retention_days at least 0")
+
     @classmethod
     def under(cls, root: str, landing: str, run_date: date, **options) -> "Settings":
         """Settings for a lake whose folders all lie below `root`."""

@@ -1,9 +1,12 @@
 """Merges of source rows into a stored table, as joins followed by one safe write.
 
 Rows are matched by `SameKey`, by `Within`, or by any condition over the aliases `src` and `tgt`,
-given as SQL text or a column. Every merge creates a missing table and can be repeated without
-effect, which is what lets a stopped load simply run again. A source that is needed more than once
-is staged first, so that the files chosen for a rewrite and the rows written to them agree.
+given as SQL text or a column. Spark joins on the equalities in such a condition and tests the rest
+pair by pair, so it should have selective ones.
+
+Every merge creates a missing table and can be repeated without effect, which is what lets a
+stopped load simply run again. A source that is needed more than once is staged first, so that the
+files chosen for a rewrite and the rows written to them agree.
 """
 
 import operator

@@ -6,7 +6,7 @@ from perigee.columns import APPROACH_KEY, BATCH, CALENDAR, DATE, ID
 from perigee.config import Settings
 from perigee.manifest import APPROACHES, ASTEROIDS, MART, load_manifest
 from perigee.operators.merge import SameKey
-from perigee.plans.runlog import RunLog
+from perigee.plans.runlog import Position, RunLog
 from perigee.session import scratch_folder
 from perigee.sources.extracts import EXTRACTED_ON, read_extract
 from perigee.sources.table import Table
@@ -41,6 +41,10 @@ class Lake:
         self.repairs = Table(spark, f"{settings.control}/repairs")
         self.run_log = RunLog(Table(spark, f"{settings.control}/run_log"))
 
+    def position(self) -> Position:
+        """Where loading stands, going by the run log."""
+        return self.run_log.position(self.settings.run_date)
+
     def landed(self, name: str) -> DataFrame:
         """The raw rows of an extract in the landing folder."""
         return read_extract(self.spark, self.settings.landing, name)

@@ -86,12 +86,12 @@ class RunLog:
         rows = self._frame([]).unionByName(earlier_runs, allowMissingColumns=True)
         self.table.save(rows, mode="error")
 
-    def begin(self, starts: Sequence[date], position: Position) -> list[Attempt]:
+    def begin(self, starts: Sequence[date], last_run_id: int) -> list[Attempt]:
         """Record that the windows with these start dates are about to be loaded."""
         now = _now()
         attempts = [
             Attempt(run_id, APPROACHES, start, start + WINDOW, now, None, None, batch_date=start)
-            for run_id, start in enumerate(starts, position.last_run_id + 1)
+            for run_id, start in enumerate(starts, last_run_id + 1)
         ]
         return self._append(attempts)
 

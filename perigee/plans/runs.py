@@ -2,7 +2,7 @@
 
 A load logs its windows, runs bronze, silver and gold, and moves the cursor last. Each stage reads
 only what the one before it wrote, and each merge can be repeated, so the cure for any stop is to
-run again. Several windows go through the stages together, in one pass over the data, and leave
+run again. Several windows go through the stages together, in one pass over their data, and leave
 the tables as one run a week would have.
 """
 
@@ -10,15 +10,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import BATCH
-from perigee.operators.batches import WINDOW, batch_dates, in_batches, select_batches
+from perigee.operators.batches import WINDOW, batch_dates, select_batches
 from perigee.plans import bronze, gold, silver
 from perigee.plans.extraction import fetch_due
 from perigee.plans.lake import Lake, scratch_lake
-from perigee.plans.runlog import COMPLETED, FAILED, Attempt, Position
+from perigee.plans.runlog import COMPLETED, FAILED, Attempt
 from perigee.session import cached, concurrently
 from perigee.sources.extracts import read_extract
 from perigee.sources.responses import (
@@ -51,36 +51,36 @@ def adopt(lake: Lake, folder: str) -> None:
 
 def load_next_window(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
     """Load the window that starts at the cursor. It fails if it has no usable feed response."""
-    position = lake.run_log.position(lake.settings.run_date)
-    fetch_due(lake, position.cursor, today=position.cursor)
-    in_scope = F.col(BATCH) == position.cursor
-    return _load(lake, position, in_scope, lambda loadable: [position.cursor], after_stage)
+    cursor, _, last_run_id = lake.position()
+    fetch_due(lake, cursor, today=cursor)
+    return _load(lake, [cursor], last_run_id, after_stage)
 
 
 def catch_up(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
     """Load window after window from the cursor, up to and including the first that fails."""
-    position = lake.run_log.position(lake.settings.run_date)
-    fetch_due(lake, position.cursor, today=lake.settings.run_date)
-
-    def through_first_failure(loadable: Sequence[date]) -> list[date]:
-        starts = [position.cursor]
-        while starts[-1] in loadable:
-            starts.append(starts[-1] + WINDOW)
-        return starts
-
-    in_scope = F.col(BATCH) >= position.cursor
-    return _load(lake, position, in_scope, through_first_failure, after_stage)
+    attempts = []
+    while all(attempt.status == COMPLETED for attempt in attempts):
+        cursor, _, last_run_id = lake.position()
+        starts = [cursor + step * WINDOW for step in range(lake.settings.windows_per_pass)]
+        fetch_due(lake, cursor, today=min(starts[-1], lake.settings.run_date))
+        attempts += _load(lake, starts, last_run_id, after_stage, stop_at_failure=True)
+    return attempts
 
 
 def backfill(
-    lake: Lake, through: date | None = None, after_stage: StageHook = log_stage
+    lake: Lake, through: date = date.max, after_stage: StageHook = log_stage
 ) -> list[Attempt]:
-    """Load each landed batch after the last one loaded, stepping over gaps and failed windows."""
-    position = lake.run_log.position(lake.settings.run_date)
+    """Load each landed batch after the last one loaded, stepping over gaps and failed windows.
+
+    With nothing to load it still makes one pass, which creates the tables of an empty lake.
+    """
+    _, last_loaded, last_run_id = lake.position()
     landed = batch_dates(lake.landed("feed_responses"))
-    after, through = position.last_loaded_batch or date.min, through or date.max
-    starts = [batch for batch in landed if after < batch <= through]
-    return _load(lake, position, in_batches(starts), lambda loadable: starts, after_stage)
+    starts = [batch for batch in landed if (last_loaded or date.min) < batch <= through]
+    size, attempts = lake.settings.windows_per_pass, []
+    for done in range(0, len(starts) or 1, size):
+        attempts += _load(lake, starts[done : done + size], last_run_id + done, after_stage)
+    return attempts
 
 
 def weekly_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,20 +111,21 @@ def backfill_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(
     lake: Lake,
-    position: Position,
-    in_scope: Column,
-    choose_windows: Callable[[Sequence[date]], list[date]],
+    starts: Sequence[date],
+    last_run_id: int,
     after_stage: StageHook,
+    stop_at_failure: bool = False,
 ) -> list[Attempt]:
-    """Decode the feed `in_scope`, pick window starts given the loadable batches, and load them."""
-    with cached(decode_feed(lake.landed("feed_responses").where(in_scope))) as decoded:
+    """Take windows through the stages in one pass. Those without a usable feed response fail."""
+    with cached(decode_feed(select_batches(lake.landed("feed_responses"), starts))) as decoded:
         fetched, weeks = concurrently(
             lake.spark,
             lambda: _approaches_per_batch(decoded),
             lambda: bronze.weeks_of(feed_approaches(decoded)),
         )
-        tried = choose_windows(list(fetched))
-        attempts = lake.run_log.begin(tried, position)
+        first_failure = min(set(starts) - set(fetched), default=date.max)
+        tried = [start for start in starts if start <= first_failure] if stop_at_failure else starts
+        attempts = lake.run_log.begin(tried, last_run_id)
         feed = select_batches(decoded, tried)
         raw_lookups = select_batches(lake.landed("lookup_responses"), tried)
         with cached(decode_lookups(raw_lookups)) as lookups:

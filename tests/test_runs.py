@@ -128,6 +128,14 @@ def test_catching_up_equals_weekly_runs_and_a_second_try_loads_nothing(lake, wee
     assert contents(lake) == contents(week_by_week)
 
 
+@pytest.mark.parametrize(("load", "windows_tried"), [(runs.catch_up, 3), (runs.backfill, 2)])
+def test_a_backlog_may_take_several_passes(spark, lake, week_by_week, load, windows_tried):
+    attempts = load(Lake(spark, replace(lake.settings, windows_per_pass=1)))
+    numbered = [(1, FIRST), (2, SECOND), (3, THIRD)][:windows_tried]
+    assert [(attempt.run_id, attempt.start_date) for attempt in attempts] == numbered
+    assert contents(lake) == contents(week_by_week)
+
+
 def test_a_retry_on_a_later_day_resumes_the_recorded_batch(spark, lake, week_by_week):
     with pytest.raises(LoadStopped):
         runs.load_next_window(lake, after_stage=stop_after("bronze"))
