@@ -54,7 +54,8 @@ def size_windows(facts: DataFrame) -> DataFrame:
     offset = F.datediff(DATE, F.lit(first).cast("date"))
     own_start = F.date_sub(DATE, offset % WINDOW_DAYS)
     shared = (offset % WINDOW_DAYS == 0) & (offset > 0)
-    starts = F.array_compact(F.array(own_start, F.when(shared, F.date_sub(DATE, WINDOW_DAYS))))
+    both_starts = F.array(DATE, F.date_sub(DATE, WINDOW_DAYS))
+    starts = F.when(shared, both_starts).otherwise(F.array(own_start))
     sizes = (
         dated.withColumn("start_date", F.explode(starts))
         .groupBy("start_date")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from perigee.columns import (
     APPROACH_KEY,
-    ARRIVAL,
     BATCH,
     DIAMETER_MAX,
     DIAMETER_MIN,
@@ -68,11 +67,12 @@ def profile_batches(records: DataFrame) -> DataFrame:
 
 def revised_approaches(approaches: DataFrame) -> DataFrame:
     """The approaches whose last delivery differs from their first in velocity or distance."""
-    values = F.struct(BATCH, VELOCITY, DISTANCE)
-    ends = approaches.groupBy(*APPROACH_KEY).agg(
-        F.countDistinct("record_id").alias("deliveries"),
-        F.min_by(values, ARRIVAL).alias("first"),
-        F.max_by(values, ARRIVAL).alias("last"),
+    in_arrival_order = [BATCH, "record_id", VELOCITY, DISTANCE]
+    deliveries = approaches.select(*APPROACH_KEY, *in_arrival_order).distinct()
+    ends = deliveries.groupBy(*APPROACH_KEY).agg(
+        F.count("*").alias("deliveries"),
+        F.min(F.struct(*in_arrival_order)).alias("first"),
+        F.max(F.struct(*in_arrival_order)).alias("last"),
     )
     first, last = F.col("first"), F.col("last")
     same = first[VELOCITY].eqNullSafe(last[VELOCITY]) & first[DISTANCE].eqNullSafe(last[DISTANCE])

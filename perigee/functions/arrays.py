@@ -13,6 +13,13 @@ def count_where(array: ColumnOrName, predicate: Callable[[Column], Column]) -> C
     return F.array_size(F.filter(array, predicate))
 
 
+def middle_of(ascending: ColumnOrName) -> Column:
+    """The median of a sorted array, which is the mean of two for an even length; null if empty."""
+    centre = (F.array_size(ascending) - 1) / 2
+    low, high = (F.get(ascending, side(centre).cast("int")) for side in (F.floor, F.ceil))
+    return low / 2 + high / 2
+
+
 def concat_map_lists(lists_by_key: ColumnOrName, key_field: str) -> Column:
     """Join a map's lists of structs end to end, adding to each struct the key it stood under."""
 

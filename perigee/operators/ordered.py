@@ -141,28 +141,44 @@ def sessions(
     return by_key_weight(points, key, fold, shrink_and_fold, heavy_rows)
 
 
-def with_nearby_total(
-    df: DataFrame, keys: Sequence[str], instant: str, radius: timedelta, weight: Column, name: str
+def count_neighbours(
+    df: DataFrame,
+    key: str,
+    instant: str,
+    radius: timedelta,
+    name: str,
+    heavy_rows: int = HEAVY_KEY_ROWS,
 ) -> DataFrame:
-    """Add `name`: the total `weight` of the key's rows within `radius`, the row itself included.
+    """For each distinct key and instant, count those of other keys that lie within `radius`.
 
-    Instants must be distinct within a key. Rows near the edge of a slice are copied to its
-    neighbour. The total is a difference of two running sums, because Spark adds up a sliding
-    frame anew for every row.
+    That is all rows nearby less the key's own, so no pair of rows is formed. Time is cut into
+    slices, and a row near an edge is copied to the slice beyond it. A crowded slice shrinks to a
+    count per instant before it is sorted.
     """
-    width = max(8 * radius, TIME_SLICE)
-    at, reach = F.col(instant), F.lit(radius)
+    at, reach, one = F.col(instant), F.lit(radius), F.lit(1)
+
+    def nearby(weight: Column, *within: str) -> Column:
+        """A difference of running sums, since Spark adds up a sliding frame anew for every row."""
+        in_order = Window.partitionBy("_slice", *within).orderBy("_micros")
+        to_end = in_order.rangeBetween(Window.unboundedPreceding, micros(radius))
+        to_start = in_order.rangeBetween(Window.unboundedPreceding, -micros(radius) - 1)
+        return F.sum(weight).over(to_end) - F.zeroifnull(F.sum(weight).over(to_start))
 
-    def total_up_to(offset: int) -> Column:
-        frame = Window.partitionBy(*keys, "_slice").orderBy("_micros")
-        total = F.sum(weight).over(frame.rangeBetween(Window.unboundedPreceding, offset))
-        return F.coalesce(total, F.lit(0))
+    def sparse(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumns({"_own": nearby(one, key), "_all": nearby(one)})
 
+    def crowded(rows: DataFrame) -> DataFrame:
+        distinct, moment = rows.distinct(), ["_slice", "_micros"]
+        totals = distinct.groupBy(*moment).count().withColumn("_all", nearby(F.col("count")))
+        own = distinct.withColumn("_own", nearby(one, key))
+        return join_summary(own, totals.drop("count"), moment)
+
+    width = max(8 * radius, TIME_SLICE)
     slices = F.sequence(time_slot(at - reach, width), time_slot(at + reach, width))
+    placed = df.select(key, instant, epoch_micros(at).alias("_micros"))
+    copied = placed.withColumn("_slice", F.explode(slices))
     return (
-        df.withColumn("_micros", epoch_micros(at))
-        .withColumn("_slice", F.explode(slices))
-        .withColumn(name, total_up_to(micros(radius)) - total_up_to(-micros(radius) - 1))
+        by_key_weight(copied, "_slice", sparse, crowded, heavy_rows)
         .where(F.col("_slice") == time_slot(at, width))
-        .drop("_micros", "_slice")
+        .select(key, instant, (F.col("_all") - F.col("_own")).alias(name))
     )

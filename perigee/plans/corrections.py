@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import APPROACH_KEY, ARRIVAL, BATCH, CALENDAR, DISTANCE, ID, INSTANT, VELOCITY
-from perigee.operators.merge import Match, Within, insert_new, replace_matching, upsert
+from perigee.operators.merge import Match, Within, insert_new, replace_keys, upsert
 from perigee.plans.lake import SAME_APPROACH, scratch_lake
 from perigee.plans.silver import stored_facts, with_calendar
 from perigee.sources.records import incoming_approaches
@@ -31,7 +31,7 @@ def remove_repeated_keys(facts: Table, repairs: Table) -> None:
     per_key = rows.groupBy(*keys).agg(preferred.alias("kept"), F.count("*").alias("copies"))
     repeated = per_key.where("copies > 1").select("*", "kept.*").select(*rows.columns, "copies")
     survivors = repairs.read_parts(repairs.append(repeated)).drop("copies")
-    replace_matching(facts, survivors, SAME_APPROACH)
+    replace_keys(facts, survivors, survivors, SAME_APPROACH)
 
 
 def deduplicate_stored_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ from perigee.operators.batches import select_batches
 from perigee.operators.changes import compare_by_key
 from perigee.operators.conform import ordered_select
 from perigee.operators.grouping import count_per_group
-from perigee.operators.joins import inner_join, join_summary
+from perigee.operators.joins import inner_join
 from perigee.operators.merge import insert_new, replace_keys
 from perigee.plans import silver
 from perigee.plans.lake import SAME_ASTEROID, SAME_ASTEROID_AND_DATE, Lake, scratch_lake
-from perigee.session import concurrently, materialised
+from perigee.session import concurrently, materialised, staged
 from perigee.sources.extracts import read_extract
 from perigee.sources.records import read_records
 
@@ -53,26 +53,36 @@ def mart_rows(counted_facts: DataFrame, asteroids: DataFrame, manifest: Manifest
 
 
 def load_batches(
-    lake: Lake, facts: DataFrame, asteroids: DataFrame, batches: Sequence[date] | None = None
+    lake: Lake,
+    facts: DataFrame,
+    asteroids: DataFrame,
+    batches: Sequence[date] | None = None,
+    weeks: Column | None = None,
 ) -> None:
     """Merge the named batches of facts, or all, with the outcome of merging one after another.
 
     The mart takes an asteroid and date from the first batch that brings them, with all of that
-    batch's rows, and never revises a count.
+    batch's rows, and never revises a count. `weeks` is a filter for their partitions, if known.
     """
+
+    def insert(counted_facts: DataFrame) -> None:
+        rows = mart_rows(counted_facts, asteroids, lake.manifest)
+        insert_new(lake.mart, rows, SAME_ASTEROID_AND_DATE, weeks)
+
     facts = facts if batches is None else select_batches(facts, batches)
     counted = with_daily_counts(facts, per_batch=True)
-    if batches is None or len(batches) > 1:
-        contested = _first_of_several_batches(facts, asteroids)
-        counted = join_summary(counted, contested, [ID, DATE], "left")
-        counted = counted.where(F.coalesce("first_batch", BATCH) == F.col(BATCH))
-    insert_new(lake.mart, mart_rows(counted, asteroids, lake.manifest), SAME_ASTEROID_AND_DATE)
+    if batches is not None and len(batches) <= 1:
+        insert(counted)
+        return
+    with staged(_first_of_several_batches(facts, asteroids)) as contested:
+        came_first = F.coalesce("first_batch", BATCH) == F.col(BATCH)
+        insert(counted.join(contested, [ID, DATE], "left").where(came_first))
 
 
 def run_stage(lake: Lake, batches: Sequence[date], weeks: Column) -> None:
     """Carry the facts that these batches added to silver into the mart."""
     asteroids = silver.asteroids_seen_by(lake, batches)
-    load_batches(lake, silver.new_facts(lake, batches, weeks), asteroids, batches)
+    load_batches(lake, silver.new_facts(lake, batches, weeks), asteroids, batches, weeks)
 
 
 def rebuild(lake: Lake, facts: DataFrame, asteroids: DataFrame) -> None:

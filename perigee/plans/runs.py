@@ -28,6 +28,7 @@ from perigee.sources.responses import (
     feed_approaches,
     usable_in_document,
 )
+from perigee.sources.table import TableExistsError
 
 logger = logging.getLogger(__name__)
 
@@ -40,13 +41,18 @@ def log_stage(stage: str) -> None:
 
 
 def adopt(lake: Lake, folder: str) -> None:
-    """Start an empty lake from the silver tables and run log that another loader left."""
+    """Start an empty lake from the silver tables and run log that another loader left.
+
+    The log comes last and marks the lake as started, so an adoption that stopped can run again.
+    """
+    if lake.run_log.table.exists():
+        raise TableExistsError(f"This lake has a run log already: {lake.run_log.table.path}")
     concurrently(
         lake.spark,
         lambda: silver.adopt_approaches(lake, folder),
         lambda: silver.adopt_asteroids(lake, folder),
-        lambda: lake.run_log.adopt(read_extract(lake.spark, folder, "run_log")),
     )
+    lake.run_log.adopt(read_extract(lake.spark, folder, "run_log"))
 
 
 def load_next_window(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:

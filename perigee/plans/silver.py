@@ -38,7 +38,10 @@ ADOPTED = "adopted"
 
 
 class BatchCounts(NamedTuple):
-    """What a batch brought: new facts, asteroids described, and those of them not known before."""
+    """What a batch brought: new facts, asteroids described, and those of them not known before.
+
+    Asteroids that a stopped attempt had stored already count as known.
+    """
 
     inserted: int
     upserted: int
@@ -57,15 +60,15 @@ def stored_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adopt_approaches(lake: Lake, folder: str) -> None:
-    """Start the silver facts from the `stored_approaches` extract."""
+    """Start the silver facts from the `stored_approaches` extract, unless they exist."""
     facts = stored_facts(lake.spark, folder).withColumn(ADOPTED, F.lit(True))
-    lake.silver_approaches.save(facts, mode="error")
+    lake.silver_approaches.save(facts, mode="ignore")
 
 
 def adopt_asteroids(lake: Lake, folder: str) -> None:
-    """Start the silver dimension from the `stored_asteroids` extract."""
+    """Start the silver dimension from the `stored_asteroids` extract, unless it exists."""
     asteroids = read_extract(lake.spark, folder, "stored_asteroids")
-    lake.silver_asteroids.save(asteroids, mode="error", arranged=True)
+    lake.silver_asteroids.save(asteroids, mode="ignore", arranged=True)
 
 
 def clean_descriptions(records: DataFrame, manifest: Manifest) -> DataFrame:

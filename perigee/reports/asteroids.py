@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perigee.columns import DIAMETER, DISTANCE, HAZARDOUS, ID, INSTANT, VELOCITY
+from perigee.functions.arrays import middle_of
 from perigee.functions.instants import millis_between
 from perigee.functions.measures import size_and_albedo
 from perigee.operators.grouping import sum_where
@@ -84,15 +85,18 @@ def _order_free_measures() -> list[Column]:
 
 
 def _profile_whole(facts: DataFrame) -> DataFrame:
+    """Only for asteroids with few rows, whose velocities are sorted faster than `median` runs."""
     previous = F.lag(INSTANT).over(Window.partitionBy(ID).orderBy(INSTANT))
     return (
         facts.withColumn("gap", millis_between(previous, INSTANT))
         .groupBy(ID)
         .agg(
             *_order_free_measures(),
-            F.median(VELOCITY).alias("median_velocity"),
+            F.sort_array(F.collect_list(VELOCITY)).alias("velocities"),
             F.max(F.when(F.col("gap") > 0, F.col("gap"))).alias("longest_gap_ms"),
         )
+        .withColumn("median_velocity", middle_of("velocities"))
+        .drop("velocities")
     )
 
 

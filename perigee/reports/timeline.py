@@ -12,9 +12,9 @@ from perigee.operators.ordered import (
     HEAVY_KEY_ROWS,
     TIME_SLICE,
     by_key_weight,
+    count_neighbours,
     preceding,
     sessions,
-    with_nearby_total,
 )
 from perigee.sources.extracts import read_extract
 
@@ -29,17 +29,11 @@ def fold_encounters(
     return episodes.withColumnsRenamed({"session": "episode", DISTANCE: "closest_distance"})
 
 
-def count_others_nearby(facts: DataFrame, radius: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """For each distinct approach, how many approaches of other asteroids lie within `radius`.
-
-    That is all approaches nearby less the asteroid's own, so no pair of approaches is formed.
-    """
-    keys = facts.select(*APPROACH_KEY).distinct()
-    own = with_nearby_total(keys, [ID], INSTANT, radius, F.lit(1), "own")
-    per_instant = keys.groupBy(INSTANT).count()
-    everyone = with_nearby_total(per_instant, [], INSTANT, radius, F.col("count"), "everyone")
-    others = (F.col("everyone") - F.col("own")).alias("others_nearby")
-    return join_summary(own, everyone, [INSTANT]).select(*APPROACH_KEY, others)
+def count_others_nearby(
+    facts: DataFrame, radius: timedelta = timedelta(minutes=30), heavy_rows: int = HEAVY_KEY_ROWS
+) -> DataFrame:
+    """For each distinct approach, how many approaches of other asteroids lie within `radius`."""
+    return count_neighbours(facts, ID, INSTANT, radius, "others_nearby", heavy_rows)
 
 
 def find_records(facts: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:

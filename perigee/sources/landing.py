@@ -45,8 +45,10 @@ def list_feed_entries(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def landed_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed responses as JSON files and list all batches' entries from those files."""
+def landed_feed_scan(
+    spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """Land the feed responses as JSON files and list the entries of a range of batches, or all."""
     folder = scratch_folder(spark, "landed-feed")
     write_json_batches(read_extract(spark, data_dir, "feed_responses"), folder)
-    return list_feed_entries(read_json_batches(spark, folder))
+    return list_feed_entries(read_json_batches(spark, folder, first, last))

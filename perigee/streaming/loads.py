@@ -96,7 +96,8 @@ def start_mart_feed(
             lambda: silver.load_approaches(lake, flat_approaches(with_arrival(rows)), weeks),
             lambda: set_aside(lake, rejected_approach_records(rows)),
         )
-        gold.load_batches(lake, silver.new_facts(lake, batches, weeks), asteroids(), batches)
+        facts = silver.new_facts(lake, batches, weeks)
+        gold.load_batches(lake, facts, asteroids(), batches, weeks)
 
     return start_merging(lake, "mart_feed", records, merge, every)
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from perigee.functions.arrays import concat_map_lists, count_where
+from perigee.functions.arrays import concat_map_lists, count_where, middle_of
 from perigee.functions.instants import (
     calendar_parts,
     epoch_micros,
@@ -121,6 +121,12 @@ def test_count_where_compares_exactly(spark):
     assert evaluate(spark, counted, "array<string>", arrays) == [2, 0, 0, None]
 
 
+def test_the_middle_of_an_even_number_of_values_is_a_mean(spark):
+    arrays = [[1.0, 2.0, 9.0], [1.0, 2.0, 4.0, 9.0], [1.7e308, 1.7e308], [], None]
+    found = evaluate(spark, middle_of("x"), "array<double>", arrays)
+    assert found == [2.0, 3.0, 1.7e308, None, None]
+
+
 def test_map_lists_are_joined_in_text_order(spark):
     lists = F.from_json("x", "map<string, array<struct<n int>>>")
     text = '{"b": [{"n": 1}, {"n": 2}], "c": [], "d": null, "a": [{"n": 3}]}'

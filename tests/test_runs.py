@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from perigee.config import Settings
-from perigee.plans import bronze, runs
+from perigee.plans import bronze, runs, silver
 from perigee.plans.lake import Lake
 from perigee.plans.recovery import LoadStopped, stop_after
 from perigee.sources.responses import read_feed, read_lookups
+from perigee.sources.table import TableExistsError
 from tests.builders import TOKEN, approach, description, entry, feed_body, land, response
 from tests.compare import assert_rows, rows_of
 
@@ -150,6 +151,16 @@ def test_a_retry_on_a_later_day_resumes_the_recorded_batch(spark, lake, week_by_
     assert contents(later) == contents(week_by_week)
 
 
+def test_a_stopped_adoption_can_be_finished_but_a_finished_one_not_repeated(lake, small_extracts):
+    silver.adopt_asteroids(lake, small_extracts)
+    asteroids = rows_of(lake.silver_asteroids.read())
+    runs.adopt(lake, small_extracts)
+    assert lake.silver_approaches.exists()
+    with pytest.raises(TableExistsError):
+        runs.adopt(lake, small_extracts)
+    assert_rows(lake.silver_asteroids.read(), asteroids)
+
+
 def test_a_failed_first_window_does_not_pin_the_cursor(spark, lake):
     mistaken = Lake(spark, replace(lake.settings, run_date=date(2000, 1, 1)))
     assert [attempt.status for attempt in runs.load_next_window(mistaken)] == ["failed"]

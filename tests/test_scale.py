@@ -54,6 +54,7 @@ def test_keys_handled_in_slices_give_the_same_results(
     stored = read_extract(spark, folder, "stored_asteroids")
     results = {
         asteroids.asteroid_approach_profile: asteroids.profile_asteroids(facts, stored, heavy_rows),
+        timeline.concurrent_approaches: timeline.count_others_nearby(facts, heavy_rows=heavy_rows),
         timeline.encounter_episodes: timeline.fold_encounters(facts, heavy_rows=heavy_rows),
         timeline.record_close_approaches: timeline.find_records(facts, heavy_rows),
     }
