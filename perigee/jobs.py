@@ -7,18 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import perigee
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("audits", "examples", "models", "plans", "reports", "sources", "streaming")
+
 
 def find_jobs() -> dict[str, Job]:
     """Every job by name. A function becomes one by starting with `(spark, data_dir)`."""
     jobs = {}
-    for found in pkgutil.walk_packages(perigee.__path__, f"{perigee.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            leading = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == found.name and leading == ["spark", "data_dir"]:
-                jobs[name] = function
+    for package in (importlib.import_module(f"perigee.{name}") for name in _PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                leading = list(inspect.signature(function).parameters)[:2]
+                if function.__module__ == found.name and leading == ["spark", "data_dir"]:
+                    jobs[name] = function
     return jobs
