@@ -135,7 +135,7 @@ class LanguageModel:
 
         def finish(joined: Joined) -> pa.RecordBatch:
             counts, _ = from_binary(joined.values, np.float64)
-            return estimator.scores(joined.doc_ids, counts, joined.offsets)
+            return estimator.scores(joined.doc_ids, counts, joined.offsets // estimator.order)
 
         blocks = write_blocks(texts.withColumn("counted", F.lit(False)), split, self.shards, owner)
         return blocks.look_up(probe, finish, _SCORES, side=self.filter)

@@ -43,7 +43,7 @@ class HashFamily:
         """The buckets that a query visits, by row of `crossings` and then by table."""
         place = self.directions @ point + self.shifts
         to_border = np.concatenate([place % 1, 1 - place % 1], axis=1)
-        steps = np.concatenate([-self.multipliers, self.multipliers], axis=1)
+        steps = 2 * np.concatenate([-self.multipliers, self.multipliers], axis=1)
         nearest_first = np.take_along_axis(steps, to_border.argsort(axis=1), axis=1)
         return _bucket(place, self.multipliers) + crossings @ nearest_first.T
 
