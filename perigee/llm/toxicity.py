@@ -24,9 +24,9 @@ from perigee.session import staged
 MAX_TRAINING_ROWS = 30_000
 MAX_CANDIDATES = 100_000
 
-_STEM_LENGTHS = range(4, 9)
-_MIN_TOXIC_DOCUMENTS = 3
-_VOTES_PER_DOCUMENT = 2
+_STEM_LENGTHS = range(3, 9)
+_MIN_TOXIC_USES = 3
+_VOTES_PER_DOCUMENT = 3
 _MIN_VOTES = 2
 _COUNTING_BYTES = 8 << 20
 _SCORE_FIELDS = "score double, predicted int, density double, hits bigint"
@@ -97,7 +97,7 @@ class Matcher:
         self._weights = lexicon.weights
 
     def matches(self, words: Sequence[str]) -> list[str]:
-        """The heaviest term that starts at each word, unless an exception phrase covers it."""
+        """At each word the heaviest term, or longest among equals, that no exception covers."""
         if not len(self._automaton):
             return []
         found = self._automaton.iter(f" {' '.join(words)} ")
@@ -107,7 +107,7 @@ class Matcher:
             if not is_term:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
-                heaviest[start] = max(heaviest.get(start, term), term, key=self._weights.get)
+                heaviest[start] = max(term, heaviest.get(start, term), key=self._weights.get)
         return list(heaviest.values())
 
 
@@ -187,8 +187,9 @@ def _pattern(term: str) -> str:
 def _candidates(examples: DataFrame, toxic: int, clean: int) -> dict[str, tuple[float, float]]:
     """The evidence for, and the weight of, each term that occurs mostly in toxic documents.
 
-    The evidence is the log-likelihood ratio against a term that ignores the label. The more
-    examples there are, the more terms can be lucky, and the more evidence is asked for.
+    In each document a term counts once for every distinct word that it matches. The evidence is
+    the log-likelihood ratio against a term that ignores the label. The more examples there are,
+    the more terms can be lucky, and the more evidence is asked for.
     """
 
     def count(batches: Batches) -> Batches:
@@ -196,8 +197,8 @@ def _candidates(examples: DataFrame, toxic: int, clean: int) -> dict[str, tuple[
             counters = {False: Counter(), True: Counter()}
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 words = set(folded_words(text))
-                stems = {f"{w[:size]}*" for size in _STEM_LENGTHS for w in words if len(w) >= size}
-                counters[label].update(words | stems)
+                stems = [f"{w[:size]}*" for size in _STEM_LENGTHS for w in words if len(w) >= size]
+                counters[label].update([*words, *stems])
             for label, counter in counters.items():
                 counts = np.fromiter(counter.values(), np.int64)
                 terms = pa.array(counter.keys(), pa.string())
@@ -211,7 +212,7 @@ def _candidates(examples: DataFrame, toxic: int, clean: int) -> dict[str, tuple[
         misses * F.log((1 - precision) / (1 - rate)), F.lit(0.0)
     )
     weight = (hits / (F.col("all") + 1) - rate) / (1 - rate)
-    rated = counts.where(hits >= _MIN_TOXIC_DOCUMENTS).select(
+    rated = counts.where(hits >= _MIN_TOXIC_USES).select(
         "term", evidence.alias("evidence"), weight.alias("weight")
     )
     likely = rated.where((F.col("weight") > 0.5) & (F.col("evidence") > math.log(toxic + clean)))
