@@ -14,11 +14,11 @@ A key travels once per block however often it occurs, so frequent keys cause no
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -32,9 +32,10 @@ BLOCK_KEYS = 5_000_000
 BUCKET_TEXT_BYTES = 32 << 20
 _MIN_BUCKETS = 8
 _MAX_TASKS = 2**31 - 1
-_KEYS_PER_STEP = 250_000
 
-# A block is one row without a bucket, whose payload has the codes, and one row per bucket.
+# Besides a row for each bucket, a block has one that names the bucket of each code, and one with
+# the codes of each part. They are numbered so that they sort before and after the buckets.
+_DIRECTORY, _CODES = -1, 2**31 - 1
 _STORED = "block bigint, bucket int, doc_ids array<bigint>, payload array<binary>"
 _MESSAGES = "block bigint, bucket int, payload array<binary>"
 _STORED_SCHEMA = pa.schema(
@@ -110,7 +111,7 @@ class KeyBlocks:
             side = side.toDF("bucket", "side").select("bucket", F.array("side").alias("payload"))
             requests = requests.unionByName(side, allowMissingColumns=True)
         answers = map_shards(requests, "bucket", self.buckets, answer, _MESSAGES)
-        layouts = self.rows.where(F.col("bucket").isNull())
+        layouts = self.rows.where(F.col("bucket").isin(_DIRECTORY, _CODES))
         return map_shards(
             layouts.unionByName(answers, allowMissingColumns=True),
             "block",
@@ -121,7 +122,7 @@ class KeyBlocks:
         )
 
     def _requests(self) -> DataFrame:
-        return self.rows.where(F.col("bucket").isNotNull()).drop("doc_ids")
+        return self.rows.where(~F.col("bucket").isin(_DIRECTORY, _CODES)).drop("doc_ids")
 
 
 def buckets_for(text_bytes: int) -> int:
@@ -152,55 +153,63 @@ def write_blocks(
     def encode(batches: Batches) -> Batches:
         task = TaskContext.get().partitionId()
         for number, parts in enumerate(_blocks(batches, split, block_keys)):
-            yield _encode_block(number * _MAX_TASKS + task, parts, buckets, bucket_of)
+            yield from _encode_block(number * _MAX_TASKS + task, parts, buckets, bucket_of)
 
     return KeyBlocks(materialised(docs.mapInArrow(encode, _STORED), "blocks"), buckets)
 
 
 class _Part(NamedTuple):
+    """A few documents, coded by a dictionary of their own until their block is complete."""
+
     doc_ids: list[int | None]
-    counted: np.ndarray
-    keys: pa.BinaryArray
     lengths: np.ndarray
+    keys: pa.BinaryArray
+    codes: np.ndarray
+    counted: np.ndarray
 
 
 def _blocks(batches: Batches, split: Split, block_keys: int) -> Iterator[list[_Part]]:
     parts, size = [], 0
     for batch in sliced(batches):
-        counted = batch["counted"].to_numpy(zero_copy_only=False)
-        parts.append(_Part(batch["doc_id"].to_pylist(), counted, *split(batch["text"])))
-        size += len(parts[-1].keys) + len(batch)
+        keys, lengths = split(batch["text"])
+        counted = np.repeat(batch["counted"].to_numpy(zero_copy_only=False), lengths)
+        parts.append(_Part(batch["doc_id"].to_pylist(), lengths, *_dictionary([keys]), counted))
+        size += len(keys) + len(batch)
         if size >= block_keys:
             yield parts
-            parts, size = [], 0
+            parts.clear()
+            size = 0
     if parts:
         yield parts
 
 
-def _encode_block(
-    block: int, parts: Sequence[_Part], buckets: int, bucket_of: BucketOf
-) -> pa.RecordBatch:
-    lengths = np.concatenate([part.lengths for part in parts])
-    counted = np.repeat(np.concatenate([part.counted for part in parts]), lengths)
-    keys, codes = _dictionary([part.keys for part in parts])
+def _encode_block(block: int, parts: Sequence[_Part], buckets: int, bucket_of: BucketOf) -> Batches:
+    def stored(rows: Iterable[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"block": block, **row} for row in rows], _STORED_SCHEMA)
+
+    keys, merged = _dictionary([part.keys for part in parts])
+    translations = np.split(merged, offsets_of([len(part.keys) for part in parts])[1:-1])
+    uses, counts = np.zeros((2, len(keys)), np.int64)
+    for part, own in zip(parts, translations):
+        uses[own] += np.bincount(part.codes, minlength=len(own))
+        counts[own] += np.bincount(part.codes[part.counted], minlength=len(own))
 
-    # Frequent keys get small codes, whose upper bytes then compress to almost nothing.
-    by_frequency = np.argsort(-np.bincount(codes, minlength=len(keys)), kind="stable")
-    counts = np.bincount(codes[counted], minlength=len(keys))[by_frequency]
-    keys, codes = keys.take(by_frequency), _inverse(by_frequency)[codes]
+    # Frequent keys get small codes and rare keys stand in sorted order, so both compress well.
+    ranking = pa.table({"uses": uses, "key": keys})
+    order = pc.sort_indices(ranking, [("uses", "descending"), ("key", "ascending")]).to_numpy()
+    keys, counts, ranks = keys.take(order), counts[order], _inverse(order)
+    for part, own in zip(parts, translations):
+        payload = [_pack(part.lengths), _pack(ranks[own][part.codes])]
+        yield stored([{"bucket": _CODES, "doc_ids": part.doc_ids, "payload": payload}])
 
     homes = bucket_of(keys, buckets)
-    layout = {
-        "doc_ids": [doc_id for part in parts for doc_id in part.doc_ids],
-        "payload": [_pack(lengths), _pack(codes), _pack(homes)],
-    }
-    rows = [{"block": block, **layout}]
+    rows = [{"bucket": _DIRECTORY, "payload": [_pack(homes)]}]
     by_bucket = np.argsort(homes, kind="stable")
     used, starts = np.unique(homes[by_bucket], return_index=True)
     for bucket, members in zip(used.tolist(), np.split(by_bucket, starts[1:])):
         payload = [*_pack_strings(keys.take(members)), _pack(counts[members])]
-        rows.append({"block": block, "bucket": bucket, "payload": payload})
-    return pa.RecordBatch.from_pylist(rows, _STORED_SCHEMA)
+        rows.append({"bucket": bucket, "payload": payload})
+    yield stored(rows)
 
 
 def _gather(batches: Batches) -> tuple[Bucket, list[tuple[dict, np.ndarray]]]:
@@ -221,18 +230,18 @@ def _gather(batches: Batches) -> tuple[Bucket, list[tuple[dict, np.ndarray]]]:
 
 
 def _put_in_position(batches: Batches) -> Iterator[Joined]:
-    """Expand a block from its layout, which comes first, and its answers in bucket order."""
-    layout, *answers = _rows(batches)
-    lengths, codes, homes = map(_unpack, layout["payload"])
-    answered = [_unpack_strings(*answer["payload"]) for answer in answers]
-    values = pa.chunked_array(answered, pa.binary()).combine_chunks()
-    values = values.take(_inverse(np.argsort(homes, kind="stable")))
-
-    doc_ids, offsets = pa.array(layout["doc_ids"], pa.int64()), offsets_of(lengths)
-    _, cuts = np.unique(offsets[:-1] // _KEYS_PER_STEP, return_index=True)
-    for first, last in pairwise([*cuts, len(doc_ids)]):
-        span = offsets[first : last + 1]
-        yield Joined(doc_ids[first:last], span - span[0], values.take(codes[span[0] : span[-1]]))
+    """Expand a block from its directory, its answers in bucket order, and then its codes."""
+    rows = _rows(batches)
+    homes, answered, values = _unpack(*next(rows)["payload"]), [], None
+    for row in rows:
+        if row["bucket"] != _CODES:
+            answered.append(_unpack_strings(*row["payload"]))
+            continue
+        if values is None:
+            values = pa.chunked_array(answered, pa.binary()).combine_chunks()
+            values = values.take(_inverse(np.argsort(homes, kind="stable")))
+        lengths, codes = map(_unpack, row["payload"])
+        yield Joined(pa.array(row["doc_ids"], pa.int64()), offsets_of(lengths), values.take(codes))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -240,7 +249,9 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _dictionary(chunks: Sequence[pa.BinaryArray]) -> tuple[pa.BinaryArray, np.ndarray]:
-    coded = pa.chunked_array(chunks, pa.binary()).dictionary_encode().chunks
+    # Arrow's own pool would hold on to the hash table's memory for the life of the worker.
+    pool = pa.system_memory_pool()
+    coded = pc.dictionary_encode(pa.chunked_array(chunks, pa.binary()), memory_pool=pool).chunks
     if not coded:
         return pa.array([], pa.binary()), np.empty(0, np.int32)
     return coded[-1].dictionary, np.concatenate([chunk.indices.to_numpy() for chunk in coded])

@@ -3,10 +3,10 @@
 SentencePiece turns spaces into a marker. If no piece has that marker after another character, no
 piece can reach across the start of a word, and a text's ids are those of its *chunks* (a run of
 markers and the word after it) laid end to end. Each distinct chunk of the corpus is then segmented
-once, and its ids are joined back to every position that it has.
+once, and its ids are joined back to every position that it has. A line feed starts a chunk as well
+if the model has no piece for it.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -35,6 +35,7 @@ def encode(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    with_decoded: bool = False,
     block_keys: int = BLOCK_KEYS,
 ) -> DataFrame:
     """One row per input row: its integer id and `ids`, exactly as the library would encode it.
@@ -42,6 +43,8 @@ def encode(
     No begin or end id is added. Null and empty texts give no ids, long texts are encoded whole,
     and rows with a repeated or null id are encoded like any other. Other columns are ignored.
     A model whose pieces can span words is refused with a `ValueError`.
+
+    `with_decoded` adds what `decode` would, without a second Python worker for each task.
     """
     model = _Model(docs.sparkSession, model_file)
     _require_pieces_within_words(SentencePieceProcessor(model_file=str(model_file)))
@@ -52,8 +55,13 @@ def encode(
     )
     buckets = buckets_for(text_bytes(docs, text_column))
     blocks = write_blocks(texts, model.chunks, buckets, block_keys=block_keys)
-    encoded = blocks.look_up(model.segment, model.concatenate, "doc_id bigint, ids array<int>")
-    return encoded.withColumnRenamed("doc_id", id_column)
+
+    def finish(joined: Joined) -> pa.RecordBatch:
+        batch = pa.record_batch({"doc_id": joined.doc_ids, "ids": model.concatenate(joined)})
+        return batch.append_column("decoded", model.decode(batch["ids"])) if with_decoded else batch
+
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
+    return blocks.look_up(model.segment, finish, schema).withColumnRenamed("doc_id", id_column)
 
 
 def decode(encoded: DataFrame, model_file: str | Path, *, ids_column: str = "ids") -> DataFrame:
@@ -64,10 +72,8 @@ def decode(encoded: DataFrame, model_file: str | Path, *, ids_column: str = "ids
     model = _Model(encoded.sparkSession, model_file)
 
     @F.arrow_udf("string")
-    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            present = (ids.values.drop_null().to_numpy().tolist() for ids in lists)
-            yield pa.array(map(model.processor.decode, present), pa.string(), size=len(lists))
+    def to_text(lists: pa.Array) -> pa.Array:
+        return model.decode(lists)
 
     ids = F.coalesce(F.col(ids_column).cast("array<int>"), F.array().cast("array<int>"))
     return encoded.withColumn("decoded", to_text(ids))
@@ -87,6 +93,11 @@ class _Model:
     def _id_type(self) -> type:
         return np.uint16 if self.processor.vocab_size() <= 2**16 else np.uint32
 
+    @cached_property
+    def _spells_out_line_feeds(self) -> bool:
+        pieces = _pieces(self.processor)
+        return "<0x0A>" in pieces and not any("\n" in piece for piece in pieces)
+
     def chunks(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """Normalise texts and cut them before each run of markers, which are kept as spaces."""
         marked = [self.processor.normalize(text).replace(MARKER, " ") for text in texts.to_pylist()]
@@ -94,6 +105,8 @@ class _Model:
         is_marker = content == ord(" ")
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = is_marker[1:] & ~is_marker[:-1]
+        if self._spells_out_line_feeds:
+            is_cut[:-1] |= content == ord("\n")
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         return to_binary(content, cuts), np.diff(np.searchsorted(cuts, text_offsets))
@@ -109,15 +122,23 @@ class _Model:
             parts.append(to_binary(flat, offsets_of(list(map(len, ids)))))
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-    def concatenate(self, joined: Joined) -> pa.RecordBatch:
+    def concatenate(self, joined: Joined) -> pa.ListArray:
         """Each document's ids: those of its chunks, in order."""
         ids, chunk_offsets = from_binary(joined.values, self._id_type)
         offsets = pa.array(chunk_offsets[joined.offsets], pa.int32())
-        lists = pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
-        return pa.record_batch({"doc_id": joined.doc_ids, "ids": lists})
+        return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
+        present = (ids.values.drop_null().to_numpy().tolist() for ids in lists)
+        return pa.array(map(self.processor.decode, present), pa.string(), size=len(lists))
+
+
+def _pieces(processor: SentencePieceProcessor) -> list[str]:
+    return processor.id_to_piece(list(range(processor.vocab_size())))
 
 
 def _require_pieces_within_words(processor: SentencePieceProcessor) -> None:
-    for piece in processor.id_to_piece(list(range(processor.vocab_size()))):
+    for piece in _pieces(processor):
         if MARKER in piece.lstrip(MARKER):
             raise ValueError(f"The piece {piece!r} spans words, so words cannot be encoded alone")

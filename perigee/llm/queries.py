@@ -140,9 +140,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model)
-    return pieces.decode(encoded, model).select(
+    docs = read_table(spark, data_dir, "documents")
+    return pieces.encode(docs, tokenizer_file(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
