@@ -26,7 +26,7 @@ from perigee.session import materialised
 
 # The benchmark is indexed in parts of at most about so many seeds of some 250 bytes. Each part is
 # broadcast for one pass over the corpus, which is thus never shuffled.
-SEEDS_PER_PASS = 4_000_000
+SEEDS_PER_PASS = 1_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
