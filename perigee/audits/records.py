@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perigee.columns import (
     APPROACH_KEY,
+    ARRIVAL,
     BATCH,
     DIAMETER_MAX,
     DIAMETER_MIN,
@@ -20,14 +21,18 @@ from perigee.functions.text import readable_id, readable_number
 from perigee.manifest import APPROACHES, load_manifest
 from perigee.operators.conform import cast_failures
 from perigee.operators.grouping import sum_where
+from perigee.operators.merge import AmbiguousMergeError, SameKey, upsert
 from perigee.operators.nested import flatten_structs
+from perigee.session import scratch_folder
 from perigee.sources.extracts import read_extract
 from perigee.sources.records import (
     EPOCH,
     earth_approach_count,
     incoming_approaches,
     incoming_descriptions,
+    with_arrival,
 )
+from perigee.sources.table import Table
 
 # Each measure's loaded unit, its other unit, and how many of the first make one of the second.
 _UNITS = {
@@ -143,8 +148,21 @@ def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids for which `upsert` would refuse a batch unless it is given an order."""
-    return repeated_ids(incoming_descriptions(spark, data_dir))
+    """Find the ids for which an upsert of each batch's descriptions is refused, and who wins.
+
+    The records are offered to a table of one row per batch and id. If it refuses them, they are
+    offered again in order of arrival, and the winners are read from the table.
+    """
+    descriptions = incoming_descriptions(spark, data_dir)
+    records, same_key = descriptions.select(BATCH, ID, "record_id").distinct(), SameKey([BATCH, ID])
+    table = Table(spark, scratch_folder(spark, "descriptions"))
+    table.save(records.limit(0), arranged=True)
+    try:
+        upsert(table, records, same_key)
+    except AmbiguousMergeError:
+        upsert(table, with_arrival(records), same_key, order_by=ARRIVAL)
+    winners = table.read().withColumnRenamed("record_id", "winning_record_id")
+    return repeated_ids(descriptions).drop("winning_record_id").join(winners, [BATCH, ID])
 
 
 def unit_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:

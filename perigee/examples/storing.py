@@ -44,5 +44,6 @@ def asteroids_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(spark, scratch_folder(spark, "asteroids"))
     table.save(read_extract(spark, data_dir, "stored_asteroids"), arranged=True)
     records = read_records(spark, data_dir, "asteroid_records")
-    upsert(table, latest_descriptions(records, load_manifest()), f"src.{ID} = tgt.{ID}")
+    latest = latest_descriptions(records, load_manifest())
+    upsert(table, latest, f"src.{ID} = tgt.{ID}", source_keys=[ID])
     return table.read()

@@ -1,7 +1,7 @@
 """The manifest: a file that says which columns each silver and gold table has."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
@@ -13,11 +13,15 @@ MART = "near_earth_approaches"
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """An input column. Without a `type` it is not cast; if `lenient`, misfits become null."""
+    """An input column. Without a `type` it is not cast; if `lenient`, misfits become null.
+
+    `rename` gives it a name of its own in place of the shortened one.
+    """
 
     name: str
     type: str | None = None
     lenient: bool = False
+    rename: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,19 @@ Manifest = Mapping[str, TableSpec]
 
 
 def load_manifest(path: str | None = None) -> Manifest:
-    """Read a manifest file, by default the one that ships with the library."""
-    file = Path(path) if path else resources.files("perigee") / "manifest.toml"
-    tables = tomllib.loads(file.read_text(encoding="utf-8"))
-    return {name: _table_spec(**entry) for name, entry in tables.items()}
-
-
-def _table_spec(columns: list[dict], shorten_to: str | None = None) -> TableSpec:
-    return TableSpec(tuple(ColumnSpec(**column) for column in columns), shorten_to)
+    """Read the standard manifest, and lay the file at `path` over it.
+
+    For each table that it names, the file may replace `columns` and `shorten_to`, or add
+    `more_columns`.
+    """
+    standard = resources.files("perigee") / "manifest.toml"
+    tables = tomllib.loads(standard.read_text(encoding="utf-8"))
+    own = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+    return {name: _table_spec(**tables.get(name, {}) | own.get(name, {})) for name in tables | own}
+
+
+def _table_spec(
+    columns: Sequence[dict], more_columns: Sequence[dict] = (), shorten_to: str | None = None
+) -> TableSpec:
+    specs = (ColumnSpec(**column) for column in (*columns, *more_columns))
+    return TableSpec(tuple(specs), shorten_to)

@@ -60,8 +60,7 @@ def ordered_select(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def rename_by_pattern(df: DataFrame, pattern: str) -> DataFrame:
     """Shorten each name to the first match of a regular expression, if it has one."""
-    matches = [(name, re.search(pattern, name)) for name in df.columns]
-    names = [match.group() if match else name for name, match in matches]
+    names = [_shortened(name, pattern) for name in df.columns]
     require_distinct_names(names)
     return df.toDF(*names)
 
@@ -99,7 +98,14 @@ def clean_table(df: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> Da
     df = ordered_select(df, [*spec.names, *carry])
     df = cast_columns(df, spec.types(lenient=False))
     df = cast_columns(df, spec.types(lenient=True), lenient=True)
-    return rename_by_pattern(df, spec.shorten_to) if spec.shorten_to else df
+    names = [column.rename or _shortened(column.name, spec.shorten_to) for column in spec.columns]
+    require_distinct_names([*names, *carry])
+    return df.toDF(*names, *carry)
+
+
+def _shortened(name: str, pattern: str | None) -> str:
+    match = pattern and re.search(pattern, name)
+    return match.group() if match else name
 
 
 def _spark_type(name: str) -> str:

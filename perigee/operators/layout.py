@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,8 +17,10 @@ from perigee.session import local_frame
 from perigee.sources.table import FILE_URI, Table
 
 FILE_BYTES = 128 * 1024 * 1024
+FILES_PER_REWRITE = 10_000
 
 _CELLS_PER_FILE = 256
+_SAMPLES_PER_CELL = 16
 _MAX_RANK_BITS = 12
 
 
@@ -25,35 +29,50 @@ def with_z_value(df: DataFrame, columns: Sequence[str], bits: int, name: str) ->
 
     Ranks are quantiles instead of values, so neither outliers nor units favour one column.
     """
-    types = dict(df.dtypes)
-    numbers = {f"_number{i}": _as_number(c, types[c]) for i, c in enumerate(columns)}
+    types, cells = dict(df.dtypes), 1 << bits
     ranks = [f"_rank{i}" for i in range(len(columns))]
-    cells = 1 << bits
-    df = df.withColumns(numbers)
-    quantiles = df.approxQuantile(list(numbers), [n / cells for n in range(1, cells)], 0.5 / cells)
-    for number, cuts, rank in zip(numbers, quantiles, ranks, strict=True):
-        df = with_bucket(df, number, cuts, rank)
+    numbers, ranked = {}, df
+    for column, rank in zip(columns, ranks):
+        if types[column] in ("string", "binary"):
+            ranked = ranked.withColumn(rank, _text_rank(df, column, bits))
+        else:
+            numbers[f"{rank}_value"] = _as_number(column, types[column])
+    if numbers:
+        fractions = [n / cells for n in range(1, cells)]
+        quantiles = df.withColumns(numbers).approxQuantile(list(numbers), fractions, 0.5 / cells)
+        ranked = ranked.withColumns(numbers)
+        for number, cuts in zip(numbers, quantiles, strict=True):
+            ranked = with_bucket(ranked, number, cuts, number.removesuffix("_value"))
     interleaved = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + lane})"
         for bit in range(bits)
         for lane, rank in enumerate(ranks)
     )
-    return df.withColumn(name, F.expr(interleaved)).drop(*numbers, *ranks)
+    return ranked.withColumn(name, F.expr(interleaved)).drop(*numbers, *ranks)
 
 
 def cluster_table(
-    table: Table, columns: Sequence[str], min_files: int = 1, file_bytes: int = FILE_BYTES
+    table: Table,
+    columns: Sequence[str],
+    min_files: int = 1,
+    file_bytes: int = FILE_BYTES,
+    where: Column | str | None = None,
 ) -> None:
     """Rewrite a table so that rows close in all of `columns` share files.
 
-    Parquet's statistics then let a range read on any one of the columns skip most files.
+    Parquet's statistics then let a range read on any one of the columns skip most files. With
+    `where`, usually a filter on partitions, only the files that hold such rows are rewritten.
     """
-    rows = table.read()
+    rows, chosen = table.read(), table.files()
     require_columns(rows, columns)
-    names, superseded = rows.columns, rows.inputFiles()
+    if where is not None:
+        wanted = rows.where(where).select(F.col(FILE_URI).alias("uri")).distinct()
+        chosen = chosen.join(wanted, "uri", "left_semi")
+    superseded, sizes = chosen.select("uri", "bytes").toArrow().to_pydict().values()
     if not superseded:
         return
-    files = max(min_files, math.ceil(table.files().agg(F.sum("bytes")).first()[0] / file_bytes))
+    names, rows = rows.columns, table.read_files(superseded)
+    files = max(min_files, math.ceil(sum(sizes) / file_bytes))
     # A row's place in its file breaks ties, so that even equal rows spread over tasks, and do so
     # in the same way when a task is run again.
     rows = rows.withColumn("_tie", F.xxhash64(FILE_URI, "_metadata.row_index"))
@@ -67,19 +86,31 @@ def cluster_table(
     table.rewrite(clustered.select(*map(quoted, names)), superseded, arranged=True)
 
 
-def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
+def compact_table(
+    table: Table, file_bytes: int = FILE_BYTES, files_per_rewrite: int = FILES_PER_REWRITE
+) -> None:
     """Merge each partition's small files into files of about `file_bytes`.
 
-    Files of at least half that size, and small files without a partner, are not even read.
+    Files of at least half that size, and small files without a partner, are not even read. The
+    work is published about `files_per_rewrite` files at a time, so a stop costs little of it.
     """
-    plan = _merge_groups(table.files(), file_bytes).collect()
-    if not plan:
-        return
+    small_files = _merge_groups(table.files(), file_bytes).sortWithinPartitions("folder", "group")
+    plan = []
+    for _, members in groupby(small_files.toLocalIterator(), key=itemgetter("folder", "group")):
+        plan += members
+        if len(plan) >= files_per_rewrite:
+            _merge_files(table, plan, file_bytes)
+            plan = []
+    if plan:
+        _merge_files(table, plan, file_bytes)
+
+
+def _merge_files(table: Table, plan: Sequence[Row], file_bytes: int) -> None:
     schema, partition_by, cluster_by = table.definition()
     # Partition values stay text, so that each folder keeps the spelling of its name.
     fields = [StructField(f.name, StringType()) if f.name in partition_by else f for f in schema]
     superseded = [file.uri for file in plan]
-    rows = table.read(StructType(fields)).where(F.col(FILE_URI).isin(superseded))
+    rows = table.read_files(superseded, StructType(fields))
 
     # A task writes one file per folder, so the groups of one folder go to different tasks.
     groups = sorted({(file.folder, file.group) for file in plan})
@@ -111,10 +142,23 @@ def _merge_groups(files: DataFrame, file_bytes: int) -> DataFrame:
 
 
 def _as_number(name: str, dtype: str) -> Column:
-    """A number that never falls as the column rises. Text is placed by its leading bytes."""
+    """A number that never falls as the column rises."""
     column = F.col(quoted(name))
     if dtype in ("date", "timestamp_ntz"):
         column = epoch_micros(column.cast("timestamp_ntz"))
-    elif dtype in ("string", "binary"):
-        column = F.conv(F.rpad(F.hex(column), 14, "0"), 16, 10)
     return column.cast("double")
+
+
+def _text_rank(df: DataFrame, name: str, bits: int) -> Column:
+    """How many of `2 ** bits - 1` sampled quantiles are at or below a whole text; 0 for null."""
+    value, cells = F.col(quoted(name)).cast("binary"), 1 << bits
+    sample = df.where(value.isNotNull()).select(value).orderBy(F.rand(0))
+    texts = sorted(sample.limit(cells * _SAMPLES_PER_CELL).toArrow().column(0).to_pylist())
+    if not texts:
+        return F.lit(0)
+    cuts = F.lit([texts[cell * len(texts) // cells] for cell in range(cells)])
+
+    def bisect(rank: Column, step: Column) -> Column:
+        return F.when(value >= F.get(cuts, rank + step), rank + step).otherwise(rank)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), bisect)

@@ -2,7 +2,7 @@
 
 Rows are matched by `SameKey`, by `Within`, or by any condition over the aliases `src` and `tgt`,
 given as SQL text or a column. Spark joins on the equalities in such a condition and tests the rest
-pair by pair, so it should have selective ones.
+pair by pair, so it should have selective ones, and a condition without any is refused.
 
 Every merge creates a missing table and can be repeated without effect, which is what lets a
 stopped load simply run again. A source that is needed more than once is staged first, so that the
@@ -10,7 +10,7 @@ files chosen for a rewrite and the rows written to them agree.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -64,13 +64,16 @@ def unmatched(source: DataFrame, target: DataFrame, on: Match) -> DataFrame:
     if isinstance(on, SameKey):
         held = target.select(*map(quoted, on.keys)).distinct()
         return join_summary(source, held, on.keys, "left_anti").select(*map(quoted, source.columns))
-    return source.alias("src").join(target.alias("tgt"), _condition(on), "left_anti")
+    remaining = source.alias("src").join(target.alias("tgt"), _condition(on), "left_anti")
+    if "NestedLoopJoin" in remaining._jdf.queryExecution().sparkPlan().nodeName():
+        raise ValueError("Without an equality between src and tgt, all pairs would be compared")
+    return remaining
 
 
 def insert_new(
     table: Table, source: DataFrame, on: Match, among: Column | None = None
 ) -> list[str]:
-    """Add the source rows that match no stored row. Returns the parts of the table added.
+    """Add the source rows that match no stored row. Returns the URIs of the files added.
 
     `among` is a filter that every stored row with a match is known to pass. It spares the merge
     a pass over the source to find out which part of the table to read.
@@ -96,16 +99,8 @@ def upserted(
     Repeated target rows are all replaced and all stay. `only_if` is a further condition for
     replacing. `action_column` is a target column that is set to `updated` or `inserted`.
     """
-
-    def row_of(side: str) -> Column:
-        return F.struct(*(f"{side}.{quoted(name)}" for name in target.columns))
-
-    condition = _condition(on) if only_if is None else _condition(on) & _condition(only_if)
-    offered = _labelled(source, action_column, "updated").withColumn("_offered", F.lit(True))
-    paired = join_summary(target.alias("tgt"), offered.alias("src"), condition, "left")
-    chosen = F.when(F.col("_offered"), row_of("src")).otherwise(row_of("tgt"))
-    revised = paired.select(chosen.alias("_row")).select("_row.*")
-    return revised.unionByName(_labelled(unmatched(source, target, on), action_column, "inserted"))
+    inserted = _labelled(unmatched(source, target, on), action_column, "inserted")
+    return _revised(source, target, _replacing(on, only_if), action_column).unionByName(inserted)
 
 
 def upsert(
@@ -115,25 +110,42 @@ def upsert(
     order_by: str | None = None,
     only_if: Column | str | None = None,
     action_column: str | None = None,
+    source_keys: Sequence[str] = (),
 ) -> None:
-    """Replace matched rows and insert the rest, rewriting only the files that hold a match.
+    """Replace matched rows and insert the rest, rewriting only the files in which a row changes.
 
-    Of several source rows with one key, the last by the column `order_by` wins; that column is
-    not stored. Without an order such rows are refused and the table stays as it was.
+    Beside a free condition, `source_keys` must name the columns that identify a source row. Of
+    several source rows with one key, the last by the column `order_by` wins; that column is not
+    stored. Without an order such rows are refused and the table stays as it was, as are different
+    keys that match one stored row.
     """
-    if order_by is None:
-        _refuse_ambiguity(table, source, on)
-    elif isinstance(on, SameKey):
-        source = last_per_key(source, on.keys, order_by).drop(order_by)
-    else:
-        raise TypeError("Source rows can be ordered only within a SameKey match")
-    if not table.exists():
-        table.append(_labelled(source, action_column, "inserted"))
-        return
+    keys = on.keys if isinstance(on, SameKey) else source_keys
+    if not keys:
+        raise TypeError("An upsert under a free condition needs source_keys")
+    if order_by is not None:
+        source = last_per_key(source, keys, order_by).drop(order_by)
+        if not table.exists():
+            table.append(_labelled(source, action_column, "inserted"))
+            return
     with staged(source) as rows:
-        stored, files = _files_with_matches(table, rows, on)
-        if files or not rows.isEmpty():
-            table.rewrite(upserted(rows, stored, on, only_if, action_column), files)
+        if order_by is None:
+            _refuse_repeats(rows.select(*map(quoted, keys)).dropna(), "share a key")
+        offered = _labelled(rows, action_column, "inserted")
+        if not table.exists():
+            table.append(offered)
+            return
+        table.widen(offered.schema)
+        stored, replacing = _located(table, rows, on), _replacing(on, only_if)
+        matches = stored.alias("tgt").join(rows.alias("src"), replacing)
+        inserted = unmatched(offered, stored, on)
+        if not isinstance(on, SameKey):
+            _refuse_repeats(matches.select("_file", "_row"), "match one stored row")
+        files = _files_of(matches if action_column else matches.where(_differing(rows)), "_file")
+        if files:
+            revised = _revised(rows, table.read_files(files), replacing, action_column)
+            table.rewrite(revised.unionByName(inserted), files)
+        elif not inserted.isEmpty():
+            table.append(inserted)
 
 
 def replace_matching(table: Table, source: DataFrame, on: SameKey) -> None:
@@ -149,8 +161,16 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, on: SameKey) ->
     """Put `rows` in place of all stored rows that match one of `keys`, reading `rows` only once."""
     folders = table.definition().partition_by if on.same_partition else ()
     distinct_keys = keys.select(*map(quoted, sorted({*on.keys, *folders}))).distinct()
-    stored, files = _files_with_matches(table, distinct_keys, on)
-    table.rewrite(unmatched(stored, keys, on).unionByName(rows), files)
+    table.widen(rows.schema)
+    matched = join_summary(_located(table, distinct_keys, on), distinct_keys, on.keys, "left_semi")
+    files = _files_of(matched, "_file")
+    table.rewrite(unmatched(table.read_files(files), keys, on).unionByName(rows), files)
+
+
+def remove_where(table: Table, condition: Column) -> None:
+    """Remove the rows that meet a condition, rewriting only the files that hold one."""
+    if table.exists() and (files := _files_of(table.read().where(condition), FILE_URI)):
+        table.rewrite(table.read_files(files).where(~condition.eqNullSafe(True)), files)
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Column) -> None:
@@ -164,7 +184,36 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
     if not partition_by:
         return F.lit(True)
     folder = F.xxhash64(*map(quoted, partition_by))
-    return folder.isin([row[0] for row in rows.select(folder).distinct().collect()])
+    return in_partitions(partition_by, [row[0] for row in rows.select(folder).distinct().collect()])
+
+
+def in_partitions(partition_by: Sequence[str], hashes: Iterable[int]) -> Column:
+    """A filter for the partitions whose values have these hashes under `xxhash64`."""
+    return F.xxhash64(*map(quoted, partition_by)).isin(sorted(set(hashes)))
+
+
+def _replacing(on: SameKey | Column | str, only_if: Column | str | None) -> Column:
+    return _condition(on) if only_if is None else _condition(on) & _condition(only_if)
+
+
+def _revised(
+    source: DataFrame, target: DataFrame, replacing: Column, action_column: str | None
+) -> DataFrame:
+    def row_of(side: str) -> Column:
+        return F.struct(*(f"{side}.{quoted(name)}" for name in target.columns))
+
+    offered = _labelled(source, action_column, "updated").withColumn("_offered", F.lit(True))
+    paired = join_summary(target.alias("tgt"), offered.alias("src"), replacing, "left")
+    chosen = F.when(F.col("_offered"), row_of("src")).otherwise(row_of("tgt"))
+    return paired.select(chosen.alias("_row")).select("_row.*")
+
+
+def _differing(source: DataFrame) -> Column:
+    """Whether `src` would change `tgt`. Rows with values that Spark cannot compare always do."""
+    if any("map<" in dtype or "variant" in dtype for _, dtype in source.dtypes):
+        return F.lit(True)
+    same = " AND ".join(f"src.{name} <=> tgt.{name}" for name in map(quoted, source.columns))
+    return ~F.expr(same)
 
 
 def _labelled(rows: DataFrame, action_column: str | None, action: str) -> DataFrame:
@@ -196,37 +245,21 @@ def _candidates(table: Table, source: DataFrame, on: Match) -> Column:
     return F.col(on.instant).between(*bounds)
 
 
-def _files_with_matches(
-    table: Table, source: DataFrame, on: SameKey | Column | str
-) -> tuple[DataFrame, list[str]]:
-    """All rows of the files in which the source has a match, and the URIs of those files."""
-    candidates = table.read().where(_candidates(table, source, on))
-    located = candidates.withColumn("_file", F.col(FILE_URI))
-    if isinstance(on, SameKey):
-        matched = join_summary(located, source, on.keys, "left_semi")
-    else:
-        matched = located.alias("tgt").join(source.alias("src"), _condition(on), "left_semi")
-    files = _files_of(matched, "_file")
-    return candidates.where(F.col(FILE_URI).isin(files)), files
+def _located(table: Table, source: DataFrame, on: Match) -> DataFrame:
+    """The stored rows that could match the source, each with its `_file` and its `_row` there."""
+    places = {"_file": F.col(FILE_URI), "_row": F.col("_metadata.row_index")}
+    return table.read().where(_candidates(table, source, on)).withColumns(places)
 
 
 def _files_of(rows: DataFrame, uri_column: str) -> list[str]:
     """The files that hold these rows. The list is no longer than the one Spark's scan keeps."""
-    return [row[0] for row in rows.select(uri_column).distinct().collect()]
+    return rows.select(uri_column).distinct().toArrow().column(0).to_pylist()
 
 
-def _refuse_ambiguity(table: Table, source: DataFrame, on: SameKey | Column | str) -> None:
-    if isinstance(on, SameKey):
-        claims = source.select(*map(quoted, on.keys)).dropna()
-    elif table.exists():
-        stored = table.read().distinct().alias("tgt")
-        claims = stored.join(source.alias("src"), _condition(on)).select("tgt.*")
-    else:
-        return
+def _refuse_repeats(claims: DataFrame, fault: str) -> None:
     counted = claims.groupBy(*map(quoted, claims.columns)).agg(F.count("*").alias("source_rows"))
-    example = counted.where("source_rows > 1").first()
-    if example:
-        raise AmbiguousMergeError(f"Several source rows claim one row: {example.asDict()}")
+    if example := counted.where("source_rows > 1").first():
+        raise AmbiguousMergeError(f"Several source rows {fault}: {example.asDict()}")
 
 
 def _not_within(source: DataFrame, target: DataFrame, on: Within) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from perigee.functions.instants import epoch_micros, micros, millis_between, time_slot
 from perigee.operators.histogram import with_bucket
 from perigee.operators.joins import broadcast_if_small, join_summary
+from perigee.session import materialised
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -43,8 +44,11 @@ def by_key_weight(
         return light(df.repartition(key))
     if len(found) > _LISTED_HEAVY_KEYS:
         return heavy(df)
-    is_heavy = F.col(key).isin([row[key] for row in found])
-    return light(df.where(~is_heavy).repartition(key)).unionByName(heavy(df.where(is_heavy)))
+    keys = [row[key] for row in found]
+    is_heavy = F.coalesce(F.col(key).isin(keys), F.col(key).isNull() & F.lit(None in keys))
+    # The sliced operators read their input several times.
+    heavy_part = heavy(materialised(df.where(is_heavy), "heavy-keys"))
+    return light(df.where(~is_heavy).repartition(key)).unionByName(heavy_part)
 
 
 def preceding(partition_by: Sequence[str], order_by: str) -> WindowSpec:

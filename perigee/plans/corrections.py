@@ -30,7 +30,7 @@ def remove_repeated_keys(facts: Table, repairs: Table) -> None:
     preferred = F.min(F.struct(*order, *rows.drop(*keys, *ranked).columns))
     per_key = rows.groupBy(*keys).agg(preferred.alias("kept"), F.count("*").alias("copies"))
     repeated = per_key.where("copies > 1").select("*", "kept.*").select(*rows.columns, "copies")
-    survivors = repairs.read_parts(repairs.append(repeated)).drop("copies")
+    survivors = repairs.read_files(repairs.append(repeated)).drop("copies")
     replace_keys(facts, survivors, survivors, SAME_APPROACH)
 
 
@@ -52,7 +52,7 @@ def merge_insert_by_predicate(
     facts = scratch_lake(spark, data_dir, "merge-by-predicate").silver_approaches
     facts.save(stored_facts(spark, data_dir))
     incoming = with_calendar(incoming_approaches(spark, data_dir).select(*FACT_COLUMNS))
-    return facts.read_parts(insert_new(facts, incoming, on)).select(*FACT_COLUMNS)
+    return facts.read_files(insert_new(facts, incoming, on)).select(*FACT_COLUMNS)
 
 
 def upsert_approach_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Upkeep of a lake: compact every table, and tell which replaced files have served their time.
 
 Rewrites keep the files they replace, so that a bad one can be undone by hand. This job never
-deletes them. It names the folders whose retention is over, for whoever owns the storage to clear.
+deletes them. It names and sizes the folders whose retention is over, for their owner to clear.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from perigee.config import Settings
 from perigee.operators.layout import FILE_BYTES, compact_table
 from perigee.session import concurrently
-from perigee.sources.files import FileSystem
+from perigee.sources.files import FileSystem, input_files
 from perigee.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ class TableReport(NamedTuple):
     files_before: int | None = None
     files_after: int | None = None
     expired: tuple[str, ...] = ()
+    expired_bytes: int = 0
     error: str | None = None
 
 
@@ -39,10 +40,12 @@ def maintain_lake(
     def maintain(stage: str, name: str) -> TableReport:
         try:
             table = Table(spark, f"{settings.stages[stage]}/{name}")
-            before = len(table.read().inputFiles())
+            before = len(input_files(table.read()))
             compact_table(table, file_bytes)
             expired = table.leftovers(datetime.now(UTC) - timedelta(days=settings.retention_days))
-            return TableReport(stage, name, before, len(table.read().inputFiles()), tuple(expired))
+            expired_bytes = sum(map(FileSystem(spark, table.path).bytes_below, expired))
+            after = len(input_files(table.read()))
+            return TableReport(stage, name, before, after, tuple(expired), expired_bytes)
         except Exception as error:
             summary = f"{type(error).__name__}: {error}".splitlines()[0]
             logger.error("Could not maintain %s table %s. %s", stage, name, summary)

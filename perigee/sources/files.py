@@ -5,10 +5,27 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _PARALLEL_MOVES = 16
+# Lists of paths cross to the JVM as one text, since a list would take a call for each element.
+_PATH_SEPARATOR = "\0"
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs of the files that a scan has listed."""
+    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return [uri for uri in uris.mkString(_PATH_SEPARATOR).split(_PATH_SEPARATOR) if uri]
+
+
+def read_parquet_files(reader: DataFrameReader, uris: Sequence[str]) -> DataFrame:
+    """Scan just the files with these URIs, of which there must be at least one."""
+    separator = reader._spark._jvm.java.util.regex.Pattern.compile(_PATH_SEPARATOR)
+    paths = separator.split(_PATH_SEPARATOR.join(map(unquote, uris)))
+    return DataFrame(reader._jreader.parquet(paths), reader._spark)
 
 
 class DraftFolder(NamedTuple):
@@ -40,6 +57,9 @@ class FileSystem:
         millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
+    def bytes_below(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         if not self.exists(folder):
@@ -51,6 +71,9 @@ class FileSystem:
         """The names in a folder that Spark's readers do not skip."""
         return [name for name in self.names(folder) if not name.startswith(("_", "."))]
 
+    def touch(self, path: str) -> None:
+        self._fs.createNewFile(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -69,11 +92,18 @@ class FileSystem:
         self.move(draft, path)
 
     def move(self, source: str, destination: str) -> None:
-        """Rename into an existing folder. An existing destination means that was done before."""
-        target = self._path(destination)
-        moved = self._fs.exists(target) or self._fs.rename(self._path(source), target)
-        if not moved and not self._fs.exists(target):
-            raise OSError(f"Could not move {source} to {destination}")
+        """Rename a file into an existing folder, unless that has been done already.
+
+        A move counts as done only if its source is gone and its destination is there.
+        """
+        cause = None
+        try:
+            if self._fs.rename(self._path(source), self._path(destination)):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if self.exists(source) or not self.exists(destination):
+            raise OSError(f"Could not move {source} to {destination}") from cause
 
     def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
         """Make many moves at once, as each waits for the file system, creating missing folders."""

@@ -1,24 +1,29 @@
-"""A stored table: a plain, optionally partitioned Parquet folder with one writer at a time.
+"""A stored table: a plain, optionally partitioned Parquet folder.
 
 Spark's own overwrite deletes before it writes, so a failure loses the table. Here every write
 goes to `_staging` first. Once it is complete, the files it supersedes move to `_replaced` and
 the new ones move in. If the process stops in between, the next use finishes the moves.
+
+Only files are moved, and their names are unique, so appends may run side by side. A rewrite must
+be the only writer of the rows that it replaces.
 """
 
 import json
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import count, takewhile
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perigee.functions.names import quoted
+from perigee.operators.conform import require_distinct_names
 from perigee.session import local_frame
-from perigee.sources.files import FileSystem
+from perigee.sources.files import FileSystem, input_files, read_parquet_files
 
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
 # The hidden column that tells which file a row is in. A filter on it skips the other files.
@@ -66,7 +71,9 @@ class Table:
     """A Parquet folder that can be read, added to and rewritten safely.
 
     `partition_by` names the folder columns and `cluster_by` the columns that order rows within
-    files. Both apply when the table is created; an existing table keeps its own layout.
+    files; without folders, each file also gets a range of its own. Both apply when the table is
+    created; an existing table keeps its own layout. A table that `may_widen` gains the columns
+    that new rows bring, and any other refuses such rows.
     """
 
     def __init__(
@@ -75,11 +82,13 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        may_widen: bool = False,
     ):
         self.spark = spark
         self._fs = FileSystem(spark, path)
         self.path = self._fs.qualify(path)
         self._new_layout = (tuple(partition_by), tuple(cluster_by))
+        self._may_widen = may_widen
 
     def exists(self) -> bool:
         """Whether anything was ever saved here, even if it had no rows."""
@@ -91,28 +100,45 @@ class Table:
         """The declared schema and layout; inferred for a folder that another program wrote."""
         if not self.exists():
             raise TableNotFoundError(self.path)
-        if self._fs.exists(f"{self.path}/{_DEFINITION}"):
-            return Definition.from_json(self._fs.read_text(f"{self.path}/{_DEFINITION}"))
+        if versions := self._definition_files():
+            return Definition.from_json(self._fs.read_text(versions[-1]))
         if _FOREIGN_LOGS.intersection(self._fs.names(self.path)):
             raise ForeignTableError(f"{self.path} is not a plain Parquet table")
         rows = self.spark.read.parquet(self.path)
-        folders = self._relative(rows.inputFiles()[0]).split("/")[:-1]
+        folders = self._relative(input_files(rows)[0]).split("/")[:-1]
         return Definition(rows.schema, tuple(unquote(name.split("=")[0]) for name in folders), ())
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table's rows, in their declared types unless another `schema` is given."""
-        return self._scan([self.path], schema or self.definition().schema)
+    def widen(self, schema: StructType) -> None:
+        """If the table exists and may widen, declare the columns of `schema` that it lacks.
 
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of the files and folders that a write has just added."""
-        paths, schema = [f"{self.path}/{part}" for part in parts], self.definition().schema
-        return self._scan(paths, schema) if paths else local_frame(self.spark, [], schema)
+        No file is rewritten: the stored rows read as null in the new columns.
+        """
+        if not (self._may_widen and self.exists()):
+            return
+        held = self.definition()
+        if added := [field for field in schema.toNullable() if field.name not in held.schema.names]:
+            wider = held._replace(schema=StructType([*held.schema, *added]))
+            require_distinct_names(wider.schema.names)
+            _conformed(local_frame(self.spark, [], schema), wider)
+            version = len(self._definition_files())
+            self._fs.write_text(self._definition_file(version), wider.to_json())
+
+    def read(self) -> DataFrame:
+        """The table's rows, in their declared types."""
+        schema = self.definition().schema
+        return self._reader(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
+
+    def read_files(self, uris: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some files, in their declared types unless another `schema` is given."""
+        schema = schema or self.definition().schema
+        if not uris:
+            return local_frame(self.spark, [], schema)
+        return read_parquet_files(self._reader(schema), uris).selectExpr(*map(quoted, schema.names))
 
     def files(self) -> DataFrame:
         """One row per data file, with its `uri`, `bytes` and `modified` time. No file is opened."""
         self._finish_stopped_writes()
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return listing.load(self.path).select(
+        return self._listing(self.path).select(
             F.col(FILE_URI).alias("uri"),
             F.col("length").alias("bytes"),
             F.col("modificationTime").alias("modified"),
@@ -129,12 +155,12 @@ class Table:
         if mode == "append" or not self.exists():
             self.append(rows, arranged)
         elif mode == "overwrite":
-            self.rewrite(rows, self.read().inputFiles(), arranged)
+            self.rewrite(rows, input_files(self.read()), arranged)
         elif mode == "error":
             raise TableExistsError(self.path)
 
     def append(self, rows: DataFrame, arranged: bool = False) -> list[str]:
-        """Add all of the rows or none, and return the parts of the table that hold them."""
+        """Add all of the rows or none, and return the URIs of the files that hold them."""
         return self.rewrite(rows, [], arranged)
 
     def rewrite(
@@ -143,8 +169,9 @@ class Table:
         """Put `rows` in place of the files with the `superseded` URIs, which `rows` may be reading.
 
         Rows are spread over evenly sized files unless the caller has `arranged` them already.
-        Returns the files and folders that were added.
+        Returns the URIs of the files that were added.
         """
+        self.widen(rows.schema)
         creating = not self.exists()
         definition = Definition(rows.schema, *self._new_layout) if creating else self.definition()
         rows = _conformed(rows, definition)
@@ -157,14 +184,15 @@ class Table:
             rows.write.partitionBy(*definition.partition_by).parquet(f"{draft.path}/data")
             if creating:
                 self._fs.write_text(f"{draft.path}/{_DEFINITION}", definition.to_json())
-            added = self._new_parts(f"{draft.path}/data")
+            written = input_files(self._listing(f"{draft.path}/data"))
+            added = [self._relative(uri).split("/", 3)[-1] for uri in written]
             self._fs.write_text(f"{draft.path}/{_SWAP}", json.dumps([removed, added]))
         except Exception:
             draft.discard()
             raise
         self._swap(draft.name, removed, added)
         draft.discard()
-        return added
+        return [quote(f"{self.path}/{part}", safe="/:=") for part in added]
 
     def leftovers(self, older_than: datetime) -> list[str]:
         """Folders of replaced files and abandoned writes that were last touched by that time."""
@@ -173,9 +201,18 @@ class Table:
         folders = [f"{area}/{name}" for area in areas for name in self._fs.names(area)]
         return [folder for folder in folders if self._fs.modified_at(folder) <= older_than]
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*map(quoted, schema.names))
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.schema(schema).option("basePath", self.path)
+
+    def _listing(self, folder: str) -> DataFrame:
+        return self.spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+
+    def _definition_file(self, version: int) -> str:
+        return f"{self.path}/{_DEFINITION}" + (f".{version}" if version else "")
+
+    def _definition_files(self) -> list[str]:
+        """The first definition, and one more for each widening."""
+        return list(takewhile(self._fs.exists, map(self._definition_file, count())))
 
     def _finish_stopped_writes(self) -> None:
         for name in self._fs.names(f"{self.path}/{_STAGING}"):
@@ -193,27 +230,18 @@ class Table:
     def _swap(self, name: str, removed: Sequence[str], added: Sequence[str]) -> None:
         """Publish a staged write. File names are unique, so every step can be repeated."""
         staged, kept = f"{self.path}/{_STAGING}/{name}", f"{self.path}/{_REPLACED}/{name}"
-        if self._fs.exists(f"{staged}/{_DEFINITION}"):
+        if self._fs.exists(f"{staged}/{_DEFINITION}") and not self._definition_files():
             self._fs.move(f"{staged}/{_DEFINITION}", f"{self.path}/{_DEFINITION}")
         self._fs.move_all([(f"{self.path}/{part}", f"{kept}/{part}") for part in removed])
         self._fs.move_all([(f"{staged}/data/{part}", f"{self.path}/{part}") for part in added])
 
-    def _new_parts(self, staged: str, below: str = "") -> list[str]:
-        """The staged files to move in; a whole folder where the table lacks that partition."""
-        parts = []
-        for name in self._fs.visible_names(f"{staged}/{below}"):
-            part = below + name
-            shared = self._fs.is_folder(f"{self.path}/{part}")
-            parts += self._new_parts(staged, f"{part}/") if shared else [part]
-        return parts
-
     def _relative(self, uri: str) -> str:
         root = urlsplit(self.path, allow_fragments=False).path
         return unquote(urlsplit(uri).path).removeprefix(f"{root}/")
 
 
 def _conformed(rows: DataFrame, definition: Definition) -> DataFrame:
-    """Put columns in the table's order. Schemas do not evolve, so any difference is an error.
+    """Put columns in the table's order. Any difference in names or types is an error.
 
     Partition values end up as folder names, so they may also come as text.
     """
@@ -232,5 +260,6 @@ def _balanced(rows: DataFrame, definition: Definition) -> DataFrame:
     """Gather small partitions into one file each and split large ones over many tasks."""
     folders = [F.col(quoted(name)) for name in definition.partition_by]
     order = folders + [F.col(quoted(name)) for name in definition.cluster_by]
-    rows = rows.hint("rebalance", *folders)
+    by_range = order and not folders
+    rows = rows.repartitionByRange(*order) if by_range else rows.hint("rebalance", *folders)
     return rows.sortWithinPartitions(*order) if order else rows

@@ -91,11 +91,34 @@ def test_maintenance_finds_all_tables_and_outlives_a_broken_one(spark, tmp_path)
 
     failed, compacted, empty = maintain_lake(spark, settings)
     assert failed.table_name == "broken" and failed.error
-    assert compacted == ("bronze", "written elsewhere", 4, 1, (), None)
-    assert empty == ("silver", "empty", 0, 0, (), None)
+    assert compacted == ("bronze", "written elsewhere", 4, 1, (), 0, None)
+    assert empty == ("silver", "empty", 0, 0, (), 0, None)
     folder = f"{settings.bronze}/written elsewhere/month=01"
     assert_rows(spark.read.parquet(folder), rows_of(rows.drop("month")))
 
     _, unchanged, _ = maintain_lake(spark, replace(settings, retention_days=0))
     assert (unchanged.files_before, unchanged.files_after) == (1, 1)
     assert len(spark.read.parquet(*unchanged.expired).inputFiles()) == 4
+    assert unchanged.expired_bytes > 0
+
+
+def test_texts_with_a_long_common_prefix_are_clustered_by_their_whole_value(
+    spark, extracts, tmp_path
+):
+    table, columns = Table(spark, str(tmp_path / "table")), ["catalog_url", "absolute_magnitude_h"]
+    table.save(read_extract(spark, extracts, "stored_asteroids"))
+    cluster_table(table, columns, min_files=16)
+    assert all(mean_coverage(with_files(table), column, "file") <= 0.5 for column in columns)
+
+
+def test_rewrites_can_go_partition_by_partition(spark, tmp_path):
+    rows = spark.range(120, numPartitions=4).withColumn("part", F.col("id") % 3)
+    table = Table(spark, str(tmp_path / "table"), partition_by=["part"])
+    table.append(rows, arranged=True)
+    others = {file for file in table.read().inputFiles() if "/part=0/" not in file}
+    cluster_table(table, ["id"], min_files=2, where="part = 0")
+    assert others < set(table.read().inputFiles()) and file_count(table) == 2 + 8
+
+    compact_table(table, files_per_rewrite=1)
+    assert file_count(table) == 3 and len(list(tmp_path.glob("table/_replaced/*"))) == 1 + 3
+    assert_rows(table.read(), rows_of(rows))

@@ -67,30 +67,60 @@ def test_within_equals_a_comparison_of_all_pairs(spark, stored, tolerance):
 def test_insert_creates_the_table_keeps_matches_and_can_be_repeated(spark, table, on):
     insert_new(table, local_frame(spark, [(1, "first")], SCHEMA), on)
     source = local_frame(spark, [(1, "second"), (2, "twin"), (2, "twin")], SCHEMA)
-    assert_rows(table.read_parts(insert_new(table, source, on)), [(2, "twin"), (2, "twin")])
-    assert_rows(table.read_parts(insert_new(table, source, on)), [])
+    assert_rows(table.read_files(insert_new(table, source, on)), [(2, "twin"), (2, "twin")])
+    assert_rows(table.read_files(insert_new(table, source, on)), [])
     assert_rows(table.read(), [(1, "first"), (2, "twin"), (2, "twin")])
 
 
 @pytest.mark.parametrize("on", MATCHES)
 def test_upsert_replaces_whole_rows_deletes_nothing_and_can_be_repeated(spark, table, on):
-    upsert(table, local_frame(spark, [(1, "kept"), (2, "old")], SCHEMA), on)
+    upsert(table, local_frame(spark, [(1, "kept"), (2, "old")], SCHEMA), on, source_keys=["key"])
     for _ in range(2):
-        upsert(table, local_frame(spark, [(2, None), (3, "new")], SCHEMA), on)
+        upsert(table, local_frame(spark, [(2, None), (3, "new")], SCHEMA), on, source_keys=["key"])
         assert_rows(table.read(), [(1, "kept"), (2, None), (3, "new")])
     files = table.read().inputFiles()
-    upsert(table, local_frame(spark, [], SCHEMA), on)
-    assert table.read().inputFiles() == files
+    for unchanged in ([], [(2, None), (3, "new")]):
+        upsert(table, local_frame(spark, unchanged, SCHEMA), on, source_keys=["key"])
+        assert table.read().inputFiles() == files
 
 
 @pytest.mark.parametrize("on", MATCHES)
-def test_upsert_refuses_repeated_keys_without_an_order(spark, table, on):
+@pytest.mark.parametrize("key", [1, 2], ids=["stored key", "new key"])
+def test_upsert_refuses_repeated_keys_without_an_order(spark, table, on, key):
+    source = local_frame(spark, [(key, "a"), (key, "b"), (3, "c")], SCHEMA)
+    with pytest.raises(AmbiguousMergeError):
+        upsert(table, source, on, source_keys=["key"])
+    assert not table.exists()
+    table.save(local_frame(spark, [(1, "old")], SCHEMA))
+    with pytest.raises(AmbiguousMergeError):
+        upsert(table, source, on, source_keys=["key"])
+    assert_rows(table.read(), [(1, "old")])
+
+
+def test_a_free_condition_needs_keys_an_equality_and_one_match_per_stored_row(spark, table):
     table.save(local_frame(spark, [(1, "old")], SCHEMA))
+    source = local_frame(spark, [(11, "a"), (21, "b")], SCHEMA)
+    with pytest.raises(TypeError, match="source_keys"):
+        upsert(table, source, "src.key = tgt.key")
+    with pytest.raises(ValueError, match="equality"):
+        insert_new(table, source, "src.key > tgt.key")
     with pytest.raises(AmbiguousMergeError):
-        upsert(table, local_frame(spark, [(1, "a"), (1, "b"), (2, "c")], SCHEMA), on)
+        upsert(table, source, "src.key % 10 = tgt.key", source_keys=["key"])
     assert_rows(table.read(), [(1, "old")])
 
 
+def test_an_upsert_rewrites_only_the_range_in_which_a_row_changes(spark, tmp_path, session_conf):
+    session_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(800).selectExpr("int(id * 7 % 800) AS key", "'old' AS value")
+    table = Table(spark, str(tmp_path / "table"), cluster_by=["key"])
+    table.save(rows)
+    files = set(table.read().inputFiles())
+    changed = rows.withColumn("value", F.when(F.col("key") < 20, "new").otherwise("old"))
+    upsert(table, changed, BY_KEY)
+    assert len(files) == 8 and len(files - set(table.read().inputFiles())) == 1
+    assert_rows(table.read(), changed.collect())
+
+
 def test_an_ordered_upsert_takes_the_last_row_if_it_meets_the_condition(spark, table):
     table.save(local_frame(spark, [(1, "m"), (2, "m")], SCHEMA))
     source = local_frame(spark, [(1, "z", 1), (1, "y", 2), (2, "a", 1)], f"{SCHEMA}, came int")
@@ -119,7 +149,7 @@ def test_an_insert_opens_only_the_partitions_of_its_source(spark, tmp_path):
         file.write_text("not Parquet")
     source = local_frame(spark, [(2, "a"), (2, "b")], SCHEMA)
     added = insert_new(table, source, SameKey(["key", "value"], same_partition=True))
-    assert_rows(table.read_parts(added), [(2, "b")])
+    assert_rows(table.read_files(added), [(2, "b")])
 
 
 def test_replacing_swaps_all_rows_of_a_key(spark, table):

@@ -1,13 +1,15 @@
 """Stored tables: save modes, declared types, and writes that fail or stop half way."""
 
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Barrier, BrokenBarrierError
 
 import pytest
 from pyspark.sql import functions as F
 
 from perigee.operators.layout import compact_table
-from perigee.session import local_frame
+from perigee.session import concurrently, local_frame
 from perigee.sources.files import FileSystem
 from perigee.sources.table import ForeignTableError, Table, TableExistsError, TableNotFoundError
 from tests.compare import assert_rows
@@ -58,11 +60,43 @@ def test_a_table_stays_plain_parquet_and_keeps_what_it_replaced(spark, table):
 @pytest.mark.parametrize(
     "schema", ["part smallint", f"{SCHEMA}, extra int", "part smallint, `a.b` int"]
 )
-def test_schemas_do_not_evolve(spark, table, schema):
+def test_schemas_do_not_evolve_unasked(spark, table, schema):
     with pytest.raises(ValueError, match="differ"):
         table.append(local_frame(spark, [], schema))
 
 
+def test_a_table_that_may_widen_gains_columns_without_a_rewrite(spark, table):
+    widening, files = Table(spark, table.path, may_widen=True), set(table.read().inputFiles())
+    for refused in (f"{SCHEMA}, `A.B` int", "part smallint, extra int"):
+        with pytest.raises(ValueError):
+            widening.append(local_frame(spark, [], refused))
+    assert_rows(table.read(), OLD)
+    widening.append(local_frame(spark, [(5, 1, "new")], f"extra int, {SCHEMA}"))
+    assert_rows(table.read(), [*((*row, None) for row in OLD), (1, "new", 5)])
+    assert files < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("name", ["table", "not yet created"])
+def test_two_appends_to_one_new_partition_both_land(spark, table, tmp_path, monkeypatch, name):
+    both_staged, real_swap = Barrier(2, timeout=120), Table._swap
+
+    def swap_together(*arguments) -> None:
+        if not both_staged.broken:
+            with suppress(BrokenBarrierError):
+                both_staged.wait()
+            both_staged.abort()
+        real_swap(*arguments)
+
+    def append(value: str) -> None:
+        own = Table(spark, str(tmp_path / name), partition_by=["part"])
+        own.append(local_frame(spark, [(9, value)], SCHEMA))
+
+    monkeypatch.setattr(Table, "_swap", swap_together)
+    concurrently(spark, lambda: append("one"), lambda: append("other"))
+    landed = Table(spark, str(tmp_path / name)).read().where("part = 9")
+    assert_rows(landed, [(9, "one"), (9, "other")])
+
+
 def test_a_folder_under_another_writers_log_is_neither_read_nor_rewritten(spark, tmp_path):
     spark.range(4, numPartitions=2).write.parquet(str(tmp_path / "foreign"))
     (tmp_path / "foreign" / "_delta_log").mkdir()
@@ -108,7 +142,7 @@ def test_a_reader_may_finish_a_swap_while_its_writer_is_still_at_it(spark, table
         assert_rows(Table(spark, table.path).read(), OLD + NEW)
 
     monkeypatch.setattr(FileSystem, "write_text", write_and_let_a_reader_in)
-    assert_rows(table.read_parts(table.append(local_frame(spark, NEW, SCHEMA))), NEW)
+    assert_rows(table.read_files(table.append(local_frame(spark, NEW, SCHEMA))), NEW)
     assert_rows(table.read(), OLD + NEW)
 
 
