@@ -12,6 +12,7 @@ from perigee.audits import drift, progress, responses, stores
 from perigee.models import clipping, composition, hazard, sizes
 from perigee.plans.corrections import FACT_COLUMNS
 from perigee.plans.lake import Lake
+from perigee.plans.runlog import standing_runs
 from perigee.reports import asteroids, estimates, periods, timeline
 from perigee.sources.records import usable_approaches, with_measures
 from perigee.sources.responses import decode_feed, decode_lookups, feed_approaches
@@ -19,13 +20,14 @@ from perigee.sources.responses import decode_feed, decode_lookups, feed_approach
 _INPUTS: dict[str, Callable[[Lake], object]] = {
     "facts": lambda lake: lake.silver_approaches.read().select(*FACT_COLUMNS),
     "asteroids": lambda lake: lake.silver_asteroids.read(),
-    "runs": lambda lake: lake.run_log.read(),
+    "runs": lambda lake: standing_runs(lake.run_log.read()),
     "raw_feed": lambda lake: lake.landed("feed_responses"),
     "raw_lookups": lambda lake: lake.landed("lookup_responses"),
-    "feed": lambda lake: decode_feed(lake.landed("feed_responses")),
+    "feed": lambda lake: decode_feed(lake.landed("feed_responses"), lake.settings.bodies),
     "lookups": lambda lake: decode_lookups(lake.landed("lookup_responses")),
-    "approaches": lambda lake: _typed_approaches(lake.landed("feed_responses")),
+    "approaches": lambda lake: _typed_approaches(_INPUTS["feed"](lake)),
     "manifest": lambda lake: lake.manifest,
+    "bodies": lambda lake: lake.settings.bodies,
     "run_date": lambda lake: lake.settings.run_date,
 }
 
@@ -34,7 +36,7 @@ ANALYSES = {
     "feed_envelope_check": (responses.check_envelopes, "feed"),
     "lookup_retry_list": (responses.owed_lookups, "feed", "raw_lookups", "asteroids"),
     "lookup_yield": (responses.measure_yield, "lookups", "manifest"),
-    "schema_drift_report": (drift.field_census, "raw_lookups"),
+    "schema_drift_report": (drift.field_census, "raw_lookups", "bodies"),
     "high_water_marks": (progress.cursors, "runs", "raw_feed", "run_date"),
     "backfill_window_plan": (progress.size_windows, "facts"),
     "window_coverage_gaps": (progress.uncovered_stretches, "runs", "facts"),
@@ -65,5 +67,5 @@ def analyse(lake: Lake, name: str) -> DataFrame:
     return analysis(*(_INPUTS[source](lake) for source in inputs))
 
 
-def _typed_approaches(raw_feed: DataFrame) -> DataFrame:
-    return with_measures(usable_approaches(feed_approaches(decode_feed(raw_feed))))
+def _typed_approaches(feed: DataFrame) -> DataFrame:
+    return with_measures(usable_approaches(feed_approaches(feed)))

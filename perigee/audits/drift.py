@@ -1,77 +1,79 @@
 """Discovery of the fields that lookup documents really carry.
 
-The load reads a fixed schema and the stored tables never evolve, so a field that the service
-adds, drops or retypes would otherwise go unnoticed.
+The load reads only the fields that it is told of, so a field that the service adds, drops or
+retypes would otherwise go unnoticed.
 """
 
-import json
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import BATCH
-from perigee.session import ship_with_tasks
+from perigee.session import materialised
 from perigee.sources.extracts import read_extract
+from perigee.sources.fields import STANDARD_BODIES, BodyFormat
 from perigee.sources.responses import accepted, decode_lookups
 
-ship_with_tasks(__name__)
+# Documents that nest more deeply take further passes, over just their deeper parts.
+_LEVELS_PER_PASS = 5
 
-_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
+def field_census(raw_lookups: DataFrame, bodies: BodyFormat = STANDARD_BODIES) -> DataFrame:
+    """Per leaf path and JSON type: the good lookups that have it, when, and whether it is kept."""
+    good = accepted(decode_lookups(raw_lookups.withColumn("text", F.col("body")), bodies))
+    loaded_fields, no_text = good.schema["document"].dataType.names, F.lit(None).cast("string")
+    nodes = good.withColumns({"top": no_text, "path": no_text, "node": F.try_parse_json("text")})
+    passes = [materialised(_walk(nodes), "json-leaves")]
+    while not (nodes := passes[-1].dropna(subset="deeper")).isEmpty():
+        deeper = nodes.withColumn("node", F.parse_json("deeper"))
+        passes.append(materialised(_walk(deeper), "json-leaves"))
 
-def leaf_shape(document: str) -> str:
-    """The sorted, distinct (top-level key, path, type) triples of a JSON object, as JSON text.
-
-    This runs in Python because Spark's expressions cannot recurse to an unknown depth.
-    """
-    leaves = set()
-    for top, subtree in json.loads(document).items():
-        pending = [(top, subtree)]
-        for path, value in pending:
-            if type(value) is dict:
-                pending += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif type(value) is list:
-                pending += [(f"{path}[]", child) for child in value]
-            else:
-                leaves.add((top, path, _JSON_TYPES[type(value)]))
-    return json.dumps(sorted(leaves))
-
-
-def field_census(raw_lookups: DataFrame) -> DataFrame:
-    """Per leaf path and JSON type: the good lookups that have it, when, and whether it is kept.
-
-    Documents come in few shapes, so they are counted by shape before the paths are unfolded.
-    """
-
-    @F.arrow_udf("string")
-    def shapes(documents: pa.Array) -> pa.Array:
-        return pa.array(map(leaf_shape, documents.to_pylist()), pa.string())
-
-    good = accepted(decode_lookups(raw_lookups.withColumn("text", F.col("body"))))
-    loaded_fields = good.schema["document"].dataType.names
-    per_shape = (
-        good.select("response_id", BATCH, shapes("text").alias("shape"))
-        .distinct()
-        .groupBy("shape", BATCH)
-        .count()
-    )
-    leaves = per_shape.withColumn("leaf", F.explode(F.from_json("shape", "array<array<string>>")))
-    top, path, json_type = (F.col("leaf")[place] for place in range(3))
+    leaves = reduce(DataFrame.union, passes).dropna(subset="json_type")
     # A key with a dot in it can spell the same path as two nested keys; a response counts once.
-    return (
-        leaves.groupBy("shape", BATCH, "count", path.alias("path"), json_type.alias("json_type"))
-        .agg(F.bool_or(top.isin(loaded_fields)).alias("kept"))
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("count").alias("responses"),
-            F.min(BATCH).alias("first_batch"),
-            F.max(BATCH).alias("last_batch"),
-            F.bool_or("kept").alias("kept"),
-        )
+    return leaves.groupBy("path", "json_type").agg(
+        F.countDistinct("response_id").alias("responses"),
+        F.min(BATCH).alias("first_batch"),
+        F.max(BATCH).alias("last_batch"),
+        F.bool_or(F.col("top").isin(loaded_fields)).alias("kept"),
     )
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every field and type in the landed lookups, and when each came and went."""
     return field_census(read_extract(spark, data_dir, "lookup_responses"))
+
+
+def _walk(nodes: DataFrame) -> DataFrame:
+    """Each response's distinct leaves a few levels down, and as text what lies `deeper` still."""
+    for _ in range(_LEVELS_PER_PASS):
+        nodes = _children(nodes)
+    held = F.schema_of_variant("node")
+    is_container = held.startswith("OBJECT") | held.startswith("ARRAY")
+    json_type = (
+        F.when(held.isin("STRING", "BOOLEAN"), F.lower(held))
+        .when(held == "VOID", "null")
+        .when(~is_container, "number")
+    )
+    deeper = F.when(is_container & F.col("is_new"), F.to_json("node"))
+    found = nodes.withColumns({"json_type": json_type, "deeper": deeper})
+    return found.drop("node", "is_new").distinct()
+
+
+def _children(nodes: DataFrame) -> DataFrame:
+    """Replace each object and list by its members. Leaves and empty containers stay as they are."""
+    members = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+    is_new = F.col("pos").isNotNull()
+    path = (
+        F.when(F.col("key").isNotNull(), F.concat_ws(".", "path", "key"))
+        .when(is_new, F.concat("path", F.lit("[]")))
+        .otherwise(F.col("path"))
+    )
+    return nodes.lateralJoin(members).select(
+        "response_id",
+        BATCH,
+        F.coalesce("top", "key").alias("top"),
+        path.alias("path"),
+        F.coalesce("value", "node").alias("node"),
+        is_new.alias("is_new"),
+    )

@@ -14,10 +14,13 @@ from perigee.analyses import ANALYSES, analyse
 from perigee.config import load_settings
 from perigee.jobs import find_jobs
 from perigee.operators.layout import cluster_table
-from perigee.plans import gold, runs
+from perigee.plans import evolution, gold, runs
+from perigee.plans.catalogue import load_catalogue
 from perigee.plans.corrections import remove_repeated_keys
 from perigee.plans.lake import Lake
 from perigee.plans.maintenance import maintain_lake
+from perigee.plans.reload import reload_windows
+from perigee.plans.rollback import roll_back
 from perigee.plans.runlog import FAILED, Attempt
 from perigee.session import build_session
 from perigee.sources.table import Table
@@ -38,9 +41,9 @@ def load(arguments: Namespace) -> int:
 
 
 def catch_up(arguments: Namespace) -> int:
-    """Load window after window until one cannot be loaded."""
+    """Load window after window up to the run date, or until one cannot be loaded."""
     lake = _lake(arguments)
-    return _print_attempts(runs.catch_up(lake), due_by=lake.settings.run_date)
+    return _print_attempts(runs.catch_up(lake, through=lake.settings.run_date))
 
 
 def backfill(arguments: Namespace) -> int:
@@ -49,6 +52,29 @@ def backfill(arguments: Namespace) -> int:
     return _print_attempts(runs.backfill(lake, through=lake.settings.run_date))
 
 
+def reload(arguments: Namespace) -> int:
+    """Load a range of past windows again, adding what is missing and leaving the cursor alone."""
+    return _print_attempts(reload_windows(_lake(arguments), arguments.first, arguments.last))
+
+
+def rollback(arguments: Namespace) -> None:
+    """Remove the batches from a date on, and set the cursor back to it."""
+    print(json.dumps({"cursor": roll_back(_lake(arguments), arguments.to).isoformat()}))
+
+
+def catalogue(arguments: Namespace) -> int:
+    """Refresh the dimension from the service's catalogue, and list the chains that broke."""
+    broken = load_catalogue(_lake(arguments))
+    for chain in broken.toLocalIterator():
+        print(json.dumps(chain.asDict()))
+    return int(not broken.isEmpty())
+
+
+def redescribe(arguments: Namespace) -> None:
+    """Describe every asteroid anew from the landed lookups, to fill newly configured columns."""
+    evolution.redescribe(_lake(arguments))
+
+
 def stream(arguments: Namespace) -> None:
     """Run a stream over the landing folder, once or at an interval."""
     start_stream(_lake(arguments), arguments.name, arguments.every).awaitTermination()
@@ -66,8 +92,8 @@ def deduplicate(arguments: Namespace) -> None:
 
 
 def refresh_gold(arguments: Namespace) -> None:
-    """Rebuild the mart's rows of the asteroids that it lacks or describes out of date."""
-    gold.refresh_outdated(_lake(arguments))
+    """Mend the mart's rows of the asteroids that it lacks or describes out of date."""
+    gold.refresh_outdated(_lake(arguments), per_batch=not arguments.rebuilt)
 
 
 def rebuild_gold(arguments: Namespace) -> None:
@@ -87,7 +113,7 @@ def maintain(arguments: Namespace) -> int:
 
 def cluster(arguments: Namespace) -> None:
     """Rewrite a table so that rows close in the given columns share files."""
-    cluster_table(Table(build_session(), arguments.table), arguments.columns)
+    cluster_table(Table(build_session(), arguments.table), arguments.columns, where=arguments.where)
 
 
 def report(arguments: Namespace) -> None:
@@ -121,17 +147,24 @@ def _parser() -> ArgumentParser:
         own.set_defaults(command=command, run_date=None)
         return own
 
-    for command in (load, catch_up, backfill):
+    for command in (load, catch_up, backfill, catalogue):
         add(command, on_lake, dated)
+    reloading = add(reload, on_lake)
+    for bound in ("first", "last"):
+        reloading.add_argument(bound, type=date.fromisoformat, help=f"the {bound} batch to reload")
+    add(rollback, on_lake).add_argument("to", type=date.fromisoformat, help="the first bad batch")
     streaming = add(stream, on_lake)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help='an interval such as "10 minutes"')
     add(adopt, on_lake).add_argument("folder", help="the folder of extracts to take over")
-    for command in (deduplicate, refresh_gold, rebuild_gold, maintain):
+    for command in (deduplicate, redescribe, rebuild_gold, maintain):
         add(command, on_lake)
+    refreshing = add(refresh_gold, on_lake)
+    refreshing.add_argument("--rebuilt", action="store_true", help="count as rebuild-gold does")
     clustering = add(cluster)
     clustering.add_argument("table", help="the table's folder")
     clustering.add_argument("columns", nargs="+")
+    clustering.add_argument("--where", help="a SQL filter for the partitions to rewrite")
     reporting = add(report, on_lake, with_result)
     reporting.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of %(choices)s")
     add(jobs)
@@ -154,8 +187,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _print_attempts(attempts: Sequence[Attempt], due_by: date = date.max) -> int:
-    """Print each attempt. A window that was not due yet is where a catch-up is meant to end."""
+def _print_attempts(attempts: Sequence[Attempt]) -> int:
     for attempt in attempts:
         print(json.dumps(attempt._asdict(), default=str))
-    return int(any(a.status == FAILED and a.start_date <= due_by for a in attempts))
+    return int(any(attempt.status == FAILED for attempt in attempts))

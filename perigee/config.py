@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from perigee.sources.client import Service
+from perigee.sources.client import Endpoint, Service
+from perigee.sources.fields import STANDARD_BODIES, BodyFormat
 
 RETENTION_DAYS = 7
 WINDOWS_PER_PASS = 26
@@ -18,7 +19,7 @@ class Settings:
 
     `landing` holds the raw responses and `control` the run log and stream checkpoints. With a
     `service`, responses are fetched before they are loaded; without one, they must have landed
-    already. `run_date` starts the first window of a lake that has no cursor yet.
+    already. A lake without a cursor starts at `first_window`, or else at `run_date`.
 
     A backlog is loaded `windows_per_pass` at a time. That bounds both the decoded responses that
     the executors hold and the work that a stop can cost. `spark` overrides the session's defaults.
@@ -30,7 +31,9 @@ class Settings:
     gold: str
     control: str
     run_date: date
+    first_window: date | None = None
     manifest: str | None = None
+    bodies: BodyFormat = STANDARD_BODIES
     windows_per_pass: int = WINDOWS_PER_PASS
     retention_days: int = RETENTION_DAYS
     service: Service | None = None
@@ -54,7 +57,15 @@ class Settings:
 def load_settings(path: str) -> Settings:
     """Read a file like `perigee.example.toml`. The run date defaults to today in UTC."""
     sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    service = Service(**sections["service"]) if "service" in sections else None
-    options = {"run_date": datetime.now(UTC).date()} | sections.get("load", {})
-    spark = sections.get("spark", {})
-    return Settings(**sections["folders"], **options, service=service, spark=spark)
+    return Settings(
+        **sections["folders"],
+        **{"run_date": datetime.now(UTC).date()} | sections.get("load", {}),
+        bodies=BodyFormat(**sections.get("bodies", {})),
+        service=_service(sections["service"]) if "service" in sections else None,
+        spark=sections.get("spark", {}),
+    )
+
+
+def _service(section: Mapping) -> Service:
+    endpoints = {key: Endpoint(**own) for key, own in section.items() if isinstance(own, dict)}
+    return Service(**{**section, **endpoints})

@@ -1,15 +1,18 @@
 """Plain SQL that states what a job returns, for checking the job with DuckDB.
 
 A job's statement is the file `sql/<job name>.sql` beside its module. It reads the extracts as
-views under their own names, and may use the relations that `sources/sql/decoded_inputs.sql` and
-`plans/sql/loaded_tables.sql` define.
+views under their own names, and may use the relations that the shared files below define.
 """
 
 from collections.abc import Callable
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-_SHARED = (("perigee.sources", "decoded_inputs"), ("perigee.plans", "loaded_tables"))
+_SHARED = (
+    ("perigee.sources", "decoded_inputs"),
+    ("perigee.plans", "loaded_tables"),
+    ("perigee.sources", "recorded_answers"),
+)
 
 
 def has_equivalent_sql(job: Callable) -> bool:
@@ -25,7 +28,7 @@ def equivalent_sql(job: Callable) -> str:
 def with_shared_relations(statement: str) -> str:
     """Put the definitions of the shared relations in front of a statement that uses them."""
     shared = ",\n".join(_file(*place).read_text(encoding="utf-8").strip() for place in _SHARED)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{statement})"
+    return f"WITH RECURSIVE\n{shared}\nSELECT * FROM (\n{statement})"
 
 
 def _own_file(job: Callable) -> Traversable:

@@ -12,10 +12,10 @@ from perigee.plans import bronze, gold, silver
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.plans.runlog import find_position
 from perigee.session import cached
-from perigee.sources.extracts import EXTRACTED_ON, read_extract, stream_extract
+from perigee.sources.extracts import EXTRACTED_ON, read_extract
 from perigee.sources.records import incoming_approaches, with_arrival
 from perigee.sources.responses import decode_feed, decode_lookups
-from perigee.streaming.sink import start_merging
+from perigee.streaming.sink import start_merging_in_order
 
 
 def newest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +42,10 @@ def streamed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver facts from a stream of approach records: any batch merge can be a stream's sink."""
     lake = scratch_lake(spark, data_dir, "stream")
 
-    def merge(records: DataFrame) -> None:
+    def merge(records: DataFrame, batches: list[date]) -> None:
         silver.load_approaches(lake, bronze.flat_approaches(with_arrival(records)))
 
-    stream = stream_extract(spark, data_dir, "approach_records", files_per_trigger=None)
-    start_merging(lake, "facts", stream, merge, every=None).awaitTermination()
+    start_merging_in_order(lake, "facts", "approach_records", merge, every=None).awaitTermination()
     return lake.silver_approaches.read().drop(silver.ADOPTED)
 
 

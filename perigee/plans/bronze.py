@@ -6,18 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.columns import (
-    APPROACH_KEY,
-    ARRIVAL,
-    BATCH,
-    CALENDAR,
-    DISTANCE,
-    HAZARDOUS,
-    ID,
-    INSTANT,
-    MAGNITUDE,
-    VELOCITY,
-)
+from perigee.columns import APPROACH_KEY, ARRIVAL, BATCH, CALENDAR, ID, INSTANT
 from perigee.functions.instants import calendar_parts
 from perigee.operators.batches import batch_dates, in_batches
 from perigee.operators.conform import LAST_SEGMENT, rename_by_pattern
@@ -27,6 +16,8 @@ from perigee.operators.nested import flatten_structs
 from perigee.plans.lake import SAME_APPROACH, SAME_ASTEROID, Lake, scratch_lake
 from perigee.plans.quarantine import rejected_feed, rejected_responses, set_aside
 from perigee.session import cached, concurrently
+from perigee.sources.extracts import APPROACH_FIELDS, DESCRIPTION_FIELDS
+from perigee.sources.fields import STANDARD_BODIES, BodyFormat, carried_fields, with_extras
 from perigee.sources.records import (
     EPOCH,
     earth_approach_count,
@@ -36,28 +27,24 @@ from perigee.sources.records import (
 from perigee.sources.responses import feed_approaches, lookup_descriptions, read_feed, read_lookups
 
 
-def flat_approaches(records: DataFrame) -> DataFrame:
+def flat_approaches(records: DataFrame, bodies: BodyFormat = STANDARD_BODIES) -> DataFrame:
     """Bronze facts: the first record of each approach, with its leaves under dotted names."""
-    fields = ["close_approach_date", EPOCH, VELOCITY, DISTANCE, "orbiting_body"]
+    fields = carried_fields(records, APPROACH_FIELDS, bodies.approach_fields)
     usable = usable_approaches(records).select(*APPROACH_KEY, *fields, BATCH, ARRIVAL)
     first = first_per_key(usable, APPROACH_KEY, ARRIVAL).withColumns(calendar_parts(INSTANT))
-    return flatten_structs(first.select(*APPROACH_KEY, *fields, *CALENDAR, BATCH))
+    flat = flatten_structs(first.select(*APPROACH_KEY, *fields, *CALENDAR, BATCH))
+    return with_extras(flat, bodies.approach_fields)
 
 
-def flat_descriptions(records: DataFrame) -> DataFrame:
+def flat_descriptions(records: DataFrame, bodies: BodyFormat = STANDARD_BODIES) -> DataFrame:
     """Bronze asteroids: each good record, flattened, with its history reduced to a count."""
     described = good_descriptions(records).select(
-        ID,
-        "name",
-        "catalog_url",
-        HAZARDOUS,
-        MAGNITUDE,
-        "estimated_diameter",
+        *carried_fields(records, DESCRIPTION_FIELDS, bodies.asteroid_fields),
         earth_approach_count().alias("approaches_to_earth"),
         BATCH,
         ARRIVAL,
     )
-    return flatten_structs(described, whole=[ARRIVAL])
+    return with_extras(flatten_structs(described, whole=[ARRIVAL]), bodies.asteroid_fields)
 
 
 def named_asteroids(feed: DataFrame) -> DataFrame:
@@ -76,7 +63,8 @@ def weeks_of(records: DataFrame) -> Column:
 
 def load_approaches(lake: Lake, feed: DataFrame, weeks: Column | None = None) -> None:
     """Insert the approaches of a decoded feed that bronze does not hold yet."""
-    insert_new(lake.bronze_approaches, flat_approaches(feed_approaches(feed)), SAME_APPROACH, weeks)
+    facts = flat_approaches(feed_approaches(feed), lake.settings.bodies)
+    insert_new(lake.bronze_approaches, facts, SAME_APPROACH, weeks)
 
 
 def load_asteroids(
@@ -87,7 +75,8 @@ def load_asteroids(
     The responses must be all those of `batches`. Later batches are read again with them, so that
     repeating an old batch cannot put an old description back.
     """
-    latest = last_per_key(flat_descriptions(lookup_descriptions(lookups)), [ID, BATCH], ARRIVAL)
+    described = flat_descriptions(lookup_descriptions(lookups), lake.settings.bodies)
+    latest = last_per_key(described, [ID, BATCH], ARRIVAL)
     wanted = latest.drop(ARRIVAL).join(named_asteroids(feed), [ID, BATCH], "left_semi")
     replace_partitions(lake.bronze_lookups, wanted, in_batches(batches))
     recent = lake.bronze_lookups.read().where(F.col(BATCH) >= min(batches, default=None))

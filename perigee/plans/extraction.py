@@ -4,42 +4,80 @@ The service limits request rates, so nothing that has landed in usable form is a
 load that is run again after a stop thus also sees the same feed as the first time.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.columns import BATCH, ID
-from perigee.operators.batches import WINDOW
+from perigee.functions.text import readable_id
+from perigee.operators.batches import WINDOW, select_batches, stamp_batch
 from perigee.plans.bronze import named_asteroids
-from perigee.plans.lake import Lake
-from perigee.session import local_frame
-from perigee.sources.fetch import fetch_feed, fetch_lookups, fetched_so_far
+from perigee.plans.lake import Lake, rehearsal_lake
+from perigee.plans.quarantine import rejected_responses, set_aside
+from perigee.plans.runlog import find_position
+from perigee.sources.extracts import EXTRACTED_ON, read_extract
+from perigee.sources.fetch import FEED, LOOKUPS
 from perigee.sources.records import good_descriptions
-from perigee.sources.responses import accepted, decode_feed, decode_lookups, lookup_descriptions
+from perigee.sources.responses import decode_feed, decode_lookups, lookup_descriptions
 
 
-def due_windows(spark: SparkSession, cursor: date, today: date) -> DataFrame:
-    """The windows from the cursor on that have begun by `today`."""
-    starts = [cursor + step * WINDOW for step in range((today - cursor) // WINDOW + 1)]
-    return local_frame(spark, [(s, s + WINDOW) for s in starts], "start_date date, end_date date")
+class Progress(NamedTuple):
+    """How far the fetch of a window has come: its good pages, and whether no more are missing."""
 
+    pages: int
+    is_whole: bool
 
-def fetch_due(lake: Lake, cursor: date, today: date) -> None:
-    """Land the due windows and their asteroids, if the lake has a service to ask."""
-    spark, service, landing = lake.spark, lake.settings.service, lake.settings.landing
-    if service is None:
-        return
-    token = service.token()
 
-    def landed(name: str) -> DataFrame:
-        return fetched_so_far(spark, landing, name).where(F.col(BATCH).between(cursor, today))
+def due_windows(cursor: date, today: date) -> list[date]:
+    """The start dates of the windows from the cursor on that have begun by `today`."""
+    return [cursor + step * WINDOW for step in range((today - cursor) // WINDOW + 1)]
 
-    fed = accepted(decode_feed(landed("feed_responses"))).select(F.col(BATCH).alias("start_date"))
-    windows = due_windows(spark, cursor, today).join(fed.distinct(), "start_date", "left_anti")
-    fetch_feed(windows, service, token, landing)
 
-    named = named_asteroids(decode_feed(landed("feed_responses")))
-    described = good_descriptions(lookup_descriptions(decode_lookups(landed("lookup_responses"))))
-    owed = named.join(described.select(ID, BATCH).distinct(), [ID, BATCH], "left_anti")
-    fetch_lookups(owed, service, token, landing)
+def fetch_due(lake: Lake, starts: Sequence[date]) -> list[date]:
+    """Land window after window until one has a page missing, and return those that are whole.
+
+    The asteroids of the whole windows are then looked up. Without a service, nothing happens.
+    """
+    fetcher, bodies = lake.fetcher, lake.settings.bodies
+    if fetcher is None:
+        return []
+    whole = list(takewhile(lambda start: fetcher.feed([start]), starts))
+    if broken := starts[len(whole) :][:1]:
+        failures = select_batches(fetcher.landed(FEED), broken).where(~F.col("is_good"))
+        set_aside(lake, rejected_responses(decode_feed(failures, bodies), "feed"), batches=broken)
+    if whole:
+        named = named_asteroids(decode_feed(select_batches(fetcher.landed(FEED), whole), bodies))
+        lookups = decode_lookups(select_batches(fetcher.landed(LOOKUPS), whole))
+        described = good_descriptions(lookup_descriptions(lookups)).select(ID, BATCH).distinct()
+        fetcher.lookups(named.join(described, [ID, BATCH], "left_anti"))
+    return whole
+
+
+def fetch_progress(lake: Lake, starts: Sequence[date]) -> dict[date, Progress]:
+    """The progress of those windows for which the lake's service has been asked."""
+    if lake.fetcher is None:
+        return {}
+    chains = lake.fetcher.chains(FEED, list(starts))
+    windows = chains.groupBy(BATCH).agg(F.sum("pages"), F.count("resume_at") == 0)
+    return {start: Progress(*progress) for start, *progress in windows.collect()}
+
+
+def live_feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch all sectors of all windows that are due, side by side, and list the pages landed."""
+    fetcher = rehearsal_lake(spark, data_dir, "feed-fetch").fetcher
+    cursor = find_position(read_extract(spark, data_dir, "run_log"), EXTRACTED_ON).cursor
+    fetcher.feed(due_windows(cursor, fetcher.run_date))
+    pages = decode_feed(fetcher.landed(FEED))
+    return pages.select(BATCH, "sector_id", "page", "request_url", "status", "reason")
+
+
+def live_lookup_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up each distinct id of the approach records once, and list the responses landed."""
+    fetcher = rehearsal_lake(spark, data_dir, "lookup-fetch").fetcher
+    ids = read_extract(spark, data_dir, "approach_records").select(readable_id(ID).alias(ID))
+    landed = decode_lookups(fetcher.lookups(stamp_batch(ids.dropna(), fetcher.run_date)))
+    return landed.select("requested_id", "request_url", "status", "reason")

@@ -21,10 +21,10 @@ from perigee.functions.measures import size_and_albedo
 from perigee.manifest import MART, Manifest, load_manifest
 from perigee.operators.batches import select_batches
 from perigee.operators.changes import compare_by_key
-from perigee.operators.conform import ordered_select
+from perigee.operators.conform import clean_table
 from perigee.operators.grouping import count_per_group
-from perigee.operators.joins import inner_join
-from perigee.operators.merge import insert_new, replace_keys
+from perigee.operators.joins import inner_join, join_summary
+from perigee.operators.merge import insert_new, replace_keys, unmatched
 from perigee.plans import silver
 from perigee.plans.lake import SAME_ASTEROID, SAME_ASTEROID_AND_DATE, Lake, scratch_lake
 from perigee.session import concurrently, materialised, staged
@@ -49,7 +49,7 @@ def mart_rows(counted_facts: DataFrame, asteroids: DataFrame, manifest: Manifest
     keys = [ID, BATCH] if BATCH in asteroids.columns else [ID]
     joined = inner_join(counted_facts, asteroids.withColumns(size_and_albedo()), keys)
     timed = joined.withColumns({"approach_time": time_of_day(INSTANT)} | calendar_parts(INSTANT))
-    return ordered_select(timed, manifest[MART].names)
+    return clean_table(timed, manifest[MART])
 
 
 def load_batches(
@@ -58,25 +58,53 @@ def load_batches(
     asteroids: DataFrame,
     batches: Sequence[date] | None = None,
     weeks: Column | None = None,
-) -> None:
+) -> list[str]:
     """Merge the named batches of facts, or all, with the outcome of merging one after another.
 
     The mart takes an asteroid and date from the first batch that brings them, with all of that
     batch's rows, and never revises a count. `weeks` is a filter for their partitions, if known.
+    Returns the URIs of the files added.
     """
 
-    def insert(counted_facts: DataFrame) -> None:
+    def insert(counted_facts: DataFrame) -> list[str]:
         rows = mart_rows(counted_facts, asteroids, lake.manifest)
-        insert_new(lake.mart, rows, SAME_ASTEROID_AND_DATE, weeks)
+        return insert_new(lake.mart, rows, SAME_ASTEROID_AND_DATE, weeks)
 
     facts = facts if batches is None else select_batches(facts, batches)
     counted = with_daily_counts(facts, per_batch=True)
     if batches is not None and len(batches) <= 1:
-        insert(counted)
-        return
+        return insert(counted)
     with staged(_first_of_several_batches(facts, asteroids)) as contested:
-        came_first = F.coalesce("first_batch", BATCH) == F.col(BATCH)
-        insert(counted.join(contested, [ID, DATE], "left").where(came_first))
+        return insert(counted.join(contested, [ID, DATE], "left").where(_came_first()))
+
+
+def fact_outcomes(facts: DataFrame, asteroids: DataFrame, added: DataFrame) -> DataFrame:
+    """The facts offered to `load_batches` with their asteroids, given the mart rows it `added`.
+
+    A fact's `outcome` is `no_asteroid`, `added`, or `day_present` if the mart had its asteroid and
+    date from an earlier batch.
+    """
+    keys = [ID, BATCH] if BATCH in asteroids.columns else [ID]
+    described = facts.join(asteroids.withColumn("_described", F.lit(True)), keys, "left")
+    days = added.select(ID, DATE, F.lit(True).alias("_added")).distinct()
+    days = days.join(_first_of_several_batches(facts, asteroids), [ID, DATE], "left")
+    judged = join_summary(described.withColumn(DATE, date_of(INSTANT)), days, [ID, DATE], "left")
+    outcome = (
+        F.when(F.col("_described").isNull(), "no_asteroid")
+        .when(F.col("_added") & _came_first(), "added")
+        .otherwise("day_present")
+    )
+    return judged.withColumn("outcome", outcome).drop("_described", "_added", "first_batch")
+
+
+def adopt_with_mart(lake: Lake, folder: str) -> None:
+    """Start silver from the stored tables of a folder, and the mart from their batch-wise load."""
+    concurrently(
+        lake.spark,
+        lambda: silver.adopt_approaches(lake, folder),
+        lambda: silver.adopt_asteroids(lake, folder),
+        lambda: load_batches(lake, *_stored_silver(lake.spark, folder)),
+    )
 
 
 def run_stage(lake: Lake, batches: Sequence[date], weeks: Column) -> None:
@@ -90,16 +118,32 @@ def rebuild(lake: Lake, facts: DataFrame, asteroids: DataFrame) -> None:
     lake.mart.save(mart_rows(with_daily_counts(facts, per_batch=False), asteroids, lake.manifest))
 
 
-def refresh(lake: Lake, facts: DataFrame, changed_asteroids: DataFrame) -> None:
-    """Rebuild the mart's rows for some asteroids, and leave all other rows as they are."""
-    rows = mart_rows(with_daily_counts(facts, per_batch=False), changed_asteroids, lake.manifest)
-    replace_keys(lake.mart, changed_asteroids, rows, SAME_ASTEROID)
+def refresh(lake: Lake, facts: DataFrame, changed_asteroids: DataFrame, per_batch: bool) -> None:
+    """Describe some asteroids anew in the mart, and add the dates of theirs that it lacks.
 
-
-def refresh_outdated(lake: Lake) -> None:
+    Stored rows keep their counts. New rows are chosen and counted as the weekly load would have
+    if `per_batch`, and otherwise as `rebuild` would.
+    """
+    mart, measured = lake.mart.read(), changed_asteroids.withColumns(size_and_albedo())
+    shown = [name for name in mart.columns if name in measured.columns and name != ID]
+    revised = mart.drop(*shown).join(measured.select(ID, *shown), ID)
+
+    counted = with_daily_counts(facts, per_batch)
+    if per_batch:
+        own = facts.join(changed_asteroids, ID, "left_semi")
+        contested = _first_of_several_batches(own, changed_asteroids)
+        counted = join_summary(counted, contested, [ID, DATE], "left").where(_came_first())
+    rows = mart_rows(counted, changed_asteroids, lake.manifest)
+    missing = unmatched(rows, revised, SAME_ASTEROID_AND_DATE)
+    refreshed = missing.unionByName(revised, allowMissingColumns=True)
+    replace_keys(lake.mart, changed_asteroids, refreshed, SAME_ASTEROID)
+
+
+def refresh_outdated(lake: Lake, per_batch: bool = True) -> None:
     """Bring the mart in line with the silver dimension, for just the asteroids that differ."""
     outdated = outdated_asteroids(lake.mart.read(), lake.silver_asteroids.read())
-    refresh(lake, lake.silver_approaches.read(), materialised(outdated, "outdated-asteroids"))
+    changed = materialised(outdated, "outdated-asteroids")
+    refresh(lake, lake.silver_approaches.read(), changed, per_batch)
 
 
 def outdated_asteroids(mart: DataFrame, asteroids: DataFrame) -> DataFrame:
@@ -149,9 +193,17 @@ def gold_asteroid_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: rebuild(lake, facts, asteroids),
         lambda: materialised(changes, "changed-asteroids"),
     )
-    refresh(lake, facts, changed)
-    reported = [ID, INSTANT, "action", "name", MAGNITUDE, DIAMETER, "albedo"]
-    return inner_join(facts, changed.withColumns(size_and_albedo()), ID, reported)
+    refresh(lake, facts, changed, per_batch=False)
+    # The mart shows whole seconds, so the instants come from the facts.
+    described = ["name", MAGNITUDE, DIAMETER, "albedo"]
+    shown = lake.mart.read().join(changed.select(ID, "action"), ID)
+    days = shown.select(ID, DATE, "action", *described).distinct()
+    dated = facts.withColumn(DATE, date_of(INSTANT))
+    return join_summary(dated, days, [ID, DATE]).select(ID, INSTANT, "action", *described)
+
+
+def _came_first() -> Column:
+    return F.coalesce("first_batch", BATCH) == F.col(BATCH)
 
 
 def _first_of_several_batches(facts: DataFrame, asteroids: DataFrame) -> DataFrame:

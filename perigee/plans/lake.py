@@ -1,14 +1,21 @@
 """The tables of a lake: where each lies, how it is laid out and what identifies its rows."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.columns import APPROACH_KEY, BATCH, CALENDAR, DATE, ID
 from perigee.config import Settings
 from perigee.manifest import APPROACHES, ASTEROIDS, MART, load_manifest
+from perigee.operators.batches import select_batches
 from perigee.operators.merge import SameKey
 from perigee.plans.runlog import Position, RunLog
 from perigee.session import scratch_folder
 from perigee.sources.extracts import EXTRACTED_ON, read_extract
+from perigee.sources.fetch import FEED, LOOKUPS, Fetcher
+from perigee.sources.recording import RECORDED_ON, recorded_service
+from perigee.sources.responses import decode_feed, decode_lookups
 from perigee.sources.table import Table
 
 SAME_ASTEROID = SameKey([ID])
@@ -25,31 +32,54 @@ class Lake:
         self.settings = settings
         self.manifest = load_manifest(settings.manifest)
         bronze, silver = settings.bronze, settings.silver
+        # Columns follow the settings and the manifest, so tables gain those that are added there.
+        table = partial(Table, spark, may_widen=True)
 
-        self.bronze_approaches = Table(spark, f"{bronze}/{APPROACHES}", CALENDAR, [BATCH])
-        self.bronze_asteroids = Table(spark, f"{bronze}/{ASTEROIDS}")
-        self.silver_approaches = Table(spark, f"{silver}/{APPROACHES}", CALENDAR, [BATCH])
-        self.silver_asteroids = Table(spark, f"{silver}/{ASTEROIDS}")
-        self.mart = Table(spark, f"{settings.gold}/{MART}", CALENDAR)
+        self.bronze_approaches = table(f"{bronze}/{APPROACHES}", CALENDAR, [BATCH])
+        self.bronze_asteroids = table(f"{bronze}/{ASTEROIDS}", cluster_by=[ID])
+        self.silver_approaches = table(f"{silver}/{APPROACHES}", CALENDAR, [BATCH])
+        self.silver_asteroids = table(f"{silver}/{ASTEROIDS}", cluster_by=[ID])
+        self.mart = table(f"{settings.gold}/{MART}", CALENDAR)
 
         # Each batch's last description of each asteroid, so that silver need not reread them all.
-        self.bronze_lookups = Table(spark, f"{bronze}/asteroid_lookups", [BATCH])
+        self.bronze_lookups = table(f"{bronze}/asteroid_lookups", [BATCH])
         # The dimension as each batch saw it. Written only when batches are loaded together.
-        self.silver_snapshots = Table(spark, f"{silver}/asteroid_snapshots", [BATCH])
-        self.quarantine = Table(spark, f"{bronze}/quarantine", [BATCH])
+        self.silver_snapshots = table(f"{silver}/asteroid_snapshots", [BATCH])
+        self.quarantine = table(f"{bronze}/quarantine", [BATCH])
         # The facts that were kept when repeated keys were removed.
-        self.repairs = Table(spark, f"{settings.control}/repairs")
-        self.run_log = RunLog(Table(spark, f"{settings.control}/run_log"))
+        self.repairs = table(f"{settings.control}/repairs")
+        self.run_log = RunLog(table(f"{settings.control}/run_log"))
+
+        self.fetcher = settings.service and Fetcher(
+            spark, settings.service, settings.landing, settings.run_date, settings.bodies
+        )
 
     def position(self) -> Position:
         """Where loading stands, going by the run log."""
-        return self.run_log.position(self.settings.run_date)
+        return self.run_log.position(self.settings.first_window or self.settings.run_date)
 
     def landed(self, name: str) -> DataFrame:
-        """The raw rows of an extract in the landing folder."""
+        """The raw rows of an extract in the landing folder; none if they are yet to be fetched."""
+        if self.fetcher and name in (FEED, LOOKUPS) and not self.fetcher.table(name).exists():
+            return self.fetcher.landed(name)
         return read_extract(self.spark, self.settings.landing, name)
 
+    def feed(self, batches: list[date]) -> DataFrame:
+        """The landed feed responses of some batches, decoded."""
+        return decode_feed(select_batches(self.landed(FEED), batches), self.settings.bodies)
+
+    def lookups(self, batches: list[date]) -> DataFrame:
+        """The landed lookup responses of some batches, decoded."""
+        return decode_lookups(select_batches(self.landed(LOOKUPS), batches), self.settings.bodies)
+
 
 def scratch_lake(spark: SparkSession, landing: str, purpose: str) -> Lake:
     """A new, empty lake in the shared scratch folder, fed from a folder of extracts."""
     return Lake(spark, Settings.under(scratch_folder(spark, purpose), landing, EXTRACTED_ON))
+
+
+def rehearsal_lake(spark: SparkSession, folder: str, purpose: str) -> Lake:
+    """Like `scratch_lake`, but fed by the service that the extracts recorded, on its first day."""
+    root = scratch_folder(spark, purpose)
+    options = {"first_window": EXTRACTED_ON, "service": recorded_service(folder)}
+    return Lake(spark, Settings.under(root, f"{root}/landing", RECORDED_ON[0], **options))

@@ -1,7 +1,7 @@
 """The quarantine: one table for all input that a load cannot use, with the reason and the input.
 
 A row is identified by its `source`, the `delivery_id` of the response or record, and `item`,
-which places an approach within its response and is otherwise empty. It never holds a token.
+which places an approach or entry in its response and is otherwise empty. It never holds a token.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,12 @@ from perigee.operators.batches import in_batches
 from perigee.operators.merge import SameKey, insert_new
 from perigee.plans.lake import Lake, scratch_lake
 from perigee.sources.records import is_good_description, is_usable_approach
-from perigee.sources.responses import feed_approaches, read_feed, read_lookups
+from perigee.sources.responses import (
+    catalogue_descriptions,
+    feed_approaches,
+    read_feed,
+    read_lookups,
+)
 
 _SAME_ITEM = SameKey(["source", "delivery_id", "item"], same_partition=True)
 
@@ -44,6 +49,14 @@ def rejected_feed(decoded_feed: DataFrame) -> DataFrame:
     return rejected_responses(decoded_feed, "feed").unionByName(approaches)
 
 
+def rejected_catalogue(decoded_pages: DataFrame) -> DataFrame:
+    """Quarantine rows for bad catalogue pages, and for entries without an id or a history."""
+    bad = catalogue_descriptions(decoded_pages).where(~is_good_description())
+    item = F.col("entry_position").cast("string")
+    entries = _record_rows(bad, "catalogue", "response_id", item, "missing_history")
+    return rejected_responses(decoded_pages, "catalogue").unionByName(entries)
+
+
 def rejected_approach_records(records: DataFrame) -> DataFrame:
     """Quarantine rows for the approach records that lack a readable id or an epoch."""
     unusable = records.where(~is_usable_approach())

@@ -2,8 +2,9 @@
 
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ class LoadStopped(Exception):
     """A load was broken off on purpose."""
 
 
-def stop_after(last_stage: str) -> StageHook:
-    """A hook that aborts the load once `last_stage` is written."""
+def stop_after(last_stage: str, passes: int = 1) -> StageHook:
+    """A hook that aborts the load once `last_stage` has been written in so many passes."""
+    seen = count(1)
 
     def hook(stage: str) -> None:
-        if stage == last_stage:
+        if stage == last_stage and next(seen) == passes:
             raise LoadStopped(stage)
 
     return hook
@@ -50,19 +52,18 @@ def rows_per_stage(lake: Lake) -> DataFrame:
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty lake despite three stops, and count the rows that each stage ends up with.
 
-    The first run stops after writing the first batch to bronze. The next runs once the second
-    batch has landed and stops after silver; the third stops after gold, before the cursor moves.
-    A last run finishes. Each opens the lake anew and knows only what is in its folders.
+    The first run stops after writing the first batch to bronze. The next completes that batch,
+    which moves the cursor, and stops after writing the second to silver. The third completes that
+    one and stops after the third's gold, before the cursor moves. A last run finishes. Each opens
+    the lake anew on a later day, and knows only what is in its folders.
     """
     settings = scratch_lake(spark, data_dir, "recovery-drill").settings
     landed = batch_dates(read_extract(spark, data_dir, "feed_responses"))
-
-    def reopened(day: date) -> Lake:
-        return Lake(spark, replace(settings, run_date=day))
-
-    for day, stage in zip(landed, settings.stages):
+    for day, stage, passes in zip(landed, settings.stages, (1, 2, 2)):
+        lake = Lake(spark, replace(settings, run_date=day, windows_per_pass=1))
         with suppress(LoadStopped):
-            backfill(reopened(day), through=day, after_stage=stop_after(stage))
-    lake = reopened(max(landed, default=settings.run_date) + timedelta(days=1))
+            backfill(lake, through=day, after_stage=stop_after(stage, passes))
+    last_day = max(landed, default=settings.run_date) + timedelta(days=1)
+    lake = Lake(spark, replace(settings, run_date=last_day))
     backfill(lake)
     return rows_per_stage(lake)

@@ -1,14 +1,15 @@
 """The run log: an append-only table of attempts to load a window, from which the cursor follows.
 
 An attempt is logged twice under one `run_id`: without a status before it writes anything, and
-with one when it ends. Only a `completed` row moves the cursor.
+with one when it ends. Only a `completed` row moves the cursor on, and only a `rolled_back` row
+moves it back.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.manifest import APPROACHES
@@ -19,9 +20,13 @@ from perigee.sources.table import Table
 
 COMPLETED = "completed"
 FAILED = "failed"
+# A window that was reloaded beyond the cursor. It stays due, so that those before it do too.
+LOADED_AHEAD = "loaded_ahead"
+ROLLED_BACK = "rolled_back"
 
 _SCHEMA = f"""{SCHEMAS["run_log"]},
-    batch_date date, fetched bigint, inserted bigint, upserted bigint, new_asteroids bigint"""
+    batch_date date, fetched bigint, inserted bigint, upserted bigint, new_asteroids bigint,
+    pages bigint"""
 
 
 class Attempt(NamedTuple):
@@ -39,14 +44,24 @@ class Attempt(NamedTuple):
     inserted: int = 0
     upserted: int = 0
     new_asteroids: int = 0
+    pages: int = 0
 
 
 class Position(NamedTuple):
-    """Where loading stands: the next window's start, and the newest batch and attempt so far."""
+    """Where loading stands: the next window's start, and the newest batch and attempt so far.
+
+    `stopped_batches` are the batch dates that attempts recorded without ever ending, oldest first.
+    """
 
     cursor: date
     last_loaded_batch: date | None = None
     last_run_id: int = 0
+    stopped_batches: Sequence[date] = ()
+
+    @property
+    def completed_until(self) -> date:
+        """The cursor, if a load has moved it there."""
+        return self.cursor if self.last_loaded_batch else date.min
 
 
 def is_completed_load() -> Column:
@@ -54,19 +69,32 @@ def is_completed_load() -> Column:
     return (F.col("table_name") == APPROACHES) & F.col("status").eqNullSafe(COMPLETED)
 
 
+def standing_runs(runs: DataFrame) -> DataFrame:
+    """Log rows as later rollbacks left them: ending by the date gone back to, or undone."""
+    later = Window.partitionBy("table_name").orderBy(F.desc("run_id"))
+    limit = F.min(F.when(F.col("status") == ROLLED_BACK, F.col("end_date"))).over(later)
+    undone = F.when(F.col("start_date") >= limit, ROLLED_BACK).otherwise(F.col("status"))
+    return runs.withColumns({"end_date": F.least("end_date", limit), "status": undone})
+
+
 def find_position(runs: DataFrame, run_date: date) -> Position:
     """Read the position from log rows. Redoing an old window never moves the cursor back.
 
     Before any window is complete, the cursor is the batch date that a stopped attempt recorded.
     Without that rule, a retry on a later day would start afresh and strand the earlier batch.
     """
-    completed = is_completed_load()
-    cursor, last_batch, last_run_id = runs.agg(
-        F.max(F.when(completed, F.col("end_date"))),
+    completed, has_ended = is_completed_load(), F.col("status").isNotNull()
+    batch = F.col("batch_date") if "batch_date" in runs.columns else F.lit(None).cast("date")
+    # The log has a few rows a week, so one task reads it and nothing is shuffled.
+    summary = standing_runs(runs.coalesce(1)).agg(
+        F.max(F.when(completed | (F.col("status") == ROLLED_BACK), F.col("end_date"))),
         F.max(F.when(completed, F.col("start_date"))),
         F.max("run_id"),
-    ).first()
-    return Position(cursor or _stopped_batch(runs) or run_date, last_batch, last_run_id or 0)
+        F.array_except(F.collect_set(batch), F.collect_set(F.when(has_ended, batch))),
+    )
+    cursor, last_batch, last_run_id, stopped = summary.first()
+    cursor = cursor or min(stopped, default=run_date)
+    return Position(cursor, last_batch, last_run_id or 0, sorted(stopped))
 
 
 class RunLog:
@@ -99,6 +127,11 @@ class RunLog:
         """Record the outcome of attempts. This is the write that moves the cursor."""
         return self._append([attempt._replace(finished_at=_now()) for attempt in attempts])
 
+    def roll_back(self, to: date, last_run_id: int) -> None:
+        """Record that the windows from `to` on are undone, which sets the cursor back to it."""
+        now = _now()
+        self._append([Attempt(last_run_id + 1, APPROACHES, to, to, now, now, ROLLED_BACK, to)])
+
     def _append(self, attempts: list[Attempt]) -> list[Attempt]:
         if attempts:
             self.table.append(self._frame(attempts).coalesce(1), arranged=True)
@@ -108,13 +141,5 @@ class RunLog:
         return local_frame(self.table.spark, attempts, _SCHEMA)
 
 
-def _stopped_batch(runs: DataFrame) -> date | None:
-    """The oldest batch that was begun and never ended. One that failed has left nothing behind."""
-    if "batch_date" not in runs.columns:
-        return None
-    batches = runs.groupBy("batch_date").agg(F.count("status").alias("endings"))
-    return batches.where("endings = 0").agg(F.min("batch_date")).first()[0]
-
-
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

@@ -8,26 +8,27 @@ the tables as one run a week would have.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.columns import BATCH
+from perigee.columns import BATCH, CALENDAR
+from perigee.functions.instants import calendar_parts, epoch_to_timestamp
 from perigee.operators.batches import WINDOW, batch_dates, select_batches
+from perigee.operators.merge import in_partitions, partitions_of
 from perigee.plans import bronze, gold, silver
-from perigee.plans.extraction import fetch_due
-from perigee.plans.lake import Lake, scratch_lake
+from perigee.plans.extraction import fetch_due, fetch_progress
+from perigee.plans.lake import Lake, rehearsal_lake, scratch_lake
 from perigee.plans.runlog import COMPLETED, FAILED, Attempt
-from perigee.session import cached, concurrently
+from perigee.session import cached, concurrently, local_frame
 from perigee.sources.extracts import read_extract
-from perigee.sources.responses import (
-    accepted,
-    decode_feed,
-    decode_lookups,
-    feed_approaches,
-    usable_in_document,
-)
+from perigee.sources.files import input_files
+from perigee.sources.recording import RECORDED_ON
+from perigee.sources.records import EPOCH
+from perigee.sources.responses import accepted, usable_in_document
 from perigee.sources.table import TableExistsError
 
 logger = logging.getLogger(__name__)
@@ -56,20 +57,24 @@ def adopt(lake: Lake, folder: str) -> None:
 
 
 def load_next_window(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
-    """Load the window that starts at the cursor. It fails if it has no usable feed response."""
-    cursor, _, last_run_id = lake.position()
-    fetch_due(lake, cursor, today=cursor)
-    return _load(lake, [cursor], last_run_id, after_stage)
+    """Load the window at the cursor. It fails if a page is missing or no response is usable."""
+    cursor, _, last_run_id, _ = lake.position()
+    return _load(lake, [cursor], last_run_id, after_stage, whole=fetch_due(lake, [cursor]))
 
 
-def catch_up(lake: Lake, after_stage: StageHook = log_stage) -> list[Attempt]:
-    """Load window after window from the cursor, up to and including the first that fails."""
+def catch_up(
+    lake: Lake, after_stage: StageHook = log_stage, through: date = date.max
+) -> list[Attempt]:
+    """Load window after window from the cursor, until one fails or starts after `through`."""
     attempts = []
     while all(attempt.status == COMPLETED for attempt in attempts):
-        cursor, _, last_run_id = lake.position()
-        starts = [cursor + step * WINDOW for step in range(lake.settings.windows_per_pass)]
-        fetch_due(lake, cursor, today=min(starts[-1], lake.settings.run_date))
-        attempts += _load(lake, starts, last_run_id, after_stage, stop_at_failure=True)
+        cursor, _, last_run_id, _ = lake.position()
+        if cursor > through:
+            break
+        count = min(lake.settings.windows_per_pass, (through - cursor) // WINDOW + 1)
+        starts = [cursor + step * WINDOW for step in range(count)]
+        whole = fetch_due(lake, [start for start in starts if start <= lake.settings.run_date])
+        attempts += _load(lake, starts, last_run_id, after_stage, whole, stop_at_failure=True)
     return attempts
 
 
@@ -78,11 +83,12 @@ def backfill(
 ) -> list[Attempt]:
     """Load each landed batch after the last one loaded, stepping over gaps and failed windows.
 
-    With nothing to load it still makes one pass, which creates the tables of an empty lake.
+    The batches that a stopped attempt recorded are taken up again, whatever `through` is. With
+    nothing to load it still makes one pass, which creates the tables of an empty lake.
     """
-    _, last_loaded, last_run_id = lake.position()
-    landed = batch_dates(lake.landed("feed_responses"))
-    starts = [batch for batch in landed if (last_loaded or date.min) < batch <= through]
+    _, last_loaded, last_run_id, stopped = lake.position()
+    landed = [batch for batch in batch_dates(lake.landed("feed_responses")) if batch <= through]
+    starts = sorted(batch for batch in {*landed, *stopped} if batch > (last_loaded or date.min))
     size, attempts = lake.settings.windows_per_pass, []
     for done in range(0, len(starts) or 1, size):
         attempts += _load(lake, starts[done : done + size], last_run_id + done, after_stage)
@@ -115,30 +121,62 @@ def backfill_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.mart.read()
 
 
+def live_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run from the recorded service to gold on each of its two days, and list the windows tried.
+
+    The second run opens the lake anew, and resumes the chains that broke on the first day.
+    """
+    first = rehearsal_lake(spark, data_dir, "live-run")
+    adopt(first, data_dir)
+    rows, mart_files = [], set()
+    for run_date in RECORDED_ON:
+        lake = Lake(spark, replace(first.settings, run_date=run_date))
+        if attempts := catch_up(lake, through=run_date):
+            added = set(input_files(lake.mart.read())) - mart_files
+            gold_rows = _gold_rows(lake, attempts, lake.mart.read_files(sorted(added)))
+            rows += [
+                (run_date, a.start_date, a.end_date, a.status)
+                + (a.pages, a.inserted, a.upserted, gold_rows[a.batch_date])
+                for a in attempts
+            ]
+            mart_files |= added
+    schema = """run_date date, start_date date, end_date date, status string,
+        pages bigint, inserted bigint, upserted bigint, gold_rows bigint"""
+    return local_frame(spark, rows, schema)
+
+
+class _FeedSummary(NamedTuple):
+    """A batch's usable approaches: how many, and the hashes of the weeks that they fall in."""
+
+    approaches: int = 0
+    weeks: Sequence[int] = ()
+
+
 def _load(
     lake: Lake,
     starts: Sequence[date],
     last_run_id: int,
     after_stage: StageHook,
+    whole: Sequence[date] = (),
     stop_at_failure: bool = False,
 ) -> list[Attempt]:
-    """Take windows through the stages in one pass. Those without a usable feed response fail."""
-    with cached(decode_feed(select_batches(lake.landed("feed_responses"), starts))) as decoded:
-        fetched, weeks = concurrently(
-            lake.spark,
-            lambda: _approaches_per_batch(decoded),
-            lambda: bronze.weeks_of(feed_approaches(decoded)),
-        )
-        first_failure = min(set(starts) - set(fetched), default=date.max)
+    """Take windows through the stages in one pass.
+
+    A window fails, and nothing of it is loaded, if its fetch has left a page missing. So does one
+    without a usable feed response, unless it is known to be `whole`.
+    """
+    progress = fetch_progress(lake, starts)
+    readable = [start for start in starts if start not in progress or progress[start].is_whole]
+    with cached(lake.feed(readable)) as decoded:
+        fed = dict.fromkeys(whole, _FeedSummary()) | _summarise(decoded)
+        first_failure = min(set(starts) - set(fed), default=date.max)
         tried = [start for start in starts if start <= first_failure] if stop_at_failure else starts
         attempts = lake.run_log.begin(tried, last_run_id)
-        feed = select_batches(decoded, tried)
-        raw_lookups = select_batches(lake.landed("lookup_responses"), tried)
-        with cached(decode_lookups(raw_lookups)) as lookups:
-            bronze.run_stage(lake, feed, lookups, tried, weeks)
+        batches = [attempt.batch_date for attempt in attempts if attempt.batch_date in fed]
+        weeks = in_partitions(CALENDAR, (week for batch in batches for week in fed[batch].weeks))
+        with cached(lake.lookups(tried)) as lookups:
+            bronze.run_stage(lake, select_batches(decoded, tried), lookups, tried, weeks)
     after_stage("bronze")
-
-    batches = [attempt.batch_date for attempt in attempts if attempt.batch_date in fetched]
     counts = silver.run_stage(lake, batches, weeks)
     after_stage("silver")
     gold.run_stage(lake, batches, weeks)
@@ -146,15 +184,34 @@ def _load(
 
     def outcome(attempt: Attempt) -> Attempt:
         batch = attempt.batch_date
+        if batch in progress:
+            attempt = attempt._replace(pages=progress[batch].pages)
         if batch not in batches:
             return attempt._replace(status=FAILED)
-        return attempt._replace(status=COMPLETED, fetched=fetched[batch], **counts[batch]._asdict())
+        brought = {"fetched": fed[batch].approaches, **counts[batch]._asdict()}
+        return attempt._replace(status=COMPLETED, **brought)
 
     return lake.run_log.finish([outcome(attempt) for attempt in attempts])
 
 
-def _approaches_per_batch(feed: DataFrame) -> dict[date, int]:
-    """Count the usable approaches of each batch that has a good response, even an empty one."""
-    usable = F.array_size(usable_in_document()).alias("usable")
-    responses = accepted(feed).select("response_id", BATCH, usable).distinct()
-    return dict(responses.groupBy(BATCH).agg(F.sum("usable")).collect())
+def _summarise(feed: DataFrame) -> dict[date, _FeedSummary]:
+    """Summarise each batch that has a good response, even an empty one, in one aggregate."""
+    responses = accepted(feed).select("response_id", BATCH, usable_in_document().alias("usable"))
+    weeks = F.transform(
+        F.col("usable")[EPOCH],
+        lambda epoch: F.xxhash64(*calendar_parts(epoch_to_timestamp(epoch)).values()),
+    )
+    sized = responses.select(
+        "response_id", BATCH, F.size("usable").alias("n"), F.array_distinct(weeks).alias("weeks")
+    )
+    all_weeks = F.array_distinct(F.flatten(F.collect_set(F.sort_array("weeks"))))
+    batches = sized.distinct().groupBy(BATCH).agg(F.sum("n"), all_weeks)
+    return {batch: _FeedSummary(*summary) for batch, *summary in batches.collect()}
+
+
+def _gold_rows(lake: Lake, attempts: Sequence[Attempt], added: DataFrame) -> dict[date, int]:
+    """How many of the mart rows that these attempts have just `added` each batch brought."""
+    batches = [attempt.batch_date for attempt in attempts if attempt.status == COMPLETED]
+    facts = silver.new_facts(lake, batches, partitions_of(added, CALENDAR))
+    outcomes = gold.fact_outcomes(facts, silver.asteroids_seen_by(lake, batches), added)
+    return silver.rows_per_batch(outcomes.where(F.col("outcome") == "added"))

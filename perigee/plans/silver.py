@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from perigee.columns import ARRIVAL, BATCH, CALENDAR, ID, INSTANT
 from perigee.functions.instants import calendar_parts
 from perigee.manifest import APPROACHES, ASTEROIDS, Manifest
-from perigee.operators.batches import in_batches, select_batches
+from perigee.operators.batches import select_batches
 from perigee.operators.conform import clean_table
 from perigee.operators.grouping import last_per_key
 from perigee.operators.joins import versions_as_of
 from perigee.operators.merge import insert_new, unmatched, upsert
-from perigee.plans.bronze import flat_approaches, flat_descriptions
+from perigee.plans.bronze import flat_approaches, flat_descriptions, weeks_of
 from perigee.plans.lake import (
     SAME_APPROACH,
     SAME_ASTEROID,
@@ -31,6 +31,7 @@ from perigee.plans.quarantine import (
 )
 from perigee.session import concurrently
 from perigee.sources.extracts import read_extract
+from perigee.sources.fields import STANDARD_BODIES, BodyFormat
 from perigee.sources.records import read_records
 
 # Marks facts taken over from another loader. They block repeats, but belong to no run of this lake.
@@ -71,9 +72,11 @@ def adopt_asteroids(lake: Lake, folder: str) -> None:
     lake.silver_asteroids.save(asteroids, mode="ignore", arranged=True)
 
 
-def clean_descriptions(records: DataFrame, manifest: Manifest) -> DataFrame:
+def clean_descriptions(
+    records: DataFrame, manifest: Manifest, bodies: BodyFormat = STANDARD_BODIES
+) -> DataFrame:
     """Each good asteroid record as a silver row, with its `arrival`."""
-    return clean_table(flat_descriptions(records), manifest[ASTEROIDS], carry=[ARRIVAL])
+    return clean_table(flat_descriptions(records, bodies), manifest[ASTEROIDS], carry=[ARRIVAL])
 
 
 def latest_descriptions(records: DataFrame, manifest: Manifest) -> DataFrame:
@@ -106,21 +109,46 @@ def asteroids_seen_by(lake: Lake, batches: Sequence[date]) -> DataFrame:
     return lake.silver_asteroids.read()
 
 
+def load_dimension(
+    lake: Lake, descriptions: DataFrame, approaches: DataFrame, batches: Sequence[date]
+) -> Counter[date]:
+    """Upsert the descriptions of these batches, and count the asteroids that each brings first.
+
+    `descriptions` has a silver row per id and batch, and may include later batches. Whatever needs
+    the dimension as it was comes before the upsert.
+    """
+    table, own = lake.silver_asteroids, select_batches(descriptions, batches)
+    before = table.read() if table.exists() else own.drop(BATCH).limit(0)
+    first_described = own.groupBy(ID).agg(F.min(BATCH).alias(BATCH))
+    new_asteroids, _ = concurrently(
+        lake.spark,
+        lambda: rows_per_batch(unmatched(first_described, before, SAME_ASTEROID)),
+        lambda: _keep_snapshots(lake, before, descriptions, approaches, batches),
+    )
+    upsert(table, own, SAME_ASTEROID, order_by=BATCH)
+    return new_asteroids
+
+
+def rows_per_batch(df: DataFrame) -> Counter[date]:
+    """How many rows each batch has."""
+    return Counter(dict(df.groupBy(BATCH).count().collect()))
+
+
 def run_stage(lake: Lake, batches: Sequence[date], weeks: Column) -> dict[date, BatchCounts]:
     """Carry batches from bronze to silver, and count what each one brought."""
     approaches = select_batches(lake.bronze_approaches.read().where(weeks), batches)
-    lookups = select_batches(lake.bronze_lookups.read(), batches)
+    lookups = lake.bronze_lookups.read().where(F.col(BATCH) >= min(batches, default=None))
     descriptions = clean_table(lookups, lake.manifest[ASTEROIDS], carry=[BATCH])
 
     def load_facts() -> Counter[date]:
         load_approaches(lake, approaches, weeks)
-        return _rows_per_batch(new_facts(lake, batches, weeks))
+        return rows_per_batch(new_facts(lake, batches, weeks))
 
     inserted, new_asteroids, upserted = concurrently(
         lake.spark,
         load_facts,
-        lambda: _load_dimension(lake, descriptions, approaches, batches),
-        lambda: _rows_per_batch(descriptions),
+        lambda: load_dimension(lake, descriptions, approaches, batches),
+        lambda: rows_per_batch(select_batches(descriptions, batches)),
     )
     return {b: BatchCounts(inserted[b], upserted[b], new_asteroids[b]) for b in batches}
 
@@ -129,12 +157,13 @@ def silver_approach_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the decoded approach records into the stored facts and return the whole table."""
     lake = scratch_lake(spark, data_dir, "silver-approaches")
     records = read_records(spark, data_dir, "approach_records")
-    concurrently(
+    weeks, *_ = concurrently(
         spark,
+        lambda: weeks_of(records),
         lambda: adopt_approaches(lake, data_dir),
         lambda: set_aside(lake, rejected_approach_records(records)),
     )
-    load_approaches(lake, flat_approaches(records))
+    load_approaches(lake, flat_approaches(records), weeks)
     return lake.silver_approaches.read().drop(ADOPTED)
 
 
@@ -152,41 +181,30 @@ def silver_asteroid_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver_asteroids.read()
 
 
-def _load_dimension(
-    lake: Lake, descriptions: DataFrame, approaches: DataFrame, batches: Sequence[date]
-) -> Counter[date]:
-    """Upsert the descriptions, and return how many asteroids each batch is the first to bring.
-
-    Whatever needs the dimension as it was comes before the upsert.
-    """
-    table = lake.silver_asteroids
-    before = table.read() if table.exists() else descriptions.drop(BATCH).limit(0)
-    first_described = descriptions.groupBy(ID).agg(F.min(BATCH).alias(BATCH))
-
-    def keep_snapshots() -> None:
-        if len(batches) > 1:
-            rows = _snapshots(before, descriptions, approaches)
-            insert_new(lake.silver_snapshots, rows, SAME_ASTEROID_AND_BATCH, in_batches(batches))
-
-    new_asteroids, _ = concurrently(
-        lake.spark,
-        lambda: _rows_per_batch(unmatched(first_described, before, SAME_ASTEROID)),
-        keep_snapshots,
-    )
-    upsert(table, descriptions, SAME_ASTEROID, order_by=BATCH)
-    return new_asteroids
-
-
-def _snapshots(before: DataFrame, descriptions: DataFrame, approaches: DataFrame) -> DataFrame:
-    """What each batch knew of its asteroids, which the upsert is about to overwrite.
+def _keep_snapshots(
+    lake: Lake,
+    before: DataFrame,
+    descriptions: DataFrame,
+    approaches: DataFrame,
+    batches: Sequence[date],
+) -> None:
+    """Record what each batch knew of its asteroids, which the upsert is about to overwrite.
 
-    Asteroids without a description get a row too. A retry after the upsert then inserts nothing,
-    instead of describing them with what a later batch brought.
+    Asteroids without a description get a row too. On a retry the dimension may hold what later
+    batches brought, so it revises no snapshot. A description that landed late does, in its own
+    batch and in those after it.
     """
+    table, wanted = lake.silver_snapshots, approaches.select(ID, BATCH)
+    later = F.col(BATCH) >= min(batches, default=None)
+    is_retry = table.exists() and not select_batches(table.read(), batches).isEmpty()
+    if is_retry:
+        wanted = wanted.union(table.read().where(later).select(ID, BATCH))
+    elif len(batches) <= 1:
+        return
     versions = descriptions.unionByName(before, allowMissingColumns=True)
-    seen = versions_as_of(approaches, versions.withColumn("described", F.lit(True)), ID, BATCH)
-    return seen.fillna({"described": False}).drop("version_date")
-
-
-def _rows_per_batch(df: DataFrame) -> Counter[date]:
-    return Counter(dict(df.groupBy(BATCH).count().collect()))
+    seen = versions_as_of(wanted, versions.withColumn("described", F.lit(True)), ID, BATCH)
+    seen = seen.fillna({"described": False})
+    insert_new(table, seen.drop("version_date"), SAME_ASTEROID_AND_BATCH, later)
+    if is_retry:
+        described = seen.dropna(subset="version_date").drop("version_date")
+        upsert(table, described, SAME_ASTEROID_AND_BATCH)

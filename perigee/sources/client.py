@@ -1,34 +1,52 @@
 """The HTTP client that fetch tasks use. It needs nothing beyond the standard library."""
 
 import http.client
+import json
 import os
 import random
 import re
 import ssl
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from time import sleep
 from typing import NamedTuple
-from urllib.parse import parse_qsl, quote_plus, urlencode, urljoin, urlsplit
+from urllib.parse import quote_plus, urljoin, urlsplit
 
 from perigee.functions.text import TOKEN_MASK, TOKEN_PARAMETER
 
-# No answer at all, throttling and passing server faults are worth another try.
-_RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
-_NEXT_LINK = re.compile(r'<([^>]*)>[^<]*\brel="?next\b')
+# No answer at all, throttling and server faults are worth another try.
+_RETRIED_STATUSES = {None, 429, *range(500, 600)}
+_NEXT_LINK = re.compile(r'<([^>]*)>[^<]*;\s*rel=(?:"next"|next(?![\w-]))')
+_MAX_BACKOFF_SECONDS = 300
 
 
 class Reply(NamedTuple):
-    """The outcome of one request. `status` is None if the connection failed."""
+    """The outcome of one request, with two of its headers. `status` is None if it got no answer."""
 
     status: int | None
     content_type: str | None = None
     body: str | None = None
-    retry_after: float | None = None
-    next_url: str | None = None
+    retry_after: str | None = None
+    link: str | None = None
+    answered_at: datetime | None = None
+
+    def received_at(self) -> datetime:
+        """When the reply came, in UTC: just now, unless it says otherwise."""
+        return self.answered_at or datetime.now(UTC).replace(tzinfo=None)
+
+    def asked_wait(self) -> float:
+        """The seconds that `Retry-After` asks for, as a number or a date; 0 if it is neither."""
+        if re.fullmatch("[0-9]{1,9}", self.retry_after or ""):
+            return float(self.retry_after)
+        try:
+            until = datetime(*parsedate_to_datetime(self.retry_after).utctimetuple()[:6])
+        except (ValueError, OverflowError):
+            return 0.0
+        return max(0.0, (until - self.received_at()).total_seconds())
 
 
 class Answer(NamedTuple):
@@ -41,6 +59,18 @@ class Answer(NamedTuple):
     body: str | None
 
 
+class Page(NamedTuple):
+    """An answer within a chain of pages, and where the chain goes on; nowhere if it is whole."""
+
+    answer: Answer
+    is_good: bool
+    resume_at: str | None
+
+
+class WaitTooLongError(RuntimeError):
+    """The service asks for a longer pause than the settings allow."""
+
+
 Transport = Callable[[str], Reply]
 
 
@@ -61,29 +91,44 @@ def https_transport(timeout_seconds: float = 60) -> Transport:
         except (OSError, http.client.HTTPException):
             # The error is dropped because its text may quote the URL, token included.
             return Reply(None)
-        wait = response.headers.get("Retry-After", "")
-        link = _NEXT_LINK.search(response.headers.get("Link", ""))
-        return Reply(
-            response.status,
-            response.headers.get("Content-Type"),
-            body,
-            retry_after=float(wait) if wait.isdecimal() else None,
-            next_url=link[1] if link else None,
-        )
+        header, links = response.headers.get, ", ".join(response.headers.get_all("Link", ()))
+        return Reply(response.status, header("Content-Type"), body, header("Retry-After"), links)
 
     return get
 
 
+@dataclass(frozen=True)
+class Endpoint:
+    """A path below the service's URL, and query parameters that go with every request to it."""
+
+    path: str
+    parameters: Mapping[str, object] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Service:
-    """How to reach the service. At most `connections` requests are under way at any time."""
+    """How to reach the service. At most `connections` requests are under way at any time.
+
+    A task waits as long as the service asks. If that exceeds `max_wait_seconds` the run fails, as
+    asking sooner would only use up the attempts. A long chain of pages is landed in steps of
+    `pages_per_step`.
+
+    `sectors` is a Parquet table of the `sector_id` values by which feed and catalogue are paged, if
+    they are. With `recording`, a Parquet table of earlier exchanges answers instead of the network.
+    """
 
     url: str
     token_variable: str = "PERIGEE_API_KEY"
     connections: int = 8
     attempts: int = 5
     backoff_seconds: float = 1.0
-    max_wait_seconds: float = 300.0
+    max_wait_seconds: float = 6 * 3600
+    pages_per_step: int = 1000
+    feed: Endpoint = Endpoint("feed")
+    lookup: Endpoint = Endpoint("neo")
+    catalogue: Endpoint = Endpoint("neo/browse", {"size": 20})
+    sectors: str | None = None
+    recording: str | None = None
     connect: Callable[[], Transport] = https_transport
 
     def __post_init__(self):
@@ -97,42 +142,90 @@ class Service:
             raise RuntimeError(f"Set {self.token_variable} to the service's access token")
         return token
 
+    def wait(self, seconds: float) -> None:
+        """Pause for the whole time, or fail."""
+        if seconds > self.max_wait_seconds:
+            raise WaitTooLongError(f"The service asks for a pause of {seconds:.0f} seconds")
+        sleep(seconds)
 
-class Client:
-    """Sends one task's requests in turn, waiting longer after each that fails."""
 
-    def __init__(self, service: Service, token: str):
+class Client:
+    """Sends one task's requests in turn, waiting longer after each that fails.
+
+    An *address* is a URL without the token. `get` and `wait` default to the service's own.
+    """
+
+    def __init__(
+        self,
+        service: Service,
+        token: str,
+        get: Transport | None = None,
+        wait: Callable[[float], None] | None = None,
+    ):
         self._service = service
         self._token = token
-        self._get = service.connect()
-
-    def pages(self, resource: str) -> Iterator[Answer]:
-        """Fetch a resource and the pages that it links as `next`. Failures are answers too."""
-        url = self._signed(f"{self._service.url.rstrip('/')}/{resource}")
-        origin, seen = urlsplit(url)[:2], set()
-        while url not in seen and urlsplit(url)[:2] == origin:
-            seen.add(url)
-            reply = self._get_patiently(url)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            body = reply.body and self._masked(reply.body)
-            yield Answer(now, self._masked(url), reply.status, reply.content_type, body)
-            if reply.next_url:
-                url = self._signed(urljoin(url, reply.next_url))
-
-    def _get_patiently(self, url: str) -> Reply:
+        self._get = get or service.connect()
+        self._wait = wait or service.wait
+
+    def fetch(self, address: str) -> Answer:
+        """The last reply to the attempts at an address. A failure is an answer too."""
+        return self._answer(address, self._get_patiently(address))
+
+    def pages(self, address: str, envelope: str, fetched: Iterable[str] = ()) -> Iterator[Page]:
+        """Follow `next` links until a page is not good, has none, or links to one `fetched` before.
+
+        A good page has status 200 and a JSON object with the field `envelope`. A link to another
+        origin breaks the chain, since following it would give the token away.
+        """
+        fetched = set(fetched)
+        while address:
+            reply = self._get_patiently(address)
+            answer = self._answer(address, reply)
+            if not (reply.status == 200 and _has_field(reply.body, envelope)):
+                yield Page(answer, False, address)
+                return
+            fetched.add(address)
+            link = _NEXT_LINK.search(reply.link or "")
+            following = link and without_token(urljoin(address, link[1]))
+            address = None if following in fetched else following
+            yield Page(answer, True, address)
+
+    def _get_patiently(self, address: str) -> Reply:
+        if urlsplit(address)[:2] != urlsplit(self._service.url)[:2]:
+            return Reply(None)
+        url = _with_token(address, quote_plus(self._token))
         reply = self._get(url)
         for retry in range(self._service.attempts - 1):
             if reply.status not in _RETRIED_STATUSES:
                 break
             backoff = self._service.backoff_seconds * 2**retry * random.uniform(1, 1.5)
-            sleep(min(max(backoff, reply.retry_after or 0), self._service.max_wait_seconds))
+            self._wait(max(min(backoff, _MAX_BACKOFF_SECONDS), reply.asked_wait()))
             reply = self._get(url)
         return reply
 
-    def _signed(self, url: str) -> str:
-        parts = urlsplit(url)
-        query = dict(parse_qsl(parts.query)) | {TOKEN_PARAMETER: self._token}
-        return parts._replace(query=urlencode(query)).geturl()
+    def _answer(self, address: str, reply: Reply) -> Answer:
+        body = reply.body and reply.body.replace(quote_plus(self._token), TOKEN_MASK)
+        body = body and body.replace(self._token, TOKEN_MASK)
+        url = _with_token(address, TOKEN_MASK)
+        return Answer(reply.received_at(), url, reply.status, reply.content_type, body)
+
+
+def without_token(url: str) -> str:
+    """The address of a URL. Its other parameters keep their order and spelling."""
+    path, _, query = url.partition("#")[0].partition("?")
+    kept = "&".join(pair for pair in query.split("&") if pair.split("=")[0] != TOKEN_PARAMETER)
+    return f"{path}?{kept}" if kept else path
+
+
+def _with_token(address: str, token: str) -> str:
+    return f"{address}{'&' if '?' in address else '?'}{TOKEN_PARAMETER}={token}"
+
 
-    def _masked(self, text: str) -> str:
-        return text.replace(quote_plus(self._token), TOKEN_MASK).replace(self._token, TOKEN_MASK)
+def _has_field(body: str | None, name: str) -> bool:
+    """Whether a body is one strict JSON object with a value for `name`. This never fails."""
+    try:
+        # `int` refuses NaN and Infinity, which are not JSON; `len` spares converting numbers.
+        document = json.loads(body or "", parse_constant=int, parse_int=len, parse_float=len)
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(document, dict) and document.get(name) is not None

@@ -1,14 +1,14 @@
-"""The seven input extracts and their declared schemas.
+"""The input extracts and their declared schemas.
 
 An extract is `<folder>/<name>.parquet`, either one file or a folder of files. Rows that share a
-`response_id`, `record_id` or `run_id` are redelivered copies of one another.
+`response_id`, `record_id`, `run_id` or `exchange_id` are redelivered copies of one another.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perigee.sources.files import FileSystem
+from perigee.sources.files import FileSystem, read_parquet_files
 
 # The day on which the extracts were taken. Jobs over them use it as their run date.
 EXTRACTED_ON = date(2024, 12, 30)
@@ -62,6 +62,10 @@ SCHEMAS = {
     "run_log": """
         run_id bigint, table_name string, start_date date, end_date date,
         started_at timestamp_ntz, finished_at timestamp_ntz, status string""",
+    "sky_sectors": "sector_id bigint, label string",
+    "http_exchanges": """
+        exchange_id bigint, url string, answered_at timestamp_ntz, status int, content_type string,
+        link string, retry_after string, body string""",
 }
 
 
@@ -75,13 +79,19 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(extract_path(folder, name))
 
 
+def read_extract_files(spark: SparkSession, folder: str, name: str, uris: list[str]) -> DataFrame:
+    """Read some of an extract's files, with the columns that their folders' names hold."""
+    path, reader = extract_path(folder, name), spark.read.schema(SCHEMAS[name])
+    is_folder = FileSystem(spark, path).is_folder(path)
+    return read_parquet_files(reader.option("basePath", path) if is_folder else reader, uris)
+
+
 def stream_extract(
     spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Read an extract as a stream of its files, present and future.
 
-    The files left over by one trigger go to the next. A stream that needs batches whole and in
-    order passes None, and gets all that has landed at once.
+    The files left over by one trigger go to the next. With None, a trigger takes all new files.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:

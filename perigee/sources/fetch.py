@@ -1,89 +1,174 @@
 """Fetching from the service on the executors.
 
-Requests are rows, and the number of partitions bounds how many are under way. Responses are
-landed before anything parses them, so that evaluating a later plan again sends no request.
+Requests are rows, and the number of partitions bounds how many are under way. Answers are landed
+as they came before any plan decodes them, so that evaluating a later plan again sends no request.
+
+Feed and catalogue come as *chains* of pages, one for each batch and sector. Chains are followed
+side by side. Every landed page says where its chain goes on, so a later fetch resumes a broken
+chain at the page that failed and asks for no good page twice.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import date
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from perigee.columns import BATCH, ID
+from perigee.operators.batches import WINDOW_DAYS, select_batches
 from perigee.session import local_frame, ship_with_tasks
-from perigee.sources.client import Client, Service
-from perigee.sources.extracts import ANSWER_FIELDS, SCHEMAS, extract_path
+from perigee.sources.client import Client, Endpoint, Service
+from perigee.sources.extracts import SCHEMAS, extract_path
+from perigee.sources.fields import STANDARD_BODIES, BodyFormat
+from perigee.sources.recording import Ask, replay
 from perigee.sources.table import Table
 
 ship_with_tasks(__name__, Client.__module__)
 
-_BUFFERED_ANSWERS = 64
-
-
-def fetch_feed(windows: DataFrame, service: Service, token: str, landing: str) -> DataFrame:
-    """Fetch the feed for each `start_date` and `end_date`, and return the responses landed.
-
-    A window's responses form the batch of its start date, on whatever day they are fetched.
-    """
-    resource = F.concat(F.lit("feed?start_date="), "start_date", F.lit("&end_date="), "end_date")
-    requests = windows.select(F.col("start_date").alias(BATCH), resource.alias("resource"))
-    return _land(_answers(requests, service, token), landing, "feed_responses")
-
-
-def fetch_lookups(wanted: DataFrame, service: Service, token: str, landing: str) -> DataFrame:
-    """Look up the asteroid ids of each batch in `wanted`, and return the responses landed.
-
-    An id is requested once, and its response is landed for every batch that wants it.
-    """
-    # An id has at most one batch a day, so its set of batches is small.
-    requests = wanted.groupBy(F.col(ID).cast("string").alias("requested_id")).agg(
-        F.collect_set(BATCH).alias(BATCH)
-    )
-    resource = F.concat(F.lit("neo/"), F.url_encode("requested_id")).alias("resource")
-    answers = _answers(requests.select(BATCH, "requested_id", resource), service, token)
-    return _land(answers.withColumn(BATCH, F.explode(BATCH)), landing, "lookup_responses")
+FEED, LOOKUPS, CATALOGUE = "feed_responses", "lookup_responses", "catalogue_responses"
 
-
-def fetched_so_far(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """The `feed_responses` or `lookup_responses` that have landed; none before the first fetch."""
-    table = _landing_table(spark, landing, name)
-    return table.read() if table.exists() else local_frame(spark, [], SCHEMAS[name])
-
-
-def _landing_table(spark: SparkSession, landing: str, name: str) -> Table:
-    return Table(spark, extract_path(landing, name), partition_by=[BATCH])
+_PAGES = f"""{SCHEMAS[FEED]},
+    chain string, sector_id bigint, page bigint, is_good boolean, resume_at string"""
+_LANDED = {FEED: _PAGES, LOOKUPS: SCHEMAS[LOOKUPS], CATALOGUE: _PAGES}
+_BUFFERED_ANSWERS = 64
 
 
-def _answers(requests: DataFrame, service: Service, token: str) -> DataFrame:
-    """Replace each row's `resource` by the service's answers to it."""
-    schema = StructType([*requests.drop("resource").schema, *StructType.fromDDL(ANSWER_FIELDS)])
-    arrow_schema = to_arrow_schema(schema)
+@dataclass(frozen=True)
+class Fetcher:
+    """Asks a service, on behalf of a run on `run_date`, and lands the answers in a folder."""
+
+    spark: SparkSession
+    service: Service
+    landing: str
+    run_date: date
+    bodies: BodyFormat = STANDARD_BODIES
+
+    def feed(self, starts: list[date]) -> bool:
+        """Follow the feed of the windows with these start dates, and tell whether all are whole.
+
+        A window's pages form the batch of its start date, on whatever day they are fetched.
+        """
+        dates = {"start_date": F.col(BATCH), "end_date": F.date_add(BATCH, WINDOW_DAYS)}
+        return self._follow(FEED, starts, self.service.feed, self.bodies.feed_envelope, dates)
+
+    def catalogue(self) -> bool:
+        """Follow the catalogue as the batch of the run date, and tell whether it is whole."""
+        endpoint, envelope = self.service.catalogue, self.bodies.catalogue_envelope
+        return self._follow(CATALOGUE, [self.run_date], endpoint, envelope, {})
+
+    def lookups(self, wanted: DataFrame) -> DataFrame:
+        """Look up the asteroid ids of each batch in `wanted`, and return the responses landed.
+
+        An id is requested once, and its response is landed for every batch that wants it.
+        """
+
+        def ask(client: Client, request: dict) -> Iterator[dict]:
+            answer = request | client.fetch(request["address"])._asdict()
+            return (answer | {BATCH: batch} for batch in request["batches"])
+
+        # An id has at most one batch a day, so its set of batches is small.
+        requests = wanted.groupBy(F.col(ID).cast("string").alias("requested_id")).agg(
+            F.collect_set(BATCH).alias("batches")
+        )
+        address = self._address(self.service.lookup, {}, F.url_encode("requested_id"))
+        return self._land(LOOKUPS, requests.withColumn("address", address), ask)
+
+    def landed(self, name: str) -> DataFrame:
+        """The answers of one kind that have landed; none before the first fetch."""
+        table, nothing = self.table(name), local_frame(self.spark, [], _LANDED[name])
+        if not table.exists():
+            return nothing
+        return nothing.unionByName(table.read(), allowMissingColumns=True)
+
+    def chains(self, name: str, batches: list[date]) -> DataFrame:
+        """Each chain begun in these batches, its good `pages`, and its `resume_at` unless whole."""
+        pages = select_batches(self.landed(name), batches).dropna(subset="chain")
+        return pages.groupBy(BATCH, "chain", "sector_id").agg(
+            F.count_if("is_good").alias("pages"),
+            F.max_by("resume_at", F.struct("page", "response_id")).alias("resume_at"),
+            F.collect_set(F.when(F.col("is_good"), F.col("resume_at"))).alias("linked"),
+        )
+
+    def table(self, name: str) -> Table:
+        """Where the answers of one kind land."""
+        return Table(self.spark, extract_path(self.landing, name), [BATCH], may_widen=True)
+
+    def _follow(
+        self, name: str, batches: list[date], endpoint: Endpoint, envelope: str, query: dict
+    ) -> bool:
+        step = self.service.pages_per_step
+
+        def ask(client: Client, request: dict) -> Iterator[dict]:
+            fetched = [request["chain"], *(request["linked"] or ())]
+            pages = islice(client.pages(request["address"], envelope, fetched), step)
+            for number, page in enumerate(pages, request["pages"] or 0):
+                yield request | page.answer._asdict() | page._asdict() | {"page": number}
+
+        first_page = self._address(endpoint, query | {"sector": F.col("sector_id")})
+        every = self._sectors().withColumn(BATCH, F.explode(F.lit(batches).cast("array<date>")))
+        due, is_whole = every.withColumn("chain", first_page), True
+        while True:
+            begun = self.chains(name, batches).drop("sector_id")
+            address = F.when(F.col("pages").isNull(), F.col("chain")).otherwise(F.col("resume_at"))
+            requests = due.join(begun, [BATCH, "chain"], "left").withColumn("address", address)
+            landed = self._land(name, requests.dropna(subset="address"), ask)
+            ends = landed.groupBy(*due.columns).agg(
+                F.min("is_good").alias("unbroken"), F.max_by("resume_at", "page").alias("next")
+            )
+            is_paused = F.col("unbroken") & F.col("next").isNotNull()
+            broken, paused = ends.agg(F.count_if(~F.col("unbroken")), F.count_if(is_paused)).first()
+            is_whole = is_whole and not broken
+            if not paused:
+                return is_whole
+            due = ends.where(is_paused).select(*due.columns)
+
+    def _sectors(self) -> DataFrame:
+        if self.service.sectors is None:
+            return local_frame(self.spark, [(None,)], "sector_id bigint")
+        sectors = self.spark.read.schema("sector_id bigint").parquet(self.service.sectors)
+        return sectors.dropna().distinct()
+
+    def _address(self, endpoint: Endpoint, query: dict[str, Column], *below: Column) -> Column:
+        """An endpoint's URL, with its own parameters and then those of `query` that have values."""
+        values = {key: F.lit(value) for key, value in endpoint.parameters.items()} | query
+        encoded = {key: F.url_encode(value.cast("string")) for key, value in values.items()}
+        pairs = [F.concat(F.lit(f"{key}="), value) for key, value in encoded.items()]
+        path = F.concat_ws("/", F.lit(self.service.url.rstrip("/")), F.lit(endpoint.path), *below)
+        return F.concat_ws("?", path, F.nullif(F.concat_ws("&", *pairs), F.lit("")))
+
+    def _land(self, name: str, requests: DataFrame, ask: Ask) -> DataFrame:
+        """Append answers under ids above all earlier ones, so that ids follow the order of arrival.
+
+        The fetching task writes its own answers. With no shuffle in between, a lost executor cannot
+        leave a mixture of two attempts.
+        """
+        table, schema = self.table(name), StructType.fromDDL(_LANDED[name])[1:]
+        if self.service.recording:
+            answers = replay(requests, self.service, self.run_date, ask, schema)
+        else:
+            answers = _over_the_network(requests, self.service, ask, schema)
+        newest = table.read().agg(F.max("response_id")).first()[0] if table.exists() else None
+        response_id = F.monotonically_increasing_id() + (newest or 0) + 1
+        numbered = answers.select(response_id.alias("response_id"), "*")
+        return table.read_files(table.append(numbered, arranged=True))
+
+
+def _over_the_network(
+    requests: DataFrame, service: Service, ask: Ask, schema: StructType
+) -> DataFrame:
+    token, arrow_schema = service.token(), to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection, buffered = Client(service, token), []
-        for request in (row for batch in batches for row in batch.to_pylist()):
-            for answer in connection.pages(request["resource"]):
-                buffered.append(request | answer._asdict())
-                if len(buffered) == _BUFFERED_ANSWERS:
-                    yield pa.RecordBatch.from_pylist(buffered, arrow_schema)
-                    buffered = []
-        yield pa.RecordBatch.from_pylist(buffered, arrow_schema)
-
-    queues = requests.repartition(service.connections).sortWithinPartitions("resource")
-    return queues.mapInArrow(fetch, schema)
-
+        client = Client(service, token)
+        queue = (request for batch in batches for request in batch.to_pylist())
+        answers = (answer for request in queue for answer in ask(client, request))
+        while buffered := list(islice(answers, _BUFFERED_ANSWERS)):
+            yield pa.RecordBatch.from_pylist(buffered, arrow_schema)
 
-def _land(answers: DataFrame, landing: str, name: str) -> DataFrame:
-    """Append answers under ids above all earlier ones, so that ids follow the order of arrival.
-
-    The fetching task writes its own answers. With no shuffle in between, a lost executor cannot
-    leave a mixture of two attempts.
-    """
-    table = _landing_table(answers.sparkSession, landing, name)
-    newest = table.read().agg(F.max("response_id")).first()[0] if table.exists() else None
-    response_id = F.monotonically_increasing_id() + (newest or 0) + 1
-    numbered = answers.select(response_id.alias("response_id"), "*")
-    return table.read_parts(table.append(numbered, arranged=True))
+    queues = requests.repartition(service.connections).sortWithinPartitions("address")
+    return queues.mapInArrow(fetch, schema)

@@ -1,7 +1,8 @@
 """Decoding of the service's responses.
 
-The feed answers with the asteroids that approach in a window of dates; a lookup describes one
-asteroid. Each body is parsed once, and a response that cannot be used gets a `reason`:
+The feed answers with the asteroids that approach in a window of dates, a lookup describes one
+asteroid, and a page of the catalogue describes many. Each body is parsed once, and a response that
+cannot be used gets a `reason`:
 
 - `bad_status`: the request failed or its status is not 200, whatever the body says;
 - `bad_json`: the body is not one JSON object of the declared shape;
@@ -13,48 +14,55 @@ from pyspark.sql import functions as F
 
 from perigee.columns import ARRIVAL, BATCH, ID
 from perigee.functions.arrays import concat_map_lists
+from perigee.functions.names import quoted
 from perigee.functions.text import parse_object
 from perigee.operators.nested import explode_records
 from perigee.session import spread_if_small
 from perigee.sources.extracts import APPROACH_FIELDS, DESCRIPTION_FIELDS, read_extract
+from perigee.sources.fields import STANDARD_BODIES, BodyFormat, declare_extras
 from perigee.sources.records import EPOCH, HISTORY, is_good_description, is_usable_approach
 
-_ENTRY = f"struct<{ID} string, name string, close_approach_data array<struct<{APPROACH_FIELDS}>>>"
-_FEED_BY_DATE = f"element_count bigint, near_earth_objects map<string, array<{_ENTRY}>>"
-_FEED_AS_LIST = f"element_count bigint, near_earth_objects array<{_ENTRY}>"
-# The load only counts a history by body, so the parser may skip the rest of each entry.
-_LOOKUP = f"{DESCRIPTION_FIELDS}, {HISTORY} array<struct<orbiting_body string>>"
 
-
-def decode_feed(responses: DataFrame) -> DataFrame:
+def decode_feed(responses: DataFrame, bodies: BodyFormat = STANDARD_BODIES) -> DataFrame:
     """Add `reason` and a `document` holding `element_count` and the `entries` in text order.
 
     Entries usually stand under dates, but may be one plain list. That shape is only tried for
     the bodies that do not fit the first.
     """
+    field, approach = bodies.feed_envelope, declare_extras(APPROACH_FIELDS, bodies.approach_fields)
+    listed = f"array<struct<{ID} string, name string, {HISTORY} array<struct<{approach}>>>>"
 
     def envelope(parsed: Column, entries: Column) -> Column:
         return F.struct(parsed["element_count"].alias("element_count"), entries.alias("entries"))
 
     def from_map(parsed: Column) -> Column:
-        return envelope(parsed, concat_map_lists(parsed["near_earth_objects"], "feed_date"))
+        return envelope(parsed, concat_map_lists(parsed[field], "feed_date"))
 
     def from_list(parsed: Column) -> Column:
         no_date = F.lit(None).cast("string")
-        entries = parsed["near_earth_objects"]
+        entries = parsed[field]
         return envelope(parsed, F.transform(entries, lambda e: e.withField("feed_date", no_date)))
 
+    counted = f"element_count bigint, {quoted(field)}"
     document = F.coalesce(
-        parse_object("body", _FEED_BY_DATE, from_map),
-        parse_object("body", _FEED_AS_LIST, from_list),
+        parse_object("body", f"{counted} map<string, {listed}>", from_map),
+        parse_object("body", f"{counted} {listed}", from_list),
     )
     return _decoded(responses, document, F.col("document.entries").isNotNull())
 
 
-def decode_lookups(responses: DataFrame) -> DataFrame:
+def decode_lookups(responses: DataFrame, bodies: BodyFormat = STANDARD_BODIES) -> DataFrame:
     """Add `reason` and a `document` holding the asteroid's description."""
     complete = is_good_description(f"document.{ID}", f"document.{HISTORY}")
-    return _decoded(responses, parse_object("body", _LOOKUP), complete)
+    return _decoded(responses, parse_object("body", _description(bodies)), complete)
+
+
+def decode_catalogue(responses: DataFrame, bodies: BodyFormat = STANDARD_BODIES) -> DataFrame:
+    """Add `reason` and a `document` that lists the page's descriptions."""
+    field = bodies.catalogue_envelope
+    page = f"{quoted(field)} array<struct<{_description(bodies)}>>"
+    document = parse_object("body", page, lambda parsed: F.struct(parsed[field].alias("entries")))
+    return _decoded(responses, document, F.col("document.entries").isNotNull())
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +117,19 @@ def lookup_descriptions(decoded_lookups: DataFrame) -> DataFrame:
     return records.withColumn(ARRIVAL, F.struct(BATCH, "response_id"))
 
 
+def catalogue_descriptions(decoded_pages: DataFrame) -> DataFrame:
+    """One raw asteroid record per entry of the accepted pages, arriving sector by sector."""
+    pages, parents = accepted(decoded_pages), ["response_id", BATCH, "sector_id", "page"]
+    entries = explode_records(pages, "document.entries", parents, "entry_position")
+    return entries.withColumn(ARRIVAL, F.struct(BATCH, "sector_id", "page", "entry_position"))
+
+
+def _description(bodies: BodyFormat) -> str:
+    # The load only counts a history by body, so the parser may skip the rest of each entry.
+    fields = declare_extras(DESCRIPTION_FIELDS, bodies.asteroid_fields)
+    return f"{fields}, {HISTORY} array<struct<orbiting_body string>>"
+
+
 def _decoded(responses: DataFrame, document: Column, complete: Column) -> DataFrame:
     answered = F.col("status").eqNullSafe(200)
     reason = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from perigee.plans.lake import Lake
-from perigee.sources.extracts import FILES_PER_TRIGGER, stream_extract
+from perigee.sources.extracts import stream_extract
 from perigee.streaming import counts, loads, watches
 from perigee.streaming.sink import ReadAsteroids
 
@@ -20,18 +20,19 @@ STREAMS = {
     "watchlist": (watches.start_watchlist, "approach_records", DIMENSION),
     "lookup_match": (watches.start_lookup_match, "feed_responses", "lookup_responses"),
 }
-# These keep what comes first, so they take their batches whole and in order.
+# These keep what comes first, so they open their extract themselves, batch by batch.
 NEED_ORDER = ("approach_ingest", "mart_feed")
 
 
 def start_stream(lake: Lake, name: str, every: str | None = None) -> StreamingQuery:
     """Start one of `STREAMS`, or resume it from its checkpoint."""
     start, *inputs = STREAMS[name]
-    files_per_trigger = None if name in NEED_ORDER else FILES_PER_TRIGGER
 
-    def opened(source: str) -> DataFrame | ReadAsteroids:
+    def opened(source: str) -> DataFrame | ReadAsteroids | str:
         if source == DIMENSION:
             return lake.silver_asteroids.read
-        return stream_extract(lake.spark, lake.settings.landing, source, files_per_trigger)
+        if name in NEED_ORDER:
+            return source
+        return stream_extract(lake.spark, lake.settings.landing, source)
 
     return start(lake, *map(opened, inputs), every=every)

@@ -1,5 +1,6 @@
 """The silver and gold loads as streams over landed files."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perigee.columns import ARRIVAL, ID
-from perigee.operators.batches import batch_dates
 from perigee.operators.grouping import last_per_key
 from perigee.operators.merge import upsert
 from perigee.plans import gold, silver
@@ -29,26 +29,29 @@ from perigee.sources.responses import (
     lookup_descriptions,
 )
 from perigee.sources.table import Table
-from perigee.streaming.sink import ReadAsteroids, start_merging
+from perigee.streaming.sink import ReadAsteroids, start_merging, start_merging_in_order
 
 
 def start_approach_ingest(
-    lake: Lake, responses: DataFrame, every: str | None = None
+    lake: Lake, extract: str = "feed_responses", every: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of feed responses into the silver facts, where the first delivery stays.
+    """Merge feed responses into the silver facts as they land. The first delivery stays.
 
     Files must land in the order in which their responses arrived.
     """
+    bodies = lake.settings.bodies
 
-    def merge(rows: DataFrame) -> None:
-        with cached(decode_feed(rows)) as feed:
+    def merge(rows: DataFrame, batches: list[date]) -> None:
+        with cached(decode_feed(rows, bodies)) as feed:
+            records = feed_approaches(feed)
+            weeks = weeks_of(records) if lake.silver_approaches.exists() else None
             concurrently(
                 lake.spark,
-                lambda: silver.load_approaches(lake, flat_approaches(feed_approaches(feed))),
-                lambda: set_aside(lake, rejected_feed(feed)),
+                lambda: silver.load_approaches(lake, flat_approaches(records, bodies), weeks),
+                lambda: set_aside(lake, rejected_feed(feed), batches=batches),
             )
 
-    return start_merging(lake, "approach_ingest", responses, merge, every)
+    return start_merging_in_order(lake, "approach_ingest", extract, merge, every)
 
 
 def start_asteroid_upsert(
@@ -59,10 +62,11 @@ def start_asteroid_upsert(
     A side table remembers each asteroid's newest lookup so far, and only that one may describe
     it. The side table is written first, so a repeated micro-batch picks the same lookups again.
     """
-    newest = Table(lake.spark, f"{lake.settings.silver}/newest_lookups")
+    newest = Table(lake.spark, f"{lake.settings.silver}/newest_lookups", cluster_by=[ID])
+    bodies = lake.settings.bodies
 
     def describe(lookups: DataFrame) -> None:
-        cleaned = silver.clean_descriptions(lookup_descriptions(lookups), lake.manifest)
+        cleaned = silver.clean_descriptions(lookup_descriptions(lookups), lake.manifest, bodies)
         latest = last_per_key(cleaned, [ID], ARRIVAL).withColumn("version", F.col(ARRIVAL))
         versions = latest.select(ID, "version", ARRIVAL)
         upsert(newest, versions, SAME_ASTEROID, ARRIVAL, only_if="src.version > tgt.version")
@@ -70,7 +74,7 @@ def start_asteroid_upsert(
         upsert(lake.silver_asteroids, winners, SAME_ASTEROID, ARRIVAL)
 
     def merge(rows: DataFrame) -> None:
-        with cached(decode_lookups(rows)) as lookups:
+        with cached(decode_lookups(rows, bodies)) as lookups:
             concurrently(
                 lake.spark,
                 lambda: describe(lookups),
@@ -81,32 +85,30 @@ def start_asteroid_upsert(
 
 
 def start_mart_feed(
-    lake: Lake, records: DataFrame, asteroids: ReadAsteroids, every: str | None = None
+    lake: Lake, extract: str, asteroids: ReadAsteroids, every: str | None = None
 ) -> StreamingQuery:
-    """Carry a stream of approach records through silver into the mart.
+    """Carry an extract of approach records through silver into the mart as it lands.
 
-    Daily counts are taken per batch, so batches must land whole and oldest first, and the stream
-    must not cap the files per trigger. Any number of batches may come at once.
+    Daily counts are taken per batch, so batches must land whole and oldest first.
     """
 
-    def merge(rows: DataFrame) -> None:
-        batches, weeks = concurrently(lake.spark, lambda: batch_dates(rows), lambda: weeks_of(rows))
+    def merge(rows: DataFrame, batches: list[date]) -> None:
+        weeks, flat = weeks_of(rows), flat_approaches(with_arrival(rows), lake.settings.bodies)
         concurrently(
             lake.spark,
-            lambda: silver.load_approaches(lake, flat_approaches(with_arrival(rows)), weeks),
-            lambda: set_aside(lake, rejected_approach_records(rows)),
+            lambda: silver.load_approaches(lake, flat, weeks),
+            lambda: set_aside(lake, rejected_approach_records(rows), batches=batches),
         )
         facts = silver.new_facts(lake, batches, weeks)
         gold.load_batches(lake, facts, asteroids(), batches, weeks)
 
-    return start_merging(lake, "mart_feed", records, merge, every)
+    return start_merging_in_order(lake, "mart_feed", extract, merge, every)
 
 
 def stream_approach_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed into empty silver facts and return them."""
     lake = scratch_lake(spark, data_dir, "stream-approaches")
-    feed = stream_extract(spark, data_dir, "feed_responses", files_per_trigger=None)
-    start_approach_ingest(lake, feed).awaitTermination()
+    start_approach_ingest(lake).awaitTermination()
     return lake.silver_approaches.read().drop(silver.ADOPTED)
 
 
@@ -122,7 +124,6 @@ def stream_asteroid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the approach records into an empty mart and return it."""
     lake = scratch_lake(spark, data_dir, "stream-mart")
-    records = stream_extract(spark, data_dir, "approach_records", files_per_trigger=None)
     asteroids = partial(read_extract, spark, data_dir, "stored_asteroids")
-    start_mart_feed(lake, records, asteroids).awaitTermination()
+    start_mart_feed(lake, "approach_records", asteroids).awaitTermination()
     return lake.mart.read()

@@ -1,11 +1,19 @@
 """Starting a stream whose micro-batches are merged into a lake's tables."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from perigee.columns import BATCH
+from perigee.operators.batches import select_batches
 from perigee.plans.lake import Lake
+from perigee.session import local_frame
+from perigee.sources.extracts import SCHEMAS, read_extract_files, stream_extract
+from perigee.sources.files import FileSystem
+from perigee.sources.table import FILE_URI
 
 # Reads the dimension as it is now. A DataFrame would keep naming files that an upsert replaces.
 ReadAsteroids = Callable[[], DataFrame]
@@ -14,16 +22,60 @@ ReadAsteroids = Callable[[], DataFrame]
 def start_merging(
     lake: Lake, name: str, stream: DataFrame, merge: Callable[[DataFrame], None], every: str | None
 ) -> StreamingQuery:
-    """Hand new and changed rows to `merge`, keeping progress in the lake's control folder.
+    """Hand a stream's new rows to `merge`, keeping progress in the lake's control folder.
 
     With an interval `every`, such as "10 minutes", the stream runs until it is stopped. Without
     one it ends when it has taken all that has landed, and resumes there when started again.
     """
+    return _start(lake, name, stream, lambda rows, number: merge(rows), every)
+
+
+def start_merging_in_order(
+    lake: Lake,
+    name: str,
+    extract: str,
+    merge: Callable[[DataFrame, list[date]], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Like `start_merging`, for a landed extract whose batches must come whole and oldest first.
+
+    A cap on the files of a trigger would cut batches apart, so the stream only tells which batches
+    the new files hold. `merge` gets their rows and dates, `windows_per_pass` batches at a time, and
+    each pass is recorded, so a stop in a long backlog repeats one pass at most.
+    """
+    spark, landing, size = lake.spark, lake.settings.landing, lake.settings.windows_per_pass
+    control = FileSystem(spark, _checkpoint(lake, name))
+
+    def work_through(arrivals: DataFrame, number: int) -> None:
+        files = dict(arrivals.groupBy(BATCH).agg(F.collect_set("file")).collect())
+        if not files:
+            merge(local_frame(spark, [], SCHEMAS[extract]), [])
+        for batches in (sorted(files)[done : done + size] for done in range(0, len(files), size)):
+            marker = f"{_checkpoint(lake, name)}/pass-{number}-{batches[0]}-{batches[-1]}"
+            if control.exists(marker):
+                continue
+            uris = sorted({uri for batch in batches for uri in files[batch]})
+            rows = read_extract_files(spark, landing, extract, uris)
+            merge(select_batches(rows, batches), batches)
+            if batches[-1] < max(files):
+                control.touch(marker)
+
+    stream = stream_extract(spark, landing, extract, files_per_trigger=None)
+    arrivals = stream.select(BATCH, F.col(FILE_URI).alias("file"))
+    return _start(lake, name, arrivals, work_through, every)
+
+
+def _checkpoint(lake: Lake, name: str) -> str:
+    return f"{lake.settings.control}/checkpoints/{name}"
+
+
+def _start(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{lake.settings.control}/checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(lambda rows, number: merge(rows))
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", _checkpoint(lake, name))
+    return writer.trigger(**trigger).foreachBatch(handle).start()

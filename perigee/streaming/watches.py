@@ -1,9 +1,10 @@
-"""Watches that keep one row of stream state per thing watched.
+"""Watches: running minimums, which neither repeated rows nor the order of arrival can change.
 
-Both are running minimums, which neither repeated rows nor the order of arrival can change, and
-which shrink a busy asteroid's rows within each task before they reach the state store.
+No row is ever too late, so the minimums are kept for good. They lie in tables, of which a
+micro-batch rewrites only the files that it improves, and the streams themselves have no state.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perigee.columns import BATCH, DISTANCE, HAZARDOUS, ID, INSTANT, VELOCITY
 from perigee.functions.instants import millis_between
-from perigee.operators.merge import replace_matching
+from perigee.operators.merge import partitions_of, replace_keys, upsert
 from perigee.plans.lake import SAME_ASTEROID, SAME_ASTEROID_AND_BATCH, Lake, scratch_lake
+from perigee.session import concurrently, staged
 from perigee.sources.extracts import read_extract, stream_extract
 from perigee.sources.records import good_descriptions, usable_approaches, with_measures
 from perigee.sources.responses import (
@@ -28,7 +30,7 @@ from perigee.streaming.sink import ReadAsteroids, start_merging
 
 def watchlist(lake: Lake) -> Table:
     """The table that `start_watchlist` keeps."""
-    return Table(lake.spark, f"{lake.settings.gold}/hazard_watchlist")
+    return Table(lake.spark, f"{lake.settings.gold}/hazard_watchlist", cluster_by=[ID])
 
 
 def lookup_waits(lake: Lake) -> Table:
@@ -39,21 +41,27 @@ def lookup_waits(lake: Lake) -> Table:
 def start_watchlist(
     lake: Lake, records: DataFrame, asteroids: ReadAsteroids, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each hazardous asteroid's closest reported approach; the earliest wins a tie."""
-    closest = (
-        with_measures(usable_approaches(records))
-        .dropna(subset=DISTANCE)
-        .groupBy(ID)
-        .agg(F.min(F.struct(DISTANCE, INSTANT, "record_id", VELOCITY)).alias("closest"))
-        .select(ID, "closest.*")
-    )
+    """Keep each hazardous asteroid's closest reported approach; the earliest wins a tie.
+
+    The closest approach of every asteroid is remembered, hazardous or not. The list follows the
+    dimension's current flags and names whenever the stream starts or takes new rows.
+    """
+    minimums = Table(lake.spark, f"{lake.settings.silver}/closest_approaches", cluster_by=[ID])
+
+    def publish() -> None:
+        watched = minimums.read().select(ID, "closest.*").join(asteroids().where(HAZARDOUS), ID)
+        _bring_in_line(watchlist(lake), watched.select(ID, "name", INSTANT, DISTANCE, VELOCITY))
 
-    def merge(changed: DataFrame) -> None:
-        watched = changed.join(asteroids().where(HAZARDOUS), ID)
-        rows = watched.select(ID, "name", INSTANT, DISTANCE, VELOCITY)
-        replace_matching(watchlist(lake), rows, SAME_ASTEROID)
+    def merge(rows: DataFrame) -> None:
+        closest = F.min(F.struct(DISTANCE, INSTANT, "record_id", VELOCITY)).alias("closest")
+        is_closer = "src.closest < tgt.closest"
+        upsert(minimums, rows.groupBy(ID).agg(closest), SAME_ASTEROID, only_if=is_closer)
+        publish()
 
-    return start_merging(lake, "watchlist", closest, merge, every)
+    if minimums.exists():
+        publish()
+    approaches = with_measures(usable_approaches(records)).dropna(subset=DISTANCE)
+    return start_merging(lake, "closest_approaches", approaches, merge, every)
 
 
 def start_lookup_match(
@@ -64,22 +72,34 @@ def start_lookup_match(
     A join of the two streams would hold every row of both and pair each mention with each lookup.
     Their union is aggregated instead, and a key is published once it has both times.
     """
+    earliest = Table(lake.spark, f"{lake.settings.silver}/first_mentions", partition_by=[BATCH])
     announced = usable_approaches(feed_approaches(decode_feed(feed_responses)))
     described = good_descriptions(lookup_descriptions(decode_lookups(lookup_responses)))
     events = announced.select(BATCH, ID, F.col("fetched_at").alias("announced_at")).unionByName(
         described.select(BATCH, ID, F.col("fetched_at").alias("described_at")),
         allowMissingColumns=True,
     )
-    earliest = events.groupBy(BATCH, ID).agg(
-        F.min("announced_at").alias("announced_at"), F.min("described_at").alias("described_at")
-    )
 
-    def merge(changed: DataFrame) -> None:
-        wait = millis_between("announced_at", "described_at")
-        ready = changed.dropna().withColumn("wait_ms", wait)
-        replace_matching(lookup_waits(lake), ready, SAME_ASTEROID_AND_BATCH)
+    def least(rows: DataFrame) -> DataFrame:
+        times = (F.min(name).alias(name) for name in ("announced_at", "described_at"))
+        return rows.groupBy(BATCH, ID).agg(*times)
+
+    def merge(rows: DataFrame) -> None:
+        with ExitStack() as stack:
+            times = stack.enter_context(staged(least(rows)))
+            if earliest.exists():
+                stored = earliest.read().where(partitions_of(times, [BATCH]))
+                known = stored.join(times, [BATCH, ID], "left_semi")
+                times = stack.enter_context(staged(least(times.unionByName(known))))
+            wait = millis_between("announced_at", "described_at")
+            ready = times.dropna().withColumn("wait_ms", wait)
+            concurrently(
+                lake.spark,
+                lambda: upsert(earliest, times, SAME_ASTEROID_AND_BATCH),
+                lambda: upsert(lookup_waits(lake), ready, SAME_ASTEROID_AND_BATCH),
+            )
 
-    return start_merging(lake, "lookup_match", earliest, merge, every)
+    return start_merging(lake, "first_mentions", events, merge, every)
 
 
 def stream_hazard_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +118,14 @@ def stream_feed_lookup_match(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = stream_extract(spark, data_dir, "lookup_responses")
     start_lookup_match(lake, feed, lookups).awaitTermination()
     return lookup_waits(lake).read()
+
+
+def _bring_in_line(table: Table, rows: DataFrame) -> None:
+    """Make a table of one row per asteroid equal `rows`, rewriting only the files that differ."""
+    if not table.exists():
+        table.append(rows)
+        return
+    either = rows.unionByName(table.read()).groupBy(*rows.columns).count()
+    with staged(either.where("count = 1").select(ID)) as changed:
+        if not changed.isEmpty():
+            replace_keys(table, changed, rows.join(changed, ID, "left_semi"), SAME_ASTEROID)

@@ -5,8 +5,9 @@ All of it is made up for the tests, including the tokens and the deliberately br
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
+from perigee.sources.recording import RECORDED_ON, RECORDED_URL
 from tests.builders import approach, description, entry, response
 
 BATCHES = [date(2024, 12, 23) + timedelta(days=days) for days in (0, 7, 14, 17, 21, 35)]
@@ -51,11 +52,17 @@ FLAGS = [True, True, False, None]
 ERROR_BODY = '{"error":{"code":1}}'
 BROKEN_BODIES = [None, "", " ", "[]", "[{}]", "null", "7", '"x"', "{}", "<html>", ERROR_BODY]
 TABLE_NAMES = ["close_approach_data"] * 3 + ["Close_Approach_Data", "other"]
+ORBITS = [
+    *({"family": {"code": code}, "uncertainty": 4} for code in (" F1", "", 7, {"a": "b"}, None)),
+    *({"family": ["F1"], "uncertainty": value} for value in (" 07 ", 7.0, -7, "x", True, 10**18)),
+    *("text", [], None, {"deep": [[[[[{"deeper": [[[[[None, 1]]]]], "none": {}}]]]]]}),
+]
+SECTORS = [2, 10]
 STATUSES = [200] * 12 + [429, 500, None]
 
 
 class OddRows:
-    """Draws the seven extracts from one seed."""
+    """Draws all extracts from one seed."""
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
@@ -75,7 +82,51 @@ class OddRows:
             rows += self._random.choices(rows, k=len(rows) // 5)
             self._random.shuffle(rows)
         known = self._random.sample(sorted({*IDS, 5, 6}), 6)
-        return tables | {"stored_asteroids": [self._stored_asteroid(number) for number in known]}
+        return tables | {
+            "stored_asteroids": [self._stored_asteroid(number) for number in known],
+            "sky_sectors": [{"sector_id": sector} for sector in SECTORS],
+            "http_exchanges": self._exchanges(),
+        }
+
+    def _exchanges(self) -> list[dict]:
+        """Chains and lookups that fail now and then, for a day or for good."""
+        replies = []
+        for sector in SECTORS:
+            for start in (date(2024, 12, 16) + timedelta(weeks=week) for week in range(8)):
+                window = f"start_date={start}&end_date={start + timedelta(days=7)}"
+                replies += self._chain(f"feed?{window}&sector={sector}", self._feed_page)
+            replies += self._chain(f"neo/browse?size=20&sector={sector}", self._catalogue_page)
+        for number in set(IDS):
+            body = self._description([str(number)] * 5 + ["7"])
+            replies += self._replies(f"{RECORDED_URL}/neo/{number}", body, None)
+        numbered = [reply | {"exchange_id": number} for number, reply in enumerate(replies)]
+        return numbered[::-1] + numbered[::3]
+
+    def _feed_page(self) -> dict:
+        entries = self._some(self._entry, 3)
+        return {"near_earth_objects": self._pick([entries, {FEED_DATES[0]: entries}])}
+
+    def _catalogue_page(self) -> dict:
+        return {"objects": self._some(lambda: self._description([*ID_TEXTS, 7]), 9)}
+
+    def _chain(self, resource: str, draw_page) -> list[dict]:
+        paging = self._pick(["&page=", "&page=", "&page=", "&after=a%2Fb+"])
+        first = f"{RECORDED_URL}/{resource}"
+        urls = [first, *(f"{first}{paging}{n}" for n in range(self._random.randint(0, 2)))]
+        replies = []
+        for url, following in zip(urls, [*urls[1:], self._pick([None, first, urls[-1]])]):
+            link = following and f'<{first}>; rel="prev", <{following}>; rel="next"'
+            replies += self._replies(url, draw_page(), link)
+        return replies
+
+    def _replies(self, url: str, document: dict, link: str | None) -> list[dict]:
+        first, second = ({"answered_at": datetime.combine(day, time(9))} for day in RECORDED_ON)
+        good = {"url": url, "status": 200, "link": link, "body": json.dumps(document)} | first
+        busy = good | {"status": self._pick([None, 429, 599]), "retry_after": "999999999"}
+        cut = good | {"body": good["body"][:-1]}
+        lasting = [[busy] * 5 + [good, good | second], [cut, good, busy | second, good | second]]
+        passing = [[good], [busy] * 4 + [good], [good, good | second | {"link": None}]]
+        return self._pick(passing * 12 + lasting * 2 + [[cut]])
 
     def _some(self, draw, most: int) -> list:
         return [draw() for _ in range(self._random.randint(0, most))]
@@ -119,6 +170,7 @@ class OddRows:
     def _lookup_response(self, number: int) -> dict:
         extras = [{}, {"Name": 1}, {"a": {"b": [[1, "1"], [], [None, {"c": True}]]}}, {"a.b": {}}]
         document = self._description([*ID_TEXTS, 7]) | self._pick(extras)
+        document |= {"orbit": ORBITS[number % len(ORBITS)]}
         return self._response(number, document) | {"requested_id": self._pick(ID_TEXTS[:-1])}
 
     def _approach_record(self, number: int) -> dict:

@@ -5,7 +5,8 @@ import json
 import ssl
 import urllib.error
 import urllib.request
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from email.message import Message
 from urllib.parse import urlsplit
 
@@ -13,12 +14,22 @@ import pytest
 
 from perigee.config import Settings
 from perigee.plans import runs
+from perigee.plans.catalogue import load_catalogue
 from perigee.plans.extraction import fetch_due
 from perigee.plans.lake import Lake
+from perigee.plans.rollback import roll_back
 from perigee.session import local_frame
-from perigee.sources.client import Client, Reply, Service, https_transport
+from perigee.sources.client import (
+    Client,
+    Endpoint,
+    Reply,
+    Service,
+    WaitTooLongError,
+    https_transport,
+)
 from perigee.sources.extracts import read_extract
-from perigee.sources.fetch import fetch_lookups
+from perigee.sources.fetch import Fetcher
+from perigee.sources.fields import BodyFormat
 from tests.builders import TOKEN, approach, description, entry, feed_body
 from tests.compare import assert_rows, rows_of
 
@@ -36,6 +47,21 @@ def scripted(*replies: Reply, token: str = TOKEN, **options) -> tuple[Client, li
     return Client(Service(URL, connect=lambda: get, **options), token), asked
 
 
+def serving(replies: dict[str, Reply], **options) -> Service:
+    """A service with fixed replies to resources below `URL`. Any other request fails the test."""
+    signed = {f"{URL}/{r}{'&' if '?' in r else '?'}api_key={TOKEN}": r for r in replies}
+
+    def get(url: str) -> Reply:
+        return replies[signed[url]]
+
+    return Service(URL, connections=2, attempts=1, connect=lambda: get, **options)
+
+
+def page(document: dict, following: str | None = None) -> Reply:
+    link = following and f'<{URL}/{following}>; rel="next"'
+    return Reply(200, body=json.dumps(document), link=link)
+
+
 @pytest.fixture
 def waits(monkeypatch) -> list[float]:
     waits = []
@@ -43,33 +69,55 @@ def waits(monkeypatch) -> list[float]:
     return waits
 
 
-def test_waits_grow_and_respect_the_time_that_the_service_asks_for(waits):
-    client, _ = scripted(Reply(None), Reply(503), Reply(429, retry_after=60), Reply(200, body="ok"))
-    assert [(answer.status, answer.body) for answer in client.pages("neo/1")] == [(200, "ok")]
-    assert 1 <= waits[0] <= 1.5 and 2 <= waits[1] <= 3 and waits[2] == 60
+@pytest.mark.parametrize("asked", ["3600", "Mon, 03 Feb 2025 10:30:00 GMT"])
+def test_waits_grow_and_last_as_long_as_the_service_asks(waits, asked):
+    throttled = Reply(429, retry_after=asked, answered_at=datetime(2025, 2, 3, 9, 30))
+    client, _ = scripted(Reply(None), Reply(599, retry_after="soon"), throttled, Reply(200))
+    assert client.fetch(f"{URL}/neo/1").status == 200
+    assert 1 <= waits[0] <= 1.5 and 2 <= waits[1] <= 3 and waits[2] == 3600
+
+
+def test_a_wait_beyond_the_limit_fails_the_run_instead_of_being_cut_short(waits):
+    client, _ = scripted(Reply(429, retry_after="61"), Reply(200), max_wait_seconds=60)
+    with pytest.raises(WaitTooLongError):
+        client.fetch(f"{URL}/neo/1")
 
 
 def test_a_lasting_failure_becomes_an_answer_and_a_refusal_is_not_retried(waits):
     client, asked = scripted(Reply(429), Reply(429), Reply(404), attempts=2)
-    assert [answer.status for name in "ab" for answer in client.pages(name)] == [429, 404]
+    assert [client.fetch(f"{URL}/{name}").status for name in "ab"] == [429, 404]
     assert len(asked) == 3
 
 
 def test_the_token_is_sent_but_never_kept():
     client, asked = scripted(Reply(403, body="a+b/c, sent as a%2Bb%2Fc, is wrong"), token="a+b/c")
-    (answer,) = client.pages("feed?start_date=2024-01-01")
+    answer = client.fetch(f"{URL}/feed?start_date=2024-01-01")
     assert asked == [f"{URL}/feed?start_date=2024-01-01&api_key=a%2Bb%2Fc"]
     assert answer.request_url == f"{URL}/feed?start_date=2024-01-01&api_key=***"
     assert answer.body == "***, sent as ***, is wrong"
 
 
 @pytest.mark.parametrize(
-    "last_link", [None, "?page=2", "https://other.invalid/", "http://service.invalid/"]
+    ("last_link", "is_whole"),
+    [
+        ("?page=2", True),
+        (f"feed?api_key={TOKEN}", True),
+        ("https://other.invalid/", False),
+        ("http://service.invalid/", False),
+    ],
 )
-def test_pages_are_followed_but_not_in_circles_or_to_other_origins(last_link):
-    client, asked = scripted(Reply(200, next_url="?page=2"), Reply(200, next_url=last_link))
-    assert len(list(client.pages("feed"))) == 2
-    assert asked[1] == f"{URL}/feed?page=2&api_key={TOKEN}"
+def test_pages_are_followed_but_not_in_circles_or_to_other_origins(last_link, is_whole):
+    links = (f'<{link}>; rel="next"' for link in ("?page=2", last_link))
+    client, asked = scripted(*(Reply(200, body='{"items": []}', link=link) for link in links))
+    *_, last = client.pages(f"{URL}/feed", "items")
+    assert asked[1:] == [f"{URL}/feed?page=2&api_key={TOKEN}"]
+    assert (last.resume_at is None) == is_whole
+
+
+@pytest.mark.parametrize("body", [None, '{"items": [', '{"items": null}', '{"items": NaN}', "[]"])
+def test_the_link_of_a_bad_page_is_not_followed(body):
+    client, _ = scripted(Reply(200, body=body, link='<?page=2>; rel="next"'))
+    assert [page[1:] for page in client.pages(f"{URL}/feed", "items")] == [(False, f"{URL}/feed")]
 
 
 def test_the_real_transport_verifies_tls_and_turns_errors_into_replies(monkeypatch):
@@ -83,7 +131,7 @@ def test_the_real_transport_verifies_tls_and_turns_errors_into_replies(monkeypat
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     get = https_transport()
-    assert [get(URL), get(URL)] == [Reply(429, None, "slow", 7.0, "?page=3"), Reply(None)]
+    assert [get(URL), get(URL)] == [Reply(429, None, "slow", "7", headers["Link"]), Reply(None)]
 
 
 def test_a_service_needs_https_and_a_token(monkeypatch):
@@ -94,7 +142,8 @@ def test_a_service_needs_https_and_a_token(monkeypatch):
         Service(URL).token()
 
 
-def test_each_id_is_requested_once_over_a_bounded_number_of_connections(spark, tmp_path):
+def test_each_id_is_requested_once_over_few_connections(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("PERIGEE_API_KEY", TOKEN)
     connections, requests = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
     def get(url: str) -> Reply:
@@ -108,8 +157,8 @@ def test_each_id_is_requested_once_over_a_bounded_number_of_connections(spark, t
     first, second = date(2024, 1, 1), date(2024, 1, 8)
     rows = [(1, first), (1, first), (1, second), (2, first), (3, second)]
     wanted = local_frame(spark, rows, "neo_reference_id bigint, extraction_date date")
-    service = Service(URL, connections=2, connect=connect)
-    landed = fetch_lookups(wanted, service, TOKEN, str(tmp_path))
+    fetcher = Fetcher(spark, Service(URL, connections=2, connect=connect), str(tmp_path), second)
+    landed = fetcher.lookups(wanted)
     assert_rows(
         landed.select("requested_id", "extraction_date", "status"),
         [("1", first, 200), ("1", second, 200), ("2", first, 200), ("3", second, 404)],
@@ -117,7 +166,7 @@ def test_each_id_is_requested_once_over_a_bounded_number_of_connections(spark, t
     assert requests.value == 3 and connections.value <= 2
 
     ids = rows_of(landed.select("response_id"))
-    later_ids = rows_of(fetch_lookups(wanted, service, TOKEN, str(tmp_path)).select("response_id"))
+    later_ids = rows_of(fetcher.lookups(wanted).select("response_id"))
     assert len(set(ids)) == 4 and max(ids) < min(later_ids)
 
 
@@ -160,8 +209,56 @@ def test_a_second_fetch_asks_only_for_what_failed(spark, tmp_path, monkeypatch):
     first, second = date(2024, 1, 1), date(2024, 1, 8)
     landing, service = str(tmp_path / "landing"), Service(URL, connections=1, connect=lambda: get)
     lake = Lake(spark, Settings.under(str(tmp_path), landing, first, service=service))
-    fetch_due(lake, first, second)
-    fetch_due(lake, first, second)
+    fetch_due(lake, [first, second])
+    fetch_due(lake, [first, second])
     feeds, lookups = lake.landed("feed_responses"), lake.landed("lookup_responses")
     assert_rows(feeds.groupBy("extraction_date").count(), [(first, 1), (second, 2)])
     assert_rows(lookups.groupBy("requested_id").count(), [("7", 1), ("8", 2)])
+
+
+def test_a_window_with_a_failed_page_holds_the_cursor_until_a_run_finishes_it(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setenv("PERIGEE_API_KEY", TOKEN)
+    start, first = date(2024, 1, 1), "feed?start_date=2024-01-01&end_date=2024-01-08"
+    one, two, three = (feed_body(entry("7", approach(f"2024-01-0{n} 10:00"))) for n in (1, 2, 3))
+
+    def lake(replies: dict[str, Reply]) -> Lake:
+        service, landing = serving(replies, pages_per_step=1), str(tmp_path / "landing")
+        return Lake(spark, Settings.under(str(tmp_path), landing, start, service=service))
+
+    broken = lake({first: page(one, "feed?page=2"), "feed?page=2": Reply(503)})
+    for load in (runs.load_next_window, runs.backfill):
+        assert [(a.status, a.pages) for a in load(broken)] == [("failed", 1)]
+    assert broken.position().cursor == start and broken.silver_approaches.read().isEmpty()
+    assert_rows(broken.quarantine.read().select("source", "status"), [("feed", 503)])
+
+    rest = {"feed?page=2": page(two, "feed?page=3"), "feed?page=3": page(three, first)}
+    mended = lake(rest | {"neo/7": page(description("7"))})
+    attempts = runs.load_next_window(mended)
+    assert [(a.status, a.pages, a.inserted) for a in attempts] == [("completed", 3, 3)]
+    assert mended.position().cursor == date(2024, 1, 8) and mended.mart.read().count() == 3
+
+    revised = lake({first: page(two), "neo/7": page(description("7"))})
+    roll_back(revised, start)
+    assert [(a.pages, a.inserted) for a in runs.load_next_window(revised)] == [(1, 1)]
+
+
+def test_the_catalogue_is_fetched_as_configured_and_reports_broken_chains(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setenv("PERIGEE_API_KEY", TOKEN)
+    spark.range(9, 11).toDF("sector_id").write.parquet(str(tmp_path / "sectors"))
+    replies = {
+        "all?kind=a+b&sector=9": page({"rocks": [description(1, "old"), description("x")]}, "more"),
+        "more": Reply(500),
+        "all?kind=a+b&sector=10": page({"rocks": [description(1, "new"), description(2, "two")]}),
+    }
+    endpoint, sectors = Endpoint("all", {"kind": "a b"}), str(tmp_path / "sectors")
+    settings = Settings.under(str(tmp_path), str(tmp_path / "landing"), date(2024, 1, 1))
+    service = serving(replies, catalogue=endpoint, sectors=sectors)
+    bodies = BodyFormat(catalogue_envelope="rocks")
+    lake = Lake(spark, replace(settings, service=service, bodies=bodies))
+    assert_rows(load_catalogue(lake), [(9, 1, f"{URL}/more")])
+    assert_rows(lake.silver_asteroids.read().select("name"), [("new",), ("two",)])
+    assert_rows(lake.quarantine.read().select("reason"), [("bad_status",), ("unreadable_id",)])

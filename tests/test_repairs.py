@@ -50,6 +50,19 @@ def test_a_refresh_equals_a_rebuild_but_spares_the_files_of_unchanged_asteroids(
     assert_rows(lake.mart.read(), refreshed)
 
 
+def test_a_refresh_keeps_the_counts_of_a_mart_that_was_loaded_batch_by_batch(spark, lake):
+    later = [(number, 4.0, 4.0, datetime(2024, 2, 2, 18), date(2024, 1, 8)) for number in (1, 3)]
+    facts = lake.silver_approaches
+    facts.append(silver.with_calendar(local_frame(spark, later, SCHEMAS["stored_approaches"])))
+    gold.load_batches(lake, facts.read(), lake.silver_asteroids.read())
+    upsert(lake.silver_asteroids, asteroids(spark, {2: "new", 3: "late"}), SAME_ASTEROID)
+    gold.refresh_outdated(lake)
+    assert_rows(
+        lake.mart.read().where("month = 2").select("name", "count_per_date"),
+        [("new", 3), ("new", 3), ("late", 3), (None, 2)],
+    )
+
+
 def test_an_asteroid_is_outdated_if_only_some_of_its_rows_are(spark):
     rows = [(1, "old"), (1, "new"), (2, "same"), (2, "same")]
     mart = local_frame(spark, rows, "neo_reference_id bigint, name string")

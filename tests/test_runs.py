@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from perigee.config import Settings
-from perigee.plans import bronze, runs, silver
+from perigee.config import Settings, load_settings
+from perigee.operators.conform import ColumnError
+from perigee.plans import bronze, rollback, runs, silver
 from perigee.plans.lake import Lake
 from perigee.plans.recovery import LoadStopped, stop_after
+from perigee.plans.reload import reload_windows
 from perigee.sources.responses import read_feed, read_lookups
 from perigee.sources.table import TableExistsError
 from tests.builders import TOKEN, approach, description, entry, feed_body, land, response
@@ -194,3 +196,98 @@ def test_repeating_an_old_batch_leaves_the_bronze_dimension_current(
         feed, lookups = read_feed(spark, landing), read_lookups(spark, landing)
         bronze.load_asteroids(lake, feed.where(in_batch), lookups.where(in_batch), [batch])
     assert_rows(lake.bronze_asteroids.read(), rows_of(week_by_week.bronze_asteroids.read()))
+
+
+def own_lake(spark, folder: Path, feed=FEED, lookups=LOOKUPS, **options) -> Lake:
+    """A lake with a landing folder of its own, to which a test may add."""
+    landing = land(folder / "landing", feed_responses=feed, lookup_responses=lookups)
+    return Lake(spark, Settings.under(str(folder), landing, FIRST, **options))
+
+
+@pytest.mark.parametrize(("stopped", "retried"), [(1, 1), (26, 26), (26, 1)])
+def test_a_lookup_that_lands_before_a_retry_counts_for_any_size_of_pass(
+    spark, tmp_path, stopped, retried
+):
+    again = feed_body(entry("1005", approach("2024-10-02 08:00")))
+    feed = [*FEED, response(3, FIRST, feed_body(entry("1005", approach("2024-09-24 07:00"))))]
+    lake = own_lake(spark, tmp_path, [*feed, response(4, SECOND, again)], windows_per_pass=stopped)
+    with pytest.raises(LoadStopped):
+        runs.backfill(lake, after_stage=stop_after("silver"))
+    land(lake.settings.landing, lookup_responses=[response(7, FIRST, description("1005", "Late"))])
+    runs.backfill(Lake(spark, replace(lake.settings, windows_per_pass=retried)))
+    assert_rows(
+        lake.mart.read().select("name", "approaches_to_earth"),
+        [("Alpha", 2), ("Beta", 1), ("Alpha", 3), ("Late", 1), ("Late", 1)],
+    )
+
+
+def test_a_skipped_window_is_reloaded_without_older_descriptions_or_a_moved_cursor(spark, tmp_path):
+    lake = own_lake(spark, tmp_path, FEED[1:])
+    runs.backfill(lake)
+    land(lake.settings.landing, feed_responses=FEED[:1])
+    attempts = reload_windows(lake, FIRST, FIRST)
+    assert [(a.status, a.inserted, a.new_asteroids) for a in attempts] == [("completed", 1, 1)]
+    assert lake.position().cursor == THIRD
+    described = lake.silver_asteroids.read().select("name", "approaches_to_earth")
+    assert_rows(described, [("Alpha", 3), ("Beta", 1), ("Gamma", 1)])
+    assert_rows(lake.mart.read().groupBy("name").count(), [("Alpha", 2), ("Gamma", 1)])
+
+    reloaded = contents(lake)
+    reload_windows(lake, FIRST, FIRST)
+    assert contents(lake) == reloaded
+
+
+def test_reloading_ahead_of_the_cursor_skips_no_window(lake):
+    assert [attempt.status for attempt in reload_windows(lake, SECOND, THIRD)] == ["loaded_ahead"]
+    assert lake.position().cursor == FIRST
+
+
+def test_a_rollback_outlives_a_stop_and_lets_the_batch_come_again(lake, week_by_week, monkeypatch):
+    def facts() -> list[list[tuple]]:
+        return contents(lake)[::2]
+
+    def stop(*arguments) -> None:
+        raise LoadStopped
+
+    runs.load_next_window(lake)
+    first_alone = facts()
+    runs.load_next_window(lake)
+    untouched = {file for file in lake.mart.read().inputFiles() if "/month=9/" in file}
+    with monkeypatch.context() as patch, pytest.raises(LoadStopped):
+        patch.setattr(rollback, "remove_where", stop)
+        rollback.roll_back(lake, SECOND)
+    for _ in range(2):
+        assert rollback.roll_back(lake, SECOND) == SECOND and facts() == first_alone
+    assert set(lake.mart.read().inputFiles()) == untouched
+
+    runs.backfill(lake)
+    assert contents(lake) == contents(week_by_week) and lake.position().cursor == THIRD
+
+
+def test_more_leaves_reach_silver_by_editing_only_settings_and_manifest(spark, tmp_path):
+    fast = approach("2024-10-03 01:00") | {"relative_velocity": {"miles_per_hour": "12.5"}}
+    wider = description("1001") | {"orbit": {"family": {"code": "F1"}}}
+    feed = [FEED[0], response(2, SECOND, {"rocks": [entry("1001", fast)]})]
+    lake = own_lake(spark, tmp_path, feed, [*LOOKUPS[:2], response(3, SECOND, wider)])
+    runs.load_next_window(lake)
+
+    folders = ("landing", "bronze", "silver", "gold", "control")
+    (tmp_path / "settings.toml").write_text(f"""
+        folders = {{ {", ".join(f'{name} = "{tmp_path}/{name}"' for name in folders)} }}
+        load.manifest = "{tmp_path}/manifest.toml"
+        [bodies]
+        feed_envelope = "rocks"
+        approach_fields = {{ "relative_velocity.miles_per_hour" = "double" }}
+        asteroid_fields = {{ "orbit.family.code" = "string" }}""")
+
+    def load_with(speed: str) -> None:
+        (tmp_path / "manifest.toml").write_text(f"""
+            close_approach_data.more_columns = [{{ {speed} }}]
+            asteroid_data.more_columns = [{{ name = "orbit.family.code" }}]""")
+        runs.load_next_window(Lake(spark, load_settings(str(tmp_path / "settings.toml"))))
+
+    with pytest.raises(ColumnError, match="relative_velocity"):
+        load_with('name = "relative_velocity.miles_per_hour"')
+    load_with('name = "relative_velocity.miles_per_hour", rename = "mph"')
+    assert_rows(lake.silver_approaches.read().select("mph"), [(None,)] * 3 + [(12.5,)])
+    assert_rows(lake.silver_asteroids.read().select("code"), [(None,), ("F1",)])

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from perigee.config import Settings
 from perigee.equivalents import equivalent_sql
-from perigee.plans import gold
+from perigee.plans import gold, quarantine
 from perigee.plans.lake import Lake
 from perigee.plans.silver import adopt_asteroids
 from perigee.sources.extracts import EXTRACTED_ON, SCHEMAS, extract_path, stream_extract
@@ -17,7 +18,7 @@ from perigee.sources.table import Table
 from perigee.streaming import counts, loads, watches
 from perigee.streaming.catalogue import DIMENSION, NEED_ORDER, STREAMS, start_stream
 from tests.builders import as_arrow, land
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_rows import BATCHES, OddRows
 
 # For each stream: the job whose SQL states its final table, and how to read that table.
@@ -127,3 +128,50 @@ def test_a_micro_batch_that_fails_between_silver_and_gold_is_finished_on_restart
     forgetful = Lake(spark, replace(lake.settings, control=str(tmp_path / "new-control")))
     start_stream(forgetful, "mart_feed").awaitTermination()
     assert_final(lake, "mart_feed", everything)
+
+
+def test_a_backlog_commits_in_passes_and_a_restart_repeats_only_the_broken_one(
+    spark, tables, everything, tmp_path, monkeypatch
+):
+    lake = Lake(spark, replace(new_lake(spark, tmp_path, everything).settings, windows_per_pass=2))
+    land(lake.settings.landing, approach_records=tables["approach_records"])
+    passes, load_batches = [], gold.load_batches
+
+    def fail_once(lake, facts, asteroids, batches, weeks) -> None:
+        passes.append(batches)
+        if len(passes) == 2:
+            raise RuntimeError("planned failure")
+        load_batches(lake, facts, asteroids, batches, weeks)
+
+    monkeypatch.setattr(gold, "load_batches", fail_once)
+    with pytest.raises(StreamingQueryException, match="planned"):
+        start_stream(lake, "mart_feed").awaitTermination()
+    start_stream(lake, "mart_feed").awaitTermination()
+    assert passes == [BATCHES[:2], BATCHES[2:4], BATCHES[2:4], BATCHES[4:]]
+    assert_final(lake, "mart_feed", everything)
+
+
+def test_streams_side_by_side_keep_all_their_quarantine_rows_and_no_state(
+    spark, everything, tmp_path
+):
+    lake = Lake(spark, Settings.under(str(tmp_path), everything, EXTRACTED_ON))
+    names = ("approach_ingest", "asteroid_upsert", "lookup_match")
+    for query in [start_stream(lake, name) for name in names]:
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    expected = quarantine.response_quarantine(spark, everything).select("source", "response_id")
+    responses = lake.quarantine.read().where("item = ''").select("source", "delivery_id")
+    assert_rows(responses, rows_of(expected))
+
+
+def test_the_watchlist_follows_a_flag_in_both_directions(spark, tables, everything, tmp_path):
+    lake = new_lake(spark, tmp_path, everything)
+    deliver(lake, "approach_records", tables["approach_records"])
+    template = lake.silver_asteroids.read().limit(1).toArrow()
+    for flagged in (7, 3):
+        ids = F.explode(F.lit([3, 7]).cast("array<bigint>"))
+        asteroids = spark.createDataFrame(template).withColumn("neo_reference_id", ids)
+        flag = F.col("neo_reference_id") == flagged
+        lake.silver_asteroids.save(asteroids.withColumn("is_potentially_hazardous_asteroid", flag))
+        start_stream(lake, "watchlist").awaitTermination()
+        assert_rows(watches.watchlist(lake).read().select("neo_reference_id"), [(flagged,)])
