@@ -28,13 +28,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def extracts() -> str:
     """A folder of realistic extracts with some sixteen thousand stored facts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_extracts() -> str:
     """The same at a tenth of the size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture
@@ -50,3 +50,9 @@ def session_conf(spark: SparkSession) -> Iterator:
     yield change
     for key, value in previous.items():
         spark.conf.set(key, value)
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of test data")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -136,4 +136,10 @@ def test_audits_and_reports_use_no_cross_join_and_no_row_wise_python(spark, smal
     for name, job in find_jobs().items():
         if job.__module__.split(".")[1] in ("audits", "reports"):
             plan = plan_of(job(spark, small_extracts))
-            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), name
+            assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan), name
+
+
+@pytest.mark.parametrize("null_key", [0, 7], ids=["heavy", "light"])
+def test_null_keys_are_kept_beside_heavy_ones(skewed, null_key):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(null_key)))
+    assert by_key_weight(rows, "key", light=lambda df: df, heavy=lambda df: df).count() == 300_000
