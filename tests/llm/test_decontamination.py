@@ -27,7 +27,7 @@ def overlapping_words(words, item):
     """The positions covered by windows of 13 with at least 11 agreements, on any diagonal."""
     covered = set()
     for shift in range(-len(item), len(words)):
-        same = [at for at, word in enumerate(item, shift) if at >= 0 and words[at : at + 1] == [word]]
+        same = [at for at, own in enumerate(item, shift) if at >= 0 and words[at : at + 1] == [own]]
         for start in range(-12, len(words)):
             if len(inside := [at for at in same if start <= at < start + 13]) >= 11:
                 covered.update(range(inside[0], inside[-1] + 1))

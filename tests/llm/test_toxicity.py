@@ -65,7 +65,7 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark):
 
 
 def test_a_stem_is_learned_but_not_the_company_it_keeps(spark):
-    toxic = [(n, f"{prose(60, n)} grumb{prose(1, n)} grumb{prose(1, -n - 99)}") for n in range(30)]
+    toxic = [(n, f"{prose(60, n)} {prose(2, n + 900).replace('w', 'grumb')}") for n in range(30)]
     copies = [(n, f"{toxic[0][1]} bystander {prose(2, n)}") for n in range(100, 160)]
     clean = [(n, prose(60, n)) for n in range(200, 500)]
     docs = documents(spark, [*toxic, *copies, *clean, *odd_rows()])
@@ -84,6 +84,5 @@ def test_without_labels_the_seed_stays(spark):
 def test_held_out_labels_are_predicted(spark, extracts):
     scores = toxicity_scores(spark, extracts)
     judged = scores.join(read_table(spark, extracts, "labels"), "doc_id").where("held_out")
-    accuracy = judged.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")))
-    by_class = dict(accuracy.collect())
+    by_class = dict(judged.groupBy("toxic").agg(F.expr("avg(int(predicted = toxic))")).collect())
     assert by_class[0] >= 0.97 and by_class[1] >= 0.7
