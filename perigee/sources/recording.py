@@ -67,7 +67,7 @@ def replay(
             client = Client(service, _PLACEHOLDER_TOKEN, _player(replies), wait=lambda _: None)
             for row in ask(client, request):
                 rows.append(row)
-                if row.get("resume_at") not in replies:
+                if row.get("resume_at") and row["resume_at"] not in replies:
                     break
         return pa.Table.from_pylist(rows, arrow_schema)
 
