@@ -4,7 +4,7 @@ Exploding a corpus and regrouping it shuffles several times its size, and sends
 to the same task. Here documents are gathered into blocks where they lie. A block keeps a
 dictionary of its distinct keys and a compressed code for each position:
 
-1. `write_blocks` stores the blocks, with each dictionary already dealt into hash buckets.
+1. `cut_blocks` makes the blocks, with each dictionary already dealt into hash buckets.
 2. `KeyBlocks.look_up` brings each bucket together, so that one task sees a key, and sees it once.
 3. The values go back to their blocks, where the codes put them in position.
 
@@ -14,6 +14,7 @@ A key travels once per block however often it occurs, so frequent keys cause no
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.llm.batches import Batches, from_binary, map_shards, offsets_of, sliced, to_binary
@@ -36,9 +37,8 @@ _MAX_TASKS = 2**31 - 1
 # Besides a row for each bucket, a block has one that names the bucket of each code, and one with
 # the codes of each part. They are numbered so that they sort before and after the buckets.
 _DIRECTORY, _CODES = -1, 2**31 - 1
-_STORED = "block bigint, bucket int, doc_ids array<bigint>, payload array<binary>"
-_MESSAGES = "block bigint, bucket int, payload array<binary>"
-_STORED_SCHEMA = pa.schema(
+_SCHEMA = "block bigint, bucket int, doc_ids array<bigint>, payload array<binary>"
+_ARROW_SCHEMA = pa.schema(
     {
         "block": pa.int64(),
         "bucket": pa.int32(),
@@ -46,7 +46,6 @@ _STORED_SCHEMA = pa.schema(
         "payload": pa.list_(pa.binary()),
     }
 )
-_MESSAGE_SCHEMA = _STORED_SCHEMA.remove(_STORED_SCHEMA.get_field_index("doc_ids"))
 
 Split = Callable[[pa.Array], tuple[pa.BinaryArray, np.ndarray]]
 BucketOf = Callable[[pa.BinaryArray, int], np.ndarray]
@@ -70,10 +69,17 @@ class Joined(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyBlocks:
-    """A corpus stored as dictionary-coded blocks."""
+    """A corpus as dictionary-coded blocks."""
 
     rows: DataFrame
     buckets: int
+    is_stored: bool = False
+
+    def stored(self) -> "KeyBlocks":
+        """The same blocks, written to the shared folder so that they are made only once."""
+        if self.is_stored:
+            return self
+        return KeyBlocks(materialised(self.rows, "blocks"), self.buckets, is_stored=True)
 
     def summarise(self, summary: Callable[[Bucket], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that `summary` makes of each bucket."""
@@ -98,22 +104,31 @@ class KeyBlocks:
         """
 
         def answer(batches: Batches) -> Batches:
+            first = next(batches)
+            batches = (batch.drop_columns("route") for batch in chain([first], batches))
+            if first["route"][0].as_py() < 0:
+                yield from (batch.cast(_ARROW_SCHEMA) for batch in batches)
+                return
             bucket, requests = _gather(batches)
             values = values_of(bucket)
             messages = [
                 {**address, "payload": _pack_strings(values.take(codes))}
                 for address, codes in requests
             ]
-            yield pa.RecordBatch.from_pylist(messages, _MESSAGE_SCHEMA)
+            yield pa.RecordBatch.from_pylist(messages, _ARROW_SCHEMA)
 
-        requests = self._requests()
+        # Codes that are not stored ride along with the requests, each block on a route of its own.
+        sent = self._requests() if self.is_stored else self.rows
         if side is not None:
             side = side.toDF("bucket", "side").select("bucket", F.array("side").alias("payload"))
-            requests = requests.unionByName(side, allowMissingColumns=True)
-        answers = map_shards(requests, "bucket", self.buckets, answer, _MESSAGES)
-        layouts = self.rows.where(F.col("bucket").isin(_DIRECTORY, _CODES))
+            sent = sent.unionByName(side, allowMissingColumns=True)
+        route = F.when(_is_request(), F.col("bucket")).otherwise(-1 - F.col("block"))
+        routed = sent.withColumn("route", route)
+        answers = map_shards(routed, "route", self.buckets, answer, _SCHEMA)
+        if self.is_stored:
+            answers = answers.unionByName(self.rows.where(~_is_request()))
         return map_shards(
-            layouts.unionByName(answers, allowMissingColumns=True),
+            answers,
             "block",
             self.buckets,
             lambda batches: map(finish, _put_in_position(batches)),
@@ -122,7 +137,7 @@ class KeyBlocks:
         )
 
     def _requests(self) -> DataFrame:
-        return self.rows.where(~F.col("bucket").isin(_DIRECTORY, _CODES)).drop("doc_ids")
+        return self.rows.where(_is_request())
 
 
 def buckets_for(text_bytes: int) -> int:
@@ -136,18 +151,18 @@ def hash_bucket(keys: pa.BinaryArray, buckets: int) -> np.ndarray:
     return hashes % np.uint64(buckets)
 
 
-def write_blocks(
+def cut_blocks(
     docs: DataFrame,
     split: Split,
     buckets: int,
     bucket_of: BucketOf = hash_bucket,
     block_keys: int = BLOCK_KEYS,
 ) -> KeyBlocks:
-    """Store `docs` (`doc_id`, a non-null `text` and a boolean `counted`) as blocks.
+    """Cut `docs` (`doc_id`, a non-null `text` and a boolean `counted`) into blocks.
 
-    `split` turns texts into all their keys in order, and the number of keys of each text. Which
-    documents share a block depends on how the input arrives, so the blocks go to the shared
-    folder: a task that runs again must find the same ones.
+    `split` turns texts into all their keys in order, and the number of keys of each text. A task
+    that runs again must make the same blocks. A scan of files does, as it repeats its order. The
+    blocks of any other input are stored at once.
     """
 
     def encode(batches: Batches) -> Batches:
@@ -155,7 +170,13 @@ def write_blocks(
         for number, parts in enumerate(_blocks(batches, split, block_keys)):
             yield from _encode_block(number * _MAX_TASKS + task, parts, buckets, bucket_of)
 
-    return KeyBlocks(materialised(docs.mapInArrow(encode, _STORED), "blocks"), buckets)
+    blocks = KeyBlocks(docs.mapInArrow(encode, _SCHEMA), buckets)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    return blocks if "FileScan" in plan and "Exchange" not in plan else blocks.stored()
+
+
+def _is_request() -> Column:
+    return ~F.col("bucket").isin(_DIRECTORY, _CODES)
 
 
 class _Part(NamedTuple):
@@ -185,7 +206,7 @@ def _blocks(batches: Batches, split: Split, block_keys: int) -> Iterator[list[_P
 
 def _encode_block(block: int, parts: Sequence[_Part], buckets: int, bucket_of: BucketOf) -> Batches:
     def stored(rows: Iterable[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"block": block, **row} for row in rows], _STORED_SCHEMA)
+        return pa.RecordBatch.from_pylist([{"block": block, **row} for row in rows], _ARROW_SCHEMA)
 
     keys, merged = _dictionary([part.keys for part in parts])
     translations = np.split(merged, offsets_of([len(part.keys) for part in parts])[1:-1])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.llm.batches import Batches, from_binary, map_shards, offsets_of, sliced, to_binary
-from perigee.llm.blocks import Bucket, Joined, buckets_for, write_blocks
+from perigee.llm.blocks import Bucket, Joined, buckets_for, cut_blocks
 from perigee.llm.bloom import LogFrequencyCode, scramble, shard_of
 from perigee.llm.corpus import text_bytes, text_or_empty
 from perigee.session import materialised
@@ -137,7 +137,7 @@ class LanguageModel:
             counts, _ = from_binary(joined.values, np.float64)
             return estimator.scores(joined.doc_ids, counts, joined.offsets // estimator.order)
 
-        blocks = write_blocks(texts.withColumn("counted", F.lit(False)), split, self.shards, owner)
+        blocks = cut_blocks(texts.withColumn("counted", F.lit(False)), split, self.shards, owner)
         return blocks.look_up(probe, finish, _SCORES, side=self.filter)
 
     def _broadcast(self) -> Broadcast:
@@ -199,7 +199,7 @@ def unigram_baseline(
     and `base_score`. Rows are treated as by `LanguageModel.score`; a null `is_training` is false.
     """
     texts = _texts(docs, id_column, text_column, is_training.eqNullSafe(True).alias("counted"))
-    blocks = write_blocks(texts, _token_strings, buckets_for(text_bytes(docs, text_column)))
+    blocks = cut_blocks(texts, _token_strings, buckets_for(text_bytes(docs, text_column))).stored()
 
     def totals(bucket: Bucket) -> pa.RecordBatch:
         seen = np.count_nonzero(bucket.counts)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from perigee.llm.batches import from_binary, offsets_of, to_binary
-from perigee.llm.blocks import BLOCK_KEYS, Bucket, Joined, buckets_for, write_blocks
+from perigee.llm.blocks import BLOCK_KEYS, Bucket, Joined, buckets_for, cut_blocks
 from perigee.llm.corpus import text_bytes, text_or_empty
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -54,7 +54,7 @@ def encode(
         F.lit(False).alias("counted"),
     )
     buckets = buckets_for(text_bytes(docs, text_column))
-    blocks = write_blocks(texts, model.chunks, buckets, block_keys=block_keys)
+    blocks = cut_blocks(texts, model.chunks, buckets, block_keys=block_keys)
 
     def finish(joined: Joined) -> pa.RecordBatch:
         batch = pa.record_batch({"doc_id": joined.doc_ids, "ids": model.concatenate(joined)})
