@@ -7,9 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+# A shuffle gets more tasks than this only if the session asks for as many partitions.
+_TASKS = 2000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -32,8 +36,8 @@ def map_shards(
 ) -> DataFrame:
     """Stream the rows of each value of the integer column `shard` through `work`, in `order`.
 
-    Shard `i` goes to task `i % shards`, so numbered shards spread evenly. No shard is held in
-    memory unless `work` holds it.
+    Numbered shards are dealt to tasks in turn, so they spread evenly. Of very many `shards`, a task
+    takes several one after the other. No shard is held in memory unless `work` holds it.
     """
 
     def each_shard(batches: Batches) -> Batches:
@@ -41,9 +45,9 @@ def map_shards(
         for _, rows in groupby(runs, key=lambda run: run[shard][0].as_py()):
             yield from work(rows)
 
-    task = ((df[shard] % shards + shards) % shards).cast("int")
-    dealt = df.repartitionById(shards, task).sortWithinPartitions(shard, *order)
-    return dealt.mapInArrow(each_shard, schema)
+    tasks = min(shards, max(_TASKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    dealt = df.repartitionById(tasks, F.pmod(shard, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(shard, *order).mapInArrow(each_shard, schema)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

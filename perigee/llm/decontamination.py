@@ -91,7 +91,8 @@ def contamination(
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_new = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     spans = (
-        overlaps.withColumn("is_new", is_new)
+        overlaps.distinct()
+        .withColumn("is_new", is_new)
         .withColumn("span", F.sum("is_new").over(in_order))
         .groupBy("key", "span")
         .agg(
