@@ -171,7 +171,7 @@ def fit_lexicon(
         if len(sizes) < 2:
             return seed
         candidates = _candidates(examples, sizes[True], sizes[False])
-        elected = _elect(examples.where("toxic"), candidates)
+        elected = _elect(examples, candidates)
         learned = {term: candidates[term][1] for term in elected}
         lexicon = replace(seed, weights={**seed.weights, **learned})
         scored = score_toxicity(examples, lexicon).select("density", "toxic").toArrow()
@@ -220,23 +220,31 @@ def _candidates(examples: DataFrame, toxic: int, clean: int) -> dict[str, tuple[
     return {term: (evidence, weight) for term, evidence, weight in best.collect()}
 
 
-def _elect(toxic: DataFrame, candidates: Mapping[str, tuple[float, float]]) -> list[str]:
-    """The candidates that several toxic documents have as their strongest.
+def _elect(examples: DataFrame, candidates: Mapping[str, tuple[float, float]]) -> list[str]:
+    """The candidates that several toxic documents have among their strongest.
 
     Words that merely keep bad company, as all words of a much-copied toxic text do, get no votes.
+    A term must also match at least as often in the toxic documents that it leads as in clean ones,
+    which rules out a stem that owes its evidence to one longer word.
     """
     evidence = {term: rating[0] for term, rating in candidates.items()}
+    ballot = pa.list_(pa.struct({"term": pa.string(), "hits": pa.int64()}))
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<term: string, hits: bigint>>")
     def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(Lexicon(evidence))
         for texts in batches:
-            found = (set(matcher.matches(folded_words(text.as_py()))) for text in texts)
-            ranked = (sorted(terms, key=lambda term: (-evidence[term], term)) for terms in found)
-            yield pa.array([terms[:_VOTES_PER_DOCUMENT] for terms in ranked], pa.list_(pa.string()))
-
-    tally = toxic.select(F.explode(votes("text")).alias("term")).groupBy("term").count()
-    return sorted(row.term for row in tally.where(F.col("count") >= _MIN_VOTES).collect())
+            found = (Counter(matcher.matches(folded_words(text.as_py()))) for text in texts)
+            ranked = (sorted(hits.items(), key=lambda hit: -evidence[hit[0]]) for hits in found)
+            yield pa.array([terms[:_VOTES_PER_DOCUMENT] for terms in ranked], ballot)
+
+    cast = examples.select("toxic", F.posexplode(votes("text")).alias("place", "vote"))
+    tally = cast.groupBy("vote.term").agg(
+        F.count_if("toxic").alias("votes"),
+        F.expr("sum(vote.hits * IF(toxic, int(place = 0), -1))").alias("balance"),
+    )
+    elected = tally.where((F.col("votes") >= _MIN_VOTES) & (F.col("balance") >= 0))
+    return sorted(row.term for row in elected.collect())
 
 
 def _best_threshold(density: np.ndarray, toxic: np.ndarray) -> float | None:
