@@ -50,9 +50,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     texts = [(i, pseudonymise_text(text or "", pseudonym_key(spark))[0]) for i, text in kept]
     assert (5, private) not in texts
     expected = [(i, len(ids := library.encode(text)), ids) for i, text in texts]
-    assert_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), expected)
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert_rows(encoded.select("doc_id", "n_tokens", "ids"), expected)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, corpus):
     result = corpus_pipeline.run(spark, corpus([]))
-    assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
+    assert result.isEmpty()
