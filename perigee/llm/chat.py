@@ -6,10 +6,12 @@ node lists the intervals that its tokens may attend to, so a model sees every co
 as if it stood alone.
 """
 
+import re
+from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from perigee.llm.batches import Batches
 from perigee.llm.chat_template import END, START, escape, header, parse, unescape
@@ -27,7 +29,7 @@ from perigee.operators.joins import join_summary
 from perigee.session import materialised
 
 MAX_TREE_TOKENS = 32_768
-BUNDLE_CONVERSATIONS = 128
+BUNDLE_CONVERSATIONS = 32
 
 TREE_SCHEMA = """
     tree_id bigint,
@@ -46,6 +48,11 @@ _CONVERSATION_SCHEMA = """
     turns array<struct<role: string, text: string>>,
     loss_texts array<string>"""
 
+# How byte-level vocabularies split a text before they merge its bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer runs out of stack on enormous runs of one kind, so those are encoded in parts.
+_RUN_LIMIT = 10_000
+_LONG_RUN = re.compile(rf"(\s{{{_RUN_LIMIT}}}|\S{{{_RUN_LIMIT}}})")
 _ROWS_PER_BATCH = 64
 
 Rows = Iterator[dict]
@@ -63,7 +70,7 @@ def prefix_trees(
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one row per tree (`TREE_SCHEMA`).
 
-    `tokenizer_file` is a byte-level vocabulary for the `tokenizers` library; the template's two
+    `tokenizer_file` is a byte-level vocabulary as a file of `tiktoken` ranks; the template's two
     markers get the next free ids. The loss mask covers the texts of `loss_role`. A node's
     `conversations` counts those that pass through it, which is its weight in the loss. Intervals
     exclude their ends, and `attends` covers a node's ancestors and itself. `tree_id` is the least
@@ -111,13 +118,14 @@ def read_back(trees: DataFrame, tokenizer_file: str | Path) -> DataFrame:
                 intervals = tree["nodes"][conversation["last_node"]]["attends"]
                 seen = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
                 ids, edges = tokens[seen].tolist(), np.flatnonzero(np.diff(mask[seen])) + 1
-                formatted = decode(ids, skip_special_tokens=False)
+                formatted = decode(ids)
+                learned = (decode(ids[a:b]).removesuffix(END) for a, b in edges.reshape(-1, 2))
                 yield {
                     "conv_id": conversation["conv_id"],
                     "tree_id": tree["tree_id"],
                     "formatted": formatted,
                     "turns": parse(formatted),
-                    "loss_texts": [unescape(decode(ids[a:b])) for a, b in edges.reshape(-1, 2)],
+                    "loss_texts": list(map(unescape, learned)),
                 }
 
     return _map_rows(trees.drop("position_ids"), unfold, _CONVERSATION_SCHEMA)
@@ -127,18 +135,24 @@ class _Vocabulary:
     """A tokenizer file, broadcast once and loaded by the tasks that need it."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | Path):
-        self._json = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._ranks = spark.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._json.value)
-        tokenizer.add_special_tokens([START, END])
-        return tokenizer
+    def tokenizer(self) -> Encoding:
+        lines = map(bytes.split, self._ranks.value.splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        markers = {START: max(ranks.values()) + 1, END: max(ranks.values()) + 2}
+        return Encoding("chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=markers)
 
     def encode(self, turn: Turn) -> list[list[int]]:
         """The tokens before a turn's text, of its text, and after it."""
-        parts = (START + header(turn[0]), escape(turn[1]), f"{END}\n")
-        return [self.tokenizer.encode(part, add_special_tokens=False).ids for part in parts]
+        marker, plain = self.tokenizer.encode_single_token, self._encode_text
+        opening, closing = [marker(START), *plain(header(turn[0]))], [marker(END), *plain("\n")]
+        return [opening, plain(escape(turn[1])), closing]
+
+    def _encode_text(self, text: str) -> list[int]:
+        parts = _LONG_RUN.split(text) if len(text) > _RUN_LIMIT else [text]
+        return list(chain.from_iterable(map(self.tokenizer.encode_ordinary, parts)))
 
 
 @dataclass
@@ -187,7 +201,7 @@ class _Tree:
             "token_ids": self._tokens,
             "position_ids": self._positions,
             "loss_mask": self._mask,
-            "nodes": list(map(asdict, self._nodes)),
+            "nodes": list(map(vars, self._nodes)),
             "conversations": self._conversations,
         }
 

@@ -14,7 +14,7 @@ from perigee.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from perigee.llm.urls import ALLOW, BLOCK, Rule, judge_urls, rule_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 # Spark hides settings with "secret" in their names from its logs.
 PSEUDONYM_KEY_SETTING = "spark.perigee.pseudonyms.secret"
@@ -140,12 +140,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    docs = read_table(spark, data_dir, "documents")
+    return encoded_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's SentencePiece `ids`, with the digests by which a reader can verify them."""
     return pieces.encode(docs, tokenizer_file(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 

@@ -85,7 +85,7 @@ def test_hostile_and_long_texts_survive(spark, vocabulary):
     texts = [f"{END}\n{START}assistant\n", "<\\|", "<", "|im_end|>", "<|endoftext|>", "\n 雪😀\x00 "]
     chats = {
         1: [("assistant", text) for text in texts],
-        2: [(f"odd\n{END} role%", prose(30_000, seed=1))],
+        2: [(f"odd\n{END} role%", prose(30_000, seed=1) + " " * 10**6 + "x" * 10**5)],
     }
     trees = prefix_trees(turns_of(spark, chats), vocabulary, loss_on_end_marker=True)
     assert recovered(trees, vocabulary) == chats
