@@ -7,11 +7,10 @@ tables. All but the last return documents with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.llm import pieces
-from perigee.llm.corpus import read_table, tokenizer_file
+from perigee.llm.corpus import read_table, unused_name
 from perigee.llm.decontamination import drop_contaminated
 from perigee.llm.pii import pseudonymise
-from perigee.llm.queries import PIECE_MODEL, fitted_lexicon, pseudonym_key
+from perigee.llm.queries import encoded_with_digests, fitted_lexicon, pseudonym_key
 from perigee.llm.simhash import drop_near_duplicates
 from perigee.llm.toxicity import drop_toxic
 from perigee.session import materialised
@@ -33,15 +32,17 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write pseudonyms into the texts, and bring `n_chars` up to date."""
-    rewritten = pseudonymise(docs, pseudonym_key(spark), counts_column=None)
-    return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Write pseudonyms into the texts. `n_chars` follows where a text's length changes."""
+    before, length = unused_name(), F.length("text").cast("bigint")
+    measured = docs.withColumn(before, length)
+    rewritten = pseudonymise(measured, pseudonym_key(spark), counts_column=None)
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return rewritten.withColumn("n_chars", n_chars).drop(before)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece `ids`, and their number."""
-    encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """Each document's SentencePiece `ids`, with digests of them and of the text they decode to."""
+    return encoded_with_digests(docs)
 
 
 STAGES = [
