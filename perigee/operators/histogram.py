@@ -64,7 +64,12 @@ class Histogram:
         parts = min(max(_CELLS_PER_PASS // len(spans), _FEWEST_PARTS), _MOST_PARTS)
         schema = StructType([*self._values.schema.fields[:-1], *StructType.fromDDL(_SPAN_FIELDS)])
         bounds = local_frame(self._values.sparkSession, spans, schema)
-        inside = self._values.join(broadcast_if_small(bounds), self._groups)
+        # Plain filters reach the scan, where they skip the files of finished groups.
+        *groups, lows, highs = zip(*spans)
+        inside = self._values.where(F.col("_value").between(min(lows), max(highs)))
+        for name, unfinished in zip(self._groups, groups):
+            inside = inside.where(F.col(name).isin(sorted(set(unfinished))))
+        inside = inside.join(broadcast_if_small(bounds), self._groups)
         placed = inside.where("_value BETWEEN _low AND _high").withColumn(
             "_part", F.width_bucket("_value", "_low", "_high", F.lit(parts))
         )

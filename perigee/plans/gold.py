@@ -23,7 +23,7 @@ from perigee.operators.batches import select_batches
 from perigee.operators.changes import compare_by_key
 from perigee.operators.conform import clean_table
 from perigee.operators.grouping import count_per_group
-from perigee.operators.joins import inner_join, join_summary
+from perigee.operators.joins import broadcast_if_small, inner_join, join_summary
 from perigee.operators.merge import insert_new, replace_keys, unmatched
 from perigee.plans import silver
 from perigee.plans.lake import SAME_ASTEROID, SAME_ASTEROID_AND_DATE, Lake, scratch_lake
@@ -71,10 +71,13 @@ def load_batches(
         return insert_new(lake.mart, rows, SAME_ASTEROID_AND_DATE, weeks)
 
     facts = facts if batches is None else select_batches(facts, batches)
-    counted = with_daily_counts(facts, per_batch=True)
     if batches is not None and len(batches) <= 1:
-        return insert(counted)
-    with staged(_first_of_several_batches(facts, asteroids)) as contested:
+        return insert(with_daily_counts(facts, per_batch=True))
+    with staged(_daily_counts_and_contests(facts, asteroids)) as summary:
+        counts = summary.where("is_daily").select(BATCH, DATE, "count_per_date")
+        contested = summary.where("NOT is_daily").select(ID, DATE, "first_batch")
+        dated = facts.withColumn(DATE, date_of(INSTANT))
+        counted = dated.join(broadcast_if_small(counts), [BATCH, DATE])
         return insert(counted.join(contested, [ID, DATE], "left").where(_came_first()))
 
 
@@ -206,6 +209,23 @@ def _came_first() -> Column:
     return F.coalesce("first_batch", BATCH) == F.col(BATCH)
 
 
+def _daily_counts_and_contests(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
+    """From one scan, each batch's daily counts and the rows of `_first_of_several_batches`."""
+    dated = facts.select(ID, date_of(INSTANT).alias(DATE), BATCH)
+    if BATCH in asteroids.columns:
+        described = asteroids.select(ID, BATCH, F.col(BATCH).alias("could_insert"))
+        dated = dated.join(described, [ID, BATCH], "left")
+    else:
+        dated = dated.withColumn("could_insert", F.col(BATCH))
+    summary = dated.groupingSets([[BATCH, DATE], [ID, DATE]], ID, DATE, BATCH).agg(
+        (F.grouping(ID) == 1).alias("is_daily"),
+        F.count("*").alias("count_per_date"),
+        F.min("could_insert").alias("first_batch"),
+        F.max("could_insert").alias("last_batch"),
+    )
+    return summary.where("is_daily OR first_batch < last_batch")
+
+
 def _first_of_several_batches(facts: DataFrame, asteroids: DataFrame) -> DataFrame:
     """The `first_batch` of each asteroid and date that more than one batch could insert."""
     if BATCH in asteroids.columns:

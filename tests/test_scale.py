@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from perigee.equivalents import equivalent_sql
 from perigee.jobs import find_jobs
+from perigee.manifest import load_manifest
 from perigee.operators.batches import select_batches
 from perigee.operators.grouping import first_per_key, last_per_key
 from perigee.operators.histogram import with_bucket
 from perigee.operators.joins import broadcast_if_small, join_summary
+from perigee.operators.merge import unmatched
 from perigee.operators.ordered import by_key_weight
 from perigee.plans.bronze import flat_descriptions
-from perigee.plans.gold import near_earth_approaches
+from perigee.plans.gold import mart_rows, near_earth_approaches, with_daily_counts
+from perigee.plans.lake import SAME_ASTEROID_AND_DATE
 from perigee.reports import asteroids, periods, timeline
-from perigee.session import spread_if_small
-from perigee.sources.extracts import read_extract
+from perigee.session import local_frame, spread_if_small
+from perigee.sources.extracts import SCHEMAS, read_extract
 from perigee.sources.responses import lookup_descriptions, read_lookups
 from perigee.sources.table import Table
 from tests.builders import land
@@ -143,3 +146,21 @@ def test_audits_and_reports_use_no_cross_join_and_no_row_wise_python(spark, smal
 def test_null_keys_are_kept_beside_heavy_ones(skewed, null_key):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(null_key)))
     assert by_key_weight(rows, "key", light=lambda df: df, heavy=lambda df: df).count() == 300_000
+
+
+def test_a_hot_asteroid_is_split_in_the_mart_under_stock_settings(spark, skewed, session_conf):
+    stock = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    session_conf(NO_BROADCASTS | SMALL_TASKS | stock)
+    facts = skewed.selectExpr(
+        "key AS neo_reference_id",
+        "double(value) AS relative_velocity",
+        "1d AS miss_distance",
+        "timestampadd(DAY, pmod(value, 300), TIMESTAMP_NTZ '2024-01-02') AS approach_datetime",
+    )
+    rows = [(number, "n", "", False, 20.0, 0.25, 0.75, 1) for number in range(50)]
+    described = local_frame(spark, rows, SCHEMAS["stored_asteroids"])
+    mart = mart_rows(with_daily_counts(facts, per_batch=False), described, load_manifest())
+    held = local_frame(spark, [(1, date(2024, 1, 1))], "neo_reference_id long, approach_date date")
+    new_rows = unmatched(mart, held, SAME_ASTEROID_AND_DATE).hint("rebalance", "week")
+    assert new_rows.toArrow().num_rows == 300_000
+    assert re.search(r"SortMergeJoin\(skew=true\) \[[^,]*\], \[[^,]*\], Inner", plan_of(new_rows))
