@@ -86,7 +86,7 @@ def near_duplicate_groups(
     group; `component_id` is null only if the whole group lacks ids. Other columns are ignored.
     """
     groups = _groups(docs, id_column, text_column, shingle_words, max_distance, shard_size)
-    return groups.select(
+    return join_summary(groups, _firsts(groups), ["root"], "left").select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
     )
 
@@ -106,10 +106,12 @@ def drop_near_duplicates(
     """
     key, copy = unused_name(), unused_name()
     groups = _groups(docs, id_column, text_column, shingle_words, max_distance, shard_size)
-    firsts = groups.select(F.col("first").alias(key)).distinct()
+    firsts = _firsts(groups).select(F.col("first").alias(key))
     others = [docs[f"`{name}`"] for name in docs.columns if name != text_column]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
+    # Keys of exactly one type let the join reuse the window's shuffle of the texts.
+    same_type = firsts.schema[key].dataType
+    keyed = docs.withColumn(key, document_key(id_column, text_column).cast(same_type))
     single = keyed.withColumn(copy, F.row_number().over(among_repeats)).where(F.col(copy) == 1)
     return single.join(firsts, key, "left_semi").drop(key, copy)
 
@@ -122,7 +124,7 @@ def _groups(
     max_distance: int,
     shard_size: int,
 ) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and the key of the `first` row of its group."""
+    """Each row's `key` and `fingerprint`, and the `root` fingerprint that names its group."""
     prints = docs.select(
         document_key(id_column, text_column).alias("key"),
         fingerprint(text_column, shingle_words).alias("fingerprint"),
@@ -131,10 +133,13 @@ def _groups(
     links = _search_shards(prints, max_distance, shard_size, _spanning_links)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(roots, "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _firsts(groups: DataFrame) -> DataFrame:
+    """The key of the `first` row under each `root`."""
     ranked = F.struct(F.col("key.id").isNull(), "key")
-    firsts = rooted.groupBy("root").agg(F.min(ranked)["key"].alias("first"))
-    return join_summary(rooted, firsts, ["root"], "left")
+    return groups.groupBy("root").agg(F.min(ranked)["key"].alias("first"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -16,7 +16,7 @@ from perigee.llm.simhash import drop_near_duplicates, fingerprint, near_duplicat
 from perigee.llm.vptree import HammingIndex, VantageTree
 from perigee.session import local_frame
 from tests.compare import assert_rows
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import documents, odd_rows, plan_of, prose
 
 
 def plain_simhash(text):
@@ -109,6 +109,12 @@ def test_groups_of_copies_and_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(i,) for i, _, first in set(expected) if i == first])
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, small_extracts, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(read_table(spark, small_extracts, "documents")))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
