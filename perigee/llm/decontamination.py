@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.llm.corpus import document_key, text_or_empty, unused_name
-from perigee.operators.joins import broadcast_if_small, join_summary
+from perigee.operators.joins import join_summary
 from perigee.session import materialised
 
 # The benchmark is indexed in parts of at most about so many seeds of some 250 bytes. Each part is
 # broadcast for one pass over the corpus, which is thus never shuffled.
 SEEDS_PER_PASS = 1_000_000
+# Up to so many contaminated documents are dropped without a shuffle of the clean ones.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -127,7 +129,9 @@ def drop_contaminated(
     """The rows that `contamination` finds clean, with all their columns."""
     key = unused_name()
     overlaps = _overlaps(docs, benchmark, seeds, id_column, text_column, seeds_per_pass)
-    dirty = broadcast_if_small(overlaps.select(F.col("key").alias(key)).distinct())
+    dirty = overlaps.select(F.col("key").alias(key)).distinct()
+    if dirty.count() <= MAX_BROADCAST_KEYS:
+        dirty = F.broadcast(dirty)
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     return join_summary(keyed, dirty, [key], "left_anti").drop(key)
 

@@ -6,6 +6,7 @@ spread over all tasks. One more coordinate brings all vectors to the same length
 largest inner product into the least Euclidean distance, the measure that the hashes preserve.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from perigee.llm.batches import Batches, map_shards
 from perigee.llm.multiprobe import HashFamily, HashTables, probe_sequence
 from perigee.session import materialised
 
+logger = logging.getLogger(__name__)
+
 SHARD_VALUES = 4_000_000
 BLOCK_QUERIES = 20_000
 TUNING_QUERIES = 200
@@ -99,6 +102,7 @@ def nearest_neighbours(
     if plan is None:
         return search(queries, _every_vector, queries.count())
 
+    logger.info("%d probes a table reach a recall of %.3f", len(plan.crossings), plan.recall)
     found = materialised(search(queries, plan.finder, queries.count()), "neighbours")
     served = found.where(F.col("rank") == k).select("query_id")
     unserved = queries.join(served.toDF("id"), "id", "left_anti")

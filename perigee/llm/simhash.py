@@ -201,11 +201,13 @@ def _spanning_links(index: HammingIndex, visitors: Iterator[np.ndarray], distanc
     parents = np.arange(len(index.points))
     for one, other in _resident_pairs(index, distance):
         _unite(parents, one, other)
-    leaders = index.points[_roots(parents, np.arange(len(parents)))]
-    yield index.points[leaders != index.points], leaders[leaders != index.points]
+    leaders = _roots(parents, np.arange(len(parents)))
+    followers = np.flatnonzero(leaders != np.arange(len(parents)))
+    yield index.points[followers], index.points[leaders[followers]]
     for points in visitors:
         for visitor, resident in index.within(points, distance):
-            yield tuple(np.unique(np.stack([points[visitor], leaders[resident]]), axis=1))
+            links = np.unique(leaders[resident] * len(points) + visitor)
+            yield points[links % len(points)], index.points[links // len(points)]
 
 
 def _resident_pairs(index: HammingIndex, distance: int) -> Pairs:

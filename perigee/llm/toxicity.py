@@ -160,7 +160,8 @@ def fit_lexicon(
     """Extend `seed` with the words and stems that mark toxic documents, and set its threshold.
 
     Training uses at most `max_training_rows` labelled ids, chosen by hash; copies of a text count
-    once. Null labels and ids are ignored. Without examples of both classes, `seed` is returned.
+    once. Terms are chosen from the `MAX_CANDIDATES` with the most evidence in that sample. Null
+    labels and ids are ignored. Without examples of both classes, `seed` is returned.
     """
     known = labels.select(id_column, (F.col(label_column).cast("int") > 0).alias("toxic")).dropna()
     chosen = known.orderBy(F.xxhash64(id_column), "toxic").limit(max_training_rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from perigee.llm.corpus import unused_name
 from perigee.operators.joins import join_summary
-from perigee.session import local_frame, materialised
+from perigee.session import materialised
 
 ALLOW, BLOCK = "allow", "block"
 MAX_BROADCAST_BYTES = 32 << 20
@@ -42,7 +42,9 @@ class Rule(NamedTuple):
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     """A short list of rules as the table that `judge_urls` takes."""
-    return local_frame(spark, rules, "pattern string, verdict string, priority int")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    typed = listed.cast("array<struct<pattern: string, verdict: string, priority: int>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def judge_urls(
