@@ -10,6 +10,7 @@ files chosen for a rewrite and the rows written to them agree.
 """
 
 import operator
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -65,7 +66,8 @@ def unmatched(source: DataFrame, target: DataFrame, on: Match) -> DataFrame:
         held = target.select(*map(quoted, on.keys)).distinct()
         return join_summary(source, held, on.keys, "left_anti").select(*map(quoted, source.columns))
     remaining = source.alias("src").join(target.alias("tgt"), _condition(on), "left_anti")
-    if "NestedLoopJoin" in remaining._jdf.queryExecution().sparkPlan().nodeName():
+    plan = remaining._jdf.queryExecution().sparkPlan().toString()
+    if re.search(r"NestedLoopJoin \w+, LeftAnti", plan):
         raise ValueError("Without an equality between src and tgt, all pairs would be compared")
     return remaining
 

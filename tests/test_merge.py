@@ -103,7 +103,7 @@ def test_a_free_condition_needs_keys_an_equality_and_one_match_per_stored_row(sp
     with pytest.raises(TypeError, match="source_keys"):
         upsert(table, source, "src.key = tgt.key")
     with pytest.raises(ValueError, match="equality"):
-        insert_new(table, source, "src.key > tgt.key")
+        insert_new(table, table.read().withColumn("value", F.lit("a")), "src.key > tgt.key")
     with pytest.raises(AmbiguousMergeError):
         upsert(table, source, "src.key % 10 = tgt.key", source_keys=["key"])
     assert_rows(table.read(), [(1, "old")])
