@@ -113,7 +113,7 @@ def read_back(trees: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     def unfold(rows: Rows) -> Rows:
         decode = vocabulary.tokenizer.decode
         for tree in rows:
-            tokens, mask = np.array(tree["token_ids"]), np.array(tree["loss_mask"])
+            tokens, mask = tree["token_ids"], tree["loss_mask"]
             for conversation in tree["conversations"]:
                 intervals = tree["nodes"][conversation["last_node"]]["attends"]
                 seen = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
@@ -260,13 +260,17 @@ def _bundled_conversations(turns: DataFrame, limit: int) -> DataFrame:
 
 
 def _map_rows(df: DataFrame, convert: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Stream rows through `convert` as dictionaries, a few at a time because they can be long."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Stream rows through `convert` as dictionaries, with lists of numbers as arrays."""
+    names, arrow_schema = df.columns, to_arrow_schema(StructType.fromDDL(schema))
+
+    def value_of(cell: pa.Scalar) -> object:
+        is_flat_list = pa.types.is_list(cell.type) and pa.types.is_primitive(cell.type.value_type)
+        return cell.values.to_numpy(zero_copy_only=False) if is_flat_list else cell.as_py()
 
     def rows_of(batches: Batches) -> Rows:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_BATCH):
-                yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+            for cells in zip(*batch.columns):
+                yield dict(zip(names, map(value_of, cells)))
 
     def run(batches: Batches) -> Batches:
         converted = convert(rows_of(batches))
