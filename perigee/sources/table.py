@@ -231,7 +231,12 @@ class Table:
         """Publish a staged write. File names are unique, so every step can be repeated."""
         staged, kept = f"{self.path}/{_STAGING}/{name}", f"{self.path}/{_REPLACED}/{name}"
         if self._fs.exists(f"{staged}/{_DEFINITION}") and not self._definition_files():
-            self._fs.move(f"{staged}/{_DEFINITION}", f"{self.path}/{_DEFINITION}")
+            try:
+                self._fs.move(f"{staged}/{_DEFINITION}", f"{self.path}/{_DEFINITION}")
+            except OSError:
+                # Another append may have created the table in the same instant.
+                if not self._definition_files():
+                    raise
         self._fs.move_all([(f"{self.path}/{part}", f"{kept}/{part}") for part in removed])
         self._fs.move_all([(f"{staged}/data/{part}", f"{self.path}/{part}") for part in added])
 
