@@ -1,9 +1,10 @@
 """Near-duplicate detection with SimHash fingerprints and vantage-point trees.
 
-Equal fingerprints are collapsed first, so copies cost one row however many they are. A tree fitted
-on a sample deals the distinct fingerprints into shards. Each lives in one shard and visits the
-later shards that the triangle inequality cannot rule out. A shard indexes its residents in a tree
-of its own and streams its visitors through it, so every close pair is found, and found once.
+Equal fingerprints are collapsed first, so copies cost one row however many they are. Two trees, one
+for each half of the bits (see `vptree`), are fitted on a sample and deal the distinct fingerprints
+into shards. In each tree a fingerprint lives in one shard and visits the later shards that the
+triangle inequality cannot rule out. A shard indexes its residents in a tree of its own and streams
+its visitors through it, so every close pair is found, and found once.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from perigee.llm.batches import Batches, map_shards
 from perigee.llm.components import component_roots
 from perigee.llm.corpus import document_key, text_or_empty, unused_name
-from perigee.llm.vptree import HammingIndex, VantageTree, depth_for
+from perigee.llm.vptree import HALVES, HammingIndex, VantageTree, depth_for
 from perigee.operators.joins import join_summary
 from perigee.session import materialised
 
@@ -29,7 +30,7 @@ SHARD_FINGERPRINTS = 1_000_000
 SAMPLE_PER_SHARD = 32
 
 _HASH_SEED = 42
-_MIN_DEPTH = 3
+_MIN_DEPTH = 2
 _SHINGLES_PER_STEP = 2**16 - 1
 _POINTS_PER_STEP = 4096
 _PAIRS = "one bigint, other bigint"
@@ -160,32 +161,35 @@ def _search_shards(prints: DataFrame, distance: int, shard_size: int, search: Se
     expected = prints.agg(F.approx_count_distinct("fingerprint")).first()[0]
     depth = max(_MIN_DEPTH, depth_for(expected, shard_size))
     sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_PER_SHARD << depth)
-    tree = VantageTree.fit(_points(sample.toArrow()), depth)
+    sampled, leaves = _points(sample.toArrow()), 2**depth
+    trees = [VantageTree.fit(sampled, depth, half) for half in HALVES]
 
     def deal(batches: Batches) -> Batches:
         for points in chain.from_iterable(_steps(_points(batch)) for batch in batches):
-            indexes, shards = tree.reach(points, distance)
-            homes = tree.home(points)[indexes]
-            columns = {
-                "shard": shards,
-                "visitor": shards != homes,
-                "fingerprint": points[indexes].view(np.int64),
-            }
-            yield pa.record_batch(columns).filter(shards >= homes)
+            for number, tree in enumerate(trees):
+                indexes, reached = tree.reach(points, distance)
+                homes = tree.home(points)[indexes]
+                columns = {
+                    "shard": number * leaves + reached,
+                    "visitor": reached != homes,
+                    "fingerprint": points[indexes].view(np.int64),
+                }
+                yield pa.record_batch(columns).filter(reached >= homes)
 
     def search_shard(batches: Batches) -> Batches:
-        residents, visitors = [], []
-        for batch in batches:
+        first, residents, visitors = next(batches), [], []
+        half = HALVES[first["shard"][0].as_py() // leaves]
+        for batch in chain([first], batches):
             residents.append(_points(batch.filter(pc.invert(batch["visitor"]))))
             if len(residents[-1]) < len(batch):
                 visitors.append(batch.filter(batch["visitor"]))
                 break
         steps = chain.from_iterable(_steps(_points(batch)) for batch in chain(visitors, batches))
-        for one, other in search(HammingIndex(np.concatenate(residents)), steps, distance):
+        for one, other in search(HammingIndex(np.concatenate(residents), half), steps, distance):
             yield pa.record_batch({"one": one.view(np.int64), "other": other.view(np.int64)})
 
     dealt = distinct.mapInArrow(deal, "shard int, visitor boolean, fingerprint bigint")
-    return map_shards(dealt, "shard", tree.leaves, search_shard, _PAIRS, order=["visitor"])
+    return map_shards(dealt, "shard", len(trees) * leaves, search_shard, _PAIRS, order=["visitor"])
 
 
 def _close_pairs(index: HammingIndex, visitors: Iterator[np.ndarray], distance: int) -> Pairs:

@@ -3,6 +3,12 @@
 The tree is complete and lies in two arrays: node `i` has the children `2i` (points within its
 radius of its vantage point) and `2i + 1` (the rest), and the root is node 1. Whole arrays of points
 go down a level at a time.
+
+Random fingerprints lie at much the same distance from any vantage point, so a search for 3 bits
+enters both branches of more than half of the nodes. But two points within `d` bits are within
+`d // 2` on one of their `HALVES`. A tree that measures one half answers for the pairs that are
+closer on that half, and prunes with the smaller bound. Two such trees find every pair once, and
+together do far less work than one tree over the `WHOLE` fingerprint.
 """
 
 import math
@@ -14,40 +20,53 @@ import numpy as np
 
 from perigee.llm.batches import offsets_of
 
+WHOLE = 0xFFFFFFFF_FFFFFFFF
+HALVES = (0x00000000_FFFFFFFF, 0xFFFFFFFF_00000000)
+
 _VANTAGE_TRIALS = 4
+# A split is lopsided if its sides differ by more than this share of the node's points.
+_LOPSIDED = 0.3
 _LEAF_POINTS = 128
 _COMPARISONS_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
 class VantageTree:
-    """The vantage point and radius of each inner node."""
+    """The vantage point and radius of each inner node, and the bits on which it measures."""
 
     vantage: np.ndarray
     radius: np.ndarray
+    measured: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> "VantageTree":
-        """Split `points` into `2 ** depth` leaves.
+    def fit(cls, points: np.ndarray, depth: int, bits: int = WHOLE) -> "VantageTree":
+        """Split `points` into `2 ** depth` leaves by distances on `bits`: `WHOLE`, or a half.
 
-        Each node tries a few of its points as its vantage point and keeps the evenest split.
+        Each node tries a few of its points as its vantage point and keeps the evenest split. If
+        that is lopsided, as when many points share the half, it also tries whole fingerprints.
         """
-        tree = cls(np.zeros(2**depth, np.uint64), np.zeros(2**depth, np.int16))
+        inner = 2**depth
+        measured = np.full(inner, bits, np.uint64)
+        tree = cls(np.zeros(inner, np.uint64), np.zeros(inner, np.int16), measured)
         random = np.random.default_rng(0)
         nodes = np.ones(len(points), np.int64)
         for _ in range(depth):
             present, member_of, sizes = np.unique(nodes, return_inverse=True, return_counts=True)
             members, starts = np.argsort(member_of, kind="stable"), offsets_of(sizes)[:-1]
             least_gap = np.full(len(present), np.inf)
-            for _ in range(_VANTAGE_TRIALS):
+            for mask in np.repeat(np.unique(np.array([bits, WHOLE], np.uint64)), _VANTAGE_TRIALS):
+                trying = (mask == bits) | (least_gap > _LOPSIDED * sizes)
+                if not trying.any():
+                    break
                 vantage = points[members[starts + random.integers(sizes)]]
-                cells = member_of * 65 + np.bitwise_count(points ^ vantage[member_of])
+                cells = member_of * 65 + np.bitwise_count((points ^ vantage[member_of]) & mask)
                 within = np.bincount(cells, minlength=65 * len(present)).reshape(-1, 65).cumsum(1)
                 gaps = np.abs(2 * within - sizes[:, None])
-                better = gaps.min(1) < least_gap
+                better = trying & (gaps.min(1) < least_gap)
                 least_gap[better] = gaps.min(1)[better]
                 tree.vantage[present[better]] = vantage[better]
                 tree.radius[present[better]] = gaps.argmin(1)[better]
+                tree.measured[present[better]] = mask
             nodes = 2 * nodes + (tree._beyond_radius(points, nodes) > 0)
         return tree
 
@@ -66,25 +85,32 @@ class VantageTree:
         """Pairs of a point's index and a leaf that may hold something within `distance` of it.
 
         By the triangle inequality, two such points differ by at most `distance` in how far they
-        are from any vantage point. A branch that this rules out is pruned.
+        are from any vantage point, and by at most half of it on their closer half. A branch that
+        this rules out is pruned.
         """
+        bounds = np.where(self.measured == WHOLE, distance, distance // 2).astype(np.int16)
         indexes, nodes = np.arange(len(points), dtype=np.int32), np.ones(len(points), np.int32)
         for _ in range(self.leaves.bit_length() - 1):
-            excess = self._beyond_radius(points[indexes], nodes)
-            inner, outer = excess <= distance, excess > -distance
+            excess, bound = self._beyond_radius(points[indexes], nodes), bounds[nodes]
+            inner, outer = excess <= bound, excess > -bound
             indexes = np.concatenate([indexes[inner], indexes[outer]])
             nodes = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
         return indexes, nodes - self.leaves
 
     def _beyond_radius(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(points ^ self.vantage[nodes]) - self.radius[nodes]
+        differing = (points ^ self.vantage[nodes]) & self.measured[nodes]
+        return np.bitwise_count(differing) - self.radius[nodes]
 
 
 class HammingIndex:
-    """Fingerprints laid out by the leaves of their own tree, for exact range queries."""
+    """Fingerprints laid out by the leaves of their own tree, for exact range queries.
+
+    With one of the `HALVES` as `bits`, it finds just the pairs that have this as their closer half.
+    """
 
-    def __init__(self, points: np.ndarray):
-        self._tree = VantageTree.fit(points, depth_for(len(points), _LEAF_POINTS))
+    def __init__(self, points: np.ndarray, bits: int = WHOLE):
+        self._bits = bits
+        self._tree = VantageTree.fit(points, depth_for(len(points), _LEAF_POINTS), bits)
         homes = self._tree.home(points)
         self.points = points[np.argsort(homes, kind="stable")]
         self._offsets = offsets_of(np.bincount(homes, minlength=self._tree.leaves))
@@ -102,7 +128,16 @@ class HammingIndex:
                 close = np.bitwise_count(queries[asking, None] ^ self.points[start:end]) <= distance
                 if close.any():
                     rows, columns = np.divmod(np.flatnonzero(close), end - start)
-                    yield asking[rows], start + columns
+                    one, other = asking[rows], start + columns
+                    own = self._answers_for(queries[one] ^ self.points[other])
+                    yield one[own], other[own]
+
+    def _answers_for(self, differing: np.ndarray) -> np.ndarray:
+        """Which pairs, given by their differing bits, are this tree's. Ties go to the low half."""
+        if self._bits == WHOLE:
+            return np.ones(len(differing), bool)
+        low, high = (np.bitwise_count(differing & np.uint64(half)) for half in HALVES)
+        return (low <= high) == (self._bits == HALVES[0])
 
 
 def depth_for(points: int, leaf_points: int) -> int:

@@ -13,7 +13,7 @@ from perigee.llm.components import component_roots
 from perigee.llm.corpus import read_table
 from perigee.llm.queries import near_duplicate_documents
 from perigee.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, near_pairs
-from perigee.llm.vptree import HammingIndex, VantageTree
+from perigee.llm.vptree import HALVES, WHOLE, HammingIndex, VantageTree
 from perigee.session import local_frame
 from tests.compare import assert_rows
 from tests.llm.samples import documents, odd_rows, plan_of, prose
@@ -76,6 +76,36 @@ def test_the_tree_is_even_and_prunes_most_leaves():
     assert len(tree.reach(points, 3)[0]) < 0.15 * len(points) * tree.leaves
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 7])
+@pytest.mark.parametrize("shared", [0, *HALVES])
+def test_the_two_halves_find_each_close_pair_once(distance, shared):
+    points = clustered_fingerprints(3000, seed=distance)
+    points[::3] |= np.uint64(shared)
+    points = np.unique(points)
+    found = [
+        pair
+        for index in (HammingIndex(points, half) for half in HALVES)
+        for one, other in index.within(points, distance)
+        for pair in zip(points[one].tolist(), index.points[other].tolist())
+    ]
+    assert sorted(found) == sorted(close_pairs(points, distance))
+
+
+def test_two_trees_on_halves_visit_far_fewer_leaves_than_one_on_the_whole():
+    points = np.random.default_rng(2).integers(0, 2**64, 2**16, np.uint64)
+    whole, *halves = (VantageTree.fit(points, 11, bits) for bits in (WHOLE, *HALVES))
+    visits = sum(len(tree.reach(points[:2000], 3)[0]) for tree in halves)
+    assert 3 * visits < len(whole.reach(points[:2000], 3)[0])
+
+
+@pytest.mark.parametrize("half", HALVES)
+def test_a_half_that_a_third_of_the_points_share_is_still_split(half):
+    points = np.random.default_rng(3).integers(0, 2**64, 30_000, np.uint64)
+    points[::3] |= np.uint64(half)
+    tree = VantageTree.fit(points, 7, half)
+    assert np.bincount(tree.home(points)).max() < 3 * len(points) / tree.leaves
+
+
 def test_overlapping_shards_give_each_pair_once(spark):
     points = clustered_fingerprints(2000, seed=5)
     rows = [(signed(point),) for point in points.tolist()] * 2 + [(None,)]
