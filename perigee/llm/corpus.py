@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perigee.session import spread_if_small
 from perigee.sources.extracts import extract_path
+from perigee.sources.files import input_files
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -24,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(extract_path(folder, name))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's `documents`, ready for work that costs much per word.
+
+    A single small file is dealt out to all cores, as it may be one row group and so one task.
+    A table of several files, or of many splits, is read where it lies.
+    """
+    docs = read_table(spark, folder, "documents")
+    return spread_if_small(docs) if len(input_files(docs)) == 1 else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, or else in the folder that `TOKENIZER_DIR` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

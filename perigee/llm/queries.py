@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.llm import chat, language_model, pieces
-from perigee.llm.corpus import in_fold, read_table, tokenizer_file
+from perigee.llm.corpus import in_fold, read_documents, read_table, tokenizer_file
 from perigee.llm.decontamination import contamination
 from perigee.llm.neighbours import nearest_neighbours
 from perigee.llm.pii import PATTERNS, pseudonymise
@@ -37,7 +37,7 @@ KEYWORD_RULES = tuple(
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -122,7 +122,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The exact unigram baseline comes with it, to show what the model gains on held-out texts.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     held_out = in_fold("doc_id", folds=7, fold=2)
     baseline = language_model.unigram_baseline(docs, ~held_out)
     scores = language_model.train(docs.where(~held_out)).score(docs)
@@ -140,7 +140,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    return encoded_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
+    return encoded_with_digests(read_documents(spark, data_dir)).drop("ids")
 
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
