@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.session import spread_if_small
+from perigee.session import materialised, spread_if_small
 from perigee.sources.extracts import extract_path
 from perigee.sources.files import input_files
 
@@ -59,6 +59,18 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def with_row_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """Add `row_id`, an integer that no two rows share, on which results per row can be joined.
+
+    Where the integer ids are all present and distinct, they serve. Otherwise the rows are numbered
+    and written to the shared folder, so that a retried task cannot number them differently.
+    """
+    total, distinct = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
+    if total == distinct:
+        return rows.withColumn("row_id", F.col(id_column).cast("bigint"))
+    return materialised(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def unused_name() -> str:
     """A name for a working column that no column of the caller can have."""
     return f"_{uuid.uuid4().hex}"

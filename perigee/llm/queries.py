@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.llm import chat, language_model, pieces
-from perigee.llm.corpus import in_fold, read_documents, read_table, tokenizer_file
+from perigee.llm.corpus import in_fold, read_documents, read_table, tokenizer_file, with_row_ids
 from perigee.llm.decontamination import contamination
 from perigee.llm.neighbours import nearest_neighbours
 from perigee.llm.pii import PATTERNS, pseudonymise
@@ -121,12 +121,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of six sevenths of the corpus.
 
     The exact unigram baseline comes with it, to show what the model gains on held-out texts.
+    Every row is scored once by its own text, also if its id is repeated. A null id is trained on.
     """
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = with_row_ids(read_documents(spark, data_dir).select("doc_id", "text"), "doc_id")
     held_out = in_fold("doc_id", folds=7, fold=2)
-    baseline = language_model.unigram_baseline(docs, ~held_out)
-    scores = language_model.train(docs.where(~held_out)).score(docs)
-    return scores.join(baseline, "doc_id").select(
+    baseline = language_model.unigram_baseline(docs, ~held_out, id_column="row_id")
+    scores = language_model.train(docs.where(~held_out)).score(docs, id_column="row_id")
+    joined = docs.drop("text").join(scores, "row_id").join(baseline, "row_id")
+    return joined.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

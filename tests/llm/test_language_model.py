@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -101,3 +102,18 @@ def test_the_query_has_the_exact_baseline_and_beats_it_on_held_out_texts(spark,
     assert_rows(scores.select(expected.column_names), rows_of(expected))
     held_out = scores.filter(scores["held_out"]).to_pandas()
     assert (held_out.score - held_out.base_score).median() > 0
+
+
+def test_the_query_scores_rows_with_repeated_and_null_ids_once_each(spark, tmp_path):
+    rows = [*odd_rows(), *((7, prose(n, seed=n)) for n in range(20)), (None, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = [[*(text or "").encode().lower().split(), None] for _, text in rows]
+    held_out = [i is not None and crc32(str(i).encode()) % 7 == 2 for i, _ in rows]
+    counts = Counter(token for own, held in zip(tokens, held_out) if not held for token in own)
+    expected = [
+        (row[0], held, len(own), sum(token in counts for token in own), counts.total())
+        for row, held, own in zip(rows, held_out, tokens)
+    ]
+    scores = language_model_scores(spark, str(tmp_path))
+    columns = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
+    assert_rows(scores.select(*columns), expected)
